@@ -1,0 +1,21 @@
+"""Running independent steps of a job side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``step`` to all items at once, so that one's last tasks don't leave the cluster idle.
+
+    Every step runs to its end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [future.result() for future in running]
