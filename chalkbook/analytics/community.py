@@ -1,10 +1,14 @@
 """What athletes have in common."""
 
+import math
+from fractions import Fraction
+
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkbook.operators.neighbours import nearest_by_jaccard
+from chalkbook.operators.relational import rows_with_keys
 from chalkbook.schemas import DAY_KEY
 from chalkbook.scratch import materialize
 
@@ -18,19 +22,33 @@ def similar_athletes(sets: DataFrame, places: int = 5) -> DataFrame:
     return nearest.withColumnsRenamed({"id": "athlete_id", "other_id": "other_athlete_id"})
 
 
-def frequent_routines(sets: DataFrame, min_percent: float = 1, max_size: int = 4) -> DataFrame:
-    """The combinations of two or more exercises found on at least ``min_percent`` of training days."""
+def frequent_routines(sets: DataFrame, min_share: Fraction = Fraction(1, 100), max_size: int = 4) -> DataFrame:
+    """The combinations of two to ``max_size`` exercises found on ``min_share`` of all training days.
+
+    Rare exercises can be in no frequent combination, so they are dropped before a day's list is
+    formed. That keeps even a shared account's lists short. The lists are mined as sequences of
+    one step, because PrefixSpan stops at a given size, whereas FP-growth would go through every
+    subset of a long routine.
+    """
     trained = materialize(sets.select(*DAY_KEY, "exercise").distinct())
     all_days = trained.select(*DAY_KEY).distinct().count()
-    common = trained.groupBy("exercise").count().where(F.col("count") * 100 >= all_days * min_percent)
+    min_days = max(math.ceil(all_days * min_share), 1)
+    common = trained.groupBy("exercise").count().where(F.col("count") >= min_days)
     days = materialize(
-        trained.join(common, "exercise", "semi").groupBy(*DAY_KEY).agg(F.array(F.collect_list("exercise")).alias("sequence"))
+        rows_with_keys(trained, common, ["exercise"])
+        .groupBy(*DAY_KEY)
+        .agg(F.array(F.collect_list("exercise")).alias("sequence"))
+        .select("sequence")
     )
-    support = min(1.0, 0.999 * all_days * min_percent / 100 / max(days.count(), 1))
-    found = PrefixSpan(minSupport=support, maxPatternLength=max_size).findFrequentSequentialPatterns(days)
+    # The miner rounds its share of the days up to a count, so aiming half a day low makes it exact.
+    miner = PrefixSpan(minSupport=(min_days - 0.5) / max(days.count(), min_days), maxPatternLength=max_size)
     names = F.sort_array(F.col("sequence")[0])
-    return found.where((F.size(names) > 1) & (F.col("freq") * 100 >= all_days * min_percent)).select(
-        *(F.get(names, place).alias(f"exercise_{place + 1}") for place in range(max_size)),
-        F.col("freq").alias("day_count"),
-        (F.col("freq") / all_days).alias("day_share"),
+    return (
+        miner.findFrequentSequentialPatterns(days)
+        .where(F.size(names) > 1)
+        .select(
+            *(F.get(names, place).alias(f"exercise_{place + 1}") for place in range(max_size)),
+            F.col("freq").alias("day_count"),
+            (F.col("freq") / all_days).alias("day_share"),
+        )
     )

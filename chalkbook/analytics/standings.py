@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chalkbook.functions.numbers import cents, pair_order
 from chalkbook.operators.ordered import top_per_group
-from chalkbook.operators.relational import join_on
+from chalkbook.operators.relational import look_up
+from chalkbook.scratch import materialize
 
 # By the Epley formula, this many reps are worth as much again as the weight lifted.
 _EPLEY_REPS = 30
@@ -16,7 +17,7 @@ _EPLEY_REPS = 30
 def exercise_leaderboard(sets: DataFrame, places: int = 10) -> DataFrame:
     """The athletes with the heaviest completed lift at each exercise; the earlier lift wins a tie."""
     heaviest_then_earliest = pair_order(cents("weight_lbs"), -F.unix_date("logged_date"))
-    bests = (
+    bests = materialize(
         sets.where("weight_lbs > 0 AND reps > 0")
         .groupBy("exercise", "athlete_id")
         .agg(
@@ -37,7 +38,7 @@ def strength_percentiles(sets: DataFrame, max_reps: int = 12) -> DataFrame:
     Estimates are kept as whole numbers, so that equal ones tie exactly. Shares come from a count
     per distinct estimate, which stays small however many athletes do the exercise.
     """
-    bests = (
+    bests = materialize(
         sets.where((F.col("weight_lbs") > 0) & F.col("reps").between(1, max_reps))
         .groupBy("exercise", "athlete_id")
         .agg(F.max(cents("weight_lbs") * (F.col("reps") + _EPLEY_REPS)).alias("estimate"))
@@ -49,7 +50,7 @@ def strength_percentiles(sets: DataFrame, max_reps: int = 12) -> DataFrame:
         .withColumn("below", F.sum("count").over(exercise.orderBy("estimate")) - F.col("count"))
         .withColumn("athlete_count", F.sum("count").over(exercise))
     )
-    return join_on(bests, ladder, ["exercise", "estimate"]).select(
+    return look_up(bests, ladder, ["exercise", "estimate"]).select(
         "exercise",
         "athlete_id",
         (F.col("estimate") / (100 * _EPLEY_REPS)).alias("one_rep_max_lbs"),

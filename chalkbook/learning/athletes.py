@@ -54,7 +54,9 @@ def dropout_risk(sets: DataFrame, cutoff: date, period_days: int = 28) -> DataFr
         "visits_missed": F.col("idle_days") * F.col("recent_days") / period_days,
     }
     risk = fit_chance(periods.where("period > 0"), features, F.col("dropped_out"))
-    return periods.where("period = 0").select("athlete_id", "recent_days", "idle_days", "dropped_out", risk.alias("risk"))
+    return periods.where("period = 0").select(
+        "athlete_id", "recent_days", "idle_days", "dropped_out", risk.alias("risk")
+    )
 
 
 def athlete_segments(sets: DataFrame, segments: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:

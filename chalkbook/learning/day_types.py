@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkbook.functions.display import display_name
-from chalkbook.operators.relational import join_on
+from chalkbook.operators.relational import join_on, look_up
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import SESSION_KEY
 from chalkbook.scratch import materialize
@@ -41,14 +41,14 @@ def day_type_fill(sets: DataFrame, cutoff: date, rules: Rules = DEFAULT_RULES) -
         .select("fragment", F.transform("seen", lambda count: count / total).alias("shares"))
     )
     best = F.array_position("scores", F.array_max("scores")).cast("int")
-    predictions = (
+    predictions = materialize(
         join_on(fragments, shares, ["fragment"])
         .withColumn("scores", F.zip_with("counts", "shares", lambda count, share: count + share))
         .groupBy("exercise")
         .agg(each_class(F.avg, "scores").alias("scores"))
         .select("exercise", F.element_at(F.lit(rules.day_types), best).alias("predicted_day_type"))
     )
-    return join_on(sessions.where(~is_example), predictions, ["exercise"])
+    return look_up(sessions.where(~is_example), predictions, ["exercise"])
 
 
 def _fragments(name: Column) -> Column:

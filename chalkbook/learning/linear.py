@@ -4,7 +4,7 @@ They are fitted from sums over all examples, without sampling, so the same examp
 model however they are partitioned. As an expression, a model is applied inside generated code.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -13,8 +13,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkbook.scratch import cached
-
 # Just enough shrinkage to settle features that are constant or that repeat each other.
 _RIDGE = 1e-3
 
@@ -32,13 +30,15 @@ def fit_chance(examples: DataFrame, features: Features, label: Column) -> Column
     return _fit(learner, examples, features, label, lambda score: 1 / (1 + F.exp(-score)))
 
 
-def _fit(learner: Estimator, examples: DataFrame, features: Features, label: Column, link) -> Column:
+def _fit(
+    learner: Estimator, examples: DataFrame, features: Features, label: Column, link: Callable[[Column], Column]
+) -> Column:
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features.values()]
-    vectors = examples.select(array_to_vector(F.array(*values)).alias("features"), label.cast("double").alias("label"))
-    with cached(vectors):
-        lowest, highest = vectors.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return link(F.lit(0.0)) if lowest is None else F.lit(lowest)
-        model = learner.fit(vectors)
+    vectors = examples.select(array_to_vector(F.array(*values)), label.cast("double")).toDF("features", "label")
+    lowest, highest = vectors.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        # There is nothing to learn from no examples, or from ones that all agree.
+        return link(F.lit(0.0)) if lowest is None else F.lit(lowest)
+    model = learner.fit(vectors)
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients.toArray(), strict=True))
     return link(sum(terms, F.lit(model.intercept)))

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkbook.models.days import last_days, with_day_number
-from chalkbook.operators.relational import join_on
+from chalkbook.operators.relational import look_up
 from chalkbook.schemas import DAY_KEY, SESSION_KEY
 from chalkbook.scratch import materialize
 
+_FIGURES = ("weight", "reps")
 # The share of values that are taken to be mistyped before any evidence is seen.
 _SLIP_RATE = 0.002
 # With fewer sets of an exercise than this, an athlete is judged by everyone else's.
@@ -24,6 +25,8 @@ _MIN_SPREAD = {"weight": 0.12, "reps": 0.2}
 _UNKNOWN_SPREAD = 1.0
 # Days on either side of a date within which other training makes it plausible.
 _NEARBY_DAYS = 21
+# The daily chance of a single real visit that far from all other training.
+_LONE_VISIT_RATE = 0.005
 _YEAR_DAYS = 365
 
 
@@ -33,18 +36,16 @@ def mistyped_set_scores(sets: DataFrame) -> DataFrame:
     Where an error is more likely than not, ``suspect`` names the field. ``false_record`` marks a
     suspect weight above the athlete's usual one, which would raise their record if left in.
     """
-    logged = sets.withColumns({"weight_level": _level("weight_lbs"), "reps_level": _level("reps")})
-    judged = join_on(join_on(logged, _norms(logged), ["athlete_id", "exercise"]), _date_scores(sets), DAY_KEY)
+    logged = sets.select(*SESSION_KEY, "set_number", "weight_lbs", "reps")
+    dated = look_up(logged, materialize(_lone_days(sets)), DAY_KEY, "left").fillna({"date_score": 0.0})
+    judged = _with_levels(look_up(dated, materialize(_norms(sets)), ["athlete_id", "exercise"]))
     scores = {"weight_lbs": "weight_score", "reps": "reps_score", "date": "date_score"}
     highest = F.greatest(*scores.values())
     suspect = F.coalesce(*(F.when(F.col(score) == highest, field) for field, score in scores.items()))
     return judged.withColumns({"weight_score": _weight_score(), "reps_score": _reps_score()}).select(
-        *SESSION_KEY,
-        "set_number",
-        "weight_lbs",
-        "reps",
-        F.round(F.exp("weight_centre"), 2).alias("usual_weight_lbs"),
-        F.round(F.exp("reps_centre"), 1).alias("usual_reps"),
+        *logged.columns,
+        F.rint(F.exp("weight_centre")).alias("usual_weight_lbs"),
+        F.rint(F.exp("reps_centre")).alias("usual_reps"),
         *scores.values(),
         (1 - math.prod(1 - F.col(score) for score in scores.values())).alias("score"),
         F.when(highest > 0.5, suspect).alias("suspect"),
@@ -52,29 +53,31 @@ def mistyped_set_scores(sets: DataFrame) -> DataFrame:
     )
 
 
-def _level(figure: str) -> Column:
-    """A figure on a log scale, where a slipped digit is a fixed distance; null unless positive."""
-    return F.log(F.col(figure).cast("double"))
+def _with_levels(sets: DataFrame) -> DataFrame:
+    """Add weight and reps on a log scale, where a slipped digit is a fixed distance; null unless positive."""
+    return sets.withColumns({"weight_level": F.log("weight_lbs"), "reps_level": F.log("reps")})
 
 
-def _norms(logged: DataFrame) -> DataFrame:
+def _norms(sets: DataFrame) -> DataFrame:
     """Per athlete and exercise, the centre and spread of the levels of weight and of reps."""
 
-    def summary(figure: str, level: str) -> list[Column]:
-        quartiles = F.percentile_approx(level, [0.25, 0.5, 0.75], 1_000)
+    def summary(figure: str, level: Column, copies: Column) -> list[Column]:
+        # Rounding leaves the exact percentile at most a few thousand distinct levels to count.
+        quartiles = F.percentile(F.round(level, 2), [0.25, 0.5, 0.75], copies)
         return [
-            F.count(level).alias(f"{figure}_count"),
+            F.sum(F.when(level.isNotNull(), copies)).alias(f"{figure}_count"),
             quartiles[1].alias(f"{figure}_centre"),
             # The quartiles of a normal distribution are 1.35 standard deviations apart.
             F.greatest((quartiles[2] - quartiles[0]) / 1.35, F.lit(_MIN_SPREAD[figure])).alias(f"{figure}_spread"),
         ]
 
     own = materialize(
-        logged.groupBy("athlete_id", "exercise").agg(*summary("weight", "weight_level"), *summary("reps", "reps_level"))
-    )
-    everyone = own.groupBy("exercise").agg(
-        F.struct(*summary("weight", "weight_centre"), *summary("reps", "reps_centre")).alias("all")
+        _with_levels(sets.groupBy("athlete_id", "exercise", "weight_lbs", "reps").count())
+        .groupBy("athlete_id", "exercise")
+        .agg(*(part for name in _FIGURES for part in summary(name, F.col(f"{name}_level"), F.col("count"))))
     )
+    across_athletes = (part for name in _FIGURES for part in summary(name, F.col(f"{name}_centre"), F.lit(1)))
+    everyone = own.groupBy("exercise").agg(F.struct(*across_athletes).alias("all"))
 
     def best_known(figure: str, part: str, fallback: Column) -> Column:
         return (
@@ -84,11 +87,11 @@ def _norms(logged: DataFrame) -> DataFrame:
             .alias(f"{figure}_{part}")
         )
 
-    return join_on(own, everyone, ["exercise"]).select(
+    return look_up(own, everyone, ["exercise"]).select(
         "athlete_id",
         "exercise",
-        *(best_known(figure, "centre", F.col(f"{figure}_centre")) for figure in _MIN_SPREAD),
-        *(best_known(figure, "spread", F.lit(_UNKNOWN_SPREAD)) for figure in _MIN_SPREAD),
+        *(best_known(figure, "centre", F.col(f"{figure}_centre")) for figure in _FIGURES),
+        *(best_known(figure, "spread", F.lit(_UNKNOWN_SPREAD)) for figure in _FIGURES),
     )
 
 
@@ -115,15 +118,23 @@ def _reps_score() -> Column:
     return F.when(F.col("reps") < 0, 1.0).otherwise(_posterior(_density("reps", math.log(11)), _density("reps")))
 
 
-def _date_scores(sets: DataFrame) -> DataFrame:
-    """The usual slip is a wrong year: a lone day, a year from a time when the athlete was active."""
+def _lone_days(sets: DataFrame) -> DataFrame:
+    """The ``date_score`` of each day far from the athlete's others; any other date is plausible.
+
+    The usual slip is a wrong year, which is as likely as the athlete was active a year away.
+    Against it stands a real visit after a break, which gets rarer the longer the break was.
+    """
 
-    def days_around(years_ago: int) -> Column:
-        return F.count("*").over(last_days(2 * _NEARBY_DAYS + 1, skip=years_ago * _YEAR_DAYS - _NEARBY_DAYS))
+    def activity(years_ago: int) -> Column:
+        span = 2 * _NEARBY_DAYS + 1
+        return F.count("*").over(last_days(span, skip=years_ago * _YEAR_DAYS - _NEARBY_DAYS)) / span
 
     in_order = Window.partitionBy("athlete_id").orderBy("day_no")
-    nearest_day = F.least(*(F.abs(step("day_no").over(in_order) - F.col("day_no")) for step in (F.lag, F.lead)))
-    # Athletes do drop in once after a break, but ever less often the longer it was.
-    lone_visit = F.pow(F.coalesce(nearest_day, F.lit(1)), -2)
-    score = _posterior((days_around(1) + days_around(-1)) / 2, days_around(0) - 1 + _NEARBY_DAYS * lone_visit)
-    return with_day_number(sets.select(*DAY_KEY).distinct()).select(*DAY_KEY, score.alias("date_score"))
+    distances = (F.abs(step("day_no").over(in_order) - F.col("day_no")) for step in (F.lag, F.lead))
+    real_visit = _LONE_VISIT_RATE * F.pow(_NEARBY_DAYS / F.col("days_apart"), 3)
+    return (
+        with_day_number(sets.select(*DAY_KEY).distinct())
+        .withColumns({"days_apart": F.least(*distances), "active_a_year_away": (activity(1) + activity(-1)) / 2})
+        .where(F.col("days_apart") > _NEARBY_DAYS)
+        .select(*DAY_KEY, _posterior(F.col("active_a_year_away"), real_visit).alias("date_score"))
+    )

@@ -34,7 +34,7 @@ RECORD_MART = TableSpec(
     max_weight_lbs decimal(6,2), prev_best_weight_lbs decimal(6,2),
     total_volume_lbs decimal(27,2), prev_best_volume_lbs decimal(27,2), total_reps bigint,
     weight_rank bigint, is_weight_pr boolean, weight_pr_increase_lbs decimal(7,2), day_type string""",
-    key=SESSION_KEY,
+    key=SERIES_KEY,
     order=(*SERIES_KEY, "logged_date"),
     internal=("day_type",),
 )

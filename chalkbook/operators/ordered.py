@@ -1,37 +1,28 @@
-"""Row numbers and trailing windows over ordered groups of any size.
+"""Row numbers, trailing windows and top rows of ordered groups of any size.
 
 A window sorts each group in one task. That suits a person's log, but a shared account can hold a
-third of a table. These operators count the groups first. Ordinary groups take the plain window.
-Crowded ones are range-partitioned over the cluster, and each range is offset by the number of
-rows before it. Both ways give the same rows.
+third of a table. So ordinary groups take the plain window, while crowded ones are range-partitioned
+over the cluster, each range being offset by the number of rows before it. Both ways give the same.
 
-The input is read more than once, so pass a scan or a materialized DataFrame. ``order`` must
-tell apart all rows of a group that differ; identical rows get consecutive numbers.
+An ``order`` must tell apart all rows of a group that differ. Identical rows get consecutive numbers.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chalkbook.operators.crowding import find_crowded, max_group_rows
 from chalkbook.scratch import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.chalkbook.maxGroupRows"
-# More than anyone logs alone, and little work for one task.
-DEFAULT_MAX_GROUP_ROWS = 50_000
-# With more crowded groups than this, they are not singled out and every group goes by ranges.
-MAX_LISTED_GROUPS = 10_000
+_ROWS_PER_TASK = 5_000_000
 
+Order = Sequence[Column | str]
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is asked to handle."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
-    """The first few rows of each group, with their ``place`` from 1, in a single pass.
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, places: int) -> DataFrame:
+    """The first few rows of each group, with their ``place`` from 1.
 
     Spark applies the limit in every task before the shuffle, so a large group arrives cut down.
     """
@@ -39,59 +30,43 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``row_no``, which counts the rows of each group from 1 in the given order."""
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Add ``row_no``, which counts the rows of each group from 1. See ``look_back``."""
     return look_back(rows, group, order, places=0, columns=lambda window: {})
 
 
-def look_back(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    places: int,
-    columns: WindowColumns,
-) -> DataFrame:
+def look_back(rows: DataFrame, group: Sequence[str], order: Order, places: int, columns: WindowColumns) -> DataFrame:
     """Add ``row_no`` and window columns that reach at most ``places`` rows back in their group.
 
-    ``columns`` is given the ordered window and returns the new columns by name.
+    ``columns`` is given the ordered window and returns the new columns by name. The groups are
+    counted first, so ``rows`` should be cheap to read again: a scan, or materialized.
     """
-    limit = max_group_rows(rows.sparkSession)
-    fingerprint = F.xxhash64(*group)
-    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    crowded = [row.fingerprint for row in sizes.where(F.col("count") > limit).take(MAX_LISTED_GROUPS + 1)]
-
-    def by_window(part: DataFrame) -> DataFrame:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return part.withColumns({"row_no": F.row_number().over(window).cast("long"), **columns(window)})
-
-    def by_ranges(part: DataFrame, few_groups: bool) -> DataFrame:
-        numbered = _number_by_ranges(part, group, order, few_groups)
-        return _window_in_blocks(numbered, group, max(limit, places), places, columns)
-
-    if not crowded:
-        return by_window(rows)
-    if len(crowded) > MAX_LISTED_GROUPS:
-        return by_ranges(rows, few_groups=False)
-    is_crowded = fingerprint.isin(crowded)
-    return by_window(rows.where(~is_crowded)).unionByName(by_ranges(rows.where(is_crowded), few_groups=True))
-
-
-def _number_by_ranges(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], few_groups: bool
-) -> DataFrame:
+    window = Window.partitionBy(*group).orderBy(*order)
+    by_window = {"row_no": F.row_number().over(window).cast("long"), **columns(window)}
+    crowd = find_crowded(rows, group)
+    if crowd is None:
+        return rows.withColumns(by_window)
+    # Tasks are sized by rows. Spark would go by bytes, and identical rows compress to nothing.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, crowd.row_count // _ROWS_PER_TASK)
+    numbered = _number_by_ranges(rows.where(crowd.test), group, order, tasks)
+    by_ranges = _window_in_blocks(numbered, group, places, columns, tasks)
+    return rows.where(~crowd.test).withColumns(by_window).unionByName(by_ranges)
+
+
+def _number_by_ranges(rows: DataFrame, group: Sequence[str], order: Order, tasks: int) -> DataFrame:
     # The input partition breaks ties, so that a mass of identical rows is split too. Unlike a
     # random number it is the same when a task is retried. Range bounds come from a sample, hence
     # the sorted rows are materialized before anything is counted on them.
     ranged = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*group, *order, "_origin")
+        .repartitionByRange(tasks, *group, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*group, *order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     ).withColumn("_piece", F.struct(*group, "_range"))
 
     earlier_pieces = (
-        Window.partitionBy(*(F.col("_piece")[name] for name in group))
+        Window.partitionBy(*(f"_piece.{name}" for name in group))
         .orderBy("_piece._range")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -101,23 +76,25 @@ def _number_by_ranges(
         .agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
         .select("_piece", (rows_before + 1 - F.col("first_serial")).alias("_offset"))
     )
-    # There are at most as many pieces as groups and ranges together.
-    return ranged.join(F.broadcast(offsets) if few_groups else offsets, "_piece").select(
+    # There are no more pieces than ranges and crowded groups together, and the latter are capped.
+    return ranged.join(F.broadcast(offsets), "_piece").select(
         *rows.columns, (F.col("_serial") + F.col("_offset")).alias("row_no")
     )
 
 
 def _window_in_blocks(
-    numbered: DataFrame, group: Sequence[str], block_rows: int, places: int, columns: WindowColumns
+    numbered: DataFrame, group: Sequence[str], places: int, columns: WindowColumns, tasks: int
 ) -> DataFrame:
     """Run a window over blocks of rows, lending each block the last rows of the one before."""
     new_columns = columns(Window.partitionBy(*group, "_block").orderBy("row_no"))
     if not new_columns:
         return numbered
+    block_rows = max(max_group_rows(numbered.sparkSession), places)
     own_block = F.expr(f"row_no div {block_rows}")
     last_block_reached = F.expr(f"(row_no + {places}) div {block_rows}")
     return (
         numbered.withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))
+        .repartition(tasks, *group, "_block")
         .withColumns(new_columns)
         .where(F.col("_block") == own_block)
         .drop("_block")

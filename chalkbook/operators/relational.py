@@ -1,4 +1,8 @@
-"""Joins on keys that may be null, unions, and spreading a small scan over all cores."""
+"""Joins on keys that may be null or hot, unions, and spreading a small scan over all cores.
+
+The joins choose their own strategy. Spark would go by file sizes, and the logs compress so well
+that it would take a million sets for a table worth broadcasting.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,17 +10,37 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkbook.operators.crowding import find_crowded
+
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null keys match. The key is returned once.
+    """An inner, left, semi or anti join of two large sides by sort and merge. Null keys match.
 
-    Unless one side is small enough for Spark to broadcast it, both get a shuffle of their own,
-    even straight after an aggregate on the same key. That is the shape in which adaptive
-    execution can split a hot key.
+    Both sides get a shuffle of their own, even straight after an aggregate on the same key. That
+    is the shape in which adaptive execution can split a skewed partition.
     """
-    renamed = {name: f"_right_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return _join(left, right.hint("merge"), key, how)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``join_on``, for a ``table`` with one row per key and ``rows`` with any number.
+
+    The table is measured, and broadcast if it is within Spark's broadcast threshold. Beyond that,
+    only its rows for the crowded keys are broadcast, so that no hot key meets in one task, and all
+    other keys are shuffled. Both sides may be read more than once.
+    """
+    if _fits_broadcast(table):
+        return _join(rows, F.broadcast(table), key, how)
+    crowd = find_crowded(rows, key)
+    if crowd is None:
+        return join_on(rows, table, key, how)
+    hot = _join(rows.where(crowd.test), F.broadcast(table.where(crowd.test)), key, how)
+    return join_on(rows.where(~crowd.test), table, key, how).unionByName(hot)
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. If those keys are few, ``rows`` is not shuffled."""
+    return look_up(rows, wanted.select(*key).distinct(), key, "semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,3 +55,16 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    renamed = {name: f"_right_{name}" for name in key}
+    matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string")
+    row_bytes = " + ".join([str(8 + 8 * len(table.columns)), *texts])
+    return threshold > 0 and table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= threshold

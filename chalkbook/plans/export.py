@@ -6,14 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkbook.models.sessions import session_totals
 from chalkbook.operators.relational import union_all
 from chalkbook.plans.concurrency import side_by_side
-from chalkbook.reports.listings import METRICS, session_report, set_log, weight_report
+from chalkbook.reports.listings import charted_sessions, session_report, set_log, weight_report
 from chalkbook.reports.progress import progress_report
 from chalkbook.reports.summary import summary_stats
-from chalkbook.schemas import SESSION_KEY
-from chalkbook.scratch import materialize
+from chalkbook.scratch import snapshot
 from chalkbook.sources.exports import new_export, read_json, write_json
 
 
@@ -26,13 +24,13 @@ def export_dashboard(
     the previous one only when all five are complete.
     """
     spark = sets.sparkSession
-    sets, readings = materialize(sets), materialize(readings)
-    sessions = materialize(session_totals(sets).select(*SESSION_KEY, *METRICS))
+    sets, readings = side_by_side(spark, snapshot, [sets, readings])
+    sessions = charted_sessions(sets)
     reports = {
         "weight": lambda: weight_report(readings),
         "sessions": lambda: session_report(sessions),
         "progress": lambda: progress_report(sessions, as_of),
-        "stats": lambda: summary_stats(readings, sessions, as_of),
+        "stats": lambda: summary_stats(readings, sets, sessions, as_of),
         "log": lambda: set_log(sets),
     }
     with new_export(spark, target) as folder:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkbook.operators.relational import join_on, rows_with_keys
 from chalkbook.schemas import Log
 from chalkbook.sources.tables import StoredTable, TableSpec
 from chalkbook.sources.warehouse import Warehouse
@@ -32,7 +33,8 @@ class Journal:
     def record(self, feed: DataFrame) -> None:
         """Add the entries of ``feed`` that have not been seen before."""
         load_no = self._table.position + 1
-        unseen = feed.distinct().join(self._table.read(), "entry_id", "anti")
+        seen = rows_with_keys(self._table.read(), feed, ["entry_id"])
+        unseen = join_on(feed.distinct(), seen, ["entry_id"], "anti")
         self._table.append(unseen.withColumn("load_no", F.lit(load_no)), position=load_no)
 
     def backlog(self, table: StoredTable) -> Backlog | None:

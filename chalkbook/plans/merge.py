@@ -1,6 +1,6 @@
 """Merging new and back-dated entries into stored tables, with the result of a full rebuild.
 
-Only the stored rows that the entries can affect are shuffled, and only changed ones are written.
+Only the stored rows that the entries can affect are worked out again and written.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +11,7 @@ from chalkbook.models.records import RECORD_FIGURES, personal_records
 from chalkbook.models.sessions import combine_totals, judge_sessions, session_totals
 from chalkbook.models.staging import stage_sets, stage_weights
 from chalkbook.models.weight import daily_weight, trend_reach
-from chalkbook.operators.relational import join_on
+from chalkbook.operators.relational import join_on, look_up, rows_with_keys
 from chalkbook.plans.journal import Journal
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import DAY_KEY, SERIES_KEY, SESSION_KEY, WEIGHT_LOG, WORKOUT_LOG, Log
@@ -44,7 +44,7 @@ def merge_sessions(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
     table = warehouse.mart(SESSION_MART)
     if backlog := Journal(warehouse, WORKOUT_LOG).backlog(table):
         new = session_totals(stage_sets(backlog.rows)).withColumn("merged_sets", F.col("sets_completed"))
-        touched = join_on(table.read(internal=True).select(*new.columns), new, SESSION_KEY, "semi")
+        touched = rows_with_keys(table.read(internal=True).select(*new.columns), new, SESSION_KEY)
         table.merge(judge_sessions(combine_totals(touched.unionByName(new)), rules), position=backlog.position)
 
 
@@ -52,7 +52,7 @@ def merge_records(warehouse: Warehouse) -> DataFrame:
     """Redo the record history of every series that the journal has new sets for.
 
     One heavy back-dated set can change the rank or the earlier best of any session in its series.
-    Returns the rows that were added or changed.
+    Returns the new history of those series.
     """
     table = warehouse.mart(RECORD_MART)
     stored = table.read(internal=True)
@@ -60,10 +60,9 @@ def merge_records(warehouse: Warehouse) -> DataFrame:
     if not backlog:
         return stored.where(F.lit(False))
     new = session_totals(stage_sets(backlog.rows)).select(*SESSION_KEY, *RECORD_FIGURES)
-    with cached(join_on(stored, new.select(*SERIES_KEY).distinct(), SERIES_KEY, "semi")) as touched:
-        redone = personal_records(combine_totals(touched.select(*new.columns).unionByName(new)))
-        changed = join_on(redone, touched.hint("merge"), touched.columns, "anti")
-        return table.merge(changed, position=backlog.position)
+    touched = rows_with_keys(stored.select(*new.columns), new, SERIES_KEY)
+    redone = personal_records(combine_totals(touched.unionByName(new)))
+    return table.merge(redone, remove=new, position=backlog.position)
 
 
 def merge_weights(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
@@ -79,7 +78,7 @@ def insert_readings(trend: StoredTable, new: DataFrame, position: int, rules: Ru
     Every logged date has at least one reading, so a new reading cannot reach more logged dates
     ahead than the average has readings. Those dates are rewritten, and as many before are read.
     """
-    stored = join_on(trend.read().select(*new.columns), new.select("athlete_id").distinct(), ["athlete_id"], "semi")
+    stored = rows_with_keys(trend.read().select(*new.columns), new, ["athlete_id"])
     readings = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     dates, reach = Window.partitionBy("athlete_id").orderBy("logged_date"), trend_reach(rules)
     nearby_days = (
@@ -92,9 +91,9 @@ def insert_readings(trend: StoredTable, new: DataFrame, position: int, rules: Ru
         )
         .where("needed")
     )
-    with cached(join_on(readings, nearby_days, DAY_KEY).select(*new.columns, "affected")) as nearby:
-        corrected = daily_weight(nearby, rules).where("affected")
-        trend.merge(corrected, remove=nearby.where("affected"), position=position)
+    with cached(nearby_days):
+        corrected = daily_weight(look_up(readings, nearby_days, DAY_KEY), rules).where("affected")
+        trend.merge(corrected, remove=nearby_days.where("affected"), position=position)
 
 
 def session_outcomes(mart: DataFrame) -> DataFrame:

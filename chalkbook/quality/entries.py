@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from chalkbook.functions.dates import month_start
 from chalkbook.functions.numbers import cents, total_volume
-from chalkbook.operators.relational import join_on
+from chalkbook.operators.relational import look_up
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import SESSION_KEY
+from chalkbook.scratch import materialize
 
 
 def repeated_sets(sets: DataFrame) -> DataFrame:
@@ -57,14 +58,14 @@ def weight_outliers(readings: DataFrame, min_readings: int = 5, tolerance_pct: i
     distinct weight, so a busy month stays small, and in cents its result is exact.
     """
     monthly = readings.withColumns({"month": month_start("logged_date"), "cents": cents("weight_lbs")})
-    months = (
+    months = materialize(
         monthly.groupBy("athlete_id", "month")
         .agg(F.count("*").alias("month_readings"), F.median("cents").alias("median"))
         .where(F.col("month_readings") >= min_readings)
     )
     median = F.col("median")
     return (
-        join_on(monthly, months, ["athlete_id", "month"])
+        look_up(monthly, months, ["athlete_id", "month"])
         .where(F.abs(F.col("cents") - median) * 100 > F.abs(median) * tolerance_pct)
         .select(*readings.columns, "month_readings", (median / 100).cast("decimal(6,3)").alias("month_median_lbs"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkbook.operators.relational import join_on, union_all
+from chalkbook.operators.relational import look_up, union_all
 from chalkbook.plans.concurrency import side_by_side
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import DAY_KEY, SERIES_KEY
@@ -25,7 +25,7 @@ def run_model_tests(
         ("failing_sets", sets, _set_expectations(rules)),
         (
             "failing_readings",
-            join_on(readings, shared_days, DAY_KEY, "left"),
+            look_up(readings, shared_days, DAY_KEY, "left"),
             {"one_reading_per_day": F.col("same_day").isNull()},
         ),
         (

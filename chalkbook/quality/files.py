@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkbook.operators.ordered import look_back
-from chalkbook.operators.relational import union_all
+from chalkbook.operators.relational import join_on, look_up, union_all
 from chalkbook.schemas import LOGS, Log
 from chalkbook.scratch import materialize
 from chalkbook.sources.tables import TableSpec
@@ -38,11 +38,11 @@ def upload_changes(uploads: DataFrame, log: Log) -> DataFrame:
             columns=lambda window: {"previous_upload_id": F.lag("upload_id").over(window)},
         ).select("upload_id", "athlete_id", "previous_upload_id")
     )
-    successors = history.select("previous_upload_id", "upload_id").toDF("upload_id", "next_upload_id")
+    successors = history.dropna().selectExpr("previous_upload_id AS upload_id", "upload_id AS next_upload_id")
 
     # A file is parsed once. Its records are the new side of its own comparison, and the old side
     # of its successor's.
-    records = text_records(files.join(successors, "upload_id", "left"), log)
+    records = text_records(look_up(files, successors, ["upload_id"], "left"), log)
     sides = F.posexplode(F.array("upload_id", "next_upload_id")).alias("is_old", "upload_id")
     kept = F.least("new_copies", "old_copies")
     changes = (
@@ -57,4 +57,4 @@ def upload_changes(uploads: DataFrame, log: Log) -> DataFrame:
             F.sum(F.col("old_copies") - kept).alias("rows_removed"),
         )
     )
-    return history.join(changes, "upload_id", "left").fillna(0, ["rows_kept", "rows_added", "rows_removed"])
+    return join_on(history, changes, ["upload_id"], "left").fillna(0, ["rows_kept", "rows_added", "rows_removed"])

@@ -22,7 +22,7 @@ def exercise_name_matches(sets: DataFrame, plan: DataFrame, max_distance: int =
         .withColumn("text", display_name("exercise"))
     )
     nearest = nearest_standard(unlisted.select("text"), plan.select("exercise").toDF("standard"), max_distance)
-    return unlisted.join(nearest, "text", "left").select(
+    return join_on(unlisted, nearest, ["text"], "left").select(
         "exercise",
         "set_count",
         "athlete_count",
@@ -40,7 +40,7 @@ def exercise_name_groups(sets: DataFrame) -> DataFrame:
     node = F.struct((-F.col("set_count")).alias("rarity"), "exercise")
     names = materialize(sets.groupBy("exercise").agg(F.count("*").alias("set_count")).withColumn("node", node))
     roots = connected_components(one_edit_links(names.select("node", display_name("exercise").alias("text"))))
-    grouped = names.join(roots, "node", "left").select(
+    grouped = join_on(names, roots, ["node"], "left").select(
         "exercise", "set_count", F.coalesce("root.exercise", "exercise").alias("group_name")
     )
     sizes = grouped.groupBy("group_name").agg(F.count("*").alias("group_size"))

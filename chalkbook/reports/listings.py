@@ -1,4 +1,7 @@
-"""The row-by-row reports: readings, sessions and sets."""
+"""The row-by-row reports: readings, sessions and sets.
+
+Numbering reads its input more than once, so pass stored, staged or materialized rows.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkbook.functions.display import date_text, exercise_label
+from chalkbook.models.sessions import session_totals
 from chalkbook.models.weight import daily_weight
 from chalkbook.operators.ordered import number_rows
 from chalkbook.rules import DEFAULT_RULES, Rules
@@ -51,10 +55,15 @@ def weight_report(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+def charted_sessions(sets: DataFrame) -> DataFrame:
+    """The sessions of ``sets`` with just the figures that reports use, computed once for them all."""
+    return materialize(session_totals(sets).select(*SESSION_KEY, *METRICS))
+
+
 def session_report(sessions: DataFrame) -> DataFrame:
     """Each athlete's labelled sessions in date order, with the four charted metrics."""
     order = [F.asc_nulls_last(name) for name in ("logged_date", "exercise", "side", "day_type")]
-    return number_rows(materialize(sessions.select(*SESSION_KEY, *METRICS)), ["athlete_id"], order).select(
+    return number_rows(sessions.select(*SESSION_KEY, *METRICS), ["athlete_id"], order).select(
         "athlete_id",
         "row_no",
         date_text("logged_date").alias("date"),

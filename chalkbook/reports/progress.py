@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chalkbook.functions import display
 from chalkbook.models.progress import last_progress
 from chalkbook.operators.ordered import number_rows
-from chalkbook.operators.relational import join_on
+from chalkbook.operators.relational import look_up
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.scratch import materialize
 
@@ -42,7 +42,7 @@ def progress_board(sessions: DataFrame, as_of: date | None = None, rules: Rules
     longest = rows.groupBy("athlete_id").agg(F.greatest(F.max(days), F.lit(1)).alias("longest_days"))
     listed = rows.where(F.col("day_type").isin(rules.day_types))
     cards = number_rows(listed, ["athlete_id", "day_type"], _stalest_first())
-    return join_on(cards, longest, ["athlete_id"]).select(
+    return look_up(cards, longest, ["athlete_id"]).select(
         "athlete_id",
         "day_type",
         F.array_position(F.lit(rules.day_types), F.col("day_type")).cast("int").alias("group_no"),

@@ -27,7 +27,7 @@ def weight_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's labelled sessions in date order, with the four charted metrics."""
-    return listings.session_report(session_totals(spark, data_dir))
+    return listings.session_report(listings.charted_sessions(stage_sets(spark, data_dir)))
 
 
 def set_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def weight_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's number of training dates and lifetime volume."""
-    return summary.training_totals(session_totals(spark, data_dir))
+    return summary.training_totals(stage_sets(spark, data_dir))
 
 
 def most_stale_exercise(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -67,7 +67,8 @@ def most_stale_exercise(spark: SparkSession, data_dir: str, as_of: date = REPORT
 
 def summary_stats(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each athlete's weight change, training totals and most stale exercise."""
-    return summary.summary_stats(stage_weights(spark, data_dir), session_totals(spark, data_dir), as_of)
+    readings, sets = stage_weights(spark, data_dir), stage_sets(spark, data_dir)
+    return summary.summary_stats(readings, sets, session_totals(spark, data_dir), as_of)
 
 
 def summary_cards(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

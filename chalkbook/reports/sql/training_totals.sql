@@ -2,6 +2,6 @@
 SELECT
     athlete_id,
     count(DISTINCT logged_date) AS total_sessions,
-    sum(set_volume_lbs)::DECIMAL(38, 2) AS total_volume
+    coalesce(sum(set_volume_lbs), 0)::DECIMAL(27, 2) AS total_volume
 FROM stage_sets
 GROUP BY ALL

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkbook.functions.display import date_text, days_since, display_name, exercise_label, plain_number
-from chalkbook.functions.numbers import cents, pair_order, round_to_tenth
+from chalkbook.functions.numbers import cents, pair_order, round_to_tenth, total_volume
+from chalkbook.models.days import training_days
 from chalkbook.models.progress import with_progress
-from chalkbook.schemas import DAY_KEY
 
 
 def weight_endpoints(readings: DataFrame) -> DataFrame:
@@ -21,13 +21,12 @@ def weight_endpoints(readings: DataFrame) -> DataFrame:
     )
 
 
-def training_totals(sessions: DataFrame) -> DataFrame:
+def training_totals(sets: DataFrame) -> DataFrame:
     """Each athlete's number of training dates, as ``total_sessions``, and total volume."""
     return (
-        sessions.groupBy(*DAY_KEY)
-        .agg(F.sum("total_volume_lbs").alias("volume"))
+        training_days(sets)
         .groupBy("athlete_id")
-        .agg(F.count("*").alias("total_sessions"), F.sum("volume").alias("total_volume"))
+        .agg(F.count("*").alias("total_sessions"), total_volume("volume_lbs").alias("total_volume"))
     )
 
 
@@ -55,9 +54,9 @@ def most_stale_exercise(sessions: DataFrame, as_of: date | None = None) -> DataF
     )
 
 
-def summary_stats(readings: DataFrame, sessions: DataFrame, as_of: date | None = None) -> DataFrame:
+def summary_stats(readings: DataFrame, sets: DataFrame, sessions: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row per athlete found in either log. What the other log would give is 0 or empty."""
-    training = training_totals(sessions).join(most_stale_exercise(sessions, as_of).hint("merge"), "athlete_id")
+    training = training_totals(sets).join(most_stale_exercise(sessions, as_of).hint("merge"), "athlete_id")
     start, current = F.col("start_weight").cast("double"), F.col("current_weight").cast("double")
     return (
         training.join(weight_endpoints(readings), "athlete_id", "full")

@@ -41,6 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def snapshot(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows as many as a log's: Parquet is smaller, and is read by column."""
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""

@@ -15,11 +15,11 @@ from chalkbook.models.progress import last_progress
 from chalkbook.models.records import beats, gain_over
 from chalkbook.models.sessions import session_totals
 from chalkbook.models.staging import stage_sets, stage_weights
-from chalkbook.operators.relational import join_on, union_all
+from chalkbook.operators.relational import look_up, rows_with_keys, union_all
 from chalkbook.plans.merge import insert_readings
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import DAY_KEY, SERIES_KEY, SESSION_KEY
-from chalkbook.scratch import cached, materialize
+from chalkbook.scratch import materialize
 from chalkbook.sources.tables import TableSpec
 from chalkbook.streaming.runner import LiveTable, Runner, each_entry_once
 
@@ -75,8 +75,8 @@ def keep_progress(runner: Runner, feed: DataFrame, as_of: date | None = None) ->
     sessions, report = runner.table(PROGRESS_SESSIONS), runner.table(PROGRESS)
 
     def apply(changed_sessions: DataFrame) -> None:
-        touched = sessions.merge(changed_sessions).select(*SERIES_KEY).distinct()
-        report.merge(last_progress(join_on(sessions.read(), touched, SERIES_KEY, "semi")))
+        changed = sessions.merge(changed_sessions)
+        report.merge(last_progress(rows_with_keys(sessions.read(), changed, SERIES_KEY)))
 
     def read() -> DataFrame:
         return report.read().withColumn("days_since_progress", days_since("last_progress_date", as_of))
@@ -108,15 +108,14 @@ def keep_record_alerts(runner: Runner, feed: DataFrame, history: DataFrame) -> L
             .agg(F.min(F.struct("entered_at", "entry_id", "logged_date")).alias("first"))
             .select(*SERIES_KEY, "weight_lbs", "first.*")
         )
-        touched = sets.select(*SERIES_KEY).distinct()
-        standing = join_on(union_all([alerts.read(), old_bests]), touched, SERIES_KEY, "semi")
+        standing = rows_with_keys(union_all([alerts.read(), old_bests]), sets, SERIES_KEY)
         records = (
             union_all([standing, contenders])
             .withColumn("prev_best_weight_lbs", F.max("weight_lbs").over(entered_before))
             .where(F.col("entry_id").isNotNull() & beats("weight_lbs", "prev_best_weight_lbs"))
             .withColumn("increase_lbs", gain_over("weight_lbs", "prev_best_weight_lbs"))
         )
-        alerts.merge(records, remove=touched)
+        alerts.merge(records, remove=sets)
 
     weighed_sets = stage_sets(feed).where("weight_lbs IS NOT NULL")
     return LiveTable(runner.on_changes(weighed_sets, RECORD_ALERTS.name, apply), alerts.read)
@@ -143,7 +142,7 @@ def keep_gym_visits(runner: Runner, feed: DataFrame, pause_minutes: int = 30) ->
         # before the shuffle. That leaves a few rows a day, however busy an account is.
         stretches = entries.groupBy("athlete_id", clock_slot("started_at", pause_minutes)).agg(*as_one_visit)
         earliest = entries.groupBy("athlete_id").agg(F.min("started_at").alias("first_new"))
-        reopened = join_on(visits.read(), earliest, ["athlete_id"]).where(
+        reopened = look_up(visits.read(), earliest, ["athlete_id"]).where(
             F.col("ended_at") + pause >= F.col("first_new")
         )
         joined = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkbook.operators.relational import spread, union_all
+from chalkbook.operators.relational import join_on, rows_with_keys, spread
 from chalkbook.plans.concurrency import side_by_side
 from chalkbook.plans.load import file_outcomes, rows_of_files
 from chalkbook.schemas import WEIGHT_LOG, WORKOUT_LOG
@@ -33,7 +33,7 @@ def keep_raw_tables(runner: Runner, uploads: DataFrame) -> LiveTable:
 
     def apply(batch: DataFrame, position: int) -> None:
         batch = spread(batch, "upload_id")
-        known = loaded.read().join(batch.select("athlete_id").distinct(), "athlete_id", "semi")
+        known = rows_with_keys(loaded.read(), batch, ["athlete_id"])
         athletes = (
             known.unionByName(_as_loaded_files(file_outcomes(batch)))
             .groupBy("athlete_id")
@@ -41,7 +41,7 @@ def keep_raw_tables(runner: Runner, uploads: DataFrame) -> LiveTable:
         )
 
         def replace_rows(name: str) -> None:
-            newest = athletes.select("athlete_id", f"{name}.upload_id").join(batch, "upload_id", "semi")
+            newest = join_on(athletes.select("athlete_id", f"{name}.upload_id").dropna(), batch, ["upload_id"], "semi")
             warehouse.raw(_LOGS[name]).merge(rows_of_files(batch, newest, _LOGS[name]), remove=newest)
 
         with cached(athletes):
