@@ -35,7 +35,7 @@ def frequent_routines(sets: DataFrame, min_share: Fraction = Fraction(1, 100), m
     min_days = max(math.ceil(all_days * min_share), 1)
     common = trained.groupBy("exercise").count().where(F.col("count") >= min_days)
     days = materialize(
-        rows_with_keys(trained, common, ["exercise"])
+        rows_with_keys(trained, common, ["exercise"], hot_keys=True)
         .groupBy(*DAY_KEY)
         .agg(F.array(F.collect_list("exercise")).alias("sequence"))
         .select("sequence")

@@ -4,7 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkbook.analytics import body_weight, community, habits, progress, records, standings, strength, workload
+from chalkbook.analytics import (
+    body_weight,
+    coaching,
+    community,
+    habits,
+    progress,
+    records,
+    standings,
+    strength,
+    workload,
+)
 from chalkbook.models.queries import session_totals, stage_sets, stage_weights
 from chalkbook.models.sessions import workout_sessions
 from chalkbook.periods import PERIOD_START, REPORT_DATE
@@ -145,3 +155,13 @@ def similar_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_routines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of exercises that are often trained on the same day."""
     return community.frequent_routines(stage_sets(spark, data_dir))
+
+
+def next_load_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight and reps that each athlete should aim for next at each exercise."""
+    return coaching.next_load_advice(session_totals(spark, data_dir))
+
+
+def progress_by_weight_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each athlete progressed while gaining, losing or holding body weight."""
+    return coaching.progress_by_weight_phase(session_totals(spark, data_dir), weight_phases(spark, data_dir))

@@ -2,7 +2,7 @@
 SELECT
     *,
     CASE WHEN left_volume_lbs > 0 AND right_volume_lbs > 0 THEN
-        100 * (right_volume_lbs - left_volume_lbs)::DOUBLE / greatest(left_volume_lbs, right_volume_lbs)::DOUBLE
+        (right_volume_lbs - left_volume_lbs)::DOUBLE / greatest(left_volume_lbs, right_volume_lbs)::DOUBLE * 100
     END AS gap_pct
 FROM (
     SELECT

@@ -1,0 +1,28 @@
+-- uses: session_totals
+WITH rises AS (
+    SELECT *, max_weight_lbs - lag(max_weight_lbs) OVER series AS rise, row_number() OVER series AS place
+    FROM session_totals
+    WHERE max_weight_lbs IS NOT NULL AND min_reps IS NOT NULL
+    WINDOW series AS (PARTITION BY athlete_id, exercise, side ORDER BY logged_date, day_type NULLS LAST)
+),
+latest AS (
+    SELECT *, least(5.00, min(rise) FILTER (WHERE rise > 0) OVER series) AS step
+    FROM rises
+    WINDOW series AS (PARTITION BY athlete_id, exercise, side)
+    QUALIFY place = count(*) OVER series
+)
+SELECT
+    athlete_id, exercise, side, logged_date AS last_date, max_weight_lbs AS last_weight_lbs,
+    CASE
+        WHEN min_reps >= 8 AND (sets_completed >= 2 OR exercise = 'incline chest press') THEN 'add_weight'
+        WHEN max_reps < 5 THEN 'drop_weight'
+        ELSE 'add_reps'
+    END AS advice,
+    (max_weight_lbs + CASE advice
+        WHEN 'add_weight' THEN step
+        WHEN 'drop_weight' THEN -if(max_weight_lbs > 0, least(step, max_weight_lbs), step)
+        ELSE 0
+    END)::DECIMAL(7, 2) AS target_weight_lbs,
+    CASE WHEN advice = 'add_weight' OR min_reps < 5 THEN 5 WHEN min_reps >= 8 THEN 8 ELSE min_reps + 1 END
+        AS target_reps
+FROM latest

@@ -1,7 +1,7 @@
 -- uses: stage_sets
 SELECT
     exercise, athlete_id,
-    thirtieths::DOUBLE / 30 AS one_rep_max_lbs,
+    (thirtieths * 100)::DOUBLE / 3000 AS one_rep_max_lbs,
     count(*) OVER (PARTITION BY exercise) AS athlete_count,
     (rank() OVER (PARTITION BY exercise ORDER BY thirtieths) - 1) / athlete_count AS share_below
 FROM (

@@ -6,7 +6,7 @@ and ``1e2`` as a weight. So text must first have the documented form.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField
 
 _WHOLE_NUMBER = r"[+-]?[0-9]++"
 _FORMS = {
@@ -17,28 +17,30 @@ _FORMS = {
 }
 
 
-def misfit_reason(text: Column, data_type: DataType, max_length: int | None = None) -> Column:
-    """``malformed``, ``out_of_range`` or ``too_long``; null if the text fits or is null.
+def misfit_reason(field: StructField, max_length: int | None = None) -> Column:
+    """Why the text in the column of a field's name does not fit it; null if it fits or is null.
 
-    Dates and numbers may be padded with spaces. Trailing spaces don't count towards a length.
+    The reason is ``malformed``, ``out_of_range`` or ``too_long``. Dates and numbers may be padded
+    with spaces, and trailing spaces don't count towards a length.
     """
-    if isinstance(data_type, StringType):
-        if max_length is None:
-            return F.lit(None).cast("string")
-        return F.when(F.length(F.rtrim(text)) > max_length, "too_long")
-    well_formed = text.rlike(rf"\A *+{_FORMS[type(data_type)]} *+\z")
-    impossible = text.isNotNull() & text.try_cast(data_type).isNull()
-    reason = "malformed" if isinstance(data_type, DateType) else "out_of_range"
-    return F.when(~well_formed, "malformed").when(impossible, reason)
-
-
-def typed_value(text: Column, data_type: DataType, max_length: int | None = None) -> Column:
+    text, kind = field.name, type(field.dataType)
+    if kind is StringType:
+        too_long = "false" if max_length is None else f"length(rtrim({text})) > {max_length}"
+        return F.expr(f"CASE WHEN {too_long} THEN 'too_long' END")
+    impossible = "malformed" if kind is DateType else "out_of_range"
+    return F.expr(rf"""CASE
+        WHEN {text} NOT RLIKE r'\A *+{_FORMS[kind]} *+\z' THEN 'malformed'
+        WHEN {text} IS NOT NULL AND try_cast({text} AS {field.dataType.simpleString()}) IS NULL THEN '{impossible}'
+    END""")
+
+
+def typed_value(field: StructField, max_length: int | None = None) -> Column:
     """The value of text that fits. Surplus decimals are rounded, surplus trailing spaces cut."""
-    return text.try_cast(data_type) if max_length is None else F.left(text, F.lit(max_length))
+    text = F.col(field.name)
+    return text.try_cast(field.dataType) if max_length is None else text.substr(1, max_length)
 
 
-def typed_or_fail(name: str, data_type: DataType) -> Column:
-    """The typed value of the text column ``name``. Text that does not fit fails the job."""
-    text = F.col(name)
-    error = F.raise_error(F.concat(F.lit(f"{name} must be {data_type.simpleString()}, not: "), text))
-    return F.when(misfit_reason(text, data_type).isNull(), typed_value(text, data_type)).otherwise(error)
+def typed_or_fail(field: StructField) -> Column:
+    """Like ``typed_value``, but text that does not fit fails the job."""
+    complaint = F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()}, not: "), field.name)
+    return F.when(misfit_reason(field).isNull(), typed_value(field)).otherwise(F.raise_error(complaint))

@@ -3,6 +3,8 @@
 ``from_csv`` binds fields by position and takes one record at a time, but every hand-edited file
 has a header of its own and may quote line breaks. Three patterns cover what it cannot. Their
 quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
+
+The functions take column names.
 """
 
 from pyspark.sql import Column
@@ -16,28 +18,42 @@ _NEXT_FIELD = rf"\G,({_FIELD})"
 _ENCLOSING_QUOTES = rf'\A"({_INSIDE_QUOTES})"?+'
 
 
-def split_records(text: Column) -> Column:
+def split_records(text: str) -> Column:
     """The header and then every record of a file, without line ends or empty lines."""
     return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: str) -> Column:
     """The fields of one record, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.expr(_fields_sql(record))
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: str) -> Column:
     """What a field says: its enclosing quotes gone, doubled quotes single, null if empty."""
-    unquoted = F.replace(F.regexp_replace(field, _ENCLOSING_QUOTES, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    return F.expr(_value_sql(field))
 
 
-def header_names(text: Column) -> Column:
+def header_names(text: str) -> Column:
     """The column names on the first line of a file."""
-    return F.transform(split_fields(F.regexp_extract(text, _NEXT_RECORD, 1)), field_value)
+    header = f"regexp_extract({text}, r'{_NEXT_RECORD}')"
+    return F.expr(f"transform({_fields_sql(header)}, field -> {_value_sql('field')})")
+
+
+def header_position(names: str, name: str) -> Column:
+    """Index from 0 of the last of ``names`` that is exactly ``name``; null if there is none."""
+    return F.expr(f"size({names}) - int(nullif(array_position(reverse({names}), '{name}'), 0))")
+
+
+def _fields_sql(record: str) -> str:
+    return f"""CASE
+        WHEN contains({record}, '"') THEN regexp_extract_all(',' || {record}, r'{_NEXT_FIELD}')
+        ELSE split({record}, ',')
+    END"""
 
 
-def header_position(names: Column, name: str) -> Column:
-    """Index from 0 of the last column called exactly ``name``; null if there is none."""
-    return F.size(names) - F.nullif(F.array_position(F.reverse(names), name), F.lit(0)).cast("int")
+def _value_sql(field: str) -> str:
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN replace(regexp_replace({field}, r'{_ENCLOSING_QUOTES}', '$1'), '""', '"')
+        ELSE {field}
+    END"""

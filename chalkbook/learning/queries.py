@@ -49,3 +49,8 @@ def exercise_recommendations(spark: SparkSession, data_dir: str, cutoff: date =
 def mistyped_set_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each set's weight, reps or date is a typing error."""
     return typos.mistyped_set_scores(stage_sets(spark, data_dir))
+
+
+def false_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight records that mistyped weights have set, and the true ones that they hide."""
+    return typos.false_records(mistyped_set_scores(spark, data_dir))

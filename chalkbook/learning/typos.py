@@ -6,23 +6,27 @@ which the slips themselves hardly move.
 """
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkbook.models.days import last_days, with_day_number
+from chalkbook.models.records import beats
+from chalkbook.models.sessions import earlier_sessions
 from chalkbook.operators.relational import look_up
 from chalkbook.schemas import DAY_KEY, SESSION_KEY
 from chalkbook.scratch import materialize
 
-_FIGURES = ("weight", "reps")
 # The share of values that are taken to be mistyped before any evidence is seen.
 _SLIP_RATE = 0.002
 # With fewer sets of an exercise than this, an athlete is judged by everyone else's.
-_MIN_OWN_SETS = 5
+_MIN_EVIDENCE = 5
 # The least spread assumed, on a log scale, so that a steady habit does not make every change odd.
 _MIN_SPREAD = {"weight": 0.12, "reps": 0.2}
 _UNKNOWN_SPREAD = 1.0
+# The standard deviations between the quartiles of a normal distribution.
+_NORMAL_QUARTILE_RANGE = 1.35
 # Days on either side of a date within which other training makes it plausible.
 _NEARBY_DAYS = 21
 # The daily chance of a single real visit that far from all other training.
@@ -53,6 +57,25 @@ def mistyped_set_scores(sets: DataFrame) -> DataFrame:
     )
 
 
+def false_records(scored_sets: DataFrame) -> DataFrame:
+    """The sessions whose standing as a weight record hangs on a suspect weight.
+
+    The ``verdict`` is ``false`` for a record that only a slip has set, and ``hidden`` for a true
+    record that an earlier slip overshadows. One tenfold weight hides all that follow it.
+    """
+    trusted = F.when(~F.col("false_record"), F.col("weight_lbs"))
+    is_logged_record = F.col("logged_lbs").isNotNull() & beats("logged_lbs", "logged_best_lbs")
+    is_true_record = F.col("trusted_lbs").isNotNull() & beats("trusted_lbs", "trusted_best_lbs")
+    bests = {f"{kind}_best_lbs": F.max(f"{kind}_lbs").over(earlier_sessions()) for kind in ("logged", "trusted")}
+    return (
+        scored_sets.groupBy(*SESSION_KEY)
+        .agg(F.max("weight_lbs").alias("logged_lbs"), F.max(trusted).alias("trusted_lbs"))
+        .withColumns(bests)
+        .where(is_logged_record != is_true_record)
+        .withColumn("verdict", F.when(is_logged_record, "false").otherwise("hidden"))
+    )
+
+
 def _with_levels(sets: DataFrame) -> DataFrame:
     """Add weight and reps on a log scale, where a slipped digit is a fixed distance; null unless positive."""
     return sets.withColumns({"weight_level": F.log("weight_lbs"), "reps_level": F.log("reps")})
@@ -60,41 +83,41 @@ def _with_levels(sets: DataFrame) -> DataFrame:
 
 def _norms(sets: DataFrame) -> DataFrame:
     """Per athlete and exercise, the centre and spread of the levels of weight and of reps."""
-
-    def summary(figure: str, level: Column, copies: Column) -> list[Column]:
-        # Rounding leaves the exact percentile at most a few thousand distinct levels to count.
-        quartiles = F.percentile(F.round(level, 2), [0.25, 0.5, 0.75], copies)
-        return [
-            F.sum(F.when(level.isNotNull(), copies)).alias(f"{figure}_count"),
-            quartiles[1].alias(f"{figure}_centre"),
-            # The quartiles of a normal distribution are 1.35 standard deviations apart.
-            F.greatest((quartiles[2] - quartiles[0]) / 1.35, F.lit(_MIN_SPREAD[figure])).alias(f"{figure}_spread"),
-        ]
-
     own = materialize(
         _with_levels(sets.groupBy("athlete_id", "exercise", "weight_lbs", "reps").count())
         .groupBy("athlete_id", "exercise")
-        .agg(*(part for name in _FIGURES for part in summary(name, F.col(f"{name}_level"), F.col("count"))))
+        .agg(*_profile("own", "{}_level", copies=F.col("count")))
     )
-    across_athletes = (part for name in _FIGURES for part in summary(name, F.col(f"{name}_centre"), F.lit(1)))
-    everyone = own.groupBy("exercise").agg(F.struct(*across_athletes).alias("all"))
+    # Each athlete counts once towards what is normal for everyone, however much they log.
+    everyone = own.groupBy("exercise").agg(*_profile("all", "own_{}_centre", copies=F.lit(1)))
 
     def best_known(figure: str, part: str, fallback: Column) -> Column:
-        return (
-            F.when(F.col(f"{figure}_count") >= _MIN_OWN_SETS, F.col(f"{figure}_{part}"))
-            .when(F.col(f"all.{figure}_count") >= _MIN_OWN_SETS, F.col(f"all.{figure}_{part}"))
-            .otherwise(fallback)
-            .alias(f"{figure}_{part}")
+        known = (
+            F.when(F.col(f"{whose}_{figure}_count") >= _MIN_EVIDENCE, F.col(f"{whose}_{figure}_{part}"))
+            for whose in ("own", "all")
         )
+        return F.coalesce(*known, fallback).alias(f"{figure}_{part}")
 
     return look_up(own, everyone, ["exercise"]).select(
         "athlete_id",
         "exercise",
-        *(best_known(figure, "centre", F.col(f"{figure}_centre")) for figure in _FIGURES),
-        *(best_known(figure, "spread", F.lit(_UNKNOWN_SPREAD)) for figure in _FIGURES),
+        *(best_known(figure, "centre", F.col(f"own_{figure}_centre")) for figure in _MIN_SPREAD),
+        *(best_known(figure, "spread", F.lit(_UNKNOWN_SPREAD)) for figure in _MIN_SPREAD),
     )
 
 
+def _profile(whose: str, column_pattern: str, copies: Column) -> Iterator[Column]:
+    """Aggregates for the count, centre and spread of each figure's levels."""
+    for figure, min_spread in _MIN_SPREAD.items():
+        # Whole hundredths leave the exact percentile at most a few thousand levels to count.
+        level = F.rint(F.col(column_pattern.format(figure)) * 100) / 100
+        quartiles = F.percentile(level, [0.25, 0.5, 0.75], copies)
+        spread = (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
+        yield F.sum(F.when(level.isNotNull(), copies)).alias(f"{whose}_{figure}_count")
+        yield quartiles[1].alias(f"{whose}_{figure}_centre")
+        yield F.greatest(spread, F.lit(min_spread)).alias(f"{whose}_{figure}_spread")
+
+
 def _density(figure: str, shift: float = 0.0) -> Column:
     """The likelihood of a level around its shifted centre, by Student's t with 4 degrees of freedom."""
     spread = F.col(f"{figure}_spread")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chalkbook.functions.numbers import exact_mean
 from chalkbook.models import staging
+from chalkbook.operators.relational import look_up
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import SERIES_KEY, SESSION_KEY
 
@@ -38,8 +39,7 @@ def planned_sessions(sets: DataFrame, plan: DataFrame, rules: Rules = DEFAULT_RU
     rep_low = F.coalesce("rep_low", F.lit(rules.rep_low))
     rep_high = F.coalesce("rep_high", F.lit(rules.rep_high))
     return (
-        session_totals(sets)
-        .join(plan.withColumn("listed", F.lit(True)), "exercise", "left")
+        look_up(session_totals(sets), plan.withColumn("listed", F.lit(True)), ["exercise"], "left")
         .withColumns(_verdicts(expected, rep_low, rep_high))
         .select(
             *SESSION_KEY,

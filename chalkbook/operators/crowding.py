@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_GROUP_ROWS_SETTING = "spark.chalkbook.maxGroupRows"
-# More than anyone logs alone, and little work for one task.
-DEFAULT_MAX_GROUP_ROWS = 50_000
+from chalkbook.settings import MAX_GROUP_ROWS
+
 MAX_CROWDED_GROUPS = 10_000
 
 
@@ -19,11 +18,6 @@ class Crowd(NamedTuple):
     row_count: int
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows that a group may have without counting as crowded."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
 def find_crowded(rows: DataFrame, group: Sequence[str]) -> Crowd | None:
     """Count the groups and return the crowded ones; None if there are none.
 
@@ -34,7 +28,7 @@ def find_crowded(rows: DataFrame, group: Sequence[str]) -> Crowd | None:
     largest = (
         rows.groupBy(F.expr(fingerprint))
         .count()
-        .where(F.col("count") > max_group_rows(rows.sparkSession))
+        .where(F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession))
         .orderBy(F.desc("count"))
         .take(MAX_CROWDED_GROUPS)
     )

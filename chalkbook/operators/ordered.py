@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chalkbook.operators.crowding import find_crowded, max_group_rows
+from chalkbook.operators.crowding import find_crowded
 from chalkbook.scratch import materialize
+from chalkbook.settings import MAX_GROUP_ROWS
 
 _ROWS_PER_TASK = 5_000_000
 
@@ -89,7 +90,7 @@ def _window_in_blocks(
     new_columns = columns(Window.partitionBy(*group, "_block").orderBy("row_no"))
     if not new_columns:
         return numbered
-    block_rows = max(max_group_rows(numbered.sparkSession), places)
+    block_rows = max(MAX_GROUP_ROWS.of(numbered.sparkSession), places)
     own_block = F.expr(f"row_no div {block_rows}")
     last_block_reached = F.expr(f"(row_no + {places}) div {block_rows}")
     return (

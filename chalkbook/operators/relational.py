@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkbook.operators.crowding import find_crowded
+from chalkbook.settings import MAX_BROADCAST_BYTES
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,25 +23,28 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return _join(left, right.hint("merge"), key, how)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like ``join_on``, for a ``table`` with one row per key and ``rows`` with any number.
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", *, hot_keys: bool = True
+) -> DataFrame:
+    """Like ``join_on``, for a flat ``table`` with one row per key and ``rows`` with any number.
 
-    The table is measured, and broadcast if it is within Spark's broadcast threshold. Beyond that,
+    The table is measured, and broadcast if it is within ``MAX_BROADCAST_BYTES``. Beyond that,
     only its rows for the crowded keys are broadcast, so that no hot key meets in one task, and all
-    other keys are shuffled. Both sides may be read more than once.
+    other keys are shuffled. Both sides may be read more than once. Where no key can have many rows,
+    ``hot_keys=False`` saves counting them.
     """
     if _fits_broadcast(table):
         return _join(rows, F.broadcast(table), key, how)
-    crowd = find_crowded(rows, key)
+    crowd = find_crowded(rows, key) if hot_keys else None
     if crowd is None:
         return join_on(rows, table, key, how)
     hot = _join(rows.where(crowd.test), F.broadcast(table.where(crowd.test)), key, how)
     return join_on(rows.where(~crowd.test), table, key, how).unionByName(hot)
 
 
-def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str], *, hot_keys: bool = False) -> DataFrame:
     """The rows whose key occurs in ``wanted``. If those keys are few, ``rows`` is not shuffled."""
-    return look_up(rows, wanted.select(*key).distinct(), key, "semi")
+    return look_up(rows, wanted.select(*key).distinct(), key, "semi", hot_keys=hot_keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -64,7 +68,7 @@ def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> Da
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     texts = (f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string")
     row_bytes = " + ".join([str(8 + 8 * len(table.columns)), *texts])
-    return threshold > 0 and table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= threshold
+    (total_bytes,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return total_bytes <= MAX_BROADCAST_BYTES.of(table.sparkSession)

@@ -6,6 +6,8 @@ Distances count insertions, deletions and substitutions of single code points.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkbook.operators.relational import look_up
+
 
 def nearest_standard(texts: DataFrame, standards: DataFrame, max_distance: int) -> DataFrame:
     """The nearest ``standard`` and its ``distance``, for each ``text`` that has one near enough.
@@ -33,7 +35,7 @@ def nearest_standard(texts: DataFrame, standards: DataFrame, max_distance: int)
         .withColumn("segment", segment("text", F.col("shift")))
     )
     return (
-        probes.join(index, ["size", "segment_no", "segment"])
+        look_up(probes, index, ["size", "segment_no", "segment"], hot_keys=False)
         .withColumn("distance", F.levenshtein("text", "standard"))
         .where(F.col("distance") <= max_distance)
         .groupBy("text")

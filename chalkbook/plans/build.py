@@ -9,27 +9,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkbook.concurrency import side_by_side
 from chalkbook.models.marts import RECORD_MART, SESSION_MART, WEIGHT_MART, session_mart_rows
 from chalkbook.models.records import personal_records
 from chalkbook.models.staging import staging_query
 from chalkbook.models.weight import daily_weight
 from chalkbook.operators.relational import union_all
-from chalkbook.plans.concurrency import side_by_side
 from chalkbook.plans.load import load_uploads
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import LOGS, WEIGHT_LOG, WORKOUT_LOG, Log
-from chalkbook.sources.tables import TableSpec
+from chalkbook.sources.tables import TableSpec, publish_view
 from chalkbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Each log's marts in build order. The first reads the log's staging view, the next one the first.
-_MARTS: dict[Log, list[tuple[TableSpec, Callable[[DataFrame, Rules], DataFrame]]]] = {
-    WORKOUT_LOG: [
-        (SESSION_MART, session_mart_rows),
-        (RECORD_MART, lambda sessions, rules: personal_records(sessions)),
-    ],
-    WEIGHT_LOG: [(WEIGHT_MART, daily_weight)],
+
+class _Model(NamedTuple):
+    """A staging view, or a mart with the function that derives it from the model before."""
+
+    name: str
+    mart: TableSpec | None = None
+    derive: Callable[[DataFrame, Rules], DataFrame] | None = None
+
+
+# Each log's models in build order, its staging view first.
+_MODELS = {
+    WORKOUT_LOG: (
+        _Model("stg_workout_log"),
+        _Model(SESSION_MART.name, SESSION_MART, session_mart_rows),
+        _Model(RECORD_MART.name, RECORD_MART, lambda sessions, rules: personal_records(sessions)),
+    ),
+    WEIGHT_LOG: (_Model("stg_weight_log"), _Model(WEIGHT_MART.name, WEIGHT_MART, daily_weight)),
 }
 
 MODEL_RUNS = TableSpec(
@@ -96,20 +106,24 @@ def publish_staging(
         raw.create_if_absent()
         source = raw.catalog_name
     view = staging_view(warehouse, log)
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {staging_query(log, source, rules)}")
+    publish_view(warehouse.spark, view, staging_query(log, source, rules))
     return warehouse.spark.table(view)
 
 
 def staging_view(warehouse: Warehouse, log: Log) -> str:
     """The catalog name of a log's staging view."""
-    return f"{warehouse.database('staging')}.{_view_name(log)}"
+    return f"{warehouse.database('staging')}.{_MODELS[log][0].name}"
 
 
 def model_row_counts(warehouse: Warehouse) -> DataFrame:
     """The ``model``, ``kind`` and ``row_count`` of the five models, counted as published."""
-    views = [(_view_name(log), "view", warehouse.spark.table(staging_view(warehouse, log))) for log in LOGS]
-    tables = [(spec.name, "table", warehouse.mart(spec).read()) for log in LOGS for spec, _ in _MARTS[log]]
-    return union_all(_counted(rows, model=name, kind=kind) for name, kind, rows in views + tables)
+
+    def count(log: Log, model: _Model) -> DataFrame:
+        if model.mart:
+            return _counted(warehouse.mart(model.mart).read(), model=model.name, kind="table")
+        return _counted(warehouse.spark.table(staging_view(warehouse, log)), model=model.name, kind="view")
+
+    return union_all(count(log, model) for log, models in _MODELS.items() for model in models)
 
 
 def relation_row_counts(warehouse: Warehouse) -> DataFrame:
@@ -119,33 +133,28 @@ def relation_row_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def _build_log(warehouse: Warehouse, log: Log, rules: Rules, source: str | None) -> list[ModelRun]:
-    names = [_view_name(log), *(spec.name for spec, _ in _MARTS[log])]
-
-    def published_models():
-        # The marts take over the raw table's place in the feed, so no entry is merged into them twice.
-        position = warehouse.raw(log).position
-        rows = publish_staging(warehouse, log, rules, source)
-        yield rows
-        for spec, derive in _MARTS[log]:
-            rows = warehouse.mart(spec).replace(derive(rows, rules), position)
-            yield rows
-
-    runs, models = [], published_models()
-    for name in names:
+    """Build one log's models, each from the one before, up to the first that fails."""
+    # The marts take over the raw table's place in the journal, so no entry is merged into them twice.
+    position = 0 if source else warehouse.raw(log).position
+    runs, rows = [], None
+    for model in _MODELS[log]:
+        if runs and runs[-1].status != "built":
+            runs.append(ModelRun(model.name, "skipped"))
+            continue
         started = time.monotonic()
         try:
-            row_count = next(models).count()
+            if model.mart:
+                rows = warehouse.mart(model.mart).replace(model.derive(rows, rules), position)
+            else:
+                rows = publish_staging(warehouse, log, rules, source)
+            row_count = rows.count()
         except Exception as error:
-            logger.exception("Could not build %s", name)
-            runs.append(ModelRun(name, "failed", time.monotonic() - started, error=str(error)))
-            break
-        runs.append(ModelRun(name, "built", time.monotonic() - started, row_count))
-        logger.info("Built %s with %d rows", name, row_count)
-    return runs + [ModelRun(name, "skipped") for name in names[len(runs) :]]
-
-
-def _view_name(log: Log) -> str:
-    return f"stg_{log.name}"
+            logger.exception("Could not build %s", model.name)
+            runs.append(ModelRun(model.name, "failed", time.monotonic() - started, error=str(error)))
+        else:
+            logger.info("Built %s with %d rows", model.name, row_count)
+            runs.append(ModelRun(model.name, "built", time.monotonic() - started, row_count))
+    return runs
 
 
 def _counted(rows: DataFrame, **labels: str) -> DataFrame:

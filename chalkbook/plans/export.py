@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkbook.concurrency import side_by_side
 from chalkbook.operators.relational import union_all
-from chalkbook.plans.concurrency import side_by_side
 from chalkbook.reports.listings import charted_sessions, session_report, set_log, weight_report
 from chalkbook.reports.progress import progress_report
 from chalkbook.reports.summary import summary_stats

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkbook.concurrency import side_by_side
 from chalkbook.operators.relational import look_up, union_all
-from chalkbook.plans.concurrency import side_by_side
 from chalkbook.schemas import LOGS, Log
 from chalkbook.sources.tables import TableSpec
 from chalkbook.sources.uploads import check_files, typed_records
@@ -100,7 +100,7 @@ def latest_loaded(outcomes: DataFrame, log: Log) -> DataFrame:
 
 def rows_of_files(uploads: DataFrame, files: DataFrame, log: Log) -> DataFrame:
     """The typed rows of the uploads that ``files`` names."""
-    return typed_records(look_up(uploads, files.select("upload_id"), ["upload_id"], "semi"), log)
+    return typed_records(look_up(uploads, files.select("upload_id"), ["upload_id"], "semi", hot_keys=False), log)
 
 
 def reload_summary(before: DataFrame, after: DataFrame, files: DataFrame) -> DataFrame:

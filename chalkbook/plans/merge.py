@@ -78,7 +78,7 @@ def insert_readings(trend: StoredTable, new: DataFrame, position: int, rules: Ru
     Every logged date has at least one reading, so a new reading cannot reach more logged dates
     ahead than the average has readings. Those dates are rewritten, and as many before are read.
     """
-    stored = rows_with_keys(trend.read().select(*new.columns), new, ["athlete_id"])
+    stored = rows_with_keys(trend.read().select(*new.columns), new, ["athlete_id"], hot_keys=True)
     readings = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     dates, reach = Window.partitionBy("athlete_id").orderBy("logged_date"), trend_reach(rules)
     nearby_days = (
@@ -91,8 +91,8 @@ def insert_readings(trend: StoredTable, new: DataFrame, position: int, rules: Ru
         )
         .where("needed")
     )
-    with cached(nearby_days):
-        corrected = daily_weight(look_up(readings, nearby_days, DAY_KEY), rules).where("affected")
+    with cached(nearby_days), cached(look_up(readings, nearby_days, DAY_KEY)) as nearby_readings:
+        corrected = daily_weight(nearby_readings, rules).where("affected")
         trend.merge(corrected, remove=nearby_days.where("affected"), position=position)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkbook.concurrency import side_by_side
 from chalkbook.operators.relational import look_up, union_all
-from chalkbook.plans.concurrency import side_by_side
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import DAY_KEY, SERIES_KEY
 from chalkbook.sources.tables import TableSpec

@@ -15,12 +15,10 @@ def exercise_name_matches(sets: DataFrame, plan: DataFrame, max_distance: int =
 
     Underscores in a logged name are read as spaces.
     """
-    unlisted = materialize(
-        sets.join(plan, "exercise", "anti")
-        .groupBy("exercise")
-        .agg(F.count("*").alias("set_count"), F.count_distinct("athlete_id").alias("athlete_count"))
-        .withColumn("text", display_name("exercise"))
+    logged = sets.groupBy("exercise").agg(
+        F.count("*").alias("set_count"), F.count_distinct("athlete_id").alias("athlete_count")
     )
+    unlisted = materialize(join_on(logged, plan, ["exercise"], "anti").withColumn("text", display_name("exercise")))
     nearest = nearest_standard(unlisted.select("text"), plan.select("exercise").toDF("standard"), max_distance)
     return join_on(unlisted, nearest, ["text"], "left").select(
         "exercise",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkbook.models.queries import stage_sets, stage_weights
 from chalkbook.models.sessions import workout_sessions
 from chalkbook.operators.relational import union_all
-from chalkbook.quality import accounting, entries, expectations, files, names
+from chalkbook.quality import accounting, entries, expectations, files, names, repair
 from chalkbook.schemas import LOGS, WORKOUT_LOG
 from chalkbook.sources.inputs import read_exercise_plan, read_log, read_uploads
 from chalkbook.sources.warehouse import Warehouse
@@ -60,3 +60,8 @@ def exercise_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def exercise_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each exercise, grouped without a list of standard names."""
     return names.exercise_name_groups(stage_sets(spark, data_dir))
+
+
+def repaired_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workout log with spellings and sides put right and pasted copies merged."""
+    return repair.repaired_sets(stage_sets(spark, data_dir), read_exercise_plan(spark, data_dir))

@@ -48,7 +48,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read headed CSV files. A wrong header, a ragged row or a value that misfits fails the read."""
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    values = (typed_or_fail(field.name, field.dataType).alias(field.name) for field in schema)
+    values = (typed_or_fail(field).alias(field.name) for field in schema)
     return reader.csv(folder, schema=as_text).select(*values)
 
 

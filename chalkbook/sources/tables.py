@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from chalkbook.sources.versions import Version, VersionedFolder
 
@@ -122,7 +121,7 @@ class StoredTable:
         return subfolder
 
     def _write_rows(self, rows: DataFrame) -> str:
-        declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        declared = rows.selectExpr(*(_as_declared(field.name, field) for field in self._schema))
         return self._write(declared.sortWithinPartitions(*self.spec.order) if self.spec.order else declared)
 
     def _write_keys(self, rows: DataFrame) -> str:
@@ -158,9 +157,7 @@ class StoredTable:
     def _register(self, parts: list[_Part]) -> None:
         if self.catalog_name:
             shown = ", ".join(name for name in self._schema.names if name not in self.spec.internal)
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.catalog_name} AS SELECT {shown} FROM ({self._query(parts)})"
-            )
+            publish_view(self.spark, self.catalog_name, f"SELECT {shown} FROM ({self._query(parts)})")
 
     def _scan(self, subfolders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(*map(self._folder.path, subfolders))
@@ -173,8 +170,7 @@ class StoredTable:
     def _query(self, parts: list[_Part]) -> str:
         """SQL for the rows that ``parts`` amount to."""
         if not parts:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
-            return f"SELECT {', '.join(nulls)} WHERE false"
+            return f"SELECT {', '.join(_as_declared('NULL', field) for field in self._schema)} WHERE false"
 
         def stacked(columns: Sequence[str], subfolders: Sequence[str | None]) -> str:
             return " UNION ALL ".join(
@@ -190,3 +186,12 @@ class StoredTable:
             return query
         same_key = " AND ".join(f"hidden.{name} <=> stored.{name}" for name in self.spec.key)
         return f"{query} ANTI JOIN ({hidden}) hidden ON {same_key} AND hidden.part_no > stored.part_no"
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view or repoint it. ``CREATE OR REPLACE`` would leave a moment without one."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+
+
+def _as_declared(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"

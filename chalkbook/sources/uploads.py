@@ -44,10 +44,7 @@ def text_records(uploads: DataFrame, log: Log) -> DataFrame:
 
 def typed_records(uploads: DataFrame, log: Log) -> DataFrame:
     """The records of files that are known to be loadable, in the schema of the raw table."""
-    values = (
-        typed_value(F.col(field.name), field.dataType, log.text_limits.get(field.name)).alias(field.name)
-        for field in log.fields
-    )
+    values = (typed_value(field, log.text_limits.get(field.name)).alias(field.name) for field in log.fields)
     return text_records(uploads, log).select("athlete_id", *values)
 
 
@@ -71,48 +68,34 @@ def check_files(uploads: DataFrame, log: Log) -> DataFrame:
 def rejected_values(uploads: DataFrame, log: Log) -> DataFrame:
     """One row per value that keeps its file from loading, with its place and the reason."""
     reasons = _misfit_reasons(log)
-    findings = (
-        F.when(
-            F.col(f"{name}_reason").isNotNull(),
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(name).alias("raw_value"),
-                F.col(f"{name}_reason").alias("reason"),
-            ),
-        )
-        for name in reasons
-    )
+    findings = F.stack(F.lit(len(reasons)), *(part for name in reasons for part in (F.lit(name), name, reasons[name])))
     return (
         text_records(uploads, log)
-        .withColumns({f"{name}_reason": reason for name, reason in reasons.items()})
-        .select("upload_id", "record_no", F.explode(F.array(*findings)).alias("finding"))
-        .where(F.col("finding").isNotNull())
-        .select("upload_id", F.lit(log.name).alias("table_name"), "record_no", "finding.*")
+        .withColumn("table_name", F.lit(log.name))
+        .select("upload_id", "table_name", "record_no", findings.alias("column_name", "raw_value", "reason"))
+        .where("reason IS NOT NULL")
     )
 
 
 def _misfit_reasons(log: Log) -> dict[str, Column]:
-    return {
-        field.name: misfit_reason(F.col(field.name), field.dataType, log.text_limits.get(field.name))
-        for field in log.fields
-    }
+    return {field.name: misfit_reason(field, log.text_limits.get(field.name)) for field in log.fields}
 
 
 def _lines(uploads: DataFrame, log: Log) -> DataFrame:
     """At least one row per upload: ``record_no`` is 0 for the header, and null without one."""
     file_columns = {other.upload_column for other in LOGS}
     carried = [name for name in uploads.columns if name not in file_columns]
-    text = F.col(log.upload_column)
-    places = {f"{name}_place": csv_text.header_position(F.col("header"), name) for name in log.columns}
+    text = log.upload_column
+    places = {f"{name}_place": csv_text.header_position("header", name) for name in log.columns}
     return (
         uploads.withColumn("header", csv_text.header_names(text))
         .withColumns(places)
         .select(*carried, *places, F.posexplode_outer(csv_text.split_records(text)).alias("record_no", "line"))
-        .withColumn("fields", csv_text.split_fields(F.col("line")))
+        .withColumn("fields", csv_text.split_fields("line"))
         .withColumns({name: F.get("fields", F.col(f"{name}_place")) for name in log.columns})
         .select(
             *carried,
             F.col("record_no").cast("long"),
-            *(csv_text.field_value(F.col(name)).alias(name) for name in log.columns),
+            *(csv_text.field_value(name).alias(name) for name in log.columns),
         )
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkbook.concurrency import side_by_side
 from chalkbook.operators.relational import join_on, rows_with_keys, spread
-from chalkbook.plans.concurrency import side_by_side
 from chalkbook.plans.load import file_outcomes, rows_of_files
 from chalkbook.schemas import WEIGHT_LOG, WORKOUT_LOG
 from chalkbook.scratch import cached

@@ -56,7 +56,7 @@ class Runner:
         """Start a stream under the checkpoint called ``name``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.warehouse.folder('live')}/checkpoints/{name}"
-        with _state_on_disk(self.warehouse.spark):
+        with _state_settings(self.warehouse.spark):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def on_changes(self, changes: DataFrame, name: str, apply: Callable[[DataFrame], object]) -> StreamingQuery:
@@ -87,11 +87,13 @@ def each_entry_once(feed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a stream copies them."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    # Every partition opens a state store in every batch, so there is one per core, not a fixed 200.
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

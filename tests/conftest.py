@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from chalkbook.operators.crowding import MAX_GROUP_ROWS_SETTING
 from chalkbook.session import build_session
+from chalkbook.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from chalkbook.sources.warehouse import Warehouse
 from tests.odd_rows import odd_tables
 from tests.rows import read_tables, write_tables
@@ -72,5 +72,6 @@ def set_conf(spark):
 @pytest.fixture
 def as_if_huge(set_conf):
     """Makes small data take the paths meant for hot keys and for tables too large to broadcast."""
-    set_conf(MAX_GROUP_ROWS_SETTING, "8")
+    set_conf(MAX_GROUP_ROWS.name, "8")
+    set_conf(MAX_BROADCAST_BYTES.name, "0")
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")

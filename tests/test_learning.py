@@ -171,3 +171,10 @@ def test_planted_slips_are_suspected_and_ordinary_training_is_not(spark):
         (6, "date", False),
         (7, "weight_lbs", True),
     ]
+
+
+def test_a_tenfold_weight_is_a_false_record_that_hides_the_true_ones(spark):
+    weights = [100, 100, 105, 1050, 105, None, 110, 110]
+    scored = typos.mistyped_set_scores(sets_of(spark, [lift(on, weight) for on, weight in enumerate(weights)]))
+    verdicts = typos.false_records(scored).select("logged_date", "trusted_best_lbs", "verdict")
+    assert_same_rows(verdicts, [(day(3), 105, "false"), (day(6), 105, "hidden")])

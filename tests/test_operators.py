@@ -16,6 +16,7 @@ from chalkbook.operators.relational import join_on, look_up
 from chalkbook.operators.segmentation import cheapest_split
 from chalkbook.operators.smoothing import smooth
 from chalkbook.operators.spelling import nearest_standard, one_edit_links
+from chalkbook.settings import MAX_BROADCAST_BYTES
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.rows import column, day, frame
@@ -79,7 +80,7 @@ def test_look_up_leaves_a_hot_key_spread_out(spark, as_if_huge):
 
 
 def test_look_up_broadcasts_only_a_table_within_the_threshold(spark, set_conf, capsys):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "1000")
+    set_conf(MAX_BROADCAST_BYTES.name, "1000")
     rows = spark.range(5).selectExpr("string(id) AS key")
     for length, strategy in ((10, "BroadcastHashJoin"), (2_000, "SortMergeJoin")):
         look_up(rows, frame(spark, "key string", [("k" * length,)]), ["key"]).explain()

@@ -1,10 +1,11 @@
 """The quality checks' quarantine tables, and the name matching against brute force."""
 
-from chalkbook.quality import entries, queries
+from chalkbook.quality import entries, queries, repair
+from chalkbook.schemas import EXERCISE_PLAN
 from chalkbook.sources.tables import TableSpec
 from tests import brute_force
 from tests.compare import assert_same_rows, stated_rows
-from tests.rows import column, lbs, lift, read_tables, reading, readings_of, sets_of, write_tables
+from tests.rows import column, frame, lbs, lift, read_tables, reading, readings_of, sets_of, write_tables
 
 NAME_COUNTS = "SELECT exercise, count(*), count(DISTINCT athlete_id) FROM result GROUP BY ALL"
 
@@ -63,3 +64,18 @@ def test_name_groups_equal_a_comparison_of_all_pairs(spark, mixed_dir):
     )
     expected = [(name, counts[name], max(sorted(group), key=counts.get), len(group)) for name, group in groups.items()]
     assert_same_rows(queries.exercise_name_groups(spark, mixed_dir), expected)
+
+
+def test_repair_mends_text_and_merges_copies_but_leaves_what_is_in_doubt(spark):
+    # The misspellings are made up for the test.
+    plan = frame(spark, EXERCISE_PLAN, [(name, None, None, None, None) for name in ("bench press", "hip")])
+    spellings = [lift(0, exercise=name) for name in ("bench press", "Bench_Press\t", "bnch  pres s")]
+    sides = [lift(1, side=side) for side in ("L", "both", " ")]
+    doubtful = [lift(2, exercise="dip"), lift(2, 1000, exercise="dip"), lift(3, day_type=None, side="middle")]
+    expected = [
+        (*lift(0, exercise="bench press"), 3, True),
+        (*lift(1, side="left"), 1, True),
+        (*lift(1), 2, True),
+        *((*line, 1, False) for line in doubtful),
+    ]
+    assert_same_rows(repair.repaired_sets(sets_of(spark, spellings + sides + doubtful), plan), expected)
