@@ -33,7 +33,7 @@ def look_up(
     other keys are shuffled. Both sides may be read more than once. Where no key can have many rows,
     ``hot_keys=False`` saves counting them.
     """
-    if _fits_broadcast(table):
+    if measured_bytes(table) <= MAX_BROADCAST_BYTES.of(table.sparkSession):
         return _join(rows, F.broadcast(table), key, how)
     crowd = find_crowded(rows, key) if hot_keys else None
     if crowd is None:
@@ -47,6 +47,13 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str], *, ho
     return look_up(rows, wanted.select(*key).distinct(), key, "semi", hot_keys=hot_keys)
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a flat table's rows in memory, found by reading them."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string")
+    row_bytes = " + ".join([str(8 + 8 * len(table.columns)), *texts])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -65,10 +72,3 @@ def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> Da
     renamed = {name: f"_right_{name}" for name in key}
     matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string")
-    row_bytes = " + ".join([str(8 + 8 * len(table.columns)), *texts])
-    (total_bytes,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return total_bytes <= MAX_BROADCAST_BYTES.of(table.sparkSession)

@@ -24,6 +24,7 @@ LOAD_OUTCOMES = TableSpec(
     "load_outcomes",
     """upload_id bigint, athlete_id bigint, uploaded_at timestamp_ntz,
     table_name string, status string, rows_loaded bigint""",
+    key=("upload_id", "table_name"),
 )
 
 
@@ -33,7 +34,7 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame, logs: Sequence[Log] =
     Returns the outcome of every file, which is also kept in the audit layer.
     """
     warehouse.create()
-    outcomes = warehouse.table("audit", LOAD_OUTCOMES).replace(file_outcomes(uploads, logs))
+    outcomes = warehouse.table("audit", LOAD_OUTCOMES).merge(file_outcomes(uploads, logs))
 
     def load(log: Log) -> None:
         stored = warehouse.raw(log).replace(rows_of_files(uploads, latest_loaded(outcomes, log), log))
@@ -49,7 +50,7 @@ def reload_athletes(warehouse: Warehouse, uploads: DataFrame, log: Log) -> DataF
 
     Returns the files that were used, one per athlete.
     """
-    outcomes = warehouse.table("audit", LOAD_OUTCOMES).replace(file_outcomes(uploads, [log]))
+    outcomes = warehouse.table("audit", LOAD_OUTCOMES).merge(file_outcomes(uploads, [log]))
     files = latest_loaded(outcomes, log)
     warehouse.raw(log).merge(rows_of_files(uploads, files, log), remove=files)
     return files

@@ -11,7 +11,7 @@ from chalkbook.models.records import RECORD_FIGURES, personal_records
 from chalkbook.models.sessions import combine_totals, judge_sessions, session_totals
 from chalkbook.models.staging import stage_sets, stage_weights
 from chalkbook.models.weight import daily_weight, trend_reach
-from chalkbook.operators.relational import join_on, look_up, rows_with_keys
+from chalkbook.operators.relational import look_up, rows_with_keys
 from chalkbook.plans.journal import Journal
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import DAY_KEY, SERIES_KEY, SESSION_KEY, WEIGHT_LOG, WORKOUT_LOG, Log
@@ -122,7 +122,7 @@ def record_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     old = standing(before, "old_weight", "old_best", "was_record")
     new = standing(after, "new_weight", "new_best", "is_record")
     return (
-        join_on(old, new, SESSION_KEY)
+        look_up(old, new, SESSION_KEY, hot_keys=False)
         .where("NOT (old_weight <=> new_weight AND old_best <=> new_best)")
         .select(*SESSION_KEY, "old_weight", "new_weight", "old_best", "new_best", "was_record", "is_record")
     )

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from chalkbook.operators.relational import measured_bytes
+from chalkbook.settings import MAX_BROADCAST_BYTES
 from chalkbook.sources.versions import Version, VersionedFolder
 
 MAX_PARTS = 8
@@ -37,10 +39,11 @@ class TableSpec:
 
 
 class _Part(NamedTuple):
-    """The subfolder of one write's rows, and that of the keys it hides in earlier parts."""
+    """The subfolder of one write's rows, and the subfolder and size of the keys it hides before it."""
 
     rows: str
     hidden_keys: str | None = None
+    hidden_bytes: int = 0
 
 
 class StoredTable:
@@ -96,10 +99,10 @@ class StoredTable:
         version = self._folder.current()
         earlier = self._parts(version)
         written = self._write_rows(rows)
-        hidden_keys = None
-        if earlier:
-            hidden_keys = written if remove is None else self._write_keys(remove)
-        return self._finish([*earlier, _Part(written, hidden_keys)], version, position)
+        if not earlier:
+            return self._finish([_Part(written)], version, position)
+        part = self._hiding(written, written if remove is None else self._write_keys(remove))
+        return self._finish([*earlier, part], version, position)
 
     def compact(self) -> None:
         """Rewrite the table as one part, so that reading it needs no join."""
@@ -107,7 +110,7 @@ class StoredTable:
         self._publish(self._fold(self._parts(version), start=0), version)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not need, for a retention job to remove."""
+        """Data folders that the current version does not need. They may go once no job is running."""
         used = {subfolder for part in self._parts(self._folder.current()) for subfolder in part}
         return [self._folder.path(name) for name in self._folder.subfolders() if name not in used]
 
@@ -127,6 +130,9 @@ class StoredTable:
     def _write_keys(self, rows: DataFrame) -> str:
         return self._write(rows.select(*self.spec.key).distinct())
 
+    def _hiding(self, rows: str, keys: str) -> _Part:
+        return _Part(rows, keys, measured_bytes(self._scan([keys]).select(*self.spec.key)))
+
     def _finish(self, parts: list[_Part], version: Version, position: int | None) -> DataFrame:
         written = self._scan([parts[-1].rows])
         if len(parts) > MAX_PARTS:
@@ -144,8 +150,10 @@ class StoredTable:
         """The same table with the parts from ``start`` on rewritten as one."""
         kept, folded = parts[:start], parts[start:]
         key_folders = [part.hidden_keys for part in folded if part.hidden_keys]
-        hidden_keys = self._write_keys(self._scan(key_folders)) if kept and key_folders else None
-        return [*kept, _Part(self._write_rows(self._resolve(folded)), hidden_keys)]
+        written = self._write_rows(self._resolve(folded))
+        if kept and key_folders:
+            return [*kept, self._hiding(written, self._write_keys(self._scan(key_folders)))]
+        return [*kept, _Part(written)]
 
     def _publish(self, parts: list[_Part], version: Version, position: int | None = None) -> None:
         contents = {**version.contents, "parts": parts}
@@ -180,12 +188,16 @@ class StoredTable:
             )
 
         stored = stacked(self._schema.names, [part.rows for part in parts])
-        query = f"SELECT {', '.join(self._schema.names)} FROM ({stored}) stored"
+        rows = f"{', '.join(self._schema.names)} FROM ({stored}) stored"
         hidden = stacked(self.spec.key, [part.hidden_keys for part in parts])
         if not hidden:
-            return query
+            return f"SELECT {rows}"
+        few_keys = sum(part.hidden_bytes for part in parts) <= MAX_BROADCAST_BYTES.of(self.spark)
         same_key = " AND ".join(f"hidden.{name} <=> stored.{name}" for name in self.spec.key)
-        return f"{query} ANTI JOIN ({hidden}) hidden ON {same_key} AND hidden.part_no > stored.part_no"
+        return (
+            f"SELECT /*+ {'BROADCAST' if few_keys else 'MERGE'}(hidden) */ {rows} "
+            f"ANTI JOIN ({hidden}) hidden ON {same_key} AND hidden.part_no > stored.part_no"
+        )
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:

@@ -141,10 +141,10 @@ def keep_gym_visits(runner: Runner, feed: DataFrame, pause_minutes: int = 30) ->
         # Entries in one slot of the clock are less than a pause apart, so they can be merged
         # before the shuffle. That leaves a few rows a day, however busy an account is.
         stretches = entries.groupBy("athlete_id", clock_slot("started_at", pause_minutes)).agg(*as_one_visit)
-        earliest = entries.groupBy("athlete_id").agg(F.min("started_at").alias("first_new"))
-        reopened = look_up(visits.read(), earliest, ["athlete_id"]).where(
-            F.col("ended_at") + pause >= F.col("first_new")
-        )
+        earliest = entries.groupBy("athlete_id").agg((F.min("started_at") - pause).alias("reopens_from"))
+        # The bound for the whole batch reaches the scan, which then skips the files of older visits.
+        recent = visits.read().where(F.col("ended_at") >= earliest.agg(F.min("reopens_from")).scalar())
+        reopened = look_up(recent, earliest, ["athlete_id"], hot_keys=False).where("ended_at >= reopens_from")
         joined = (
             union_all(part.select(*entries.columns) for part in (reopened, stretches))
             .withColumn("follows_pause", F.col("started_at") > last_end + pause)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkbook import scratch
 from chalkbook.schemas import WEIGHT_LOG, WORKOUT_LOG
+from chalkbook.settings import MAX_BROADCAST_BYTES
 from chalkbook.sources import exports, tables
 from chalkbook.sources.database import Database
 from chalkbook.sources.tables import StoredTable, TableSpec
@@ -86,6 +87,15 @@ def test_small_merges_leave_the_bulk_of_a_table_alone(table, pairs, monkeypatch)
     assert table.read().where("value < 6").select("value").collect() == [(-1,)] * 6
 
 
+def test_superseded_keys_are_broadcast_only_while_they_are_few(table, pairs, set_conf, capsys):
+    set_conf(MAX_BROADCAST_BYTES.name, "100")
+    table.replace(pairs(("a", 0)))
+    for owner, strategy in (("a", "BroadcastHashJoin"), ("b" * 100, "SortMergeJoin")):
+        table.merge(pairs((owner, 1)))
+        table.read().explain()
+        assert strategy in capsys.readouterr().out
+
+
 def test_versions_are_found_and_a_second_writer_is_refused(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     for number in range(1, 10):
