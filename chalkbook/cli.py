@@ -9,7 +9,9 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from chalkbook.catalog import all_queries
+from chalkbook.operators.relational import rows_with_keys
 from chalkbook.plans import build, export, merge
+from chalkbook.quality.files import quarantine_rejects
 from chalkbook.schemas import LOGS
 from chalkbook.session import build_session
 from chalkbook.sources.exports import current_export
@@ -48,10 +50,13 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _refresh(args: argparse.Namespace) -> None:
-    """Load both logs from CSV and rebuild all models."""
+    """Load both logs from CSV and rebuild all models. Values that kept a file out are shown."""
     warehouse = _warehouse(args)
     spark = warehouse.spark
-    build.full_refresh(warehouse, read_log_files(spark, args.files) if args.files else read_uploads(spark, args.data))
+    uploads = read_log_files(spark, args.files) if args.files else read_uploads(spark, args.data)
+    failed = build.full_refresh(warehouse, uploads).where("status = 'failed'")
+    if not failed.isEmpty():
+        quarantine_rejects(warehouse, rows_with_keys(uploads, failed, ["upload_id"])).show(truncate=False)
 
 
 def _merge(args: argparse.Namespace) -> None:

@@ -66,10 +66,11 @@ class BuildError(RuntimeError):
         self.runs = runs
 
 
-def full_refresh(warehouse: Warehouse, uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> list[ModelRun]:
-    """The whole update: load both logs from the uploads, then rebuild every model."""
-    load_uploads(warehouse, uploads)
-    return build_models(warehouse, rules)
+def full_refresh(warehouse: Warehouse, uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The whole update: load both logs, then rebuild every model. Returns each file's outcome."""
+    outcomes = load_uploads(warehouse, uploads)
+    build_models(warehouse, rules)
+    return outcomes
 
 
 def build_models(

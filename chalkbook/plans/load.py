@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkbook.concurrency import side_by_side
-from chalkbook.operators.relational import look_up, union_all
+from chalkbook.operators.relational import join_on, look_up, rows_with_keys, union_all
 from chalkbook.schemas import LOGS, Log
 from chalkbook.sources.tables import TableSpec
 from chalkbook.sources.uploads import check_files, typed_records
@@ -29,15 +29,21 @@ LOAD_OUTCOMES = TableSpec(
 
 
 def load_uploads(warehouse: Warehouse, uploads: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
-    """Make the raw tables of ``logs`` hold just each athlete's newest loadable file.
+    """Replace the raw tables of ``logs`` with each uploader's newest loadable file.
 
+    An uploader none of whose files load keeps the rows they had, so a slip never wipes a log.
     Returns the outcome of every file, which is also kept in the audit layer.
     """
     warehouse.create()
     outcomes = warehouse.table("audit", LOAD_OUTCOMES).merge(file_outcomes(uploads, logs))
 
     def load(log: Log) -> None:
-        stored = warehouse.raw(log).replace(rows_of_files(uploads, latest_loaded(outcomes, log), log))
+        raw, files = warehouse.raw(log), latest_loaded(outcomes, log)
+        rows, earlier = rows_of_files(uploads, files, log), raw.read()
+        if not earlier.isEmpty():
+            without_file = join_on(outcomes.select("athlete_id").distinct(), files, ["athlete_id"], "anti")
+            rows = rows.unionByName(rows_with_keys(earlier, without_file, ["athlete_id"], hot_keys=True))
+        stored = raw.replace(rows)
         rejected = outcomes.where((F.col("table_name") == log.name) & (F.col("status") == "failed"))
         logger.info("Loaded %d rows into %s and rejected %d files", stored.count(), log.name, rejected.count())
 

@@ -63,7 +63,7 @@ def athlete_reload(spark: SparkSession, data_dir: str, target: str | None = None
 def build_models(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build two staging views and three marts over the logs where they lie, and count their rows."""
     warehouse = Warehouse(spark, target)
-    build.build_models(warehouse, sources={log: sql_relation(data_dir, log) for log in LOGS})
+    build.build_models(warehouse, sources={log: sql_relation(spark, data_dir, log) for log in LOGS})
     return build.model_row_counts(warehouse)
 
 

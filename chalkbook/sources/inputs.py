@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from chalkbook.operators.relational import spread
 from chalkbook.schemas import EXERCISE_PLAN, UPLOADS, Log
+from chalkbook.sources.versions import full_path
 
 # A backlog is worked off in batches of about this size.
 DEFAULT_BATCH_BYTES = 8 * 1024**3
@@ -15,9 +16,9 @@ def read_log(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     return _read(spark, data_dir, log.name, log.schema)
 
 
-def sql_relation(data_dir: str, log: Log) -> str:
+def sql_relation(spark: SparkSession, data_dir: str, log: Log) -> str:
     """How SQL names the raw rows of a log, for a view that reads them where they lie."""
-    return f"parquet.`{data_dir}/{log.name}.parquet`"
+    return f"parquet.`{full_path(spark, data_dir)}/{log.name}.parquet`"
 
 
 def read_feed(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:

@@ -24,6 +24,11 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing of this write is visible, and it can be repeated."""
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and parent folders spelled out, to mean the same to any session."""
+    return VersionedFolder(spark, path).root
+
+
 class VersionedFolder:
     """A folder, on any file system that Spark can reach, whose contents change by versions."""
 

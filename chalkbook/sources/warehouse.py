@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from chalkbook.schemas import LOGS, Log
 from chalkbook.scratch import new_folder
 from chalkbook.sources.tables import StoredTable, TableSpec
+from chalkbook.sources.versions import full_path
 
 # The layers that SQL can read by name. Audit, quarantine and journal tables are read by path.
 CATALOG_LAYERS = ("raw", "staging", "marts")
@@ -24,7 +25,7 @@ class Warehouse:
         ``name`` is the prefix of its databases. The default is unique to the folder.
         """
         self.spark = spark
-        self.root = (root or new_folder(spark)).rstrip("/")
+        self.root = full_path(spark, root or new_folder(spark))
         self.name = name or f"chalkbook_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
     def create(self) -> None:

@@ -30,6 +30,13 @@ def test_refresh_merge_and_export_for_one_person(spark, tmp_path, capsys):
     assert (stats.total_volume, stats.weight_change, stats.most_stale, stats.most_stale_days) == (2200, -1, "row", 3)
 
 
+def test_refresh_shows_the_value_that_kept_a_file_out(tmp_path, capsys):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "workout_log.csv").write_text(workout_file(5, "many"))
+    main(["refresh", "--files", str(tmp_path / "logs"), "--target", str(tmp_path / "warehouse")])
+    assert "|1|workout_log|2|reps|many|malformed|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_run_writes_a_result(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", workout_log=[lift()])
     main(["run", "most_stale_exercise", "--data", data_dir, "--as-of", "2025-03-10", "--out", str(tmp_path / "out")])

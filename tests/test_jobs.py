@@ -63,6 +63,15 @@ def test_the_newest_loadable_file_of_each_athlete_wins(spark, warehouse, caplog)
     assert "Loaded 2 rows into weight_log and rejected 2 files" in caplog.messages
 
 
+def test_a_later_load_keeps_the_rows_of_uploaders_whose_files_fail(spark, warehouse):
+    for log, line in ((WORKOUT_LOG, lift), (WEIGHT_LOG, reading)):
+        warehouse.raw(log).replace(frame(spark, log.schema, [line(athlete=athlete) for athlete in (1, 2, 3)]))
+    uploads = [upload(1, workout_file("many"), weight_file(101)), upload(2, workout_file(9), None, athlete=2)]
+    load.load_uploads(warehouse, frame(spark, UPLOADS, uploads))
+    assert_same_rows(warehouse.raw(WORKOUT_LOG).read().select("athlete_id", "reps"), [(1, 6), (2, 9)])
+    assert_same_rows(warehouse.raw(WEIGHT_LOG).read().select("athlete_id", "weight_lbs"), [(1, 180), (2, 180)])
+
+
 def test_a_stopped_refresh_keeps_old_tables_and_a_rerun_completes_it(spark, warehouse):
     build.full_refresh(warehouse, frame(spark, UPLOADS, [upload(1, workout_file(5), weight_file(180))]))
     newer = frame(spark, UPLOADS, [upload(2, workout_file(6, 7), weight_file(181))])
@@ -113,7 +122,7 @@ def test_published_models_hold_the_stated_rows_in_sorted_files(spark, warehouse,
 
 def test_a_view_over_files_shows_rows_that_arrive_later(spark, warehouse, tmp_path):
     data_dir = write_tables(tmp_path / "data", workout_log=[lift(reps=5)])
-    build.publish_staging(warehouse, WORKOUT_LOG, source=sql_relation(data_dir, WORKOUT_LOG))
+    build.publish_staging(warehouse, WORKOUT_LOG, source=sql_relation(spark, data_dir, WORKOUT_LOG))
     write_tables(tmp_path / "data", workout_log=[lift(reps=6)])
     assert column(spark.table(build.staging_view(warehouse, WORKOUT_LOG)), "reps") == [5, 6]
 
