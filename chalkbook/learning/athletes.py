@@ -78,11 +78,14 @@ def athlete_segments(sets: DataFrame, segments: int = 5, rules: Rules = DEFAULT_
         .groupBy("athlete_id")
         .agg(*(trait.alias(name) for name, trait in traits.items()))
     )
-    if athletes.isEmpty():
+    # K-means fails if it finds fewer starting points than segments. So there are no more segments
+    # than kinds of athlete, and it gets enough draws that a few extreme accounts cannot use them up.
+    kinds = len(athletes.select(*traits).distinct().take(segments))
+    if kinds < 2:
         return athletes.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(traits), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=1, predictionCol="segment"),
+        KMeans(k=kinds, initSteps=2 * kinds, seed=1, predictionCol="segment"),
     ]
     return Pipeline(stages=stages).fit(athletes).transform(athletes).select(*athletes.columns, "segment")

@@ -26,16 +26,16 @@ class ConcurrentWriteError(RuntimeError):
 
 def full_path(spark: SparkSession, path: str) -> str:
     """A path with its file system and parent folders spelled out, to mean the same to any session."""
-    return VersionedFolder(spark, path).root
+    hadoop_path, files = _file_system(spark, path)
+    return files.makeQualified(hadoop_path(path)).toString()
 
 
 class VersionedFolder:
     """A folder, on any file system that Spark can reach, whose contents change by versions."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.root = self._files.makeQualified(self._hadoop_path(root)).toString()
+        self._hadoop_path, self._files = _file_system(spark, root)
+        self.root = full_path(spark, root)
 
     def path(self, subfolder: str) -> str:
         """The full path of a data subfolder."""
@@ -84,3 +84,9 @@ class VersionedFolder:
 
     def _is_published(self, number: int) -> bool:
         return self._files.exists(self._version_file(number))
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path class, and its file system for ``path``. PySpark has no file API of its own."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return hadoop_path, hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -76,6 +76,13 @@ def test_five_segments_explain_much_of_the_variance(spark, sample_dir):
     assert ((scaled - scaled.groupby(rows.segment).transform("mean")) ** 2).to_numpy().mean() < 0.55
 
 
+@pytest.mark.parametrize(("reps", "segments"), [((6, 6, 7), 1), ((6, 6, 20), 2)])
+def test_athletes_with_equal_traits_share_a_segment_however_few_they_are(spark, reps, segments):
+    sets = sets_of(spark, [lift(reps=count, athlete=athlete) for athlete, count in enumerate(reps)])
+    found = column(athletes.athlete_segments(sets), "segment", "athlete_id")
+    assert found[0] == found[1] and len(set(found)) == segments
+
+
 def test_day_types_are_right_for_held_out_sessions(spark, sample_dir):
     result = queries.day_type_fill(spark, sample_dir)
     assert_as_stated(result.drop("predicted_day_type"), "sessions_to_label", sample_dir)

@@ -60,6 +60,8 @@ def test_a_late_entry_joins_two_visits_of_a_running_stream(spark, warehouse, tmp
         write_tables(tmp_path / "data", workout_feed=[entry(3, 30, lift()), entry(1, 0, lift())])
         live.query.processAllAvailable()
         assert live.read().collect() == [(1, moment(0), moment(60), 3, 1800)]
+        assert "rocksdbPutCount" in live.query.lastProgress.stateOperators[0].customMetrics
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     finally:
         live.query.stop()
 
