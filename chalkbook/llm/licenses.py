@@ -25,7 +25,7 @@ from chalkbook.llm.license_templates import (
     Template,
     standard_templates,
 )
-from chalkbook.llm.per_row import computed_columns, whole_text
+from chalkbook.llm.per_row import computed_columns, lower_in_place, whole_text
 
 _FIELDS = """license string, findings array<struct<
     license: string, start: int, end: int, bytes_saved: int, missing: array<string>, added: array<string>>>"""
@@ -100,8 +100,7 @@ class Scanner:
 
     def findings(self, text: str) -> list[Finding]:
         """The confirmed wordings of a text. Of those that overlap, the longest and closest stands."""
-        # This is the one letter whose lower case is longer, which would shift the spans.
-        lowered = text.replace("İ", "i").lower()
+        lowered = lower_in_place(text)
         return [finding for start, end in self._blocks(lowered) for finding in self._in_block(lowered, start, end)]
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:

@@ -38,3 +38,9 @@ def computed_columns(value: Column, fields: str, prepare: Callable[[], Callable[
 
     result = compute(value)
     return {name: result[name] for name in schema.names}
+
+
+def lower_in_place(text: str) -> str:
+    """Lower case with every character where it was, so that spans hold for the original too."""
+    # This is the one letter whose lower case is longer than itself.
+    return text.replace("İ", "i").lower()

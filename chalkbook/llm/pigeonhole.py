@@ -61,11 +61,11 @@ def hamming_links(
     nodes = nodes.select("node")
     corpus_size, correlation = _bit_correlation(nodes)
     groups = group_correlated_bits(correlation, partition_count or best_partition_count(corpus_size, max_distance))
-    shared = nodes.sparkSession.sparkContext.broadcast(_count_partitions(nodes, groups, max_distance))
+    partitions = _count_partitions(nodes, groups, max_distance)
 
     def index_and_probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _entries(batch["node"].to_numpy(), shared.value, corpus_size)
+            yield from _entries(batch["node"].to_numpy(), partitions, corpus_size)
 
     def verify(batch: pa.RecordBatch, tiles: Iterator[Tile]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         fingerprints = batch["node"].to_numpy().view(np.uint64)
