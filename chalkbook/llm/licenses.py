@@ -6,6 +6,7 @@ templates are ranked by the bytes they save. Compression cannot tell "version 2"
 hence a winner counts only after its wording has been compared with the block's, word by word.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
@@ -34,6 +35,8 @@ _FIELDS = """license string, findings array<struct<
 _REACH = 200
 # A template wins if it saves this share of what it saves on its own text.
 _WINNING_SHARE = 0.25
+# Windows move on by a multiple of this many words.
+_LEAST_STRIDE = 16
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+?(?=v\d)|[^\W\d_]+")
 _SENTENCE_END = re.compile(r"[.!?]\s(?!\d)|\n[ \t\r]*\n")
@@ -88,14 +91,16 @@ class Scanner:
     def __init__(self, templates: Sequence[Template], cues: Sequence[str], tolerance: float):
         self._tolerance = tolerance
         self._plain = _compressor(None)
-        self._wordings = [_Wording(template, self._plain) for template in templates]
+        # What a short wording saves is lost in a long block. So blocks are read in windows of two
+        # strides, which overlap by one, and each wording gets a stride that just holds it.
+        self._wordings: dict[int, list[_Wording]] = {}
+        for wording in (_Wording(template, self._plain) for template in templates):
+            stride = _LEAST_STRIDE * math.ceil((len(wording.words) + 1) * (1 + tolerance) / _LEAST_STRIDE)
+            self._wordings.setdefault(stride, []).append(wording)
         self._cues = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for cue in cues:
             self._cues.add_word(cue)
         self._cues.make_automaton()
-        # Long blocks are read in windows that overlap by the longest wording that can be confirmed.
-        longest = max((len(wording.words) for wording in self._wordings), default=0)
-        self._stride = int(longest * (1 + tolerance)) + 1
         self._confirmed = lru_cache(maxsize=4096)(self._rank_and_confirm)
 
     def findings(self, text: str) -> list[Finding]:
@@ -121,8 +126,9 @@ class Scanner:
         words = tuple(_plain_word(token[0]) for token in tokens)
         found = [
             finding._replace(start=offset + finding.start, end=offset + finding.end)
-            for offset in range(0, max(len(words) - self._stride, 1), self._stride)
-            for finding in self._confirmed(words[offset : offset + 2 * self._stride])
+            for stride in self._wordings
+            for offset in range(0, max(len(words) - stride, 1), stride)
+            for finding in self._confirmed(words[offset : offset + 2 * stride], stride)
         ]
         taken, standing = set(), []
         for finding in sorted(found, key=lambda one: one.start - one.end + len(one.missing) + 2 * len(one.added)):
@@ -133,10 +139,10 @@ class Scanner:
                     standing.append(finding._replace(start=first, end=last))
         return sorted(standing, key=lambda one: one.start)
 
-    def _rank_and_confirm(self, words: tuple[str, ...]) -> list[Finding]:
+    def _rank_and_confirm(self, words: tuple[str, ...], stride: int) -> list[Finding]:
         block = " ".join(words).encode()
         alone = len(self._plain.compress(block))
-        savings = [(alone - len(wording.compressor.compress(block)), wording) for wording in self._wordings]
+        savings = [(alone - len(wording.compressor.compress(block)), wording) for wording in self._wordings[stride]]
         savings.sort(key=lambda pair: -pair[0])
         winners = [(saved, wording) for saved, wording in savings if saved >= _WINNING_SHARE * wording.own_saving]
         return [found for saved, wording in winners if (found := wording.confirm(words, saved, self._tolerance))]
