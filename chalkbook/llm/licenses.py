@@ -33,7 +33,8 @@ _FIELDS = """license string, findings array<struct<
 
 # A block reaches from a cue to the ends of its sentence, but no further than this many characters.
 _REACH = 200
-# A template wins if it saves this share of what it saves on its own text.
+# A template wins if it ranks among the first few, or saves this share of what it saves on its own text.
+_WINNING_RANKS = 8
 _WINNING_SHARE = 0.25
 # Windows move on by a multiple of this many words.
 _LEAST_STRIDE = 16
@@ -144,7 +145,11 @@ class Scanner:
         alone = len(self._plain.compress(block))
         savings = [(alone - len(wording.compressor.compress(block)), wording) for wording in self._wordings[stride]]
         savings.sort(key=lambda pair: -pair[0])
-        winners = [(saved, wording) for saved, wording in savings if saved >= _WINNING_SHARE * wording.own_saving]
+        winners = [
+            (saved, wording)
+            for rank, (saved, wording) in enumerate(savings)
+            if rank < _WINNING_RANKS or saved >= _WINNING_SHARE * wording.own_saving
+        ]
         return [found for saved, wording in winners if (found := wording.confirm(words, saved, self._tolerance))]
 
 
