@@ -13,16 +13,19 @@ from chalkbook.scratch import materialize
 
 # A point this far, as a share, from the median of the last five is taken for a typing error.
 _SLIP_SHARE = 0.05
-# Larger changes than this over the horizon are slips too, and are not learned from.
-_LARGEST_CHANGE_LBS = 6
 _TREND_SPANS = (14, 28, 56)
 
 
-def body_weight_forecast(readings: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
+def body_weight_forecast(
+    readings: DataFrame, cutoff: date, horizon_days: int = 14, largest_change_lbs: float = 6
+) -> DataFrame:
     """For each weighed day after ``cutoff``, the weight expected ``horizon_days`` later.
 
     The forecast is the last week's level, cleared of slips, plus as much of the recent trend as
     has tended to carry on. ``actual_lbs`` is the weight on that later day, if there is one.
+
+    A change of ``largest_change_lbs`` or more over the horizon is taken for a slip and is not learned
+    from, though its day still gets a forecast. With infinity every day is learned from.
     """
     weight = F.col("day_weight_lbs")
     median = F.get("last_five", F.floor(F.size("last_five") / 2).cast("int"))
@@ -40,12 +43,12 @@ def body_weight_forecast(readings: DataFrame, cutoff: date, horizon_days: int =
         )
     )
     departures = {name: F.col("level") - F.col(name) for name in ("clean", *(f"mean_{span}d" for span in _TREND_SPANS))}
-    features = {name: clip(gap, -_LARGEST_CHANGE_LBS, _LARGEST_CHANGE_LBS) for name, gap in departures.items()}
+    features = {name: clip(gap, -largest_change_lbs, largest_change_lbs) for name, gap in departures.items()}
     change = F.col("actual_lbs") - F.col("level")
     examples = history.where(
         (F.col("logged_date") <= cutoff - timedelta(horizon_days))
         & change.isNotNull()
-        & (F.greatest(*map(F.abs, (change, *departures.values()))) < _LARGEST_CHANGE_LBS)
+        & (F.greatest(*map(F.abs, (change, *departures.values()))) < largest_change_lbs)
     )
     forecast = F.col("level") + fit_regression(examples, features, change)
     return history.where(F.col("logged_date") > cutoff).select(

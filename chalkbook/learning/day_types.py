@@ -29,30 +29,28 @@ def day_type_fill(sets: DataFrame, cutoff: date, rules: Rules = DEFAULT_RULES) -
         return F.array(*(aggregate(F.col(figures)[index]) for index in classes))
 
     counts = F.array(*(F.count_if(is_example & (F.col("day_type") == name)) for name in rules.day_types))
-    fragments = (
-        sessions.groupBy("exercise")
-        .agg(counts.alias("counts"))
-        .withColumn("fragment", F.explode(_fragments(display_name("exercise"))))
-    )
+    names = materialize(sessions.groupBy("exercise").agg(counts.alias("counts")))
+    fragments = names.withColumn("fragment", F.explode(_fragments(display_name("exercise"))))
+    seen = each_class(F.sum, "counts").alias("seen")
     total = F.aggregate("seen", F.lit(1.0), lambda so_far, count: so_far + count)
-    shares = (
-        fragments.groupBy("fragment")
-        .agg(each_class(F.sum, "counts").alias("seen"))
-        .select("fragment", F.transform("seen", lambda count: count / total).alias("shares"))
-    )
+    as_shares = F.transform("seen", lambda count: count / total).alias("shares")
+    shares = fragments.groupBy("fragment").agg(seen).select("fragment", as_shares)
+    # The overall shares vote like one more fragment, which settles a name that has no known one.
+    overall = names.agg(seen).select(as_shares).first().shares
+    votes = (F.sum(F.col("shares")[index]) + (overall[index] or 0.0) for index in classes)
+    scores = (F.col("counts")[index] + vote / (F.count("*") + 1) for index, vote in enumerate(votes))
     best = F.array_position("scores", F.array_max("scores")).cast("int")
     predictions = materialize(
         join_on(fragments, shares, ["fragment"])
-        .withColumn("scores", F.zip_with("counts", "shares", lambda count, share: count + share))
-        .groupBy("exercise")
-        .agg(each_class(F.avg, "scores").alias("scores"))
+        .groupBy("exercise", "counts")
+        .agg(F.array(*scores).alias("scores"))
         .select("exercise", F.element_at(F.lit(rules.day_types), best).alias("predicted_day_type"))
     )
     return look_up(sessions.where(~is_example), predictions, ["exercise"])
 
 
 def _fragments(name: Column) -> Column:
-    """A name's overlapping fragments, and the empty one, through which the overall shares vote."""
+    """A name's distinct overlapping fragments."""
     padded = F.concat(F.lit(" "), name, F.lit(" "))
     starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - _FRAGMENT_LENGTH + 1, F.lit(1)))
-    return F.array_union(F.transform(starts, lambda start: padded.substr(start, F.lit(_FRAGMENT_LENGTH))), F.lit([""]))
+    return F.array_distinct(F.transform(starts, lambda start: padded.substr(start, F.lit(_FRAGMENT_LENGTH))))

@@ -15,15 +15,18 @@ from chalkbook.scratch import materialize
 
 # The sessions over which an athlete's usual figures are taken.
 _RECENT_SESSIONS = 8
-# A larger jump between sessions is a typing error or someone else on the account, not training.
-_LARGEST_STEP_LBS = 20
 
 
-def next_session_weight(sets: DataFrame, cutoff: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def next_session_weight(
+    sets: DataFrame, cutoff: date, rules: Rules = DEFAULT_RULES, largest_step_lbs: float = 20
+) -> DataFrame:
     """For each day of a series after ``cutoff``, its top weight as predicted from earlier days.
 
     The model starts from the working weight and learns the step from there: up once the reps reach
     the top of their range, down after a layoff, and back towards the recent level.
+
+    A jump of more than ``largest_step_lbs`` is taken for a typing error or someone else on the account
+    and is not learned from, though it is still predicted. With infinity every day is learned from.
     """
     in_order = Window.partitionBy(*SERIES_KEY).orderBy("logged_date")
     history = materialize(
@@ -48,8 +51,8 @@ def next_session_weight(sets: DataFrame, cutoff: date, rules: Rules = DEFAULT_RU
         .withColumns(_working_weight())
     )
     step, is_past = F.col("actual_lbs").cast("double") - F.col("working"), F.col("logged_date") <= cutoff
-    examples = history.where(is_past & (F.abs(step) <= _LARGEST_STEP_LBS))
-    predicted = F.col("working") + fit_regression(examples, _step_features(rules), step)
+    examples = history.where(is_past & (F.abs(step) <= largest_step_lbs))
+    predicted = F.col("working") + fit_regression(examples, _step_features(rules, largest_step_lbs), step)
     return history.where(~is_past).select(
         *SERIES_KEY, "logged_date", "actual_lbs", "previous_lbs", predicted.alias("predicted_lbs")
     )
@@ -95,8 +98,8 @@ def _working_weight() -> dict[str, Column]:
     return {"recent_median": median, "working": F.when(spike, median).when(light_day, second).otherwise(last)}
 
 
-def _step_features(rules: Rules) -> Features:
-    def pull_towards(level: str, low: float = -_LARGEST_STEP_LBS, high: float = _LARGEST_STEP_LBS) -> Column:
+def _step_features(rules: Rules, largest_step_lbs: float) -> Features:
+    def pull_towards(level: str, low: float = -largest_step_lbs, high: float = largest_step_lbs) -> Column:
         return clip(F.col(level).cast("double") - F.col("working"), low, high)
 
     situations = {

@@ -1,85 +1,61 @@
 """Recommending planned exercises from what others train.
 
-The model predicts whether an athlete does each exercise from all the others, by ridge regression
-in closed form (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", WWW 2019). It needs
-one pass over the athletes, and its size depends only on the length of the plan.
+Athletes and exercises get a few factors each, by alternating least squares on who has tried what (Hu,
+Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets", ICDM 2008). Both sets of
+factors stay distributed, so a plan may be of any length.
 """
 
 from datetime import date
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkbook.operators.ordered import number_all, top_per_group
+from chalkbook.operators.relational import join_on, look_up, rows_with_keys, union_all
 from chalkbook.scratch import materialize
 
-# Keeps the exercise-by-exercise matrix, which every task is sent, within 32 MB.
-MAX_PLAN_EXERCISES = 2_000
-_RIDGE_PER_ATHLETE = 0.25
+_PAIR = ["athlete_id", "exercise"]
+_PAIRS_PER_BLOCK = 2_000_000
 
 
-def exercise_recommendations(sets: DataFrame, plan: DataFrame, cutoff: date, places: int = 5) -> DataFrame:
+def exercise_recommendations(
+    sets: DataFrame, plan: DataFrame, cutoff: date, places: int = 5, factors: int = 8, shrinkage: float = 0.3
+) -> DataFrame:
     """For each athlete, the best planned exercises that only others had logged by ``cutoff``.
 
     ``tried_later`` says whether the athlete went on to log it.
     """
-    names = sorted(row.exercise for row in plan.select("exercise").take(MAX_PLAN_EXERCISES + 1))
-    if len(names) > MAX_PLAN_EXERCISES:
-        raise ValueError(f"A plan to recommend from may list at most {MAX_PLAN_EXERCISES} exercises.")
-    name_list = F.lit(names).cast("array<string>")
+    logged = sets.groupBy(*_PAIR).agg((F.min("logged_date") <= cutoff).alias("tried"))
+    logged = materialize(rows_with_keys(logged, plan, ["exercise"], hot_keys=True))
+    tried = logged.where("tried")
+    athletes, exercises = (_numbered(tried, name, number) for name, number in zip(_PAIR, ("user", "item"), strict=True))
+    pairs = look_up(look_up(tried, athletes, ["athlete_id"]), exercises, ["exercise"]).withColumn("rating", F.lit(1.0))
 
-    def first_logged(when: Column) -> Column:
-        return F.collect_list(F.when(when, F.array_position(name_list, F.col("exercise")).cast("int") - 1))
+    scored = pairs.select("user", "item", "rating")
+    if pair_count := tried.count():
+        blocks = 1 + pair_count // _PAIRS_PER_BLOCK
+        learner = ALS(rank=factors, regParam=shrinkage, implicitPrefs=True, maxIter=8, seed=0).setNumBlocks(blocks)
+        scored = _best_scored(learner.fit(scored), scored, places)
 
-    by_cutoff = F.col("first_date") <= cutoff
-    athletes = materialize(
-        sets.where(F.col("exercise").isin(names))
-        .groupBy("athlete_id", "exercise")
-        .agg(F.min("logged_date").alias("first_date"))
-        .groupBy("athlete_id")
-        .agg(first_logged(by_cutoff).alias("tried"), first_logged(~by_cutoff).alias("taken_up"))
-        .where(F.size("tried") > 0)
-    )
-    best = _best_untried(F.col("tried"), _shared_athletes(athletes, len(names)), athletes.count(), places)
-    return athletes.select("*", F.posexplode(best).alias("rank", "number")).select(
-        "athlete_id",
-        F.get(name_list, F.col("number")).alias("exercise"),
-        (F.col("rank") + 1).alias("place"),
-        F.array_contains("taken_up", F.col("number")).alias("tried_later"),
-    )
+    named = look_up(look_up(scored, athletes, ["user"], hot_keys=False), exercises, ["item"])
+    untried = join_on(named, logged, _PAIR, "left").where("tried IS NOT TRUE")
+    best = top_per_group(untried, ["athlete_id"], [F.desc("rating"), "exercise"], places)
+    return best.select(*_PAIR, "place", F.col("tried").isNotNull().alias("tried_later"))
 
 
-def _shared_athletes(athletes: DataFrame, size: int) -> np.ndarray:
-    """How many athletes have tried both of any two exercises, summed as vectors, not as pairs."""
-    numbers = F.sequence(F.lit(0), F.lit(size - 1))
-    flags = F.transform(numbers, lambda number: F.array_contains("tried", number).cast("double"))
-    sums = (
-        athletes.withColumn("flags", array_to_vector(flags))
-        .select(F.explode("tried").alias("number"), "flags")
-        .groupBy("number")
-        .agg(Summarizer.sum(F.col("flags")))
-    )
-    matrix = np.zeros((size, size))
-    for number, row in sums.collect():
-        matrix[number] = row.toArray()
-    return matrix
+def _numbered(rows: DataFrame, name: str, number: str) -> DataFrame:
+    numbered = number_all(materialize(rows.select(name).distinct()), [name])
+    return materialize(numbered.select(name, F.col("row_no").cast("int").alias(number)))
 
 
-def _best_untried(tried: Column, shared: np.ndarray, athlete_count: int, places: int) -> Column:
-    precision = np.linalg.inv(shared + np.eye(len(shared)) * (1 + _RIDGE_PER_ATHLETE * athlete_count))
-    weights = -precision / np.diag(precision)
-    in_use = np.flatnonzero(np.diag(shared))
+def _best_scored(model: ALSModel, tried: DataFrame, places: int) -> DataFrame:
+    """Enough of each athlete's best exercises to leave ``places`` once the tried ones are taken out.
 
-    def recommend(own: np.ndarray) -> np.ndarray:
-        candidates = np.setdiff1d(in_use, own)
-        scores = weights[np.sort(own)].sum(axis=0)[candidates]
-        return candidates[np.argsort(-scores, kind="stable")[:places]]
-
-    @F.pandas_udf("array<int>")
-    def best_untried(athletes: pd.Series) -> pd.Series:
-        return athletes.map(recommend)
-
-    return best_untried(tried)
+    Athletes are served in tiers, so that one who has tried everything does not lengthen everyone's list.
+    """
+    length = F.pow(8, F.floor(F.log(8.0, F.count("*") + places)) + 1).cast("int")
+    lengths = materialize(tried.groupBy("user").agg(length.alias("length")))
+    tiers = [row.length for row in lengths.select("length").distinct().collect()]
+    lists = union_all(model.recommendForUserSubset(lengths.where(F.col("length") == tier), tier) for tier in tiers)
+    return lists.select("user", F.inline("recommendations"))

@@ -21,18 +21,20 @@ class Crowd(NamedTuple):
 def find_crowded(rows: DataFrame, group: Sequence[str]) -> Crowd | None:
     """Count the groups and return the crowded ones; None if there are none.
 
-    These are at most the ``MAX_CROWDED_GROUPS`` largest. Any group beyond those has less than a
-    ten-thousandth of the rows, and is safe to handle like an ordinary one.
+    A group is crowded if it has more than ``MAX_GROUP_ROWS`` rows and more than one in
+    ``MAX_CROWDED_GROUPS`` of all rows. Fewer groups than that can be so large, so the list is both
+    complete and short. Any other group is no more than a task's fair share of a large table.
     """
-    fingerprint = f"xxhash64({', '.join(group)})"
-    largest = (
-        rows.groupBy(F.expr(fingerprint))
-        .count()
-        .where(F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession))
-        .orderBy(F.desc("count"))
-        .take(MAX_CROWDED_GROUPS)
-    )
-    if not largest:
+    # A test on the values of one whole-number column is pushed into the scan. Other groups go by hash.
+    by_value = rows.select(*group).dtypes == [(group[0], "bigint")]
+    name = group[0] if by_value else f"xxhash64({', '.join(group)})"
+    sizes = rows.groupBy(F.expr(name).alias("name")).count()
+    large = sizes.where(F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession))
+    crowded = large.where(F.col("count") * MAX_CROWDED_GROUPS > sizes.agg(F.sum("count")).scalar()).collect()
+    if not crowded:
         return None
-    listed = ", ".join(f"{value}L" for value, _ in largest)
-    return Crowd(F.expr(f"{fingerprint} IN ({listed})"), sum(size for _, size in largest))
+    listed = ", ".join(f"{row.name}L" for row in crowded if row.name is not None)
+    test = f"{name} IS NOT NULL AND {name} IN ({listed})" if listed else "false"
+    if any(row.name is None for row in crowded):
+        test += f" OR {name} IS NULL"
+    return Crowd(F.expr(test), sum(row["count"] for row in crowded))

@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from chalkbook.operators.ordered import look_back, top_per_group
+from chalkbook.operators.ordered import look_back, number_all, top_per_group
+from chalkbook.operators.relational import look_up
 from chalkbook.scratch import materialize
 
 # A prime, so that every stride through the hashes visits different ones.
@@ -18,43 +19,33 @@ _MIN_HASHES = 61
 _HASHES_PER_KEY = 10
 _BITS_PER_HASH = 6
 _ORDERINGS_PER_DOUBLING = 3
-_SKETCH_WORDS = 8
 
 
 def nearest_by_jaccard(members: DataFrame, places: int) -> DataFrame:
     """For each ``id`` among the rows ``(id, item)``, up to ``places`` others that share most items.
 
     Returns ``id``, ``other_id``, ``place`` and ``similarity``. The choice of neighbours is
-    approximate; the similarity reported for each is exact and above 0.
+    approximate, but every candidate is scored exactly, and the similarity reported is above 0.
     """
     members = materialize(members.distinct())
     profiles = materialize(_profiles(members))
     orderings = math.ceil(_ORDERINGS_PER_DOUBLING * math.log2(profiles.count() + 2))
-    candidates = _adjacent_pairs(profiles, orderings, places)
-    shortlist = top_per_group(candidates, ["id"], [F.desc("estimate"), "other_id"], 2 * places)
-    nearest = top_per_group(_exact(shortlist, members), ["id"], [F.desc("similarity"), "other_id"], places)
+    scored = _exact(_adjacent_pairs(profiles, orderings, places), _bitmaps(members))
+    both_ways = F.expr("array(struct(smaller AS id, larger AS other_id), struct(larger AS id, smaller AS other_id))")
+    candidates = scored.select(F.inline(both_ways), "similarity")
+    nearest = top_per_group(candidates, ["id"], [F.desc("similarity"), "other_id"], places)
     return nearest.select("id", "other_id", "place", "similarity")
 
 
 def _profiles(members: DataFrame) -> DataFrame:
-    """A summary of fixed size per set: its MinHash values, its size and a bitmap of its items."""
+    """A summary of fixed size per set: its MinHash values and its size."""
     min_hashes = ", ".join(f"min(hash(code, {seed}))" for seed in range(_MIN_HASHES))
-    words = ", ".join(
-        f"bit_or(if(pmod(shiftright(code, 6), {_SKETCH_WORDS}) = {word}, shiftleft(1L, int(code & 63)), 0L))"
-        for word in range(_SKETCH_WORDS)
-    )
-    return (
-        members.withColumn("code", F.xxhash64("item"))
-        .groupBy("id")
-        .agg(
-            F.expr(f"array({min_hashes})").alias("min_hashes"),
-            F.struct("id", F.count("*").alias("size"), F.expr(f"array({words})").alias("bits")).alias("set"),
-        )
-    )
+    summary = F.expr(f"array({min_hashes}) AS min_hashes"), F.expr("struct(count(*) AS size, id) AS set")
+    return members.withColumn("code", F.xxhash64("item")).groupBy("id").agg(*summary)
 
 
 def _adjacent_pairs(profiles: DataFrame, orderings: int, reach: int) -> DataFrame:
-    """The pairs, both ways round, that lie within ``reach`` in some ordering, with an estimate."""
+    """The pairs of a ``smaller`` and a ``larger`` set that lie within ``reach`` in some ordering."""
     stride = F.pmod(F.hash("ordering"), _MIN_HASHES - 1) + 1
 
     def append_hash(key: Column, level: Column) -> Column:
@@ -68,34 +59,33 @@ def _adjacent_pairs(profiles: DataFrame, orderings: int, reach: int) -> DataFram
     keyed = profiles.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings)))).select(
         "ordering", sort_key.alias("key"), F.xxhash64("id", "ordering").alias("shuffle"), "id", "set"
     )
-    shared = F.expr(" + ".join(f"bit_count(set.bits[{word}] & other.bits[{word}])" for word in range(_SKETCH_WORDS)))
-    both_ways = F.array(_pair("set", "other"), _pair("other", "set"))
     return (
         look_back(keyed, ["ordering"], ["key", "shuffle", "id"], reach, sets_before)
-        .select("set", F.explode("before").alias("other"))
-        .withColumn("estimate", shared / (F.col("set.size") + F.col("other.size") - shared))
-        .where("estimate > 0")
-        .select(F.inline(both_ways), "estimate")
+        .select("set", F.explode(F.array_compact("before")).alias("other"))
+        .selectExpr("least(set, other).id", "greatest(set, other).id", "set.size + other.size")
+        .toDF("smaller", "larger", "sizes")
         .distinct()
     )
 
 
-def _pair(one: str, other: str) -> Column:
-    return F.expr(f"struct({one}.id AS id, {one}.size AS size, {other}.id AS other_id, {other}.size AS other_size)")
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """Each set's shared items as sparse words of ``bits``. Popular items come first, so words are few."""
+    shared = materialize(members.groupBy("item").count().where("count > 1"))
+    places = materialize(number_all(shared, [F.desc("count"), "item"]).drop("count"))
+    return materialize(
+        look_up(members, places, ["item"])
+        .groupBy("id", F.expr("row_no div 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(row_no % 64)))").alias("bits"))
+    )
 
 
-def _exact(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Count shared items by looking up those of the smaller set in the larger."""
-    own_is_smaller = F.col("size") <= F.col("other_size")
-    roles = {
-        "smaller": F.when(own_is_smaller, F.col("id")).otherwise(F.col("other_id")),
-        "larger": F.when(own_is_smaller, F.col("other_id")).otherwise(F.col("id")),
-    }
-    shared = F.count("*")
+def _exact(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Count shared items by looking up the words of the smaller set in the larger."""
+    shared = F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))))
     return (
-        pairs.withColumns(roles)
-        .join(members.withColumnRenamed("id", "smaller").hint("merge"), "smaller")
-        .join(members.withColumnRenamed("id", "larger").hint("merge"), ["larger", "item"], "semi")
-        .groupBy("id", "other_id", "size", "other_size")
-        .agg((shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"))
+        pairs.join(bitmaps.toDF("smaller", "word", "bits").hint("merge"), "smaller")
+        .join(bitmaps.toDF("larger", "word", "other_bits").hint("merge"), ["larger", "word"])
+        .groupBy("smaller", "larger", "sizes")
+        .agg((shared / (F.col("sizes") - shared)).alias("similarity"))
+        .where("similarity > 0")
     )

@@ -36,6 +36,11 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     return look_back(rows, group, order, places=0, columns=lambda window: {})
 
 
+def number_all(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``row_no``, which counts all rows from 1. See ``look_back``."""
+    return number_rows(rows.withColumn("_all", F.lit(0)), ["_all"], order).drop("_all")
+
+
 def look_back(rows: DataFrame, group: Sequence[str], order: Order, places: int, columns: WindowColumns) -> DataFrame:
     """Add ``row_no`` and window columns that reach at most ``places`` rows back in their group.
 
@@ -77,7 +82,7 @@ def _number_by_ranges(rows: DataFrame, group: Sequence[str], order: Order, tasks
         .agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
         .select("_piece", (rows_before + 1 - F.col("first_serial")).alias("_offset"))
     )
-    # There are no more pieces than ranges and crowded groups together, and the latter are capped.
+    # There are no more pieces than ranges and crowded groups together, and the latter are few by definition.
     return ranged.join(F.broadcast(offsets), "_piece").select(
         *rows.columns, (F.col("_serial") + F.col("_offset")).alias("row_no")
     )

@@ -16,7 +16,8 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# A group with more rows is split over tasks. The default is more than anyone logs alone.
+# A group with more rows is split over tasks, unless it is a tiny share of its table (see ``find_crowded``).
+# The default is more than anyone logs alone.
 MAX_GROUP_ROWS = Limit("spark.chalkbook.maxGroupRows", 50_000)
 
 # A lookup table whose rows measure more, uncompressed, is shuffled instead of broadcast.

@@ -48,7 +48,9 @@ def test_common_loads_include_the_common_and_none_of_the_rare(spark, mixed_dir):
     assert common <= set(queries.approx_common_loads(spark, mixed_dir).collect()) <= allowed
 
 
-def test_similar_athletes_are_scored_exactly_and_nearly_the_best(spark, sample_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_similar_athletes_are_scored_exactly_and_nearly_the_best(spark, data_root, scale):
+    sample_dir = str(data_root / scale)
     lists = stated_rows("stage_sets", sample_dir, "SELECT athlete_id, list(exercise) FROM result GROUP BY ALL")
     exercises = {athlete: set(names) for athlete, names in lists}
     neighbours = grouped(queries.similar_athletes(spark, sample_dir).orderBy("place"))

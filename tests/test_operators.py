@@ -57,12 +57,16 @@ def test_a_mass_of_identical_rows_is_numbered_by_many_tasks(spark, as_if_huge):
     assert largest_task_share(numbered) < 0.4
 
 
-def test_only_the_largest_groups_are_singled_out(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(crowding, "MAX_CROWDED_GROUPS", 2)
-    rows = frame(spark, "size int", [(size,) for size in (3, 10, 20, 30) for _ in range(size)])
+@pytest.mark.parametrize("kind", ["int", "long"])
+def test_every_group_over_both_thresholds_is_singled_out(spark, as_if_huge, monkeypatch, kind):
+    monkeypatch.setattr(crowding, "MAX_CROWDED_GROUPS", 5)
+    rows = frame(spark, f"size {kind}", [(size,) for size in (3, 10, 20, 30, None) for _ in range(size or 17)])
     crowd = crowding.find_crowded(rows, ["size"])
-    assert (crowd.row_count, set(column(rows.where(crowd.test), "size"))) == (50, {20, 30})
+    assert (crowd.row_count, set(column(rows.where(crowd.test), "size"))) == (67, {None, 20, 30})
+    assert set(column(rows.where(~crowd.test), "size")) == {3, 10}
     assert crowding.find_crowded(rows.where("size = 3"), ["size"]) is None
+    without_null = crowding.find_crowded(rows.dropna(), ["size"])
+    assert set(column(rows.where(~without_null.test), "size")) == {None, 3, 10}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
