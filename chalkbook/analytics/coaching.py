@@ -2,47 +2,79 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkbook.models.progress import with_progress
 from chalkbook.models.sessions import series_window
 from chalkbook.models.staging import expected_sets
 from chalkbook.operators.as_of import join_as_of
+from chalkbook.operators.relational import look_up
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import DAY_KEY, SERIES_KEY
 
+# A top weight this many times above or below the recent median is no base for advice.
+_SPIKE_FACTOR = 3
 
-def next_load_advice(totals: DataFrame, rules: Rules = DEFAULT_RULES, plate_lbs: Decimal = Decimal(5)) -> DataFrame:
-    """What to aim for next in each series, by double progression from its last session with weight and reps.
 
-    With all expected sets at the top of the rep range, ``add_weight`` and start again from the
-    bottom. With every set below the range, ``drop_weight``. Otherwise ``add_reps`` to the weakest
-    set. The weight moves by ``plate_lbs``, or by a smaller rise if the series has ever had one.
+def next_load_advice(
+    totals: DataFrame, plan: DataFrame | None = None, rules: Rules = DEFAULT_RULES, plate_lbs: Decimal = Decimal(5)
+) -> DataFrame:
+    """What to aim for next in each series, by double progression from its last trusted session.
+
+    With every set below the rep range, ``drop_weight``. Until all are at its top, ``add_reps`` to the
+    weakest set. Then ``add_set`` while there are fewer than planned, and at last ``add_weight`` and start
+    again from the bottom. The weight moves by ``plate_lbs``, or by a smaller rise if the series has ever
+    had one. The ``plan`` gives an exercise's sets and range, and ``rules`` whatever it leaves open.
     """
-    weight, fewest = F.col("max_weight_lbs"), F.col("min_reps")
+    weight, fewest, sets = F.col("max_weight_lbs"), F.col("min_reps"), F.col("sets_completed")
     rise = weight - F.lag(weight).over(series_window())
     smallest_rise = F.min(F.when(F.col("rise") > 0, F.col("rise"))).over(Window.partitionBy(*SERIES_KEY))
-    ready = (fewest >= rules.rep_high) & (F.col("sets_completed") >= expected_sets(rules))
-    too_heavy = F.col("max_reps") < rules.rep_low
-    # A loaded lift can drop only to nothing; bodyweight and assisted ones drop into assistance.
-    lighter = F.greatest(weight - F.col("step"), F.when(weight > 0, 0))
-    target_weight = F.when(ready, weight + F.col("step")).when(too_heavy, lighter).otherwise(weight)
-    one_more_rep = F.greatest(F.least(fewest, F.lit(rules.rep_high - 1)) + 1, F.lit(rules.rep_low))
-    return (
-        totals.where(weight.isNotNull() & fewest.isNotNull())
+    last = (
+        _trusted_sessions(totals)
         .withColumns({"rise": rise, "next_date": F.lead("logged_date").over(series_window())})
         .withColumn("step", F.least(smallest_rise, F.lit(plate_lbs)))
         .where("next_date IS NULL")
-        .select(
-            *SERIES_KEY,
-            F.col("logged_date").alias("last_date"),
-            weight.alias("last_weight_lbs"),
-            F.when(ready, "add_weight").when(too_heavy, "drop_weight").otherwise("add_reps").alias("advice"),
-            target_weight.cast("decimal(7,2)").alias("target_weight_lbs"),
-            F.when(ready, rules.rep_low).otherwise(one_more_rep).alias("target_reps"),
+    )
+    targets = {"planned_sets": expected_sets(rules), "rep_low": F.lit(rules.rep_low), "rep_high": F.lit(rules.rep_high)}
+    if plan is not None:
+        last = look_up(last, plan.select("exercise", *targets), ["exercise"], "left")
+        targets = {name: F.coalesce(name, default) for name, default in targets.items()}
+    planned_sets, low, high = targets.values()
+
+    def verdict(advice: str, lbs: Column, reps: Column, set_count: Column) -> Column:
+        return F.struct(
+            F.lit(advice).alias("advice"),
+            lbs.cast("decimal(7,2)").alias("target_weight_lbs"),
+            reps.alias("target_reps"),
+            set_count.alias("target_sets"),
         )
+
+    # A loaded lift can drop only to nothing; bodyweight and assisted ones drop into assistance.
+    lighter = F.greatest(weight - F.col("step"), F.when(weight > 0, 0))
+    same_sets = F.least(sets, planned_sets)
+    chosen = (
+        F.when(F.col("max_reps") < low, verdict("drop_weight", lighter, low, same_sets))
+        .when(fewest < high, verdict("add_reps", weight, F.greatest(fewest + 1, low), same_sets))
+        .when(sets < planned_sets, verdict("add_set", weight, high, sets + 1))
+        .otherwise(verdict("add_weight", weight + F.col("step"), low, same_sets))
     )
+    return last.withColumn("chosen", chosen).select(
+        *SERIES_KEY,
+        F.col("logged_date").alias("last_date"),
+        weight.alias("last_weight_lbs"),
+        fewest.alias("last_fewest_reps"),
+        "chosen.*",
+    )
+
+
+def _trusted_sessions(totals: DataFrame) -> DataFrame:
+    """The sessions with weight and reps, but for those several times heavier or lighter than the last few."""
+    weight = F.col("max_weight_lbs")
+    last_five = F.sort_array(F.collect_list(weight).over(series_window().rowsBetween(-4, 0)))
+    median = F.get("last_five", F.expr("int((size(last_five) - 1) div 2)"))
+    is_spike = (weight > 0) & (median > 0) & ~weight.between(median / _SPIKE_FACTOR, median * _SPIKE_FACTOR)
+    return totals.dropna(subset=["max_weight_lbs", "min_reps"]).withColumn("last_five", last_five).where(~is_spike)
 
 
 def progress_by_weight_phase(sessions: DataFrame, phases: DataFrame, steady_lbs_per_week: float = 0.25) -> DataFrame:

@@ -35,17 +35,8 @@ def split_adherence(sets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
 
     def adherence(number: int, day_type: str) -> Column:
-        weekdays = [int(weekday) for weekday in rules.weekly_split[day_type]]
-        trained, on_plan = F.col(f"trained_{number}"), F.weekday("logged_date").isin(weekdays)
-        planned = count_weekdays(F.min("logged_date"), F.max("logged_date"), weekdays)
-        kept = F.count_if(trained & on_plan)
-        return F.struct(
-            F.lit(day_type).alias("day_type"),
-            planned.alias("planned_days"),
-            kept.alias("kept_days"),
-            (planned - kept).alias("missed_days"),
-            F.count_if(trained & ~on_plan).alias("off_plan_days"),
-        )
+        counts = _against_schedule(F.col(f"trained_{number}"), rules.weekly_split[day_type])
+        return F.struct(F.lit(day_type).alias("day_type"), *counts)
 
     day_types = list(enumerate(rules.day_types))
     return (
@@ -57,6 +48,19 @@ def split_adherence(sets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def calf_schedule(sets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Like ``split_adherence`` for the days with a calf exercise, which has no day type of its own."""
+    trains_calves = F.lit(False)
+    for word in rules.calf_words:
+        trains_calves |= F.col("exercise").contains(word)
+    return (
+        sets.groupBy(*DAY_KEY)
+        .agg(F.bool_or(trains_calves).alias("trained"))
+        .groupBy("athlete_id")
+        .agg(*_against_schedule(F.col("trained"), rules.calf_weekdays))
+    )
+
+
 def retention_cohorts(sets: DataFrame) -> DataFrame:
     """Of the athletes who began in each month, how many trained in every month since."""
     latest_month = sets.agg(month_number(F.max("logged_date"))).scalar()
@@ -105,3 +109,16 @@ def active_athletes(sets: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataF
         .agg(F.max(F.when(age == 0, F.col("set_count"))).alias("set_count"), *estimates)
         .where("set_count IS NOT NULL")
     )
+
+
+def _against_schedule(trained: Column, weekdays: Sequence[int]) -> list[Column]:
+    """Aggregates over an athlete's training dates, which compare those that are ``trained`` with the plan."""
+    on_plan = F.weekday("logged_date").isin([int(weekday) for weekday in weekdays])
+    planned = count_weekdays(F.min("logged_date"), F.max("logged_date"), weekdays)
+    kept = F.count_if(trained & on_plan)
+    return [
+        planned.alias("planned_days"),
+        kept.alias("kept_days"),
+        (planned - kept).alias("missed_days"),
+        F.count_if(trained & ~on_plan).alias("off_plan_days"),
+    ]

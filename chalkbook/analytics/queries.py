@@ -15,9 +15,11 @@ from chalkbook.analytics import (
     strength,
     workload,
 )
+from chalkbook.learning.typos import mistyped_set_scores, without_slips
+from chalkbook.models import sessions
 from chalkbook.models.queries import session_totals, stage_sets, stage_weights
-from chalkbook.models.sessions import workout_sessions
 from chalkbook.periods import PERIOD_START, REPORT_DATE
+from chalkbook.sources.inputs import read_exercise_plan
 
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +131,7 @@ def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each athlete met the rep range and the expected sets, month by month."""
-    return habits.monthly_compliance(workout_sessions(stage_sets(spark, data_dir)))
+    return habits.monthly_compliance(sessions.workout_sessions(stage_sets(spark, data_dir)))
 
 
 def split_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +139,11 @@ def split_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.split_adherence(stage_sets(spark, data_dir))
 
 
+def calf_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's calf training against its days in the weekly schedule."""
+    return habits.calf_schedule(stage_sets(spark, data_dir))
+
+
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the athletes who began in each month, the share still training in each later one."""
     return habits.retention_cohorts(stage_sets(spark, data_dir))
@@ -159,7 +166,8 @@ def frequent_routines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_load_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight and reps that each athlete should aim for next at each exercise."""
-    return coaching.next_load_advice(session_totals(spark, data_dir))
+    trusted = without_slips(mistyped_set_scores(stage_sets(spark, data_dir)))
+    return coaching.next_load_advice(sessions.session_totals(trusted), read_exercise_plan(spark, data_dir))
 
 
 def progress_by_weight_phase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each score is a posterior probability: the chance of the value under a few common slips, against
 its chance under what is normal for the athlete. Normal is learned from medians and quartiles,
-which the slips themselves hardly move.
+which the slips themselves hardly move. A value beyond the common slips is some other slip, so a
+score never falls as its value grows more absurd.
 """
 
 import math
@@ -25,6 +26,8 @@ _MIN_EVIDENCE = 5
 # The least spread assumed, on a log scale, so that a steady habit does not make every change odd.
 _MIN_SPREAD = {"weight": 0.12, "reps": 0.2}
 _UNKNOWN_SPREAD = 1.0
+# Beyond about this, a value is past what anyone does, however little is known of the exercise.
+_HUMAN_LIMIT = {"weight": 1500, "reps": 200}
 # The standard deviations between the quartiles of a normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.35
 # Days on either side of a date within which other training makes it plausible.
@@ -46,6 +49,7 @@ def mistyped_set_scores(sets: DataFrame) -> DataFrame:
     scores = {"weight_lbs": "weight_score", "reps": "reps_score", "date": "date_score"}
     highest = F.greatest(*scores.values())
     suspect = F.coalesce(*(F.when(F.col(score) == highest, field) for field, score in scores.items()))
+    too_heavy = F.col("weight_level") > F.least("weight_centre", F.lit(math.log(_HUMAN_LIMIT["weight"])))
     return judged.withColumns({"weight_score": _weight_score(), "reps_score": _reps_score()}).select(
         *logged.columns,
         F.rint(F.exp("weight_centre")).alias("usual_weight_lbs"),
@@ -53,7 +57,7 @@ def mistyped_set_scores(sets: DataFrame) -> DataFrame:
         *scores.values(),
         (1 - math.prod(1 - F.col(score) for score in scores.values())).alias("score"),
         F.when(highest > 0.5, suspect).alias("suspect"),
-        ((F.col("weight_score") > 0.5) & (F.col("weight_level") > F.col("weight_centre"))).alias("false_record"),
+        ((F.col("weight_score") > 0.5) & too_heavy).alias("false_record"),
     )
 
 
@@ -76,6 +80,16 @@ def false_records(scored_sets: DataFrame) -> DataFrame:
     )
 
 
+def without_slips(scored_sets: DataFrame) -> DataFrame:
+    """The sets, with null for each weight or rep count that is more likely mistyped than not."""
+    trusted = {
+        "weight_lbs": F.when(F.col("weight_score") <= 0.5, F.col("weight_lbs")),
+        "reps": F.when(F.col("reps_score") <= 0.5, F.col("reps")),
+    }
+    cleared = scored_sets.withColumns(trusted).select(*SESSION_KEY, "set_number", *trusted)
+    return cleared.withColumn("set_volume_lbs", F.col("weight_lbs") * F.col("reps"))
+
+
 def _with_levels(sets: DataFrame) -> DataFrame:
     """Add weight and reps on a log scale, where a slipped digit is a fixed distance; null unless positive."""
     return sets.withColumns({"weight_level": F.log("weight_lbs"), "reps_level": F.log("reps")})
@@ -118,11 +132,24 @@ def _profile(whose: str, column_pattern: str, copies: Column) -> Iterator[Column
         yield F.greatest(spread, F.lit(min_spread)).alias(f"{whose}_{figure}_spread")
 
 
-def _density(figure: str, shift: float = 0.0) -> Column:
-    """The likelihood of a level around its shifted centre, by Student's t with 4 degrees of freedom."""
+def _density(figure: str, gap: Column) -> Column:
+    """The likelihood of a level that is ``gap`` from its centre, by Student's t with 4 degrees of freedom."""
     spread = F.col(f"{figure}_spread")
-    distance = (F.col(f"{figure}_level") - F.col(f"{figure}_centre") - shift) / spread
-    return 0.375 * F.pow(1 + distance * distance / 4, -2.5) / spread
+    return 0.375 * F.pow(1 + F.pow(gap / spread, 2) / 4, -2.5) / spread
+
+
+def _gap(figure: str) -> Column:
+    return F.col(f"{figure}_level") - F.col(f"{figure}_centre")
+
+
+def _if_normal(figure: str) -> Column:
+    excess = F.col(f"{figure}_level") - math.log(_HUMAN_LIMIT[figure])
+    return _density(figure, _gap(figure)) / (1 + F.exp(10 * excess))
+
+
+def _if_slip(figure: str, gap: Column, factor: float) -> Column:
+    """The likelihood of a gap under a slip that multiplies the value by ``factor`` or more."""
+    return _density(figure, F.least(gap - math.log(factor), F.lit(0.0)))
 
 
 def _posterior(if_slip: Column, if_normal: Column) -> Column:
@@ -132,13 +159,12 @@ def _posterior(if_slip: Column, if_normal: Column) -> Column:
 
 def _weight_score() -> Column:
     """The usual slip is a decimal point moved one place. Bodyweight and assisted sets score 0."""
-    tenfold = math.log(10)
-    return _posterior((_density("weight", tenfold) + _density("weight", -tenfold)) / 2, _density("weight"))
+    return _posterior(_if_slip("weight", F.abs(_gap("weight")), 10) / 2, _if_normal("weight"))
 
 
 def _reps_score() -> Column:
     """The usual slip is a doubled digit. Negative reps cannot be right; none is a failed attempt."""
-    return F.when(F.col("reps") < 0, 1.0).otherwise(_posterior(_density("reps", math.log(11)), _density("reps")))
+    return F.when(F.col("reps") < 0, 1.0).otherwise(_posterior(_if_slip("reps", _gap("reps"), 11), _if_normal("reps")))
 
 
 def _lone_days(sets: DataFrame) -> DataFrame:

@@ -10,6 +10,11 @@ from chalkbook.scratch import materialize
 
 # A name is corrected only if it has this many characters per edit: "dip" is no slip for "hip".
 _CHARACTERS_PER_EDIT = 5
+# A slip is logged on at most this share of the days on which the name it stands for is.
+_RARE_SHARE = 0.5
+# An athlete who logs a name on this many days means it, unless it is a still smaller share of their own use.
+_REGULAR_DAYS = 3
+_REGULAR_SHARE = 0.1
 
 
 def repaired_sets(sets: DataFrame, plan: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -17,24 +22,51 @@ def repaired_sets(sets: DataFrame, plan: DataFrame, max_distance: int = 2) -> Da
 
     Underscores and runs of white space become one space, misspelt exercises get the plan's name,
     and short forms of sides are written out. Weights, reps and dates are never guessed at.
-    ``logged_lines`` counts the lines that became each row, and ``respelt`` says if any was changed.
+    ``logged_lines`` counts the lines that became each row, ``respelt`` says if any was changed, and
+    ``logged_as`` keeps the exercise names that they had.
     """
     tidied = sets.withColumn("as_logged", F.struct(*WORKOUT_LOG.text_limits)).withColumns(
         {name: F.trim(F.regexp_replace(name, r"[_\h\v]+", " ")) for name in WORKOUT_LOG.text_limits}
     )
-    names = tidied.select(F.col("exercise").alias("text")).distinct()
-    corrections = materialize(
-        nearest_standard(names, plan.select(F.col("exercise").alias("standard")), max_distance)
-        .where(F.col("distance").between(1, F.length("text") / _CHARACTERS_PER_EDIT))
-        .select(F.col("text").alias("exercise"), "standard")
-    )
     side = F.col("side")
     full_side = F.when(side == "l", "left").when(side == "r", "right").when(~side.isin("", "both"), side)
     return (
-        look_up(tidied, corrections, ["exercise"], "left")
+        look_up(tidied, _misspellings(tidied, plan, max_distance), ["athlete_id", "exercise"], "left")
         .withColumns({"exercise": F.coalesce("standard", "exercise"), "side": full_side})
         .withColumn("respelt", F.struct(*WORKOUT_LOG.text_limits) != F.col("as_logged"))
         .groupBy(*SESSION_KEY, "set_number", "weight_lbs", "reps")
-        .agg(F.count("*").alias("logged_lines"), F.bool_or("respelt").alias("respelt"))
+        .agg(
+            F.count("*").alias("logged_lines"),
+            F.bool_or("respelt").alias("respelt"),
+            F.sort_array(F.collect_set("as_logged.exercise")).alias("logged_as"),
+        )
         .withColumnRenamed("logged_date", "date")
     )
+
+
+def _misspellings(sets: DataFrame, plan: DataFrame, max_distance: int) -> DataFrame:
+    """The ``standard`` name for each ``exercise`` that an athlete has misspelt.
+
+    Being near a plan name is not enough, as "hack squat" is to "back squat". A slip is also rare against
+    that name, is no habit of the athlete, and does not put another letter in the first place.
+    """
+    own = materialize(sets.groupBy("athlete_id", "exercise").agg(F.count_distinct("logged_date").alias("days")))
+    overall = materialize(own.groupBy("exercise").agg(F.sum("days").alias("days")))
+    names, standards = overall.selectExpr("exercise AS text"), plan.selectExpr("exercise AS standard")
+    near = materialize(
+        nearest_standard(names, standards, max_distance)
+        .where(F.col("distance").between(1, F.length("text") / _CHARACTERS_PER_EDIT))
+        .where("contains(left(text, 2), left(standard, 1)) OR contains(left(standard, 2), left(text, 1))")
+        .selectExpr("text AS exercise", "standard")
+    )
+    rare = materialize(
+        look_up(look_up(overall, near, ["exercise"]), overall.toDF("standard", "standard_days"), ["standard"])
+        .where(F.col("days") <= _RARE_SHARE * F.col("standard_days"))
+        .select("exercise", "standard")
+    )
+    own_standard = own.toDF("athlete_id", "standard", "standard_days")
+    return materialize(
+        look_up(look_up(own, rare, ["exercise"]), own_standard, ["athlete_id", "standard"], "left")
+        .where((F.col("days") < _REGULAR_DAYS) | (F.col("days") <= _REGULAR_SHARE * F.col("standard_days")))
+        .select("athlete_id", "exercise", "standard")
+    )

@@ -29,6 +29,8 @@ class Rules:
         fresh_days: Most days since progress that still count as fresh.
         warning_days: Most days since progress that do not yet count as stale.
         weekly_split: Weekdays planned for each day type, in the order in which boards show them.
+        calf_weekdays: Weekdays planned for calves, whatever the day type.
+        calf_words: An exercise trains the calves if its name contains one of these.
     """
 
     unilateral_exercises: tuple[str, ...] = (
@@ -47,6 +49,8 @@ class Rules:
     fresh_days: int = 7
     warning_days: int = 14
     weekly_split: Mapping[str, tuple[int, ...]] = field(default_factory=_weekly_split)
+    calf_weekdays: tuple[int, ...] = (WEDNESDAY, SATURDAY)
+    calf_words: tuple[str, ...] = ("calf", "calves")
 
     @property
     def day_types(self) -> list[str]:

@@ -2,10 +2,13 @@
 
 from datetime import date
 
-from chalkbook.analytics import body_weight, coaching, habits, progress, records, standings, workload
+from chalkbook.analytics import body_weight, coaching, habits, progress, queries, records, standings, workload
+from chalkbook.models.queries import stage_sets
 from chalkbook.models.sessions import session_totals
-from tests.compare import assert_same_rows
-from tests.rows import column, day, lift, reading, readings_of, sets_of
+from chalkbook.schemas import EXERCISE_PLAN
+from chalkbook.sources.inputs import read_exercise_plan
+from tests.compare import assert_as_stated, assert_same_rows
+from tests.rows import column, day, frame, lift, reading, readings_of, sets_of
 
 
 def test_a_layoff_is_more_than_fourteen_days(spark):
@@ -53,10 +56,32 @@ def test_advice_follows_double_progression(spark):
     advice = coaching.next_load_advice(session_totals(sets_of(spark, ready + others)))
     assert_same_rows(
         advice.select("athlete_id", "advice", "target_weight_lbs", "target_reps"),
-        [(1, "add_weight", 105, 5), (2, "add_reps", 100, 8), (3, "add_reps", 100, 7), (4, "drop_weight", 0, 5)],
+        [(1, "add_weight", 105, 5), (2, "add_set", 100, 8), (3, "add_reps", 100, 7), (4, "drop_weight", 0, 5)],
     )
 
 
+def test_advice_starts_from_a_trusted_weight_and_follows_the_plan(spark):
+    slipped = [lift(on) for on in range(6)] + [lift(6, 1000)]
+    planned = [lift(0, 20, 10, exercise="curl"), lift(0, 20, 12, exercise="curl", athlete=2)]
+    plan = frame(spark, EXERCISE_PLAN, [("curl", None, 1, 10, 12), ("row", None, None, None, None)])
+    advice = coaching.next_load_advice(session_totals(sets_of(spark, slipped + planned)), plan)
+    assert_same_rows(
+        advice.select("last_date", "advice", "target_weight_lbs", "target_reps", "target_sets"),
+        [(day(5), "add_reps", 100, 7, 1), (day(0), "add_reps", 20, 11, 1), (day(0), "add_weight", 25, 10, 1)],
+    )
+
+
+def test_advice_is_what_its_statement_says(spark, mixed_dir):
+    totals, plan = session_totals(stage_sets(spark, mixed_dir)), read_exercise_plan(spark, mixed_dir)
+    assert_as_stated(coaching.next_load_advice(totals, plan), "double_progression", mixed_dir)
+
+
+def test_advice_on_the_sample_logs_adds_reps_when_it_says_so_and_follows_no_slip(spark, sample_dir):
+    advice = queries.next_load_advice(spark, sample_dir).collect()
+    assert all(row.target_reps > row.last_fewest_reps for row in advice if row.advice == "add_reps")
+    assert max(row.target_weight_lbs for row in advice) < 1000
+
+
 def test_sessions_count_towards_the_weight_phase_that_they_fall_in(spark):
     weights = [reading(on, 180 + on) for on in range(15)] + [reading(on, 230 - on) for on in range(20, 35)]
     phases = body_weight.weight_phases(readings_of(spark, weights))

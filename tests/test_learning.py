@@ -15,7 +15,7 @@ from chalkbook.periods import DROPOUT_CUTOFF, TRAINING_CUTOFF
 from chalkbook.rules import DEFAULT_RULES
 from chalkbook.schemas import EXERCISE_PLAN
 from tests.compare import assert_as_stated, assert_same_rows
-from tests.rows import column, day, frame, lift, sets_of
+from tests.rows import column, day, frame, lbs, lift, sets_of
 
 # Each query, the statement of the rows that it is to predict for, and the column that it learns.
 PREDICTIONS = [
@@ -126,6 +126,15 @@ def test_only_exercises_that_someone_had_logged_are_recommended(spark):
     assert picks.collect() == [(2, "curl", 1, True)]
 
 
+def test_a_plan_may_be_of_any_length(spark):
+    names = [f"drill {number}" for number in range(5_000)]
+    plan = frame(spark, EXERCISE_PLAN, [(name, None, None, None, None) for name in names])
+    lines = [lift(exercise=name) for name in names[3:]] + [lift(exercise=name, athlete=2) for name in names[:3]]
+    picks = recommendations.exercise_recommendations(sets_of(spark, lines), plan, day(5)).collect()
+    assert sorted(row.exercise for row in picks if row.athlete_id == 1) == names[:3]
+    assert sorted(row.place for row in picks if row.athlete_id == 2 and row.exercise in names[3:]) == [1, 2, 3, 4, 5]
+
+
 def test_lift_predictions_ignore_their_own_day_and_later_ones(spark, mixed_dir):
     def predictions(sets):
         weights = lifts.next_session_weight(sets, TRAINING_CUTOFF).drop("actual_lbs")
@@ -185,3 +194,18 @@ def test_a_tenfold_weight_is_a_false_record_that_hides_the_true_ones(spark):
     scored = typos.mistyped_set_scores(sets_of(spark, [lift(on, weight) for on, weight in enumerate(weights)]))
     verdicts = typos.false_records(scored).select("logged_date", "trusted_best_lbs", "verdict")
     assert_same_rows(verdicts, [(day(3), 105, "false"), (day(6), 105, "hidden")])
+
+
+def test_a_score_never_falls_as_a_value_grows_more_absurd(spark):
+    habit = [lift(on, 50) for on in range(30)]
+    heavier = [lift(31 + step, weight, number=2) for step, weight in enumerate([55, 500, 5000, "9999.99"])]
+    more_reps = [lift(40, 50, reps, number=3) for reps in (8, 66, 666, 2**31 - 1)]
+    unheard_of = [lift(0, "9999.99", exercise="new", number=4), lift(0, 50, 666, exercise="newer", number=4)]
+    scored = typos.mistyped_set_scores(sets_of(spark, habit + heavier + more_reps + unheard_of))
+    rows = sorted(scored.collect(), key=lambda row: (row.weight_lbs, row.reps))
+    for number in (2, 3):
+        scores = [row.score for row in rows if row.set_number == number]
+        assert scores == sorted(scores) and scores[0] < 0.01 and scores[1] > 0.9
+    assert [row.suspect for row in rows if row.set_number == 4] == ["reps", "weight_lbs"]
+    false = typos.false_records(scored).where("verdict = 'false'")
+    assert column(false, "logged_lbs") == [500, 5000, lbs("9999.99"), lbs("9999.99")]

@@ -70,12 +70,24 @@ def test_repair_mends_text_and_merges_copies_but_leaves_what_is_in_doubt(spark):
     # The misspellings are made up for the test.
     plan = frame(spark, EXERCISE_PLAN, [(name, None, None, None, None) for name in ("bench press", "hip")])
     spellings = [lift(0, exercise=name) for name in ("bench press", "Bench_Press\t", "bnch  pres s")]
+    usual = lift(4, exercise="bench press")
     sides = [lift(1, side=side) for side in ("L", "both", " ")]
     doubtful = [lift(2, exercise="dip"), lift(2, 1000, exercise="dip"), lift(3, day_type=None, side="middle")]
     expected = [
-        (*lift(0, exercise="bench press"), 3, True),
-        (*lift(1, side="left"), 1, True),
-        (*lift(1), 2, True),
-        *((*line, 1, False) for line in doubtful),
+        (*lift(0, exercise="bench press"), 3, True, ["bench press", "bench_press\t", "bnch  pres s"]),
+        (*lift(1, side="left"), 1, True, ["row"]),
+        (*lift(1), 2, True, ["row"]),
+        *((*line, 1, False, [line[3]]) for line in [usual, *doubtful]),
     ]
-    assert_same_rows(repair.repaired_sets(sets_of(spark, spellings + sides + doubtful), plan), expected)
+    assert_same_rows(repair.repaired_sets(sets_of(spark, [usual, *spellings, *sides, *doubtful]), plan), expected)
+
+
+def test_repair_tells_a_slip_from_another_exercise_by_its_use(spark):
+    planned = ("back squat", "incline chest press", "hip adduction", "lateral raise", "leg press")
+    plan = frame(spark, EXERCISE_PLAN, [(name, None, None, None, None) for name in planned])
+    lines = [lift(on, exercise=name) for on in range(20) for name in planned[:4]]
+    regular = ("hack squat", "decline chest press", "hip abduction")
+    lines += [lift(on, exercise=name, athlete=athlete) for on in range(4) for name in regular for athlete in (1, 2)]
+    lines += [lift(30, exercise=name, athlete=3) for name in ("latera raise", "hack squat", "log press")]
+    repaired = repair.repaired_sets(sets_of(spark, lines), plan)
+    assert repaired.where("respelt").select("exercise", "logged_as").collect() == [("lateral raise", ["latera raise"])]
