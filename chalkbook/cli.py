@@ -3,14 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chalkbook.catalog import all_queries
 from chalkbook.operators.relational import rows_with_keys
-from chalkbook.plans import build, export, merge
+from chalkbook.plans import build, export, load, merge
 from chalkbook.quality.files import quarantine_rejects
 from chalkbook.schemas import LOGS
 from chalkbook.session import build_session
@@ -51,14 +51,28 @@ def _run(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     """Load both logs from CSV and rebuild all models. Values that kept a file out are shown."""
+    _load(args, build.full_refresh)
+
+
+def _append(args: argparse.Namespace) -> None:
+    """Add the records of CSV files to the raw tables. Values that kept a file out are shown."""
+    _load(args, load.append_uploads)
+
+
+def _load(args: argparse.Namespace, job: Callable[[Warehouse, DataFrame], DataFrame]) -> None:
     warehouse = _warehouse(args)
     spark = warehouse.spark
     uploads = read_log_files(spark, args.files) if args.files else read_uploads(spark, args.data)
-    failed = build.full_refresh(warehouse, uploads).where("status = 'failed'")
+    failed = job(warehouse, uploads).where("status = 'failed'")
     if not failed.isEmpty():
         quarantine_rejects(warehouse, rows_with_keys(uploads, failed, ["upload_id"])).show(truncate=False)
 
 
+def _build(args: argparse.Namespace) -> None:
+    """Rebuild all models from the raw tables as they are."""
+    build.build_models(_warehouse(args))
+
+
 def _merge(args: argparse.Namespace) -> None:
     """Merge the feeds' new entries into the raw tables and marts."""
     warehouse = _warehouse(args)
@@ -66,10 +80,9 @@ def _merge(args: argparse.Namespace) -> None:
 
 
 def _export(args: argparse.Namespace) -> None:
-    """Publish the dashboard's five reports as JSON, and print their folder."""
+    """Publish the dashboard's five reports from the built models as JSON, and print their folder."""
     warehouse = _warehouse(args)
-    sets, readings = (build.publish_staging(warehouse, log) for log in LOGS)
-    export.export_dashboard(sets, readings, warehouse.folder("dashboard"), args.as_of)
+    export.export_dashboard(export.warehouse_reports(warehouse, args.as_of), warehouse.folder("dashboard"))
     print(current_export(warehouse.spark, warehouse.folder("dashboard")))
 
 
@@ -104,10 +117,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", type=date.fromisoformat, help="the day from which reports count")
     run.add_argument("--cutoff", type=date.fromisoformat, help="the last day that models learn from")
 
-    source = command(_refresh, on_warehouse=True).add_mutually_exclusive_group(required=True)
-    source.add_argument("--files", help="folder of workout_log.csv and weight_log.csv")
-    source.add_argument("--data", help="folder of the log_uploads table")
+    for loader in (_refresh, _append):
+        source = command(loader, on_warehouse=True).add_mutually_exclusive_group(required=True)
+        source.add_argument("--files", help="folder of workout_log.csv and weight_log.csv")
+        source.add_argument("--data", help="folder of the log_uploads table")
 
+    command(_build, on_warehouse=True)
     command(_merge, on_warehouse=True).add_argument("--data", required=True, help="folder of the two feeds")
     command(_export, on_warehouse=True).add_argument("--as-of", type=date.fromisoformat, help="today by default")
     return parser

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkbook.models.records import personal_records
 from chalkbook.models.sessions import judge_sessions, session_totals
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import DAY_KEY, SERIES_KEY, SESSION_KEY
@@ -11,9 +12,13 @@ from chalkbook.sources.tables import TableSpec
 WEIGHT_MART = TableSpec(
     "fct_daily_weight",
     """athlete_id bigint, logged_date date, weight_lbs decimal(5,2),
-    weight_7day_avg_lbs decimal(6,2), weight_change_lbs decimal(6,2)""",
+    weight_7day_avg_lbs decimal(6,2), weight_change_lbs decimal(6,2), row_no bigint""",
     key=DAY_KEY,
     order=(*DAY_KEY, "weight_lbs"),
+    # After a merge this only tells the order of one day's readings.
+    internal=("row_no",),
+    layout=("athlete_id",),
+    arrives_laid_out=True,
 )
 
 SESSION_MART = TableSpec(
@@ -26,20 +31,33 @@ SESSION_MART = TableSpec(
     key=SESSION_KEY,
     order=(*DAY_KEY, "exercise", "side"),
     internal=("weighed_sets", "weight_sum_lbs", "min_reps", "max_reps", "merged_sets"),
+    layout=("logged_date",),
 )
 
+# Once a merge has ``redone`` a session, these keep its standing at the last full build, if it had one.
+STANDING_AS_BUILT = {"old_weight": "max_weight_lbs", "old_best": "prev_best_weight_lbs", "was_record": "is_weight_pr"}
+
 RECORD_MART = TableSpec(
     "fct_pr_tracker",
     """athlete_id bigint, logged_date date, exercise string, side string,
     max_weight_lbs decimal(6,2), prev_best_weight_lbs decimal(6,2),
     total_volume_lbs decimal(27,2), prev_best_volume_lbs decimal(27,2), total_reps bigint,
-    weight_rank bigint, is_weight_pr boolean, weight_pr_increase_lbs decimal(7,2), day_type string""",
+    weight_rank bigint, is_weight_pr boolean, weight_pr_increase_lbs decimal(7,2), day_type string,
+    redone boolean, old_weight decimal(6,2), old_best decimal(6,2), was_record boolean""",
     key=SERIES_KEY,
     order=(*SERIES_KEY, "logged_date"),
-    internal=("day_type",),
+    internal=("day_type", "redone", *STANDING_AS_BUILT),
+    layout=SERIES_KEY,
+    arrives_laid_out=True,
 )
 
 
 def session_mart_rows(sets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sessions with the totals that let later sets be merged in; ``merged_sets`` counts those."""
     return judge_sessions(session_totals(sets), rules).withColumn("merged_sets", F.lit(0))
+
+
+def record_mart_rows(sessions: DataFrame) -> DataFrame:
+    """The record history of a full build, which no merge has redone yet."""
+    unchanged = {"redone": F.lit(False), **dict.fromkeys(STANDING_AS_BUILT, F.lit(None))}
+    return personal_records(sessions).withColumns(unchanged)

@@ -6,7 +6,7 @@ folder, and returned as stored.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkbook.models import marts, progress, records, sessions, staging, weight
+from chalkbook.models import marts, progress, sessions, staging, weight
 from chalkbook.schemas import WEIGHT_LOG, WORKOUT_LOG
 from chalkbook.sources.inputs import read_exercise_plan, read_log
 from chalkbook.sources.tables import TableSpec
@@ -42,7 +42,7 @@ def workout_sessions(spark: SparkSession, data_dir: str, target: str | None = No
 
 def personal_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the record mart: every session with the earlier bests, its rank and record flag."""
-    rows = records.personal_records(session_totals(spark, data_dir))
+    rows = marts.record_mart_rows(session_totals(spark, data_dir))
     return _stored(rows, marts.RECORD_MART, target)
 
 

@@ -1,5 +1,7 @@
 """Personal records: how each session stands against the best of its series."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +21,17 @@ def gain_over(value: str, best: str) -> Column:
     return F.col(value) - F.coalesce(best, value)
 
 
-def personal_records(sessions: DataFrame) -> DataFrame:
+def personal_records(sessions: DataFrame, carried: Iterable[str] = ()) -> DataFrame:
     """Every session with the earlier bests of its series, its weight rank and its record flag.
 
     Equal weights rank by date, earliest first, and a session without any weight ranks on top.
+    The ``carried`` columns are kept as they are.
     """
     heaviest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.desc_nulls_first("max_weight_lbs"), "logged_date")
     return sessions.select(
         *SESSION_KEY,
         *RECORD_FIGURES,
+        *carried,
         F.max("max_weight_lbs").over(earlier_sessions()).alias("prev_best_weight_lbs"),
         F.max("total_volume_lbs").over(earlier_sessions()).alias("prev_best_volume_lbs"),
         F.rank().over(heaviest_first).cast("long").alias("weight_rank"),

@@ -4,6 +4,8 @@ A session is built in two steps. Its totals are sums and extremes, which combine
 loads and micro-batches. The mean and the verdicts are then read off the totals.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -67,9 +69,12 @@ def session_totals(sets: DataFrame) -> DataFrame:
     )
 
 
-def combine_totals(totals: DataFrame) -> DataFrame:
-    """Merge several rows of totals per session into one. All but the extremes are summed."""
-    extremes = {"max_weight_lbs": F.max, "max_reps": F.max, "min_reps": F.min}
+def combine_totals(totals: DataFrame, carried: Iterable[str] = ()) -> DataFrame:
+    """Merge several rows of totals per session into one. All but the extremes are summed.
+
+    A ``carried`` column has a value in at most one row of a session, which it keeps.
+    """
+    extremes = {"max_weight_lbs": F.max, "max_reps": F.max, "min_reps": F.min, **dict.fromkeys(carried, F.max)}
     figures = [name for name in totals.columns if name not in SESSION_KEY]
     return totals.groupBy(*SESSION_KEY).agg(*(extremes.get(name, F.sum)(name).alias(name) for name in figures))
 

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkbook.concurrency import side_by_side
-from chalkbook.models.marts import RECORD_MART, SESSION_MART, WEIGHT_MART, session_mart_rows
-from chalkbook.models.records import personal_records
+from chalkbook.models.marts import RECORD_MART, SESSION_MART, WEIGHT_MART, record_mart_rows, session_mart_rows
 from chalkbook.models.staging import staging_query
 from chalkbook.models.weight import daily_weight
 from chalkbook.operators.relational import union_all
@@ -37,7 +36,7 @@ _MODELS = {
     WORKOUT_LOG: (
         _Model("stg_workout_log"),
         _Model(SESSION_MART.name, SESSION_MART, session_mart_rows),
-        _Model(RECORD_MART.name, RECORD_MART, lambda sessions, rules: personal_records(sessions)),
+        _Model(RECORD_MART.name, RECORD_MART, lambda sessions, rules: record_mart_rows(sessions)),
     ),
     WEIGHT_LOG: (_Model("stg_weight_log"), _Model(WEIGHT_MART.name, WEIGHT_MART, daily_weight)),
 }

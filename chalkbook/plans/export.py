@@ -1,49 +1,91 @@
-"""Publishing the dashboard's five reports as JSON."""
+"""Serving the dashboard's five reports, and publishing them as JSON."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkbook.concurrency import side_by_side
+from chalkbook.models.marts import SESSION_MART, WEIGHT_MART
+from chalkbook.models.weight import daily_weight
+from chalkbook.operators.ordered import number_rows
 from chalkbook.operators.relational import union_all
+from chalkbook.plans.build import publish_staging, staging_view
 from chalkbook.reports.listings import charted_sessions, session_report, set_log, weight_report
 from chalkbook.reports.progress import progress_report
 from chalkbook.reports.summary import summary_stats
-from chalkbook.scratch import snapshot
+from chalkbook.schemas import WORKOUT_LOG
 from chalkbook.sources.exports import new_export, read_json, write_json
+from chalkbook.sources.warehouse import Warehouse
 
+# The columns of all five reports together.
+_COLUMNS = """
+    athlete_id report row_no date day_type exercise side exercise_label set_number weight_lbs reps volume
+    rolling_7d_avg change max_weight total_volume total_reps sets_completed last_progress_date total_sessions
+    days_since_progress start_weight current_weight weight_change start_date most_stale most_stale_days
+""".split()
 
-def export_dashboard(
-    sets: DataFrame, readings: DataFrame, target: str, as_of: date | None = None
-) -> dict[str, DataFrame]:
+
+def warehouse_reports(warehouse: Warehouse, as_of: date | None = None) -> dict[str, DataFrame]:
+    """The five reports of a built warehouse, by name. No stored table is changed.
+
+    Four show the marts as they are stored now. The log shows the staging view, and so also the
+    sets that have been loaded since the last build.
+    """
+    spark, view = warehouse.spark, staging_view(warehouse, WORKOUT_LOG)
+    sets = spark.table(view) if spark.catalog.tableExists(view) else publish_staging(warehouse, WORKOUT_LOG)
+    readings = warehouse.mart(WEIGHT_MART).read(internal=True).withColumnRenamed("row_no", "place_in_day")
+
+    def trend() -> DataFrame:
+        return number_rows(readings, ["athlete_id"], ["logged_date", "place_in_day"])
+
+    return _reports(readings, trend, warehouse.mart(SESSION_MART).read(), sets, as_of)
+
+
+def log_reports(sets: DataFrame, readings: DataFrame, as_of: date | None = None) -> dict[str, DataFrame]:
+    """The five reports straight from the logs, by name.
+
+    A scan keeps the list of files that it was opened with, so all five show the same state.
+    """
+    return _reports(readings, lambda: daily_weight(readings), charted_sessions(sets), sets, as_of)
+
+
+def export_dashboard(reports: Mapping[str, DataFrame], target: str) -> dict[str, DataFrame]:
     """Write each report to a folder of its own, and return the reports as read back, by name.
 
-    Each log is read exactly once, so all reports show the same state of it. The export replaces
-    the previous one only when all five are complete.
+    The export replaces the previous one only when all its reports are complete.
     """
-    spark = sets.sparkSession
-    sets, readings = side_by_side(spark, snapshot, [sets, readings])
-    sessions = charted_sessions(sets)
-    reports = {
-        "weight": lambda: weight_report(readings),
-        "sessions": lambda: session_report(sessions),
-        "progress": lambda: progress_report(sessions, as_of),
-        "stats": lambda: summary_stats(readings, sets, sessions, as_of),
-        "log": lambda: set_log(sets),
-    }
+    spark = next(iter(reports.values())).sparkSession
     with new_export(spark, target) as folder:
 
         def export(name: str) -> DataFrame:
-            report = reports[name]()
-            write_json(report, f"{folder}/{name}")
-            return read_json(spark, f"{folder}/{name}", report.schema)
+            write_json(reports[name], f"{folder}/{name}")
+            return read_json(spark, f"{folder}/{name}", reports[name].schema)
 
         return dict(zip(reports, side_by_side(spark, export, reports), strict=True))
 
 
+def as_one_table(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all five reports, named by ``report``. A column that a report lacks is null."""
+    named = union_all(rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    return named.fillna(1, "row_no").select(*_COLUMNS)
+
+
 def record_counts(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The number of records that each athlete has in each report."""
     owners = union_all(rows.select("athlete_id", F.lit(name).alias("report")) for name, rows in reports.items())
     return owners.groupBy("athlete_id", "report").agg(F.count("*").alias("record_count"))
+
+
+def _reports(
+    readings: DataFrame, trend: Callable[[], DataFrame], sessions: DataFrame, sets: DataFrame, as_of: date | None
+) -> dict[str, DataFrame]:
+    makers = {
+        "weight": lambda: weight_report(trend()),
+        "sessions": lambda: session_report(sessions),
+        "progress": lambda: progress_report(sessions, as_of),
+        "stats": lambda: summary_stats(readings, sessions, as_of),
+        "log": lambda: set_log(sets),
+    }
+    return dict(zip(makers, side_by_side(sets.sparkSession, lambda make: make(), makers.values()), strict=True))

@@ -3,6 +3,9 @@
 Entries are first recorded, each ``entry_id`` once, under a load number. Every table that is kept
 from them saves the last load number it has taken in together with its rows. Whatever step a job
 stops in, running it again gives each table just the loads it still lacks.
+
+An uploaded file is its owner's complete log, so it stands for all they had entered by then. Only
+later entries count beside it, whichever of the two reached the warehouse first.
 """
 
 from typing import NamedTuple
@@ -10,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkbook.operators.relational import join_on, rows_with_keys
+from chalkbook.operators.relational import join_on, look_up
 from chalkbook.schemas import Log
 from chalkbook.sources.tables import StoredTable, TableSpec
 from chalkbook.sources.warehouse import Warehouse
@@ -28,12 +31,15 @@ class Journal:
 
     def __init__(self, warehouse: Warehouse, log: Log):
         self._log = log
-        self._table = warehouse.table("journal", TableSpec(log.feed_name, log.feed_schema.add("load_no", "long")))
+        self._files = warehouse.standing_files(log)
+        # A redelivery has the time of the original, so only the days of a batch are searched for it.
+        spec = TableSpec(log.feed_name, log.feed_schema.add("load_no", "long"), layout=("date(entered_at)",))
+        self._table = warehouse.table("journal", spec)
 
     def record(self, feed: DataFrame) -> None:
         """Add the entries of ``feed`` that have not been seen before."""
         load_no = self._table.position + 1
-        seen = rows_with_keys(self._table.read(), feed, ["entry_id"])
+        seen = self._table.read_matching(feed, ["entry_id"])
         unseen = join_on(feed.distinct(), seen, ["entry_id"], "anti")
         self._table.append(unseen.withColumn("load_no", F.lit(load_no)), position=load_no)
 
@@ -43,4 +49,14 @@ class Journal:
         if reached >= latest:
             return None
         entries = self._table.read().where(F.col("load_no").between(reached + 1, latest))
-        return Backlog(entries.select(*self._log.schema.names), latest)
+        return Backlog(self._newer_than(self._files.read_matching(entries, ["athlete_id"]), entries), latest)
+
+    def replay(self, table: StoredTable, files: DataFrame) -> DataFrame | None:
+        """The entries that ``table`` has taken in and their owners' ``files`` do not hold; None if it has none."""
+        if not (reached := table.position):
+            return None
+        return self._newer_than(files, self._table.read().where(F.col("load_no") <= reached))
+
+    def _newer_than(self, files: DataFrame, entries: DataFrame) -> DataFrame:
+        with_files = look_up(entries, files.select("athlete_id", "uploaded_at"), ["athlete_id"], "left")
+        return with_files.where("uploaded_at IS NULL OR entered_at > uploaded_at").select(*self._log.schema.names)

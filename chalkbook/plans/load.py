@@ -1,21 +1,23 @@
 """Loading uploaded CSV files into the raw tables.
 
-Each file is an athlete's complete log, so the newest one that loads replaces all before it. A
-first pass reduces every file to a verdict, the winners are chosen among those small rows, and
-only their text is parsed again and written.
+Each file is an athlete's complete log, so the newest one that loads replaces all before it. Files
+are parsed once, into typed Parquet. Verdicts, winners and rows all come from that, and no join
+ever carries CSV text.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkbook.concurrency import side_by_side
 from chalkbook.operators.relational import join_on, look_up, rows_with_keys, union_all
+from chalkbook.plans.journal import Journal
 from chalkbook.schemas import LOGS, Log
-from chalkbook.sources.tables import TableSpec
-from chalkbook.sources.uploads import check_files, typed_records
+from chalkbook.scratch import materialize, snapshot
+from chalkbook.sources.tables import StoredTable, TableSpec
+from chalkbook.sources.uploads import check_files, parsed_lines, typed_records
 from chalkbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,39 +29,69 @@ LOAD_OUTCOMES = TableSpec(
     key=("upload_id", "table_name"),
 )
 
+_OWNER = ["athlete_id"]
+
 
 def load_uploads(warehouse: Warehouse, uploads: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
     """Replace the raw tables of ``logs`` with each uploader's newest loadable file.
 
-    An uploader none of whose files load keeps the rows they had, so a slip never wipes a log.
-    Returns the outcome of every file, which is also kept in the audit layer.
+    An uploader none of whose files load keeps the rows they had, so a slip never wipes a log. Merged
+    feed entries stay unless their owner's file holds them. Returns the outcome of every file, which
+    is also kept in the audit layer.
     """
     warehouse.create()
-    outcomes = warehouse.table("audit", LOAD_OUTCOMES).merge(file_outcomes(uploads, logs))
+    lines, outcomes = _parse_and_audit(warehouse, uploads, logs)
 
     def load(log: Log) -> None:
-        raw, files = warehouse.raw(log), latest_loaded(outcomes, log)
-        rows, earlier = rows_of_files(uploads, files, log), raw.read()
-        if not earlier.isEmpty():
-            without_file = join_on(outcomes.select("athlete_id").distinct(), files, ["athlete_id"], "anti")
-            rows = rows.unionByName(rows_with_keys(earlier, without_file, ["athlete_id"], hot_keys=True))
-        stored = raw.replace(rows)
-        rejected = outcomes.where((F.col("table_name") == log.name) & (F.col("status") == "failed"))
-        logger.info("Loaded %d rows into %s and rejected %d files", stored.count(), log.name, rejected.count())
+        raw, standing, files = warehouse.raw(log), warehouse.standing_files(log), latest_loaded(outcomes, log)
+        rows = rows_of_files(lines[log], files, log)
+        if not raw.is_blank:
+            without_file = materialize(join_on(outcomes.select(*_OWNER).distinct(), files, _OWNER, "anti"))
+            rows = rows.unionByName(rows_with_keys(raw.read(), without_file, _OWNER, hot_keys=True))
+            if (entries := Journal(warehouse, log).replay(raw, files)) is not None:
+                rows = rows.unionByName(look_up(entries, without_file, _OWNER, "anti"))
+            files = union_all([files, standing.read_matching(without_file, _OWNER)])
+        standing.replace(files.withColumn("rows_before", F.lit(None)))
+        _report("Loaded", raw.replace(rows), outcomes, log)
 
     side_by_side(warehouse.spark, load, logs)
     return outcomes
 
 
-def reload_athletes(warehouse: Warehouse, uploads: DataFrame, log: Log) -> DataFrame:
+def reload_athletes(warehouse: Warehouse, uploads: DataFrame, *logs: Log) -> DataFrame:
     """Replace the raw rows of just those athletes who uploaded a loadable file, even an empty one.
 
-    Returns the files that were used, one per athlete.
+    A file that is older than the one an athlete's rows rest on changes nothing, and merged feed
+    entries that are newer than the file stay. Returns the outcome of every file.
     """
-    outcomes = warehouse.table("audit", LOAD_OUTCOMES).merge(file_outcomes(uploads, [log]))
-    files = latest_loaded(outcomes, log)
-    warehouse.raw(log).merge(rows_of_files(uploads, files, log), remove=files)
-    return files
+    lines, outcomes = _parse_and_audit(warehouse, uploads, logs)
+
+    def reload(log: Log) -> None:
+        raw, offered = warehouse.raw(log), latest_loaded(outcomes, log)
+        files = _admit(warehouse.standing_files(log), offered, raw.read())
+        rows = rows_of_files(lines[log], files, log)
+        if (entries := Journal(warehouse, log).replay(raw, files)) is not None:
+            rows = rows.unionByName(rows_with_keys(entries, files, _OWNER, hot_keys=True))
+        _report("Reloaded", raw.merge(rows, remove=files), outcomes, log)
+
+    side_by_side(warehouse.spark, reload, logs)
+    return outcomes
+
+
+def append_uploads(warehouse: Warehouse, uploads: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
+    """Add the records of every loadable file to the raw tables, and return the outcome of every file.
+
+    Each table takes all its files in one step. Nothing is replaced, so a second run adds them again.
+    """
+    warehouse.create()
+    lines, outcomes = _parse_and_audit(warehouse, uploads, logs)
+
+    def append(log: Log) -> None:
+        rows = rows_of_files(lines[log], loaded_files(outcomes, log), log)
+        _report("Appended", warehouse.raw(log).append(rows), outcomes, log)
+
+    side_by_side(warehouse.spark, append, logs)
+    return outcomes
 
 
 def append_rows(warehouse: Warehouse, rows: DataFrame, log: Log) -> int:
@@ -69,15 +101,21 @@ def append_rows(warehouse: Warehouse, rows: DataFrame, log: Log) -> int:
     return added
 
 
-def file_outcomes(uploads: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
+def parse_uploads(uploads: DataFrame, logs: Sequence[Log] = LOGS) -> dict[Log, DataFrame]:
+    """The ``parsed_lines`` of each log, kept in the shared scratch folder."""
+    parsed = side_by_side(uploads.sparkSession, lambda log: snapshot(parsed_lines(uploads, log)), logs)
+    return dict(zip(logs, parsed, strict=True))
+
+
+def file_outcomes(lines: Mapping[Log, DataFrame]) -> DataFrame:
     """One row per upload and log, with its ``status`` and ``rows_loaded``.
 
-    An upload's files load in the order of ``logs``. Once one has ``failed``, the rest are
+    An upload's files load in the order of ``lines``. Once one has ``failed``, the rest are
     ``skipped``, but those already ``loaded`` stay so.
     """
     checked = union_all(
-        check_files(uploads, log).withColumns({"table_name": F.lit(log.name), "step": F.lit(step)})
-        for step, log in enumerate(logs)
+        check_files(lines[log]).withColumns({"table_name": F.lit(log.name), "step": F.lit(step)})
+        for step, log in enumerate(lines)
     )
     earlier_files = Window.partitionBy("upload_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     status = (
@@ -95,35 +133,64 @@ def file_outcomes(uploads: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
     )
 
 
+def loaded_files(outcomes: DataFrame, log: Log) -> DataFrame:
+    """The outcomes of a log's files that loaded."""
+    return outcomes.where((F.col("table_name") == log.name) & (F.col("status") == "loaded"))
+
+
 def latest_loaded(outcomes: DataFrame, log: Log) -> DataFrame:
-    """Each athlete's newest loaded file of a log: its ``uploaded_at``, id and ``rows_loaded``."""
-    return (
-        outcomes.where((F.col("table_name") == log.name) & (F.col("status") == "loaded"))
-        .groupBy("athlete_id")
-        .agg(F.max(F.struct("uploaded_at", "upload_id", "rows_loaded")).alias("file"))
-        .select("athlete_id", "file.*")
-    )
+    """Each athlete's newest loaded file of a log: its ``uploaded_at`` and ``upload_id``."""
+    return loaded_files(outcomes, log).groupBy(*_OWNER).agg(F.max(_age()).alias("file")).select(*_OWNER, "file.*")
 
 
-def rows_of_files(uploads: DataFrame, files: DataFrame, log: Log) -> DataFrame:
-    """The typed rows of the uploads that ``files`` names."""
-    return typed_records(look_up(uploads, files.select("upload_id"), ["upload_id"], "semi", hot_keys=False), log)
+def rows_of_files(lines: DataFrame, files: DataFrame, log: Log) -> DataFrame:
+    """The raw rows of the uploads that ``files`` names, from their ``parsed_lines``."""
+    wanted = look_up(typed_records(lines, log), files.select("upload_id"), ["upload_id"], "semi", hot_keys=False)
+    return wanted.drop("upload_id")
 
 
-def reload_summary(before: DataFrame, after: DataFrame, files: DataFrame) -> DataFrame:
-    """What a reload of workout files did to each athlete: ``replaced``, ``added`` or ``kept``."""
-    counts_before = before.groupBy("athlete_id").agg(F.count("*").alias("rows_before"))
-    counts_after = after.groupBy("athlete_id").agg(
-        F.count("*").alias("rows_after"), F.sum("reps").alias("reps_after")
-    )
+def reload_summary(raw_sets: DataFrame, standing_files: DataFrame) -> DataFrame:
+    """What their latest reload of a workout file did to each athlete: ``replaced``, ``added`` or ``kept``."""
+    counts = raw_sets.groupBy(*_OWNER).agg(F.count("*").alias("rows_after"), F.sum("reps").alias("reps_after"))
     figures = ["rows_before", "rows_after", "reps_after"]
     outcome = (
         F.when(F.col("upload_id").isNull(), "kept").when(F.col("rows_before") > 0, "replaced").otherwise("added")
     )
     return (
-        union_all([counts_before, counts_after, files.select("athlete_id", "upload_id")])
-        .groupBy("athlete_id")
+        union_all([counts, standing_files])
+        .groupBy(*_OWNER)
         .agg(*(F.max(name).alias(name) for name in ("upload_id", *figures)))
+        .withColumn("rows_before", F.coalesce("rows_before", "rows_after"))
         .fillna(0, figures)
-        .select("athlete_id", outcome.alias("outcome"), "upload_id", *figures)
+        .select(*_OWNER, outcome.alias("outcome"), "upload_id", *figures)
     )
+
+
+def _parse_and_audit(
+    warehouse: Warehouse, uploads: DataFrame, logs: Sequence[Log]
+) -> tuple[dict[Log, DataFrame], DataFrame]:
+    lines = parse_uploads(uploads, logs)
+    return lines, warehouse.table("audit", LOAD_OUTCOMES).merge(file_outcomes(lines))
+
+
+def _admit(standing: StoredTable, offered: DataFrame, raw_rows: DataFrame) -> DataFrame:
+    """Note the offered files that are newer than those standing, and return those that stand now.
+
+    This is saved before the rows are replaced, so a rerun still knows how many there were.
+    """
+    known = standing.read_matching(offered, _OWNER).select(*_OWNER, _age().alias("known"))
+    is_not_older = F.col("known").isNull() | (_age() >= F.col("known"))
+    files = materialize(join_on(offered, known, _OWNER, "left").where(is_not_older))
+    new = files.where(~_age().eqNullSafe(F.col("known")))
+    replaced = raw_rows.groupBy(*_OWNER).agg(F.count("*").alias("rows_before"))
+    standing.merge(join_on(new, replaced, _OWNER, "left").fillna(0, "rows_before"))
+    return files
+
+
+def _age() -> Column:
+    return F.struct("uploaded_at", "upload_id")
+
+
+def _report(verb: str, stored: DataFrame, outcomes: DataFrame, log: Log) -> None:
+    rejected = outcomes.where((F.col("table_name") == log.name) & (F.col("status") == "failed"))
+    logger.info("%s %d rows into %s and rejected %d files", verb, stored.count(), log.name, rejected.count())

@@ -1,17 +1,17 @@
 """Merging new and back-dated entries into stored tables, with the result of a full rebuild.
 
-Only the stored rows that the entries can affect are worked out again and written.
+Only the stored rows that the entries can affect are read, worked out again and written.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkbook.models.marts import RECORD_MART, SESSION_MART, WEIGHT_MART
+from chalkbook.models.marts import RECORD_MART, SESSION_MART, STANDING_AS_BUILT, WEIGHT_MART
 from chalkbook.models.records import RECORD_FIGURES, personal_records
 from chalkbook.models.sessions import combine_totals, judge_sessions, session_totals
 from chalkbook.models.staging import stage_sets, stage_weights
 from chalkbook.models.weight import daily_weight, trend_reach
-from chalkbook.operators.relational import look_up, rows_with_keys
+from chalkbook.operators.relational import look_up, union_all
 from chalkbook.plans.journal import Journal
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import DAY_KEY, SERIES_KEY, SESSION_KEY, WEIGHT_LOG, WORKOUT_LOG, Log
@@ -23,19 +23,22 @@ from chalkbook.sources.warehouse import Warehouse
 def apply_feeds(
     warehouse: Warehouse, workout_feed: DataFrame, weight_feed: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Bring both raw tables and all three marts of a built warehouse up to date with the feeds."""
+    """Bring both raw tables and all three marts of a built warehouse up to date with the feeds.
+
+    An entry that is no newer than its owner's loaded file is already in that file, and is not added.
+    """
     for log, feed in ((WORKOUT_LOG, workout_feed), (WEIGHT_LOG, weight_feed)):
-        Journal(warehouse, log).record(feed)
-        merge_raw(warehouse, log)
+        add_entries(warehouse, feed, log)
     merge_sessions(warehouse, rules)
     merge_records(warehouse)
     merge_weights(warehouse, rules)
 
 
-def merge_raw(warehouse: Warehouse, log: Log) -> None:
-    """Append the journal's new entries to a raw table."""
-    table = warehouse.raw(log)
-    if backlog := Journal(warehouse, log).backlog(table):
+def add_entries(warehouse: Warehouse, feed: DataFrame, log: Log) -> None:
+    """Record a feed in the journal, and append its new entries to the raw table."""
+    journal, table = Journal(warehouse, log), warehouse.raw(log)
+    journal.record(feed)
+    if backlog := journal.backlog(table):
         table.append(backlog.rows, backlog.position)
 
 
@@ -44,25 +47,24 @@ def merge_sessions(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
     table = warehouse.mart(SESSION_MART)
     if backlog := Journal(warehouse, WORKOUT_LOG).backlog(table):
         new = session_totals(stage_sets(backlog.rows)).withColumn("merged_sets", F.col("sets_completed"))
-        touched = rows_with_keys(table.read(internal=True).select(*new.columns), new, SESSION_KEY)
-        table.merge(judge_sessions(combine_totals(touched.unionByName(new)), rules), position=backlog.position)
+        with cached(new):
+            touched = table.read_matching(new, SESSION_KEY).select(*new.columns)
+            table.merge(judge_sessions(combine_totals(touched.unionByName(new)), rules), position=backlog.position)
 
 
-def merge_records(warehouse: Warehouse) -> DataFrame:
+def merge_records(warehouse: Warehouse) -> None:
     """Redo the record history of every series that the journal has new sets for.
 
     One heavy back-dated set can change the rank or the earlier best of any session in its series.
-    Returns the new history of those series.
     """
     table = warehouse.mart(RECORD_MART)
-    stored = table.read(internal=True)
-    backlog = Journal(warehouse, WORKOUT_LOG).backlog(table)
-    if not backlog:
-        return stored.where(F.lit(False))
-    new = session_totals(stage_sets(backlog.rows)).select(*SESSION_KEY, *RECORD_FIGURES)
-    touched = rows_with_keys(stored.select(*new.columns), new, SERIES_KEY)
-    redone = personal_records(combine_totals(touched.unionByName(new)))
-    return table.merge(redone, remove=new, position=backlog.position)
+    if backlog := Journal(warehouse, WORKOUT_LOG).backlog(table):
+        as_built = [F.expr(f"if(redone, {old}, {now}) AS {old}") for old, now in STANDING_AS_BUILT.items()]
+        with cached(session_totals(stage_sets(backlog.rows)).select(*SESSION_KEY, *RECORD_FIGURES)) as new:
+            touched = table.read_matching(new, SERIES_KEY).select(*new.columns, *as_built)
+            sessions = combine_totals(union_all([touched, new]), carried=STANDING_AS_BUILT)
+            redone = personal_records(sessions, carried=STANDING_AS_BUILT).withColumn("redone", F.lit(True))
+            table.merge(redone, remove=new, position=backlog.position)
 
 
 def merge_weights(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
@@ -78,7 +80,7 @@ def insert_readings(trend: StoredTable, new: DataFrame, position: int, rules: Ru
     Every logged date has at least one reading, so a new reading cannot reach more logged dates
     ahead than the average has readings. Those dates are rewritten, and as many before are read.
     """
-    stored = rows_with_keys(trend.read().select(*new.columns), new, ["athlete_id"], hot_keys=True)
+    stored = trend.read_matching(new, ["athlete_id"], hot_keys=True).select(*new.columns)
     readings = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     dates, reach = Window.partitionBy("athlete_id").orderBy("logged_date"), trend_reach(rules)
     nearby_days = (
@@ -112,17 +114,11 @@ def session_outcomes(mart: DataFrame) -> DataFrame:
     )
 
 
-def record_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The sessions in both states of a record history whose weight or earlier best differs."""
-
-    def standing(history: DataFrame, *names: str) -> DataFrame:
-        figures = ("max_weight_lbs", "prev_best_weight_lbs", "is_weight_pr")
-        return history.select(*SESSION_KEY, *figures).toDF(*SESSION_KEY, *names)
-
-    old = standing(before, "old_weight", "old_best", "was_record")
-    new = standing(after, "new_weight", "new_best", "is_record")
+def record_changes(mart: DataFrame) -> DataFrame:
+    """The sessions of the last full build whose weight or earlier best has been changed by merges since."""
+    now = {"max_weight_lbs": "new_weight", "prev_best_weight_lbs": "new_best", "is_weight_pr": "is_record"}
     return (
-        look_up(old, new, SESSION_KEY, hot_keys=False)
-        .where("NOT (old_weight <=> new_weight AND old_best <=> new_best)")
+        mart.withColumnsRenamed(now)
+        .where("was_record IS NOT NULL AND NOT (old_weight <=> new_weight AND old_best <=> new_best)")
         .select(*SESSION_KEY, "old_weight", "new_weight", "old_best", "new_best", "was_record", "is_record")
     )

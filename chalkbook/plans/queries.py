@@ -8,11 +8,14 @@ logs, unless ``target`` already has it.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chalkbook.models import marts, records, weight
+from chalkbook.concurrency import side_by_side
+from chalkbook.models import marts, weight
 from chalkbook.models.queries import session_totals, stage_sets, stage_weights
+from chalkbook.operators.relational import union_all
 from chalkbook.periods import REPORT_DATE
-from chalkbook.plans import build, export, load, merge
+from chalkbook.plans import build, export, history, load, merge, reconcile
 from chalkbook.plans.journal import Journal
 from chalkbook.quality.accounting import compare_freshness
 from chalkbook.schemas import LOGS, WEIGHT_LOG, WORKOUT_LOG, Log
@@ -46,7 +49,7 @@ def load_weight_log(spark: SparkSession, data_dir: str, target: str | None = Non
 def load_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append every delivered set to the raw table. Running it again adds them again."""
     warehouse = Warehouse(spark, target)
-    raw = _raw_sets(warehouse, data_dir)
+    raw = _raw(warehouse, data_dir, WORKOUT_LOG)
     load.append_rows(warehouse, read_feed(spark, data_dir, WORKOUT_LOG), WORKOUT_LOG)
     return raw.read()
 
@@ -54,10 +57,29 @@ def load_append(spark: SparkSession, data_dir: str, target: str | None = None) -
 def athlete_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the raw sets of the athletes who uploaded a file, and say what changed for whom."""
     warehouse = Warehouse(spark, target)
-    raw = _raw_sets(warehouse, data_dir)
-    before = raw.read()
-    files = load.reload_athletes(warehouse, read_uploads(spark, data_dir), WORKOUT_LOG)
-    return load.reload_summary(before, raw.read(), files)
+    raw = _raw(warehouse, data_dir, WORKOUT_LOG)
+    load.reload_athletes(warehouse, read_uploads(spark, data_dir), WORKOUT_LOG)
+    return load.reload_summary(raw.read(), warehouse.standing_files(WORKOUT_LOG).read())
+
+
+def csv_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append every valid uploaded file to the raw tables. Running it again adds them again."""
+    warehouse = _with_both_logs(Warehouse(spark, target), data_dir)
+    load.append_uploads(warehouse, read_uploads(spark, data_dir))
+    return union_all(warehouse.raw(log).read().select(F.lit(log.name).alias("table_name"), "*") for log in LOGS)
+
+
+def log_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store from when to when each line stood in an athlete's workout file."""
+    return history.store_history(Warehouse(spark, target), read_uploads(spark, data_dir), WORKOUT_LOG)
+
+
+def warehouse_reconcile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Update all tables from the logs, uploads and feeds together, and say what each athlete has in them."""
+    warehouse = _with_both_logs(Warehouse(spark, target), data_dir)
+    feeds = {log: read_feed(spark, data_dir, log) for log in LOGS}
+    reconcile.reconcile(warehouse, read_uploads(spark, data_dir), feeds)
+    return reconcile.athlete_inventory(warehouse)
 
 
 def build_models(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -70,11 +92,10 @@ def build_models(spark: SparkSession, data_dir: str, target: str | None = None)
 def mart_freshness(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the feed without a rebuild, and show for whom the staging view is ahead of the mart."""
     warehouse = Warehouse(spark, target)
-    _raw_sets(warehouse, data_dir)
+    _raw(warehouse, data_dir, WORKOUT_LOG)
     sets = build.publish_staging(warehouse, WORKOUT_LOG)
     mart = warehouse.mart(marts.SESSION_MART).create_if_absent(lambda: marts.session_mart_rows(sets))
-    _record_feed(warehouse, data_dir, WORKOUT_LOG)
-    merge.merge_raw(warehouse, WORKOUT_LOG)
+    merge.add_entries(warehouse, read_feed(spark, data_dir, WORKOUT_LOG), WORKOUT_LOG)
     return compare_freshness(spark.table(build.staging_view(warehouse, WORKOUT_LOG)), spark.table(mart.catalog_name))
 
 
@@ -92,10 +113,10 @@ def records_backfill(spark: SparkSession, data_dir: str, target: str | None = No
     """Merge the feed into the record mart, and list the sessions whose standing it changed."""
     warehouse = Warehouse(spark, target)
     sessions = session_totals(spark, data_dir)
-    mart = warehouse.mart(marts.RECORD_MART).create_if_absent(lambda: records.personal_records(sessions))
-    before = mart.read(internal=True)
+    mart = warehouse.mart(marts.RECORD_MART).create_if_absent(lambda: marts.record_mart_rows(sessions))
     _record_feed(warehouse, data_dir, WORKOUT_LOG)
-    return merge.record_changes(before, merge.merge_records(warehouse))
+    merge.merge_records(warehouse)
+    return merge.record_changes(mart.read(internal=True))
 
 
 def daily_weight_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -112,9 +133,19 @@ def dashboard_export(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Publish the five reports as JSON, and count each athlete's records in the written files."""
-    sets, readings = stage_sets(spark, data_dir), stage_weights(spark, data_dir)
-    folder = Warehouse(spark, target).folder("dashboard")
-    return export.record_counts(export.export_dashboard(sets, readings, folder, as_of))
+    reports = export.log_reports(stage_sets(spark, data_dir), stage_weights(spark, data_dir), as_of)
+    return export.record_counts(export.export_dashboard(reports, Warehouse(spark, target).folder("dashboard")))
+
+
+def warehouse_reports(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Load the feeds without a rebuild, and serve four reports from the marts and the log from staging."""
+    warehouse = _with_both_logs(Warehouse(spark, target), data_dir)
+    if any(warehouse.mart(spec).is_blank for spec in (marts.WEIGHT_MART, marts.SESSION_MART, marts.RECORD_MART)):
+        build.build_models(warehouse)
+    side_by_side(spark, lambda log: merge.add_entries(warehouse, read_feed(spark, data_dir, log), log), LOGS)
+    return export.as_one_table(export.warehouse_reports(warehouse, as_of))
 
 
 def _load_one(warehouse: Warehouse, data_dir: str, log: Log) -> DataFrame:
@@ -122,8 +153,13 @@ def _load_one(warehouse: Warehouse, data_dir: str, log: Log) -> DataFrame:
     return warehouse.raw(log).read()
 
 
-def _raw_sets(warehouse: Warehouse, data_dir: str) -> StoredTable:
-    return warehouse.raw(WORKOUT_LOG).create_if_absent(lambda: read_log(warehouse.spark, data_dir, WORKOUT_LOG))
+def _raw(warehouse: Warehouse, data_dir: str, log: Log) -> StoredTable:
+    return warehouse.raw(log).create_if_absent(lambda: read_log(warehouse.spark, data_dir, log))
+
+
+def _with_both_logs(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    side_by_side(warehouse.spark, lambda log: _raw(warehouse, data_dir, log), LOGS)
+    return warehouse
 
 
 def _record_feed(warehouse: Warehouse, data_dir: str, log: Log) -> None:

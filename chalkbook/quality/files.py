@@ -42,7 +42,7 @@ def upload_changes(uploads: DataFrame, log: Log) -> DataFrame:
 
     # A file is parsed once. Its records are the new side of its own comparison, and the old side
     # of its successor's.
-    records = text_records(look_up(files, successors, ["upload_id"], "left", hot_keys=False), log)
+    records = look_up(text_records(files, log), successors, ["upload_id"], "left", hot_keys=False)
     sides = F.posexplode(F.array("upload_id", "next_upload_id")).alias("is_old", "upload_id")
     kept = F.least("new_copies", "old_copies")
     changes = (

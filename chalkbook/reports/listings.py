@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkbook.functions.display import date_text, exercise_label
 from chalkbook.models.sessions import session_totals
-from chalkbook.models.weight import daily_weight
 from chalkbook.operators.ordered import number_rows
-from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import SESSION_KEY
 from chalkbook.scratch import materialize
 
@@ -43,9 +41,9 @@ class Search(NamedTuple):
         return found if self.day_type == ANY_DAY_TYPE else (F.col("day_type") == self.day_type) & found
 
 
-def weight_report(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each athlete's readings in date order, with rolling average and change."""
-    return daily_weight(readings, rules).select(
+def weight_report(trend: DataFrame) -> DataFrame:
+    """Each athlete's readings in date order, with rolling average and change, from ``daily_weight``."""
+    return trend.select(
         "athlete_id",
         "row_no",
         date_text("logged_date").alias("date"),

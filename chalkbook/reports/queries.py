@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkbook.models.queries import session_totals, stage_sets, stage_weights
+from chalkbook.models.weight import daily_weight
 from chalkbook.periods import REPORT_DATE
 from chalkbook.reports import charts, listings, progress, summary
 from chalkbook.reports.listings import Search
@@ -22,7 +23,7 @@ SAVED_SEARCHES = (
 
 def weight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's readings in date order, with rolling average and change."""
-    return listings.weight_report(stage_weights(spark, data_dir))
+    return listings.weight_report(daily_weight(stage_weights(spark, data_dir)))
 
 
 def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,8 @@ def most_stale_exercise(spark: SparkSession, data_dir: str, as_of: date = REPORT
 
 def summary_stats(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each athlete's weight change, training totals and most stale exercise."""
-    readings, sets = stage_weights(spark, data_dir), stage_sets(spark, data_dir)
-    return summary.summary_stats(readings, sets, session_totals(spark, data_dir), as_of)
+    stats = summary.summary_stats(stage_weights(spark, data_dir), session_totals(spark, data_dir), as_of)
+    return stats.withColumn("total_volume", stats["total_volume"].cast("double"))
 
 
 def summary_cards(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

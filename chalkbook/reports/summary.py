@@ -42,21 +42,26 @@ def last_progress_by_label(sessions: DataFrame) -> DataFrame:
 
 def most_stale_exercise(sessions: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each athlete's label that has gone longest without progress; on a tie, the first by name."""
-    return (
-        last_progress_by_label(sessions)
-        .groupBy("athlete_id")
-        .agg(F.min(F.struct("last_progress_date", "exercise_label")).alias("oldest"))
-        .select(
-            "athlete_id",
-            F.col("oldest.exercise_label").alias("most_stale"),
-            days_since("oldest.last_progress_date", as_of).alias("most_stale_days"),
-        )
-    )
+    oldest = last_progress_by_label(sessions).groupBy("athlete_id").agg(_oldest())
+    return oldest.select("athlete_id", *_staleness(as_of))
+
 
+def summary_stats(readings: DataFrame, sessions: DataFrame, as_of: date | None = None) -> DataFrame:
+    """One row per athlete found in either log. What the other log would give is 0 or empty.
 
-def summary_stats(readings: DataFrame, sets: DataFrame, sessions: DataFrame, as_of: date | None = None) -> DataFrame:
-    """One row per athlete found in either log. What the other log would give is 0 or empty."""
-    training = training_totals(sets).join(most_stale_exercise(sessions, as_of).hint("merge"), "athlete_id")
+    The sessions are read once, and grouped by date and by label in the same pass.
+    """
+    progress_date = F.when(F.col("gained_weight_or_reps"), F.col("logged_date"))
+    by_date, by_label = ["athlete_id", "logged_date"], ["athlete_id", "exercise_label"]
+    training = (
+        with_progress(sessions)
+        .withColumns({"exercise_label": exercise_label(), "progress_date": progress_date})
+        .groupingSets([by_date, by_label], *by_date, "exercise_label")
+        .agg(F.sum("total_volume_lbs").alias("volume"), F.max("progress_date").alias("last_progress_date"))
+        .withColumn("volume", F.when(F.col("logged_date").isNotNull(), F.col("volume")))
+        .groupBy("athlete_id")
+        .agg(F.count("logged_date").alias("total_sessions"), total_volume("volume").alias("total_volume"), _oldest())
+    )
     start, current = F.col("start_weight").cast("double"), F.col("current_weight").cast("double")
     return (
         training.join(weight_endpoints(readings), "athlete_id", "full")
@@ -66,10 +71,9 @@ def summary_stats(readings: DataFrame, sets: DataFrame, sessions: DataFrame, as_
             current,
             round_to_tenth(current - start).alias("weight_change"),
             "total_sessions",
-            F.col("total_volume").cast("double"),
+            "total_volume",
             date_text("start_date"),
-            "most_stale",
-            "most_stale_days",
+            *_staleness(as_of),
         )
         .fillna(0)
         .fillna("")
@@ -94,7 +98,7 @@ def summary_cards(stats: DataFrame) -> DataFrame:
         ),
         _card(
             "total volume",
-            headline=F.format_string("%sk lbs", plain_number(F.round(F.col("total_volume") / 1000))),
+            headline=F.format_string("%sk lbs", plain_number(F.round(F.col("total_volume").cast("double") / 1000))),
             caption=F.lit("all exercises"),
         ),
         _card(
@@ -106,6 +110,17 @@ def summary_cards(stats: DataFrame) -> DataFrame:
     return stats.select("athlete_id", F.inline(cards))
 
 
+def _oldest() -> Column:
+    """Aggregate: the label with the earliest date of last progress."""
+    labelled = F.when(F.col("exercise_label").isNotNull(), F.struct("last_progress_date", "exercise_label"))
+    return F.min(labelled).alias("oldest")
+
+
+def _staleness(as_of: date | None) -> list[Column]:
+    days = days_since("oldest.last_progress_date", as_of)
+    return [F.col("oldest.exercise_label").alias("most_stale"), days.alias("most_stale_days")]
+
+
 def _number(name: str) -> Column:
     return plain_number(F.col(name))
 

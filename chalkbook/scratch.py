@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkbook.sources.versions import file_system
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this session's own process."""
@@ -42,10 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for rows as many as a log's: Parquet is smaller, and is read by column."""
+    """Like ``materialize``, for rows as many as a log's: Parquet is smaller, and is read by column.
+
+    The copy is removed when the application ends.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark)
     rows.write.parquet(folder)
+    hadoop_path, files = file_system(spark, folder)
+    files.deleteOnExit(hadoop_path(folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,17 +2,20 @@
 
 A table is a short list of Parquet folders. A merge writes only the changed rows and the keys that
 they supersede, and a read hides the superseded rows with an anti join. So the cost of a write
-follows the size of the change, not that of the table.
+follows the size of the change, not that of the table. So does the cost of fetching the rows to be
+changed: rows are laid out in hash buckets, and only the files with the wanted buckets are opened.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from chalkbook.operators.relational import measured_bytes
+from chalkbook.operators.relational import measured_bytes, rows_with_keys, union_all
 from chalkbook.settings import MAX_BROADCAST_BYTES
 from chalkbook.sources.versions import Version, VersionedFolder
 
@@ -29,6 +32,9 @@ class TableSpec:
         key: Columns by which a merge supersedes rows. Nulls match.
         order: Columns by which each file is sorted, nulls first.
         internal: Columns that only serve merges, and that readers are not shown.
+        layout: SQL expressions by whose hash rows are dealt to files, for ``read_matching``.
+        arrives_laid_out: Whether writers bring their rows straight from a shuffle by ``layout``,
+            which saves another. If they do not, reads skip fewer files but miss no row.
     """
 
     name: str
@@ -36,14 +42,31 @@ class TableSpec:
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     internal: tuple[str, ...] = ()
+    layout: tuple[str, ...] = ()
+    arrives_laid_out: bool = False
 
 
 class _Part(NamedTuple):
-    """The subfolder of one write's rows, and the subfolder and size of the keys it hides before it."""
+    """The subfolder of one write's rows, and the subfolder and size of the keys it hides before it.
+
+    Rows that fill several files were dealt to ``buckets``; ``files`` has each one's first and last.
+    """
 
     rows: str
     hidden_keys: str | None = None
     hidden_bytes: int = 0
+    buckets: int = 0
+    files: dict[str, list[int]] | None = None
+
+    def paths_with(self, wanted: Sequence[int]) -> list[str]:
+        """The paths that may hold any of some buckets, which are given in ascending order."""
+        if not self.files:
+            return [self.rows]
+        return [
+            f"{self.rows}/{name}"
+            for name, (first, last) in self.files.items()
+            if bisect_left(wanted, first) < bisect_right(wanted, last)
+        ]
 
 
 class StoredTable:
@@ -67,29 +90,54 @@ class StoredTable:
         """The position recorded last, or 0."""
         return self._folder.current().contents.get("position", 0)
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether no rows were ever written to it."""
+        return not self._parts(self._folder.current())
+
     def read(self, internal: bool = False) -> DataFrame:
         """The current rows. The DataFrame goes on showing these, whatever is written later."""
         rows = self._resolve(self._parts(self._folder.current()))
         return rows if internal else rows.drop(*self.spec.internal)
 
+    def read_matching(self, wanted: DataFrame, key: Sequence[str], *, hot_keys: bool = False) -> DataFrame:
+        """The current rows whose ``key`` occurs in ``wanted``, internal columns too.
+
+        Rows with equal keys must have equal layout values, and ``wanted`` the columns to compute them.
+        """
+        parts = self._parts(self._folder.current())
+        touched = self._touched_buckets(wanted, sorted({part.buckets for part in parts if part.files}))
+        scans = [
+            self._scan(paths).withColumn("part_no", F.lit(number))
+            for number, part in enumerate(parts)
+            if (paths := part.paths_with(touched.get(part.buckets, [])))
+        ]
+        if not scans:
+            return self._resolve([])
+        stored = rows_with_keys(union_all(scans), wanted, key, hot_keys=hot_keys).alias("stored")
+        if hidden := self._stacked(self.spec.key, [part.hidden_keys for part in parts]):
+            hidden_keys = self.spark.sql(hidden).alias("hidden").hint(self._hiding_strategy(parts))
+            stored = stored.join(hidden_keys, F.expr(self._is_hidden()), "anti")
+        return stored.drop("part_no")
+
     def create_if_absent(self, first_rows: Callable[[], DataFrame] | None = None) -> "StoredTable":
         """Make the table exist and be known by name. Only a new table is given ``first_rows``."""
         version = self._folder.current()
         if version.number:
             self._register(self._parts(version))
         else:
-            self._publish([_Part(self._write_rows(first_rows()))] if first_rows else [], version)
+            self._publish([self._write_rows(first_rows())] if first_rows else [], version)
         return self
 
     def replace(self, rows: DataFrame, position: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
         version = self._folder.current()
-        return self._finish([_Part(self._write_rows(rows))], version, position)
+        return self._finish([self._write_rows(rows)], version, position)
 
     def append(self, rows: DataFrame, position: int | None = None) -> DataFrame:
         """Add ``rows`` to those that are there."""
         version = self._folder.current()
-        return self._finish([*self._parts(version), _Part(self._write_rows(rows))], version, position)
+        return self._finish([*self._parts(version), self._write_rows(rows)], version, position)
 
     def merge(self, rows: DataFrame, remove: DataFrame | None = None, position: int | None = None) -> DataFrame:
         """Remove the stored rows whose key is in ``remove``, and add ``rows``.
@@ -100,8 +148,8 @@ class StoredTable:
         earlier = self._parts(version)
         written = self._write_rows(rows)
         if not earlier:
-            return self._finish([_Part(written)], version, position)
-        part = self._hiding(written, written if remove is None else self._write_keys(remove))
+            return self._finish([written], version, position)
+        part = self._hiding(written, written.rows if remove is None else self._write_keys(remove))
         return self._finish([*earlier, part], version, position)
 
     def compact(self) -> None:
@@ -111,7 +159,7 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need. They may go once no job is running."""
-        used = {subfolder for part in self._parts(self._folder.current()) for subfolder in part}
+        used = {subfolder for part in self._parts(self._folder.current()) for subfolder in part[:2]}
         return [self._folder.path(name) for name in self._folder.subfolders() if name not in used]
 
     @staticmethod
@@ -123,15 +171,41 @@ class StoredTable:
         rows.write.parquet(self._folder.path(subfolder))
         return subfolder
 
-    def _write_rows(self, rows: DataFrame) -> str:
-        declared = rows.selectExpr(*(_as_declared(field.name, field) for field in self._schema))
-        return self._write(declared.sortWithinPartitions(*self.spec.order) if self.spec.order else declared)
+    def _write_rows(self, rows: DataFrame, laid_out: bool = True) -> _Part:
+        spec, buckets = self.spec, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.selectExpr(*(_as_declared(field.name, field) for field in self._schema))
+        if spec.layout:
+            # A bucket is a partition of Spark's own shuffle. Adaptive execution joins small ones with
+            # their neighbours and splits large ones, so a file holds a short range of them.
+            if not (laid_out and spec.arrives_laid_out):
+                values = {f"layout_{place}": F.expr(value) for place, value in enumerate(spec.layout)}
+                rows = rows.withColumns(values).hint("rebalance", *values).drop(*values)
+            rows = rows.withColumn("bucket", self._bucket(buckets))
+        subfolder = self._write(rows.sortWithinPartitions(*spec.order) if spec.order else rows)
+        return _Part(subfolder, buckets=buckets, files=self._bucket_ranges(subfolder) if spec.layout else None)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.expr(f"pmod(hash({', '.join(self.spec.layout)}), {buckets})")
+
+    def _bucket_ranges(self, subfolder: str) -> dict[str, list[int]] | None:
+        written = self.spark.read.schema("bucket int").parquet(self._folder.path(subfolder))
+        if len(written.inputFiles()) < 2:
+            return None
+        ranges = written.groupBy("_metadata.file_name").agg(F.array(F.min("bucket"), F.max("bucket")))
+        return dict(ranges.collect())
+
+    def _touched_buckets(self, wanted: DataFrame, bucket_counts: list[int]) -> dict[int, list[int]]:
+        if not bucket_counts:
+            return {}
+        typed = wanted.selectExpr(*(_as_declared(one.name, one) for one in self._schema if one.name in wanted.columns))
+        touched = typed.agg(*(F.sort_array(F.collect_set(self._bucket(count))) for count in bucket_counts))
+        return dict(zip(bucket_counts, touched.first(), strict=True))
 
     def _write_keys(self, rows: DataFrame) -> str:
         return self._write(rows.select(*self.spec.key).distinct())
 
-    def _hiding(self, rows: str, keys: str) -> _Part:
-        return _Part(rows, keys, measured_bytes(self._scan([keys]).select(*self.spec.key)))
+    def _hiding(self, part: _Part, keys: str) -> _Part:
+        return part._replace(hidden_keys=keys, hidden_bytes=measured_bytes(self._scan([keys]).select(*self.spec.key)))
 
     def _finish(self, parts: list[_Part], version: Version, position: int | None) -> DataFrame:
         written = self._scan([parts[-1].rows])
@@ -150,10 +224,10 @@ class StoredTable:
         """The same table with the parts from ``start`` on rewritten as one."""
         kept, folded = parts[:start], parts[start:]
         key_folders = [part.hidden_keys for part in folded if part.hidden_keys]
-        written = self._write_rows(self._resolve(folded))
+        written = self._write_rows(self._resolve(folded), laid_out=False)
         if kept and key_folders:
             return [*kept, self._hiding(written, self._write_keys(self._scan(key_folders)))]
-        return [*kept, _Part(written)]
+        return [*kept, written]
 
     def _publish(self, parts: list[_Part], version: Version, position: int | None = None) -> None:
         contents = {**version.contents, "parts": parts}
@@ -179,25 +253,28 @@ class StoredTable:
         """SQL for the rows that ``parts`` amount to."""
         if not parts:
             return f"SELECT {', '.join(_as_declared('NULL', field) for field in self._schema)} WHERE false"
-
-        def stacked(columns: Sequence[str], subfolders: Sequence[str | None]) -> str:
-            return " UNION ALL ".join(
-                f"SELECT {', '.join(columns)}, {number} AS part_no FROM parquet.`{self._folder.path(subfolder)}`"
-                for number, subfolder in enumerate(subfolders)
-                if subfolder
-            )
-
-        stored = stacked(self._schema.names, [part.rows for part in parts])
+        stored = self._stacked(self._schema.names, [part.rows for part in parts])
         rows = f"{', '.join(self._schema.names)} FROM ({stored}) stored"
-        hidden = stacked(self.spec.key, [part.hidden_keys for part in parts])
+        hidden = self._stacked(self.spec.key, [part.hidden_keys for part in parts])
         if not hidden:
             return f"SELECT {rows}"
+        hint = f"/*+ {self._hiding_strategy(parts)}(hidden) */"
+        return f"SELECT {hint} {rows} ANTI JOIN ({hidden}) hidden ON {self._is_hidden()}"
+
+    def _stacked(self, columns: Sequence[str], subfolders: Sequence[str | None]) -> str:
+        return " UNION ALL ".join(
+            f"SELECT {', '.join(columns)}, {number} AS part_no FROM parquet.`{self._folder.path(subfolder)}`"
+            for number, subfolder in enumerate(subfolders)
+            if subfolder
+        )
+
+    def _hiding_strategy(self, parts: list[_Part]) -> str:
         few_keys = sum(part.hidden_bytes for part in parts) <= MAX_BROADCAST_BYTES.of(self.spark)
+        return "BROADCAST" if few_keys else "MERGE"
+
+    def _is_hidden(self) -> str:
         same_key = " AND ".join(f"hidden.{name} <=> stored.{name}" for name in self.spec.key)
-        return (
-            f"SELECT /*+ {'BROADCAST' if few_keys else 'MERGE'}(hidden) */ {rows} "
-            f"ANTI JOIN ({hidden}) hidden ON {same_key} AND hidden.part_no > stored.part_no"
-        )
+        return f"{same_key} AND hidden.part_no > stored.part_no"
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:

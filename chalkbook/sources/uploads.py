@@ -12,6 +12,8 @@ from chalkbook.functions import csv_text
 from chalkbook.functions.coercion import misfit_reason, typed_value
 from chalkbook.schemas import LOGS, UPLOADS, Log
 
+_FILE = ("upload_id", "athlete_id", "uploaded_at")
+
 
 def read_log_files(spark: SparkSession, folder: str, athlete_id: int = 1) -> DataFrame:
     """Present ``workout_log.csv`` and ``weight_log.csv`` files as one upload per athlete.
@@ -42,26 +44,29 @@ def text_records(uploads: DataFrame, log: Log) -> DataFrame:
     return _lines(uploads, log).where(F.col("record_no") > 0)
 
 
-def typed_records(uploads: DataFrame, log: Log) -> DataFrame:
-    """The records of files that are known to be loadable, in the schema of the raw table."""
+def parsed_lines(uploads: DataFrame, log: Log) -> DataFrame:
+    """All that a load needs to know of the files, so that their text is read only this once.
+
+    Every upload has at least one row. One that ``is_record`` has the log's typed columns, and
+    ``fits`` is false for a record with a value that does not fit its column and for a null file.
+    """
+    is_record = F.coalesce(F.col("record_no") > 0, F.lit(False))
+    misfit = is_record & F.coalesce(*_misfit_reasons(log).values()).isNotNull()
     values = (typed_value(field, log.text_limits.get(field.name)).alias(field.name) for field in log.fields)
-    return text_records(uploads, log).select("athlete_id", *values)
+    return _lines(uploads.withColumn("has_file", F.col(log.upload_column).isNotNull()), log).select(
+        *_FILE, is_record.alias("is_record"), (F.col("has_file") & ~misfit).alias("fits"), *values
+    )
 
 
-def check_files(uploads: DataFrame, log: Log) -> DataFrame:
-    """One row per upload, with its file's ``record_count`` and whether it is ``loadable``.
+def typed_records(lines: DataFrame, log: Log) -> DataFrame:
+    """The records among ``parsed_lines``, with their ``upload_id`` and the columns of the raw table."""
+    return lines.where("is_record").select("upload_id", *log.schema.names)
 
-    A file is loadable unless it is null or one of its values does not fit its column.
-    """
-    is_record = F.col("record_no") > 0
-    misfits = F.count_if(is_record & F.coalesce(*_misfit_reasons(log).values()).isNotNull())
-    return (
-        _lines(uploads.withColumn("has_file", F.col(log.upload_column).isNotNull()), log)
-        .groupBy("upload_id", "athlete_id", "uploaded_at")
-        .agg(
-            F.count_if(is_record).alias("record_count"),
-            (F.bool_and("has_file") & (misfits == 0)).alias("loadable"),
-        )
+
+def check_files(lines: DataFrame) -> DataFrame:
+    """One row per upload of ``parsed_lines``, with its ``record_count`` and whether it is ``loadable``."""
+    return lines.groupBy(*_FILE).agg(
+        F.count_if("is_record").alias("record_count"), F.bool_and("fits").alias("loadable")
     )
 
 

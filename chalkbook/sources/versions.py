@@ -6,8 +6,8 @@ JSON file names it. Nothing is changed in place or deleted, so readers are never
 """
 
 import json
+import re
 import uuid
-from bisect import bisect_left
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -26,7 +26,7 @@ class ConcurrentWriteError(RuntimeError):
 
 def full_path(spark: SparkSession, path: str) -> str:
     """A path with its file system and parent folders spelled out, to mean the same to any session."""
-    hadoop_path, files = _file_system(spark, path)
+    hadoop_path, files = file_system(spark, path)
     return files.makeQualified(hadoop_path(path)).toString()
 
 
@@ -34,7 +34,7 @@ class VersionedFolder:
     """A folder, on any file system that Spark can reach, whose contents change by versions."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._hadoop_path, self._files = _file_system(spark, root)
+        self._hadoop_path, self._files = file_system(spark, root)
         self.root = full_path(spark, root)
 
     def path(self, subfolder: str) -> str:
@@ -53,17 +53,14 @@ class VersionedFolder:
 
     def current(self) -> Version:
         """The newest published version."""
-        beyond = 1
-        while self._is_published(beyond):
-            beyond *= 2
-        first_free = bisect_left(
-            range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._is_published(number)
-        )
-        if first_free == 1:
+        # Matches come sorted by name, and older version files may have expired.
+        published = self._files.globStatus(self._hadoop_path(f"{_literally(self.root)}/versions/[0-9]*.json"))
+        if not published:
             return Version(0, {})
-        stream = self._files.open(self._version_file(first_free - 1))
+        newest = published[len(published) - 1].getPath()
+        stream = self._files.open(newest)
         try:
-            return Version(first_free - 1, json.loads(bytes(stream.readAllBytes())))
+            return Version(int(newest.getName().removesuffix(".json")), json.loads(bytes(stream.readAllBytes())))
         finally:
             stream.close()
 
@@ -76,17 +73,17 @@ class VersionedFolder:
         finally:
             stream.close()
         number = after.number + 1
-        if self._is_published(number) or not self._files.rename(draft, self._version_file(number)):
+        published = self._hadoop_path(f"{self.root}/versions/{number:010d}.json")
+        if self.current().number >= number or not self._files.rename(draft, published):
             raise ConcurrentWriteError(f"Version {number} of {self.root} was published by another writer.")
 
-    def _version_file(self, number: int):
-        return self._hadoop_path(f"{self.root}/versions/{number:010d}.json")
 
-    def _is_published(self, number: int) -> bool:
-        return self._files.exists(self._version_file(number))
+def _literally(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop's path class, and its file system for ``path``. PySpark has no file API of its own."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     return hadoop_path, hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

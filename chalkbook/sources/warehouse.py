@@ -54,6 +54,11 @@ class Warehouse:
         """The raw table of a log. A merge into it replaces whole athletes."""
         return self.table("raw", TableSpec(log.name, log.schema, key=("athlete_id",)))
 
+    def standing_files(self, log: Log) -> StoredTable:
+        """Which file each athlete's raw rows of a log rest on, and after a reload how many it replaced."""
+        columns = "athlete_id bigint, uploaded_at timestamp_ntz, upload_id bigint, rows_before bigint"
+        return self.table("audit", TableSpec(f"{log.name}_files", columns, key=("athlete_id",), layout=("athlete_id",)))
+
     def mart(self, spec: TableSpec) -> StoredTable:
         """A table of the mart layer."""
         return self.table("marts", spec)

@@ -15,11 +15,11 @@ from chalkbook.models.progress import last_progress
 from chalkbook.models.records import beats, gain_over
 from chalkbook.models.sessions import session_totals
 from chalkbook.models.staging import stage_sets, stage_weights
-from chalkbook.operators.relational import look_up, rows_with_keys, union_all
+from chalkbook.operators.relational import look_up, union_all
 from chalkbook.plans.merge import insert_readings
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import DAY_KEY, SERIES_KEY, SESSION_KEY
-from chalkbook.scratch import materialize
+from chalkbook.scratch import cached
 from chalkbook.sources.tables import TableSpec
 from chalkbook.streaming.runner import LiveTable, Runner, each_entry_once
 
@@ -28,6 +28,8 @@ WEIGHT_TREND = TableSpec(
     """entry_id bigint, athlete_id bigint, logged_date date, weight_lbs decimal(5,2),
     weight_7day_avg_lbs decimal(6,2), weight_change_lbs decimal(6,2)""",
     key=DAY_KEY,
+    layout=("athlete_id",),
+    arrives_laid_out=True,
 )
 
 PROGRESS_SESSIONS = TableSpec(
@@ -35,6 +37,7 @@ PROGRESS_SESSIONS = TableSpec(
     """athlete_id bigint, logged_date date, day_type string, exercise string, side string,
     sets_completed bigint, total_reps bigint, max_weight_lbs decimal(6,2)""",
     key=SESSION_KEY,
+    layout=SERIES_KEY,
 )
 
 PROGRESS = TableSpec(
@@ -49,6 +52,15 @@ RECORD_ALERTS = TableSpec(
     """entry_id bigint, athlete_id bigint, entered_at timestamp_ntz, logged_date date, exercise string,
     side string, weight_lbs decimal(6,2), prev_best_weight_lbs decimal(6,2), increase_lbs decimal(7,2)""",
     key=SERIES_KEY,
+    layout=SERIES_KEY,
+    arrives_laid_out=True,
+)
+
+OLD_BESTS = TableSpec(
+    "old_bests",
+    "athlete_id bigint, exercise string, side string, weight_lbs decimal(6,2)",
+    layout=SERIES_KEY,
+    arrives_laid_out=True,
 )
 
 GYM_VISITS = TableSpec(
@@ -76,7 +88,7 @@ def keep_progress(runner: Runner, feed: DataFrame, as_of: date | None = None) ->
 
     def apply(changed_sessions: DataFrame) -> None:
         changed = sessions.merge(changed_sessions)
-        report.merge(last_progress(rows_with_keys(sessions.read(), changed, SERIES_KEY)))
+        report.merge(last_progress(sessions.read_matching(changed, SERIES_KEY)))
 
     def read() -> DataFrame:
         return report.read().withColumn("days_since_progress", days_since("last_progress_date", as_of))
@@ -91,9 +103,11 @@ def keep_record_alerts(runner: Runner, feed: DataFrame, history: DataFrame) -> L
 
     More entries can only raise the bar, so one that is no alert never becomes one, and the alerts
     are all that needs keeping. A redelivered entry does not beat itself, so it needs no state.
+    ``history`` is read only when the stream first starts.
     """
     alerts = runner.table(RECORD_ALERTS)
-    old_bests = materialize(history.groupBy(*SERIES_KEY).agg(F.max("weight_lbs").alias("weight_lbs")))
+    best = F.max("weight_lbs").alias("weight_lbs")
+    old_bests = runner.table(OLD_BESTS).create_if_absent(lambda: history.groupBy(*SERIES_KEY).agg(best))
     # An old best has no time of entry, which sorts it before all entries.
     entered_before = (
         Window.partitionBy(*SERIES_KEY)
@@ -108,14 +122,15 @@ def keep_record_alerts(runner: Runner, feed: DataFrame, history: DataFrame) -> L
             .agg(F.min(F.struct("entered_at", "entry_id", "logged_date")).alias("first"))
             .select(*SERIES_KEY, "weight_lbs", "first.*")
         )
-        standing = rows_with_keys(union_all([alerts.read(), old_bests]), sets, SERIES_KEY)
-        records = (
-            union_all([standing, contenders])
-            .withColumn("prev_best_weight_lbs", F.max("weight_lbs").over(entered_before))
-            .where(F.col("entry_id").isNotNull() & beats("weight_lbs", "prev_best_weight_lbs"))
-            .withColumn("increase_lbs", gain_over("weight_lbs", "prev_best_weight_lbs"))
-        )
-        alerts.merge(records, remove=sets)
+        with cached(contenders):
+            standing = [table.read_matching(contenders, SERIES_KEY) for table in (alerts, old_bests)]
+            records = (
+                union_all([*standing, contenders])
+                .withColumn("prev_best_weight_lbs", F.max("weight_lbs").over(entered_before))
+                .where(F.col("entry_id").isNotNull() & beats("weight_lbs", "prev_best_weight_lbs"))
+                .withColumn("increase_lbs", gain_over("weight_lbs", "prev_best_weight_lbs"))
+            )
+            alerts.merge(records, remove=contenders)
 
     weighed_sets = stage_sets(feed).where("weight_lbs IS NOT NULL")
     return LiveTable(runner.on_changes(weighed_sets, RECORD_ALERTS.name, apply), alerts.read)

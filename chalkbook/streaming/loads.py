@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkbook.concurrency import side_by_side
-from chalkbook.operators.relational import join_on, rows_with_keys, spread
-from chalkbook.plans.load import file_outcomes, rows_of_files
+from chalkbook.operators.relational import spread
+from chalkbook.plans.load import reload_athletes
 from chalkbook.schemas import WEIGHT_LOG, WORKOUT_LOG
-from chalkbook.scratch import cached
 from chalkbook.sources.tables import TableSpec
 from chalkbook.streaming.runner import LiveTable, Runner
 
@@ -18,6 +16,8 @@ LOADED_FILES = TableSpec(
     "loaded_files",
     f"athlete_id bigint, upload_count bigint, workout {_FILE}, weight {_FILE}",
     key=("athlete_id",),
+    layout=("athlete_id",),
+    arrives_laid_out=True,
 )
 
 
@@ -32,21 +32,14 @@ def keep_raw_tables(runner: Runner, uploads: DataFrame) -> LiveTable:
     loaded = runner.table(LOADED_FILES)
 
     def apply(batch: DataFrame, position: int) -> None:
-        batch = spread(batch, "upload_id")
-        known = rows_with_keys(loaded.read(), batch, ["athlete_id"])
+        outcomes = reload_athletes(warehouse, spread(batch, "upload_id"), *_LOGS.values())
         athletes = (
-            known.unionByName(_as_loaded_files(file_outcomes(batch)))
+            loaded.read_matching(outcomes, ["athlete_id"])
+            .unionByName(_as_loaded_files(outcomes))
             .groupBy("athlete_id")
             .agg(F.sum("upload_count").alias("upload_count"), *(F.max(name).alias(name) for name in _LOGS))
         )
-
-        def replace_rows(name: str) -> None:
-            newest = join_on(athletes.select("athlete_id", f"{name}.upload_id").dropna(), batch, ["upload_id"], "semi")
-            warehouse.raw(_LOGS[name]).merge(rows_of_files(batch, newest, _LOGS[name]), remove=newest)
-
-        with cached(athletes):
-            side_by_side(warehouse.spark, replace_rows, _LOGS)
-            loaded.merge(athletes, position=position)
+        loaded.merge(athletes, position=position)
 
     def read() -> DataFrame:
         columns = {}

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chalkbook.scratch import cached
+from chalkbook.scratch import cached, is_local
 from chalkbook.sources.tables import StoredTable, TableSpec
 from chalkbook.sources.warehouse import Warehouse
 
@@ -89,8 +89,11 @@ def each_entry_once(feed: DataFrame) -> DataFrame:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a stream copies them."""
-    # Every partition opens a state store in every batch, so there is one per core, not a fixed 200.
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = dict(_STATE_ON_DISK)
+    # Every partition opens a state store in every batch, so one machine gets one per core. A cluster
+    # keeps Spark's number: it may not have grown to its size yet, and the checkpoint fixes it for good.
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -11,11 +11,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before_commit(table_name: str):
+def stopping_before_commit(table_name: str, version: int = 1):
+    """Stops any job that is about to publish this version of the table, or a later one."""
     publish = VersionedFolder.publish
 
     def publish_others(folder, contents, after):
-        if folder.root.endswith(f"/{table_name}"):
+        if folder.root.endswith(f"/{table_name}") and after.number + 1 >= version:
             raise Stopped
         publish(folder, contents, after)
 

@@ -1,12 +1,13 @@
 """The command line, from two CSV files to the dashboard's JSON."""
 
+import os
 from pathlib import Path
 
 import pytest
 
 from chalkbook.catalog import all_queries
 from chalkbook.cli import main
-from tests.rows import entry, lift, reading, weight_file, workout_file, write_tables
+from tests.rows import entry, lift, moment, reading, weight_file, workout_file, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -18,6 +19,8 @@ def test_refresh_merge_and_export_for_one_person(spark, tmp_path, capsys):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "workout_log.csv").write_text(workout_file(5, 6))
     (tmp_path / "logs" / "weight_log.csv").write_text(weight_file(180))
+    for file in (tmp_path / "logs").iterdir():
+        os.utime(file, (0, moment(-2000).timestamp()))
     new_set, new_reading = entry(1, 0, lift(2, 110, 10)), entry(1, 0, reading(2, 179))
     feeds = write_tables(tmp_path / "feeds", workout_feed=[new_set], weight_feed=[new_reading])
     target = str(tmp_path / "warehouse")
@@ -30,6 +33,16 @@ def test_refresh_merge_and_export_for_one_person(spark, tmp_path, capsys):
     assert (stats.total_volume, stats.weight_change, stats.most_stale, stats.most_stale_days) == (2200, -1, "row", 3)
 
 
+def test_append_and_build(spark, warehouse, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "workout_log.csv").write_text(workout_file(5, 6))
+    (tmp_path / "logs" / "weight_log.csv").write_text(weight_file())
+    for _ in range(2):
+        main(["append", "--files", str(tmp_path / "logs"), "--target", warehouse.root])
+    main(["build", "--target", warehouse.root])
+    assert spark.table(f"{warehouse.name}_marts.fct_workout_session").first().total_reps == 22
+
+
 def test_refresh_shows_the_value_that_kept_a_file_out(tmp_path, capsys):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "workout_log.csv").write_text(workout_file(5, "many"))

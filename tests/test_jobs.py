@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalkbook.models.marts import RECORD_MART, SESSION_MART, WEIGHT_MART
-from chalkbook.plans import build, export, load, merge, queries
+from chalkbook.plans import build, export, history, load, merge, queries, reconcile
 from chalkbook.reports.listings import set_log
 from chalkbook.schemas import LOGS, UPLOADS, WEIGHT_LOG, WORKOUT_LOG
 from chalkbook.sources.exports import current_export
@@ -20,8 +20,10 @@ from tests.odd_rows import odd_tables
 from tests.rows import (
     column,
     day,
+    entry,
     frame,
     lift,
+    moment,
     reading,
     readings_of,
     sets_of,
@@ -179,10 +181,90 @@ def test_a_back_dated_reading_rewrites_only_the_days_it_reaches(spark, warehouse
 
 def test_the_dashboard_export_keeps_nulls_text_and_decimals(spark, tmp_path):
     sets = sets_of(spark, [lift(0, "9999.99", 2**31 - 1, exercise='"é"\n\\'), lift(1, None, None, day_type=None)])
-    reports = export.export_dashboard(sets, readings_of(spark, [reading()]), str(tmp_path), day(9))
+    reports = export.export_dashboard(export.log_reports(sets, readings_of(spark, [reading()]), day(9)), str(tmp_path))
     assert_same_rows(reports["log"], set_log(sets))
     assert list(reports) == ["weight", "sessions", "progress", "stats", "log"]
     for name, report in reports.items():
         files = Path(urlparse(current_export(spark, str(tmp_path))).path, name).glob("*.json")
         objects = [json.loads(line) for path in files for line in path.read_text().splitlines()]
         assert objects and all(list(fields) == report.columns for fields in objects)
+
+
+def feeds_of(spark, *sets):
+    return {log: frame(spark, log.feed_schema, sets if log is WORKOUT_LOG else []) for log in LOGS}
+
+
+def reps_by_athlete(table, reps="reps"):
+    return sorted_rows(table.read().select("athlete_id", reps))
+
+
+def test_a_refresh_keeps_merged_entries_that_no_file_holds(spark, warehouse):
+    first = [upload(1, workout_file(1), minutes=10)]
+    entries = [entry(1, 10, lift(reps=20)), entry(2, 11, lift(reps=300)), entry(3, 0, lift(reps=4, athlete=2))]
+    feeds = feeds_of(spark, *entries).values()
+    for _ in range(2):
+        build.full_refresh(warehouse, frame(spark, UPLOADS, first))
+        merge.apply_feeds(warehouse, *feeds)
+        assert reps_by_athlete(warehouse.raw(WORKOUT_LOG)) == [(1, 1), (1, 300), (2, 4)]
+        assert reps_by_athlete(warehouse.mart(RECORD_MART), "total_reps") == [(1, 301), (2, 4)]
+
+    load.load_uploads(warehouse, frame(spark, UPLOADS, [upload(2, workout_file("many"), minutes=20)]), [WORKOUT_LOG])
+    assert reps_by_athlete(warehouse.raw(WORKOUT_LOG)) == [(1, 1), (1, 300), (2, 4)]
+    load.load_uploads(warehouse, frame(spark, UPLOADS, [upload(3, workout_file(5), minutes=30)]), [WORKOUT_LOG])
+    assert reps_by_athlete(warehouse.raw(WORKOUT_LOG)) == [(1, 5), (2, 4)]
+
+
+def test_reconciling_in_another_order_and_across_a_stop_changes_nothing(spark, warehouse):
+    old_file, new_file = upload(1, workout_file(1), minutes=10), upload(2, workout_file(2), minutes=20)
+    covered, late_covered, later = entry(1, 15, lift(reps=3)), entry(2, 20, lift(reps=4)), entry(3, 21, lift(reps=5))
+    reconcile.reconcile(warehouse, frame(spark, UPLOADS, []), feeds_of(spark, covered, later))
+    with stopping_before_commit("workout_log"), pytest.raises(Stopped):
+        load.reload_athletes(warehouse, frame(spark, UPLOADS, [new_file]), *LOGS)
+    load.reload_athletes(warehouse, frame(spark, UPLOADS, [new_file]), *LOGS)
+    reconcile.reconcile(warehouse, frame(spark, UPLOADS, [old_file]), feeds_of(spark, late_covered, later))
+    assert reconcile.athlete_inventory(warehouse).collect() == [(1, 2, 2, 2, 0, 0, 1, 1, 700)]
+
+
+@pytest.mark.parametrize(
+    ("query", "last_table", "expected"),
+    [
+        (queries.records_backfill, RECORD_MART.name, [(*lift(5)[:5], 100, 100, None, 120, True, False)]),
+        (queries.athlete_reload, "workout_log", [(1, "replaced", 1, 1, 2, 15), (2, "added", 2, 0, 1, 9)]),
+    ],
+)
+def test_the_account_of_a_merge_is_the_same_after_a_stop_and_on_a_rerun(spark, tmp_path, query, last_table, expected):
+    uploads = [upload(1, workout_file(7, 8)), upload(2, workout_file(9), athlete=2)]
+    feed = [entry(1, 0, lift(0, 120))]
+    data_dir = write_tables(tmp_path, workout_log=[lift(5)], workout_feed=feed, log_uploads=uploads)
+    target = str(tmp_path / "target")
+    with stopping_before_commit(last_table, version=2), pytest.raises(Stopped):
+        query(spark, data_dir, target)
+    for _ in range(2):
+        assert_same_rows(query(spark, data_dir, target), expected)
+
+
+def test_record_changes_of_several_merges_are_told_against_the_last_build(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path, workout_log=[lift(5)], workout_feed=[entry(1, 0, lift(3, 120))])
+    queries.records_backfill(spark, data_dir, warehouse.root)
+    write_tables(tmp_path, workout_feed=[entry(2, 0, lift(1, 130))])
+    changes = queries.records_backfill(spark, data_dir, warehouse.root)
+    assert changes.select("logged_date", "old_best", "new_best").collect() == [(day(5), None, 130)]
+
+
+def test_served_reports_read_the_marts_and_only_the_log_reads_staging(spark, warehouse):
+    build.full_refresh(warehouse, frame(spark, UPLOADS, [upload(1, workout_file(5), weight_file(180))]))
+    load.append_uploads(warehouse, frame(spark, UPLOADS, [upload(2, workout_file(6), weight_file(170), athlete=2)]))
+    reports = export.warehouse_reports(warehouse, day(9))
+    athletes = {name: column(report, "athlete_id") for name, report in reports.items()}
+    assert athletes == {"weight": [1], "sessions": [1], "progress": [1], "stats": [1], "log": [1, 2]}
+    assert [name for name, report in reports.items() if "/raw/" in "".join(report.inputFiles())] == ["log"]
+
+
+def test_history_restores_any_earlier_state(spark, warehouse):
+    files = [workout_file(5, 6), workout_file(5, 5, 6), workout_file("many"), workout_file(), workout_file(6)]
+    uploads = frame(spark, UPLOADS, [upload(number, text) for number, text in enumerate(files, start=1)])
+    stored = history.store_history(warehouse, uploads, WORKOUT_LOG)
+    runs = stored.select("reps", "copies", "from_upload_id", "to_upload_id")
+    assert_same_rows(runs, [(5, 1, 1, 2), (5, 2, 2, 4), (6, 1, 1, 4), (6, 1, 5, None)])
+    states = [column(history.log_as_of(stored, WORKOUT_LOG, moment(minutes)), "reps") for minutes in range(6)]
+    assert states == [[], [5, 6], [5, 5, 6], [5, 5, 6], [], [6]]

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from chalkbook.catalog import all_queries
+from chalkbook.plans import load
+from chalkbook.quality.files import upload_changes
+from chalkbook.schemas import WORKOUT_LOG
 
 QUERIES = all_queries()
 
@@ -27,6 +30,7 @@ SHUFFLES = {
     "workload_ratio": 2,
     "training_blocks": 2,
     "split_adherence": 2,
+    "calf_schedule": 2,
     "approx_active_athletes": 2,
     "approx_lift_quantiles": 2,
     "staleness_history": 3,
@@ -68,3 +72,19 @@ def test_csv_text_is_split_once_and_in_the_jvm(plan_of):
     plan = plan_of("csv_scan")
     assert plan.count("regexp_extract_all(workout_csv") == 1
     assert "Python" not in plan and "weight_csv" not in plan
+
+
+def test_the_summary_scans_each_log_once(plan_of):
+    plan = plan_of("summary_stats")
+    assert (plan.count("workout_log.parquet"), plan.count("weight_log.parquet")) == (1, 1)
+
+
+def test_no_join_shuffles_csv_text(spark, sample_dir, as_if_huge, capsys):
+    uploads = spark.read.parquet(f"{sample_dir}/log_uploads.parquet")
+    lines = load.parse_uploads(uploads, [WORKOUT_LOG])
+    winners = load.latest_loaded(load.file_outcomes(lines), WORKOUT_LOG)
+    for rows in (load.rows_of_files(lines[WORKOUT_LOG], winners, WORKOUT_LOG), upload_changes(uploads, WORKOUT_LOG)):
+        rows.explain("formatted")
+        plan = capsys.readouterr().out
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+        assert "SortMergeJoin" in plan and shuffled and not any("_csv" in columns for columns in shuffled)

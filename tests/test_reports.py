@@ -10,8 +10,7 @@ from tests.rows import column, day, lift, reading, readings_of, sets_of
 
 
 def stats_of(spark, lifts, readings, as_of):
-    sets = sets_of(spark, lifts)
-    return summary.summary_stats(readings_of(spark, readings), sets, session_totals(sets), day(as_of))
+    return summary.summary_stats(readings_of(spark, readings), session_totals(sets_of(spark, lifts)), day(as_of))
 
 
 def test_reports_list_the_two_sided_lift_last(spark):

@@ -10,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkbook import scratch
-from chalkbook.schemas import WEIGHT_LOG, WORKOUT_LOG
+from chalkbook.models import queries
+from chalkbook.models.marts import RECORD_MART, SESSION_MART, WEIGHT_MART
+from chalkbook.operators.relational import rows_with_keys
+from chalkbook.schemas import SERIES_KEY, SESSION_KEY, WEIGHT_LOG, WORKOUT_LOG
 from chalkbook.settings import MAX_BROADCAST_BYTES
 from chalkbook.sources import exports, tables
 from chalkbook.sources.database import Database
@@ -106,6 +109,54 @@ def test_versions_are_found_and_a_second_writer_is_refused(spark, tmp_path):
         folder.publish({"step": "stale"}, after=version)
 
 
+def test_a_table_outlives_its_oldest_version_files(table, pairs, tmp_path):
+    for value in range(3):
+        table.append(pairs(("a", value)))
+    for version in sorted(tmp_path.rglob("versions/0*.json"))[:2]:
+        version.unlink()
+    table.append(pairs(("a", 3)))
+    assert_same_rows(table.read(), [("a", value) for value in range(4)])
+
+
+@pytest.fixture
+def many_files(set_conf):
+    """Gives a small table as many files as a large one has."""
+    set_conf("spark.sql.shuffle.partitions", "16")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+def test_matching_rows_are_read_from_few_files_across_merges(spark, tmp_path, pairs, many_files, set_conf):
+    table = StoredTable(spark, str(tmp_path), TableSpec("pairs", PAIRS.schema, key=("owner",), layout=("owner",)))
+    table.replace(pairs((None, 0), *((str(value), value) for value in range(200))))
+    set_conf("spark.sql.shuffle.partitions", "5")
+    changed = [("7", -7), ("8", -8), ("30", -30)]
+    table.merge(pairs(*changed), remove=pairs(*changed, ("9", 0)))
+    for _ in range(2):
+        matching = table.read_matching(pairs((None, 0), ("7", 0), ("9", 0)), ["owner"])
+        assert_same_rows(matching, [(None, 0), ("7", -7)])
+        assert len(matching.inputFiles()) < 0.7 * len(table.read().inputFiles())
+        table.compact()
+    assert table.read_matching(pairs(), ["owner"]).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("query", "spec", "key"),
+    [
+        (queries.workout_sessions, SESSION_MART, SESSION_KEY),
+        (queries.personal_records, RECORD_MART, SERIES_KEY),
+        (queries.daily_weight, WEIGHT_MART, ["athlete_id"]),
+    ],
+)
+def test_a_small_batch_leaves_most_files_of_a_mart_unread(spark, warehouse, mixed_dir, many_files, query, spec, key):
+    query(spark, mixed_dir, warehouse.root)
+    mart = warehouse.mart(spec)
+    stored = mart.read(internal=True)
+    batch = frame(spark, stored.schema, stored.take(2))
+    matching = mart.read_matching(batch, key)
+    assert_same_rows(matching, rows_with_keys(stored, batch, key))
+    assert len(matching.inputFiles()) <= 2 and len(stored.inputFiles()) >= 8
+
+
 def test_awkward_text_survives_a_csv_export(spark, tmp_path):
     texts = [" a ", "  ", "\t", "null", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "a\r", "#a", "﻿a", "a\0b"]
     lines = [lift(exercise=text, day_type=text, side=text) for text in texts] + [lift(None, None, None, number=None)]

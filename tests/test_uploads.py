@@ -6,7 +6,14 @@ from datetime import date
 from random import Random
 
 from chalkbook.schemas import UPLOADS, WEIGHT_LOG, WORKOUT_LOG
-from chalkbook.sources.uploads import check_files, read_log_files, rejected_values, text_records, typed_records
+from chalkbook.sources.uploads import (
+    check_files,
+    parsed_lines,
+    read_log_files,
+    rejected_values,
+    text_records,
+    typed_records,
+)
 from tests.compare import assert_same_rows
 from tests.rows import column, frame, lbs, upload, weight_file, workout_file
 
@@ -88,20 +95,20 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 def test_each_misfit_is_named_and_fails_its_file(spark):
     uploads = one_value_files(spark, MISFITS)
     assert_same_rows(rejected_values(uploads, WORKOUT_LOG).select("column_name", "raw_value", "reason"), MISFITS)
-    assert column(check_files(uploads, WORKOUT_LOG), "loadable") == [False] * len(MISFITS)
+    assert column(check_files(parsed_lines(uploads, WORKOUT_LOG)), "loadable") == [False] * len(MISFITS)
 
 
 def test_values_at_the_limits_load(spark):
     uploads = one_value_files(spark, FITS)
     assert rejected_values(uploads, WORKOUT_LOG).collect() == []
-    rows = typed_records(uploads, WORKOUT_LOG).orderBy("athlete_id").collect()
+    rows = typed_records(parsed_lines(uploads, WORKOUT_LOG), WORKOUT_LOG).orderBy("athlete_id").collect()
     assert [row[name] for row, (name, _, _) in zip(rows, FITS, strict=True)] == [value for _, _, value in FITS]
 
 
 def test_only_a_missing_file_or_a_misfit_makes_a_file_unloadable(spark):
     files = [None, "", weight_file(), "date;weight_lbs\nx;y", weight_file("999.994", ""), weight_file("999.995")]
     uploads = frame(spark, UPLOADS, [upload(number, weight=text) for number, text in enumerate(files)])
-    checked = check_files(uploads, WEIGHT_LOG).orderBy("upload_id").select("record_count", "loadable")
+    checked = check_files(parsed_lines(uploads, WEIGHT_LOG)).orderBy("upload_id").select("record_count", "loadable")
     assert checked.collect() == [(0, False), (0, True), (0, True), (1, True), (2, True), (1, False)]
 
 
