@@ -30,9 +30,9 @@ def replace_personal_data(docs: DataFrame, key: str, *, with_spans: bool = True)
         key: The secret that decides the surrogates. Whoever has it can test guesses of the originals.
         with_spans: Whether to add ``surrogates``, which replaces an existing column of that name.
     """
-    text = F.col("row.text")
+    text, no_spans = F.col("row.text"), F.array().cast(_SPANS)
     rows = pack(docs)
-    clean = rows.where(~has_personal_data(text)).withColumn("surrogates", F.array().cast(_SPANS))
+    clean = rows.where(~has_personal_data(text)).withColumn("surrogates", no_spans)
     marked = snapshot(
         rows.where(has_personal_data(text))
         .withColumn("pattern", mention_pattern(text))
@@ -49,9 +49,10 @@ def replace_personal_data(docs: DataFrame, key: str, *, with_spans: bool = True)
     edits = _edits(look_up(mentions, surrogates, ["kind", "identity"]))
 
     pieces = F.zip_with("gaps", "edits.written", lambda gap, written: F.concat_ws("", gap, written))
-    rewritten = join_on(marked, edits, ["row_no"]).select(
-        F.col("row").withField("text", F.array_join(pieces, "")).alias("row"),
-        F.col("edits.span").cast(_SPANS).alias("surrogates"),
+    # What looked like a name may have been nothing but titles, which leaves a text without edits.
+    rewritten = join_on(marked, edits, ["row_no"], "left").select(
+        F.col("row").withField("text", F.array_join(F.coalesce(pieces, "gaps"), "")).alias("row"),
+        F.coalesce(F.col("edits.span").cast(_SPANS), no_spans).alias("surrogates"),
     )
     return unpack(clean.union(rewritten), *(["surrogates"] if with_spans else []))
 

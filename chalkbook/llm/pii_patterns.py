@@ -55,7 +55,7 @@ SHAPES = {
 }
 _ACCESS_KEY = "AKIA[A-Z0-9]{16}"
 _SECRET = Shape(
-    rf"{_KEY_PREFIX}[\w-]{{16,}}+|(?=[\w+/-]{{8}}){_ASSIGNED}[\w+/-]++(?:\.[\w+/-]{{8,}}+){{0,2}}",
+    rf"{_KEY_PREFIX}[^\W_][\w-]{{15,}}+|(?=[^\W_][\w+/-]{{7}}){_ASSIGNED}[\w+/-]++(?:\.[\w+/-]{{8,}}+){{0,2}}",
     prefix=f"AKIA|{_KEY_PREFIX}",
 )
 

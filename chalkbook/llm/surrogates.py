@@ -18,14 +18,15 @@ _ATTEMPTS_PER_SHAPE = 4
 _MAX_ATTEMPTS = 64
 
 # Classes of characters, and what may stand in for each: digits, then vowels and consonants by script.
+# The letters of any other script become Latin ones.
 _ALPHABETS = (
     ("[0-9]", "0123456789"),
     ("[aeiouà-æè-ïò-öø-ü]", "aeiou"),
-    (r"\p{IsLatin}", "bcdfghklmnprstvz"),
     ("[аеёиоуыэюя]", "аеиоу"),
     (r"\p{IsCyrillic}", "бвгдзклмнпрстш"),
     ("[αάεέηήιίοόυύωώ]", "αεηιο"),
     (r"\p{IsGreek}", "βγδκλμνπρτφχ"),
+    (r"\p{L}", "bcdfghklmnprstvz"),
 )
 
 

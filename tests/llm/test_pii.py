@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+from itertools import product
 
 import pytest
 
@@ -29,7 +30,8 @@ MENTIONS = {
 PEOPLE = "Mary Quill met John Quill. Dr. Thorn thanked Ms Quill, and Mary left. Анна Иванова и Иван Петров."
 ASSIGNMENT = 'token = "00112233aabbccdd00112233aabbccdd" works'
 CLEAN = "Version 1.2.3.4.5 of 2024-05-06 at 12:30 costs 1,299.00 or 0.1234567890123456, said New York. The key: 5."
-TEXTS = [*(f"See {mention}, please." for mention in MENTIONS), PEOPLE, ASSIGNMENT, CLEAN]
+NEARLY = "Herr Prof, the key: ----------: is sk-________________: here."
+TEXTS = [*(f"See {mention}, please." for mention in MENTIONS), PEOPLE, ASSIGNMENT, CLEAN, NEARLY]
 
 
 def surrogates(row) -> list[str]:
@@ -72,26 +74,29 @@ def test_surrogates_are_valid_values_of_their_kind(replaced, stand_in):
     assert [ipaddress.ip_address(stand_in[one]).version for one in ("192.0.2.45", "2001:db8::8a2e:370")] == [4, 6]
     assert stand_in["+49 30 5550147"].startswith("+49 ") and stand_in["ghp_MadeUp0ForThisTest1Only2"].startswith("ghp_")
     assert re.fullmatch(r"[а-я]{4}@[а-я]{6}\.рф", stand_in["иван@пример.рф"])
-    assert re.fullmatch(r'token = "[0-9a-f]{32}" works', replaced[ASSIGNMENT].text) and replaced[ASSIGNMENT].text != ASSIGNMENT
+    assert re.fullmatch(r'token = "[0-9a-f]{32}" works', replaced[ASSIGNMENT].text)
+    assert replaced[ASSIGNMENT].text != ASSIGNMENT
 
 
 def test_people_keep_their_gender_script_and_family_ties(replaced):
-    mary, quill, john, quill_too, thorn, ms_quill, mary_again, anna, ivanova, ivan, petrov = surrogates(replaced[PEOPLE])
+    *latin, anna, ivanova, ivan, petrov = surrogates(replaced[PEOPLE])
+    mary, quill, john, quill_too, thorn, ms_quill, mary_again = latin
     assert quill == quill_too == ms_quill != thorn and mary == mary_again
-    for name, kind in ((mary, "latin female"), (john, "latin male"), (anna, "cyrillic female"), (ivan, "cyrillic male")):
-        assert name.lower() in GIVEN_NAMES[tuple(kind.split())].split()
+    for name, kind in zip((mary, john, anna, ivan), product(("latin", "cyrillic"), ("female", "male")), strict=True):
+        assert name.lower() in GIVEN_NAMES[kind].split()
     assert re.fullmatch("[А-Я][а-я]+ова", ivanova) and re.fullmatch("[А-Я][а-я]+ов", petrov)
     assert not re.search("Mary|John|Quill|Thorn|Анна|Иван|Петров", replaced[PEOPLE].text)
 
 
-def test_clean_text_is_left_alone(replaced):
-    assert (replaced[CLEAN].text, replaced[CLEAN].surrogates) == (CLEAN, [])
+@pytest.mark.parametrize("text", [CLEAN, NEARLY])
+def test_clean_text_is_left_alone(replaced, text):
+    assert (replaced[text].text, replaced[text].surrogates) == (text, [])
 
 
 def test_the_key_decides_the_surrogates(spark, replaced):
     docs, expected = documents(spark, TEXTS).repartition(3), [row.text for row in replaced.values()]
     assert by_id(replace_personal_data(docs, "key"), "text") == expected
-    assert set(by_id(replace_personal_data(docs, "other key"), "text")) & set(expected) == {CLEAN}
+    assert set(by_id(replace_personal_data(docs, "other key"), "text")) & set(expected) == {CLEAN, NEARLY}
 
 
 def test_collisions_are_resolved_even_when_a_shape_is_used_up(spark):
@@ -105,7 +110,7 @@ def test_collisions_are_resolved_even_when_a_shape_is_used_up(spark):
 
 def test_odd_documents(spark):
     long_text = f"{prose(1, 30_000)} {'9' * 50_000} {'a.' * 20_000} "
-    rows = [(1, None), (2, ""), (3, "a@b.example"), (3, "a@b.example"), (None, "a@b.example"), (4, f"{long_text}a@b.example")]
+    rows = [(1, None), (2, ""), *[(3, "a@b.example")] * 2, (None, "a@b.example"), (4, f"{long_text}a@b.example")]
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"))
     result = replace_personal_data(docs, "key", with_spans=False)
     assert result.columns == docs.columns
