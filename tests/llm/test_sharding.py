@@ -18,7 +18,9 @@ def assert_exact_places(rows: list, shards: int) -> None:
     assert places == sorted((number % shards, number // shards) for number in range(len(rows)))
 
 
-@pytest.mark.parametrize(("good", "bad", "draws"), [(30, 70, 20), (3 * 10**9, 9 * 10**9, 10**6), (5, 10**11, 4 * 10**10)])
+@pytest.mark.parametrize(
+    ("good", "bad", "draws"), [(30, 70, 20), (3 * 10**9, 9 * 10**9, 10**6), (5, 10**11, 4 * 10**10)]
+)
 def test_draws_have_the_mean_and_variance_of_the_law(good, bad, draws):
     random, total = np.random.default_rng(0), good + bad
     drawn = np.array([hypergeometric(random, good, bad, draws) for _ in range(2000)])
@@ -57,6 +59,14 @@ def test_odd_documents(spark, shards, max_blocks):
     assert_same_rows(sharded.drop("shard", "slot"), docs.drop("shard", "slot"))
 
 
+def test_a_mass_of_equal_rows_is_spread_over_shards_and_slots(spark, as_if_huge):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS doc_id")
+    rows = shuffle_into_shards(docs, 4, block_rows=100).collect()
+    assert_exact_places(rows, 4)
+    spread = Counter((row.shard, row.slot // 50) for row in rows if row.doc_id == -1)
+    assert len(spread) == 4 * 15 and max(spread.values()) < 32
+
+
 def test_no_documents(spark):
     assert shuffle_into_shards(documents(spark, []), 16).collect() == []
 
