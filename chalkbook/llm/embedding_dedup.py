@@ -50,9 +50,11 @@ def near_duplicate_vectors(
     lattice = LatticeHash.tuned(threshold, recall, largest_group, seed)
 
     verify = partial(_verify, lattice=lattice, threshold=threshold)
-    found = materialize(compare_in_tiles(_entries(nodes, lattice), _CELL, verify, ["node", "other", "links"], tile_rows))
+    entries = _entries(nodes, lattice)
+    found = materialize(compare_in_tiles(entries, _CELL, verify, ["node", "other", "links"], tile_rows))
     grouped = with_component_ids(nodes.select(*_DIGEST, "node", "first_id", "copies"), found)
-    counted = look_up(grouped, found.groupBy("node").agg(F.sum("links").alias("links")), ["node"], "left", hot_keys=False)
+    link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    counted = look_up(grouped, link_counts, ["node"], "left", hot_keys=False)
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     linked = materialize(counted.select(*_DIGEST, n_links.alias("n_links"), "component_id").where("n_links > 0"))
     return look_up(rows.select("vec_id", *_DIGEST), linked, _DIGEST, "left").select(
@@ -100,7 +102,8 @@ def _verify(
         # A pair may meet in many tables, and in either one's home. Only its first meeting counts.
         table = tables[visitors[0]]
         for earlier in range(table):
-            close &= ~_visits(visitor_cells, resident_cells, earlier) & ~_visits(resident_cells, visitor_cells, earlier).T
+            close &= ~_visits(visitor_cells, resident_cells, earlier)
+            close &= ~_visits(resident_cells, visitor_cells, earlier).T
         close &= (nodes[visitors, None] < nodes[residents]) | ~_visits(resident_cells, visitor_cells, table).T
 
         rows, columns = np.nonzero(close)

@@ -2,10 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkbook.sources.versions import file_system
+
+# Parquet is split between row groups, and a file of this size may have just one.
+_ROW_GROUP_BYTES = 128 * 1024**2
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per document: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """One row per document: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    A table that is one small file is dealt out to all cores, since work on texts is costly per row.
+    """
+    path = f"{data_dir}/documents.parquet"
+    docs = spark.read.parquet(path)
+    hadoop_path, files = file_system(spark, path)
+    status = files.getFileStatus(hadoop_path(path))
+    if status.isFile() and status.getLen() <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:

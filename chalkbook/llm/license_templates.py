@@ -28,7 +28,9 @@ DECISIVE_WORDS = frozenset({
 OPTIONAL_WORDS = frozenset({"a", "the", "terms", "of"})
 
 # Spellings that count as another.
-SAME_WORDS = {"licence": "license", "licenced": "licensed", "v": "version", "https": "http", "noderivs": "noderivatives"}
+SAME_WORDS = {
+    "licence": "license", "licenced": "licensed", "v": "version", "https": "http", "noderivs": "noderivatives",
+}
 
 # What licenses are called in a statement such as "Released under the MIT License".
 _NAMES = {

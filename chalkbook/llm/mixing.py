@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkbook.llm.packing import content_hash, pack, unpack
-from chalkbook.operators.ordered import number_rows
+from chalkbook.operators.ordered import number_all
 from chalkbook.operators.relational import look_up
 from chalkbook.scratch import materialize
 
@@ -29,10 +29,10 @@ def word_count(text: Column) -> Column:
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources by code point, null last, take the weights in turn."""
-    sources = materialize(docs.select("source").distinct().withColumn("everyone", F.lit(0)))
+    sources = materialize(docs.select("source").distinct())
     turn = ((F.col("row_no") - 1) % len(cycle)).cast("int")
     weight = F.get(F.lit([float(value) for value in cycle]), turn)
-    return number_rows(sources, ["everyone"], [F.asc_nulls_last("source")]).select("source", weight.alias("weight"))
+    return number_all(sources, [F.asc_nulls_last("source")]).select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -62,7 +62,7 @@ def plan_mix(
         share: The size of the mix, as a multiple of the size of ``docs``.
         max_copies: The most copies of a document.
         seed: Decides the offsets, and the order of equally large documents.
-        block_rows: A source is summed in blocks of about this many rows, each in one task.
+        block_rows: A source is dealt by id to blocks of about this many rows, each summed in one task.
     """
     sampled = _sample(docs, weights, size, share, max_copies, seed, block_rows)
     return unpack(sampled, "size", "source_size", "target", "copies")
@@ -92,7 +92,8 @@ def _sample(
     rows = look_up(rows, block_counts, ["source"]).withColumn("block", F.pmod("draw", "blocks"))
     blocks = materialize(rows.groupBy("source", "block").agg(F.count("*").alias("rows"), F.sum("size").alias("size")))
 
-    sources = _with_targets(blocks.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_copies)
+    source_sizes = blocks.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = _with_targets(source_sizes, weights, share, max_copies)
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_COPIES)
     blocks = look_up(blocks, sources.withColumn("expected", expected), ["source"])
     most_blocks = block_counts.agg(F.max("blocks")).first()[0] or 0

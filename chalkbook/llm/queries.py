@@ -59,7 +59,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix of the sources that is as large as the corpus."""
-    sized = materialize(read_documents(spark, data_dir).select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    size = word_count(F.col("text")).alias("size")
+    sized = materialize(read_documents(spark, data_dir).select("doc_id", "source", size))
     weights = cycling_weights(sized, recipe.SOURCE_WEIGHT_CYCLE)
     return plan_mix(sized, weights, size=F.col("size"), max_copies=recipe.MAX_COPIES).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source"
@@ -87,11 +88,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Digests of every document's token ids, and of the text that they decode to."""
     path = tokenizer_file(recipe.ENCODING_TOKENIZER, tokenizer_dir)
     return bpe.decode(bpe.encode(read_documents(spark, data_dir), path), path).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with its personal data replaced, and where the surrogates stand."""
-    replaced = replace_personal_data(read_documents(spark, data_dir).select("doc_id", "text"), recipe.surrogate_key(spark))
-    return replaced.withColumn("n_replaced", F.size("surrogates"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return replace_personal_data(docs, recipe.surrogate_key(spark)).withColumn("n_replaced", F.size("surrogates"))

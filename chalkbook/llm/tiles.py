@@ -81,10 +81,11 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _with_tiles(entries: DataFrame, cell: Sequence[str], tile_rows: int) -> DataFrame:
     """Send a visitor along one row of its cell's grid, and a resident down one column."""
-    sides = [
-        F.ceil(F.count_if(flag) / tile_rows).alias(side) for flag, side in (("visitor", "height"), ("resident", "width"))
-    ]
-    crowded = materialize(entries.groupBy(*cell).agg(*sides).where("height > 1 OR width > 1"))
+    grids = entries.groupBy(*cell).agg(
+        F.ceil(F.count_if("visitor") / tile_rows).alias("height"),
+        F.ceil(F.count_if("resident") / tile_rows).alias("width"),
+    )
+    crowded = materialize(grids.where("height > 1 OR width > 1"))
     placed = look_up(entries, crowded, cell, "left").fillna(1, ["height", "width"]).where("height > 0 AND width > 0")
 
     width, height, tile = F.col("width"), F.col("height"), F.col("tile")

@@ -45,7 +45,7 @@ def fit_toxicity(
     is returned as it is.
 
     Args:
-        docs: Rows with ``doc_id`` and ``text``. They are read once and not shuffled.
+        docs: Rows with ``doc_id`` and ``text``. They are read once, and only the examples are shuffled.
         labels: What may be learned from.
         start: The lexicon to extend, and the weights that hold where labels are few.
         max_examples: The bound on the labelled documents used. They are chosen by a hash of the id.
@@ -60,7 +60,8 @@ def fit_toxicity(
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     judged = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    chosen = judged.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    verdicts = judged.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = materialize(
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
@@ -101,7 +102,8 @@ def _induce_lexicon(examples: DataFrame, given: Mapping[str, str], max_new_insul
 
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
-    evidence = toxic * F.log(precision / by_chance) + F.coalesce(clean * F.log((1 - precision) / (1 - by_chance)), clean)
+    against = F.when(clean > 0, clean * F.log((1 - by_chance) * (toxic + clean) / clean)).otherwise(0.0)
+    evidence = toxic * F.log(precision / by_chance) - against
     telling = uses.where((precision >= max(_MIN_PRECISION, (1 + by_chance) / 2)) & (evidence >= _MIN_EVIDENCE))
     learned = dict(telling.orderBy(evidence.desc(), "term").select("term", "toxic").take(max_new_insults))
     # A stem is only worth its risk if it covers more than some longer term does.

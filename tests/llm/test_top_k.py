@@ -24,7 +24,8 @@ def brute_force(corpus: dict[int, list[int]], asking: list[int], k: int) -> list
 
 @pytest.mark.parametrize(("size", "width", "spread"), [(1, 3, 5), (4, 1, 2), (301, 16, 100), (200, 6, 1), (50, 4, 0)])
 def test_the_leaders_are_the_best_with_ties_to_the_earlier_row(size, width, spread):
-    candidates, weights = np.split(np.random.default_rng(size).integers(-spread, spread + 1, (size + 40, width)), [size])
+    vectors = np.random.default_rng(size).integers(-spread, spread + 1, (size + 40, width))
+    candidates, weights = vectors[:size], vectors[size:]
     found = [pair for _, asking, leaders in contenders(candidates, weights, 5) for pair in zip(asking, leaders)]
     best = np.argsort(-(weights @ candidates.T), axis=1, kind="stable")[:, :5]
     assert sorted(found) == sorted((query, row) for query, rows in enumerate(best) for row in rows)
