@@ -14,7 +14,8 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.spli
 
 # Latin, Greek and Cyrillic letters. Scripts that are written without spaces may touch a mention.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΆ-ώЀ-ӿ"
-_START, _END = f"(?<![{_LETTERS}0-9])", f"(?![{_LETTERS}0-9])"
+# The first test is implied by the second, but rules out most places at a fraction of its cost.
+_START, _END = f"(?<![a-z])(?<![{_LETTERS}0-9])", f"(?![{_LETTERS}0-9])"
 _NAME = r"\p{Lu}(?:\p{Ll}{0,2}['’]?\p{Lu})?\p{Ll}++"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
@@ -53,27 +54,31 @@ SHAPES = {
         grouped=True,
     ),
 }
-_ACCESS_KEY = "AKIA[A-Z0-9]{16}"
+_ACCESS_KEY_PREFIX = "AKIA"
 _SECRET = Shape(
     rf"{_KEY_PREFIX}[^\W_][\w-]{{15,}}+|(?=[^\W_][\w+/-]{{7}}){_ASSIGNED}[\w+/-]++(?:\.[\w+/-]{{8,}}+){{0,2}}",
-    prefix=f"AKIA|{_KEY_PREFIX}",
+    prefix=f"{_ACCESS_KEY_PREFIX}|{_KEY_PREFIX}",
 )
 
-# One cheap look ahead rules out nearly every word before any shape is tried.
+# One cheap look ahead rules out nearly every word before any shape is tried. Characters that are
+# listed singly are looked up in a table, which ranges are not.
+_TELLTALE = "0123456789@:"
 _ANY_SHAPE = "|".join(shape.pattern for shape in [*SHAPES.values(), _SECRET])
-_STRUCTURED = rf"(?=[^\s\d@:]{{0,128}}+[\d@:])(?:{_ANY_SHAPE})|{_ACCESS_KEY}"
+_STRUCTURED = rf"(?=[^ \t\r\n{_TELLTALE}]{{0,128}}+[{_TELLTALE}])(?:{_ANY_SHAPE})|{_ACCESS_KEY_PREFIX}[A-Z0-9]{{16}}"
 
 _TITLE = "|".join(TITLES)
 _GIVEN = "|".join(map(str.capitalize, ALL_GIVEN_NAMES))
-_PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,20}}+\.?[ -]\p{{Lu}})(?:(?:{_TITLE})\.? |(?:{_GIVEN})[ -]){{1,5}}"
-    rf"(?:\p{{Lu}}\. )?{_NAME}(?:-{_NAME})?"
-)
+_TWO_CAPITALS = r"\p{Lu}\p{Ll}{1,20}+\.?[ -]\p{Lu}"
+_PERSON = rf"(?={_TWO_CAPITALS})(?:(?:{_TITLE})\.? |(?:{_GIVEN})[ -]){{1,5}}(?:\p{{Lu}}\. )?{_NAME}(?:-{_NAME})?"
 
 
 def has_personal_data(text: Column) -> Column:
     """Whether there is anything to replace in a text; never null."""
-    return F.coalesce(text.rlike(f"{_START}(?:{_STRUCTURED}|{_PERSON}){_END}"), F.lit(False))
+    # Each search is only made where a much cheaper one says that it may succeed.
+    may_be_structured = text.rlike(f"[{_TELLTALE}]") | text.contains(_ACCESS_KEY_PREFIX)
+    structured = may_be_structured & text.rlike(f"{_START}(?:{_STRUCTURED}){_END}")
+    named = text.rlike(_TWO_CAPITALS) & text.rlike(f"{_START}{_PERSON}{_END}")
+    return F.coalesce(structured | named, F.lit(False))
 
 
 def mention_pattern(text: Column) -> Column:
