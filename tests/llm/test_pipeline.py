@@ -19,6 +19,7 @@ ODD = [
     (4, "", "en", "source1", 0),
     (None, prose(5, 100), None, "source1", None),
     (50, CLEAN[1][1].upper(), "en", "source0", 0),
+    (60, "ab" * 100_000, "en", "source1", 0),
     CLEAN[3],
 ]
 
