@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from chalkbook.operators.ordered import number_rows
 from chalkbook.operators.relational import look_up
-from chalkbook.plans.load import file_outcomes, loaded_files, parse_uploads
+from chalkbook.plans.load import file_outcomes, loaded_files, parsed_uploads
 from chalkbook.schemas import Log
 from chalkbook.scratch import materialize, snapshot
 from chalkbook.sources.tables import TableSpec
@@ -30,13 +30,13 @@ def line_history(uploads: DataFrame, log: Log) -> DataFrame:
 
     A row is valid from the first file of its run until the file after the last, if there is one.
     """
-    lines = parse_uploads(uploads, [log])
-    loaded = materialize(loaded_files(file_outcomes(lines), log).select("athlete_id", "uploaded_at", "upload_id"))
-    files = materialize(number_rows(loaded, ["athlete_id"], ["uploaded_at", "upload_id"]))
-
     line = log.schema.names
-    counted = typed_records(lines[log], log).groupBy("upload_id", *line).agg(F.count("*").alias("copies"))
-    held = snapshot(look_up(counted, files.selectExpr("upload_id", "row_no AS file_no"), ["upload_id"], hot_keys=False))
+    with parsed_uploads(uploads, [log]) as lines:
+        loaded = materialize(loaded_files(file_outcomes(lines), log).select("athlete_id", "uploaded_at", "upload_id"))
+        files = materialize(number_rows(loaded, ["athlete_id"], ["uploaded_at", "upload_id"]))
+        counted = typed_records(lines[log], log).groupBy("upload_id", *line).agg(F.count("*").alias("copies"))
+        numbers = files.selectExpr("upload_id", "row_no AS file_no")
+        held = snapshot(look_up(counted, numbers, ["upload_id"], hot_keys=False))
     # Within a run, a line's own count of its files keeps step with the athlete's.
     runs = (
         number_rows(held, [*line, "copies"], ["file_no"])

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkbook.operators.relational import join_on, look_up
+from chalkbook.operators.relational import join_on, look_up, rows_with_keys
 from chalkbook.schemas import Log
 from chalkbook.sources.tables import StoredTable, TableSpec
 from chalkbook.sources.warehouse import Warehouse
@@ -51,11 +51,19 @@ class Journal:
         entries = self._table.read().where(F.col("load_no").between(reached + 1, latest))
         return Backlog(self._newer_than(self._files.read_matching(entries, ["athlete_id"]), entries), latest)
 
-    def replay(self, table: StoredTable, files: DataFrame) -> DataFrame | None:
-        """The entries that ``table`` has taken in and their owners' ``files`` do not hold; None if it has none."""
+    def replay(self, table: StoredTable, files: DataFrame, *, only_owners: bool = False) -> DataFrame | None:
+        """The entries that ``table`` has taken in and that ``files`` do not hold; None if it has taken in none.
+
+        Those of athletes without a file are among them, unless ``only_owners`` is set.
+        """
         if not (reached := table.position):
             return None
-        return self._newer_than(files, self._table.read().where(F.col("load_no") <= reached))
+        entries = self._table.read().where(F.col("load_no") <= reached)
+        if only_owners:
+            # The bound for all files reaches the scan, which then skips the days before it.
+            recent = entries.where(F.col("entered_at") > files.agg(F.min("uploaded_at")).scalar())
+            entries = rows_with_keys(recent, files, ["athlete_id"], hot_keys=True)
+        return self._newer_than(files, entries)
 
     def _newer_than(self, files: DataFrame, entries: DataFrame) -> DataFrame:
         with_files = look_up(entries, files.select("athlete_id", "uploaded_at"), ["athlete_id"], "left")

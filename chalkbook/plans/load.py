@@ -6,7 +6,8 @@ ever carries CSV text.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from chalkbook.concurrency import side_by_side
 from chalkbook.operators.relational import join_on, look_up, rows_with_keys, union_all
 from chalkbook.plans.journal import Journal
 from chalkbook.schemas import LOGS, Log
-from chalkbook.scratch import materialize, snapshot
+from chalkbook.scratch import materialize, temporary_snapshots
 from chalkbook.sources.tables import StoredTable, TableSpec
 from chalkbook.sources.uploads import check_files, parsed_lines, typed_records
 from chalkbook.sources.warehouse import Warehouse
@@ -40,11 +41,10 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame, logs: Sequence[Log] =
     is also kept in the audit layer.
     """
     warehouse.create()
-    lines, outcomes = _parse_and_audit(warehouse, uploads, logs)
 
-    def load(log: Log) -> None:
+    def load(log: Log, lines: DataFrame, outcomes: DataFrame) -> None:
         raw, standing, files = warehouse.raw(log), warehouse.standing_files(log), latest_loaded(outcomes, log)
-        rows = rows_of_files(lines[log], files, log)
+        rows = rows_of_files(lines, files, log)
         if not raw.is_blank:
             without_file = materialize(join_on(outcomes.select(*_OWNER).distinct(), files, _OWNER, "anti"))
             rows = rows.unionByName(rows_with_keys(raw.read(), without_file, _OWNER, hot_keys=True))
@@ -54,28 +54,27 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame, logs: Sequence[Log] =
         standing.replace(files.withColumn("rows_before", F.lit(None)))
         _report("Loaded", raw.replace(rows), outcomes, log)
 
-    side_by_side(warehouse.spark, load, logs)
-    return outcomes
+    return _parse_and_store(warehouse, uploads, logs, load)
 
 
-def reload_athletes(warehouse: Warehouse, uploads: DataFrame, *logs: Log) -> DataFrame:
+def reload_athletes(warehouse: Warehouse, uploads: DataFrame, *logs: Log, count_replaced: bool = False) -> DataFrame:
     """Replace the raw rows of just those athletes who uploaded a loadable file, even an empty one.
 
     A file that is older than the one an athlete's rows rest on changes nothing, and merged feed
     entries that are newer than the file stay. Returns the outcome of every file.
+
+    The raw table is not read, unless ``count_replaced`` asks for the counts that ``reload_summary`` needs.
     """
-    lines, outcomes = _parse_and_audit(warehouse, uploads, logs)
 
-    def reload(log: Log) -> None:
+    def reload(log: Log, lines: DataFrame, outcomes: DataFrame) -> None:
         raw, offered = warehouse.raw(log), latest_loaded(outcomes, log)
-        files = _admit(warehouse.standing_files(log), offered, raw.read())
-        rows = rows_of_files(lines[log], files, log)
-        if (entries := Journal(warehouse, log).replay(raw, files)) is not None:
-            rows = rows.unionByName(rows_with_keys(entries, files, _OWNER, hot_keys=True))
+        files = _admit(warehouse.standing_files(log), offered, raw.read() if count_replaced else None)
+        rows = rows_of_files(lines, files, log)
+        if (entries := Journal(warehouse, log).replay(raw, files, only_owners=True)) is not None:
+            rows = rows.unionByName(entries)
         _report("Reloaded", raw.merge(rows, remove=files), outcomes, log)
 
-    side_by_side(warehouse.spark, reload, logs)
-    return outcomes
+    return _parse_and_store(warehouse, uploads, logs, reload)
 
 
 def append_uploads(warehouse: Warehouse, uploads: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
@@ -84,14 +83,12 @@ def append_uploads(warehouse: Warehouse, uploads: DataFrame, logs: Sequence[Log]
     Each table takes all its files in one step. Nothing is replaced, so a second run adds them again.
     """
     warehouse.create()
-    lines, outcomes = _parse_and_audit(warehouse, uploads, logs)
 
-    def append(log: Log) -> None:
-        rows = rows_of_files(lines[log], loaded_files(outcomes, log), log)
+    def append(log: Log, lines: DataFrame, outcomes: DataFrame) -> None:
+        rows = rows_of_files(lines, loaded_files(outcomes, log), log)
         _report("Appended", warehouse.raw(log).append(rows), outcomes, log)
 
-    side_by_side(warehouse.spark, append, logs)
-    return outcomes
+    return _parse_and_store(warehouse, uploads, logs, append)
 
 
 def append_rows(warehouse: Warehouse, rows: DataFrame, log: Log) -> int:
@@ -101,10 +98,12 @@ def append_rows(warehouse: Warehouse, rows: DataFrame, log: Log) -> int:
     return added
 
 
-def parse_uploads(uploads: DataFrame, logs: Sequence[Log] = LOGS) -> dict[Log, DataFrame]:
-    """The ``parsed_lines`` of each log, kept in the shared scratch folder."""
-    parsed = side_by_side(uploads.sparkSession, lambda log: snapshot(parsed_lines(uploads, log)), logs)
-    return dict(zip(logs, parsed, strict=True))
+@contextmanager
+def parsed_uploads(uploads: DataFrame, logs: Sequence[Log] = LOGS) -> Iterator[dict[Log, DataFrame]]:
+    """The ``parsed_lines`` of each log, kept in the shared scratch folder for the length of a block."""
+    with temporary_snapshots(uploads.sparkSession) as keep:
+        parsed = side_by_side(uploads.sparkSession, lambda log: keep(parsed_lines(uploads, log)), logs)
+        yield dict(zip(logs, parsed, strict=True))
 
 
 def file_outcomes(lines: Mapping[Log, DataFrame]) -> DataFrame:
@@ -157,7 +156,7 @@ def reload_summary(raw_sets: DataFrame, standing_files: DataFrame) -> DataFrame:
         F.when(F.col("upload_id").isNull(), "kept").when(F.col("rows_before") > 0, "replaced").otherwise("added")
     )
     return (
-        union_all([counts, standing_files])
+        union_all([counts, standing_files.where("rows_before IS NOT NULL")])
         .groupBy(*_OWNER)
         .agg(*(F.max(name).alias(name) for name in ("upload_id", *figures)))
         .withColumn("rows_before", F.coalesce("rows_before", "rows_after"))
@@ -166,14 +165,17 @@ def reload_summary(raw_sets: DataFrame, standing_files: DataFrame) -> DataFrame:
     )
 
 
-def _parse_and_audit(
-    warehouse: Warehouse, uploads: DataFrame, logs: Sequence[Log]
-) -> tuple[dict[Log, DataFrame], DataFrame]:
-    lines = parse_uploads(uploads, logs)
-    return lines, warehouse.table("audit", LOAD_OUTCOMES).merge(file_outcomes(lines))
+def _parse_and_store(
+    warehouse: Warehouse, uploads: DataFrame, logs: Sequence[Log], store: Callable[[Log, DataFrame, DataFrame], None]
+) -> DataFrame:
+    """Audit the files' outcomes, call ``store`` with each log, its lines and the outcomes, and return these."""
+    with parsed_uploads(uploads, logs) as lines:
+        outcomes = warehouse.table("audit", LOAD_OUTCOMES).merge(file_outcomes(lines))
+        side_by_side(warehouse.spark, lambda log: store(log, lines[log], outcomes), logs)
+    return outcomes
 
 
-def _admit(standing: StoredTable, offered: DataFrame, raw_rows: DataFrame) -> DataFrame:
+def _admit(standing: StoredTable, offered: DataFrame, raw_rows: DataFrame | None) -> DataFrame:
     """Note the offered files that are newer than those standing, and return those that stand now.
 
     This is saved before the rows are replaced, so a rerun still knows how many there were.
@@ -182,8 +184,11 @@ def _admit(standing: StoredTable, offered: DataFrame, raw_rows: DataFrame) -> Da
     is_not_older = F.col("known").isNull() | (_age() >= F.col("known"))
     files = materialize(join_on(offered, known, _OWNER, "left").where(is_not_older))
     new = files.where(~_age().eqNullSafe(F.col("known")))
-    replaced = raw_rows.groupBy(*_OWNER).agg(F.count("*").alias("rows_before"))
-    standing.merge(join_on(new, replaced, _OWNER, "left").fillna(0, "rows_before"))
+    if raw_rows is None:
+        standing.merge(new.withColumn("rows_before", F.lit(None)))
+    else:
+        replaced = raw_rows.groupBy(*_OWNER).agg(F.count("*").alias("rows_before"))
+        standing.merge(join_on(new, replaced, _OWNER, "left").fillna(0, "rows_before"))
     return files
 
 

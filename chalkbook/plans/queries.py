@@ -58,7 +58,7 @@ def athlete_reload(spark: SparkSession, data_dir: str, target: str | None = None
     """Replace the raw sets of the athletes who uploaded a file, and say what changed for whom."""
     warehouse = Warehouse(spark, target)
     raw = _raw(warehouse, data_dir, WORKOUT_LOG)
-    load.reload_athletes(warehouse, read_uploads(spark, data_dir), WORKOUT_LOG)
+    load.reload_athletes(warehouse, read_uploads(spark, data_dir), WORKOUT_LOG, count_replaced=True)
     return load.reload_summary(raw.read(), warehouse.standing_files(WORKOUT_LOG).read())
 
 

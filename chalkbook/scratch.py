@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +48,22 @@ def snapshot(rows: DataFrame) -> DataFrame:
 
     The copy is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.parquet(folder)
-    hadoop_path, files = file_system(spark, folder)
+    folder = new_folder(rows.sparkSession)
+    copy = _copy(rows, folder)
+    hadoop_path, files = file_system(rows.sparkSession, folder)
     files.deleteOnExit(hadoop_path(folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return copy
+
+
+@contextmanager
+def temporary_snapshots(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like ``snapshot`` whose copies are removed as soon as the block ends."""
+    folder = new_folder(spark)
+    try:
+        yield lambda rows: _copy(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        hadoop_path, files = file_system(spark, folder)
+        files.delete(hadoop_path(folder), True)
 
 
 @contextmanager
@@ -64,3 +74,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

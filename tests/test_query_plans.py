@@ -81,10 +81,11 @@ def test_the_summary_scans_each_log_once(plan_of):
 
 def test_no_join_shuffles_csv_text(spark, sample_dir, as_if_huge, capsys):
     uploads = spark.read.parquet(f"{sample_dir}/log_uploads.parquet")
-    lines = load.parse_uploads(uploads, [WORKOUT_LOG])
-    winners = load.latest_loaded(load.file_outcomes(lines), WORKOUT_LOG)
-    for rows in (load.rows_of_files(lines[WORKOUT_LOG], winners, WORKOUT_LOG), upload_changes(uploads, WORKOUT_LOG)):
-        rows.explain("formatted")
-        plan = capsys.readouterr().out
-        shuffled = re.findall(r"\) Exchange\nInput .*", plan)
-        assert "SortMergeJoin" in plan and shuffled and not any("_csv" in columns for columns in shuffled)
+    with load.parsed_uploads(uploads, [WORKOUT_LOG]) as lines:
+        winners = load.latest_loaded(load.file_outcomes(lines), WORKOUT_LOG)
+        loaded = load.rows_of_files(lines[WORKOUT_LOG], winners, WORKOUT_LOG)
+        for rows in (loaded, upload_changes(uploads, WORKOUT_LOG)):
+            rows.explain("formatted")
+            plan = capsys.readouterr().out
+            shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+            assert "SortMergeJoin" in plan and shuffled and not any("_csv" in columns for columns in shuffled)

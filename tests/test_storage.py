@@ -205,6 +205,13 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert scratch.new_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_temporary_snapshots_go_with_their_block(spark, pairs):
+    with scratch.temporary_snapshots(spark) as keep:
+        files = [Path(urlparse(name).path) for name in keep(pairs(("a", 1))).inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
