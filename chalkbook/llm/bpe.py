@@ -8,12 +8,13 @@ import struct
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkbook.llm.merging import merge_pairs
 from chalkbook.llm.per_row import computed_columns, whole_text
-from chalkbook.llm.vocabulary import Vocabulary, chunk_reader, read_definition, token_ids
+from chalkbook.llm.vocabulary import Vocabulary, byte_values, chunk_reader, read_definition
 
 _ID = np.dtype("<u4")
 
@@ -49,11 +50,13 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(_spellings(read_definition(tokenizer_path)))
 
     def prepare():
-        separator, spellings = shared.value
+        separator, spellings = pa.scalar(shared.value[0]), pa.array(shared.value[1])
 
-        def decode_ids(ids: bytes | None) -> tuple[str]:
-            known = filter(None, map(spellings.get, np.frombuffer(ids or b"", _ID).tolist()))
-            return (separator.join(known).decode(errors="replace"),)
+        def decode_ids(packed: bytes | None) -> tuple[str]:
+            ids = np.frombuffer(packed or b"", _ID)
+            known = spellings.take(ids[ids < len(spellings)]).drop_null()
+            joined = pc.binary_join(pa.ListArray.from_arrays(np.array([0, len(known)], np.int32), known), separator)
+            return (joined[0].as_py().decode(errors="replace"),)
 
         return decode_ids
 
@@ -63,21 +66,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def _encode_chunk(vocabulary: Vocabulary, chunk: str) -> bytes:
     ids = []
     for symbols in vocabulary.words(chunk):
-        merge_pairs(symbols, vocabulary.ranks)
-        ids += [vocabulary.ids[symbol] for symbol in symbols if symbol]
+        vocabulary.merges.apply(symbols)
+        ids += [symbol for symbol in symbols if symbol is not None]
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _spellings(definition: dict[str, Any]) -> tuple[bytes, dict[int, bytes]]:
+def _spellings(definition: dict[str, Any]) -> tuple[bytes, list[bytes | None]]:
     """What stands between two decoded tokens, and the bytes that each id decodes to."""
-    ids = token_ids(definition)
-    if definition["decoder"] is None:
-        return b" ", {number: token.encode() for token, number in ids.items()}
-    # Printable Latin-1 bytes stand for themselves, and the others take the code points from 256 on.
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    others = sorted(set(range(256)) - set(printable))
-    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}
-    return b"", {
-        number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-        for token, number in ids.items()
-    }
+    on_bytes, byte_of = definition["decoder"] is not None, byte_values()
+    ids = definition["model"]["vocab"] | {token["content"]: token["id"] for token in definition["added_tokens"]}
+    spellings = [None] * (max(ids.values()) + 1)
+    for token, number in ids.items():
+        stands_for_bytes = on_bytes and byte_of.keys() >= set(token)
+        spellings[number] = bytes(map(byte_of.get, token)) if stands_for_bytes else token.encode()
+    return b"" if on_bytes else b" ", spellings

@@ -1,34 +1,53 @@
 """Byte-pair merging with a priority queue of merge ranks over a doubly linked list of symbols."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
 
 
-def merge_pairs(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]) -> int:
-    """Merge the adjacent pair of lowest rank, leftmost first, until none is left; return how often.
+class Merges:
+    """Which two symbols merge into which, in order of rank. Symbols are numbers."""
 
-    ``symbols`` is changed in place: a merged symbol takes the place of its left half, and its right
-    half becomes None. The time is O(n log n), so a word of any length is safe.
-    """
-    size = len(symbols)
-    rank_of = ranks.get
-    queue = [(rank, left) for left, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
-    heapify(queue)
-    before, after = list(range(-1, size)), list(range(1, size + 1))
-    merges = 0
-    while queue:
-        rank, left = heappop(queue)
-        right = after[left]
-        # An entry is stale once either of its symbols has been merged into something else.
-        if right == size or rank_of((symbols[left], symbols[right])) != rank:
-            continue
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = None
-        merges += 1
-        previous, following = before[left], after[right]
-        after[left], before[following] = following, left
-        if previous >= 0 and (rank := rank_of((symbols[previous], merged))) is not None:
-            heappush(queue, (rank, previous))
-        if following < size and (rank := rank_of((merged, symbols[following]))) is not None:
-            heappush(queue, (rank, left))
-    return merges
+    def __init__(self, triples: Iterable[tuple[int, int, int]]):
+        self._ranks: dict[int, dict[int, int]] = defaultdict(dict)
+        self._results: list[int] = []
+        for rank, (left, right, merged) in enumerate(triples):
+            self._ranks[left][right] = rank
+            self._results.append(merged)
+
+    def apply(self, symbols: list[int | None]) -> int:
+        """Merge the adjacent pair of lowest rank, leftmost first, until none is left; return how often.
+
+        ``symbols`` is changed in place: a merged symbol takes the place of its left half, and its right
+        half becomes None. The time is O(n log n), so a word of any length is safe.
+        """
+        size, ranks, results = len(symbols), self._ranks, self._results
+        # An entry is one number that sorts by rank and then by place. It is negative if the pair has no rank.
+        current = [ranks[symbols[left]].get(symbols[left + 1], -1) * size + left for left in range(size - 1)]
+        queue = [entry for entry in current if entry >= 0]
+        heapify(queue)
+        current.append(-1)
+        before, after = [*range(-1, size)], [*range(1, size + 1)]
+        merges = 0
+        while queue:
+            entry = heappop(queue)
+            left = entry % size
+            # An entry is stale once either of its symbols has been merged into something else.
+            if current[left] != entry:
+                continue
+            right = after[left]
+            merged = symbols[left] = results[entry // size]
+            symbols[right] = None
+            current[left] = current[right] = -1
+            merges += 1
+            previous, following = before[left], after[right]
+            after[left], before[following] = following, left
+            if previous >= 0:
+                entry = current[previous] = ranks[symbols[previous]].get(merged, -1) * size + previous
+                if entry >= 0:
+                    heappush(queue, entry)
+            if following < size:
+                entry = current[left] = ranks[merged].get(symbols[following], -1) * size + left
+                if entry >= 0:
+                    heappush(queue, entry)
+        return merges

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from chalkbook.llm.merging import merge_pairs
 from chalkbook.llm.per_row import computed_columns, whole_text
 from chalkbook.llm.vocabulary import Vocabulary, chunk_reader
 
@@ -24,4 +23,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _count_chunk(vocabulary: Vocabulary, chunk: str) -> int:
-    return sum([len(symbols) - merge_pairs(symbols, vocabulary.ranks) for symbols in vocabulary.words(chunk)])
+    return sum([len(symbols) - vocabulary.merges.apply(symbols) for symbols in vocabulary.words(chunk)])

@@ -9,7 +9,8 @@ from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+
+from chalkbook.llm.merging import Merges
 
 Result = TypeVar("Result")
 
@@ -19,7 +20,9 @@ _MEMO_CHUNK_CHARS = 40
 
 # A chunk ends after a Latin letter that an ASCII non-letter follows, or before the last white space
 # ahead of a word. The supported splitters always split there, so a chunk is tokenized alike anywhere.
-_CHUNK = re.compile(r"[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\x00-@])|.+?(?=[ \n]\S|\Z)", re.DOTALL)
+_LATIN = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_CHUNK = re.compile(rf"[ \n]?{_LATIN}(?=[\x00-@])|.+?(?=[ \n]\S|\Z)", re.DOTALL)
+_PLAIN_WORD = re.compile(f" ?{_LATIN}")
 
 # The normalizing and splitting steps for which that holds, with the settings that matter.
 _SUPPORTED_STEPS = (
@@ -55,16 +58,21 @@ def read_definition(path: str) -> dict[str, Any]:
         *(option for token in definition["added_tokens"] for option in _UNSUPPORTED_TOKEN_OPTIONS if token[option]),
     ]
     on_bytes = any(step["type"] == "ByteLevel" for step in steps)
-    if model["type"] != "BPE" or not on_bytes or not model["vocab"].keys() >= set(ByteLevel.alphabet()):
+    if model["type"] != "BPE" or not on_bytes or not model["vocab"].keys() >= byte_values().keys():
         unsupported.append("a model other than byte-level BPE")
+    if not any(step["type"] == "Split" or step.get("use_regex") for step in steps):
+        unsupported.append("merges across words")
     if unsupported:
         raise ValueError(f"{path} uses what is not supported: {', '.join(unsupported)}")
     return definition
 
 
-def token_ids(definition: dict[str, Any]) -> dict[str, int]:
-    """The id of every vocabulary string and special string."""
-    return definition["model"]["vocab"] | {token["content"]: token["id"] for token in definition["added_tokens"]}
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a vocabulary string stands for."""
+    # Printable Latin-1 bytes stand for themselves, and the others take the code points from 256 on.
+    printable = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+    others = sorted(set(range(256)) - set(printable))
+    return {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}
 
 
 class Vocabulary:
@@ -73,10 +81,14 @@ class Vocabulary:
     def __init__(self, definition: dict[str, Any]):
         model = definition["model"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self.ids = token_ids(definition)
-        self._word_end = model.get("end_of_word_suffix") or ""
-        self._specials = {token["content"] for token in definition["added_tokens"]}
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        self.merges = Merges((ids[left], ids[right], ids[left + right]) for left, right in pairs)
+        self._byte_values = byte_values()
+        characters = sorted(self._byte_values, key=self._byte_values.get)
+        self._inner, self._final = ([ids[character + end] for character in characters] for end in ("", word_end))
+        self._lowers = any(step["type"] == "Lowercase" for step in _steps(definition["normalizer"]))
+        self._drops_spaces = any(step["type"] == "Split" for step in _steps(definition["pre_tokenizer"]))
+        self._specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         # Only the Unicode tables are taken from the library. It is given nothing to merge with.
@@ -91,11 +103,21 @@ class Vocabulary:
             chunks += [part] if part in self._specials else _CHUNK.findall(part)
         return chunks
 
-    def words(self, chunk: str) -> list[list[str]]:
+    def words(self, chunk: str) -> list[list[int]]:
         """The initial symbols of each word of a chunk: one per byte, or one for a special string."""
         if chunk in self._specials:
-            return [[chunk]]
-        return [[*word[:-1], word[-1] + self._word_end] for word, _ in self._split(self._normalize(chunk))]
+            return [[self._specials[chunk]]]
+        # Most chunks are one word that needs no Unicode table.
+        if _PLAIN_WORD.fullmatch(chunk):
+            word = chunk.lstrip() if self._drops_spaces else chunk
+            return [self._symbols((word.lower() if self._lowers else word).encode())]
+        words = self._split(self._normalize(chunk))
+        return [self._symbols(bytes(map(self._byte_values.get, word))) for word, _ in words]
+
+    def _symbols(self, word: bytes) -> list[int]:
+        symbols = [self._inner[byte] for byte in word]
+        symbols[-1] = self._final[word[-1]]
+        return symbols
 
 
 def chunk_reader(

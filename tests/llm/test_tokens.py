@@ -3,7 +3,7 @@
 import hashlib
 import json
 import struct
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from chalkbook.llm import bpe, queries, recipe
 from chalkbook.llm.inputs import read_documents
-from chalkbook.llm.merging import merge_pairs
+from chalkbook.llm.merging import Merges
 from chalkbook.llm.token_counts import count_tokens
 from chalkbook.llm.vocabulary import Vocabulary, read_definition, tokenizer_file
 from tests.llm.samples import by_id, documents, physical_plan, prose, with_clashing_columns
@@ -60,9 +60,10 @@ def test_the_queue_merges_as_rescanning_would(word, merges):
     while found := [(ranks[pair], at) for at, pair in enumerate(zip(expected, expected[1:])) if pair in ranks]:
         at = min(found)[1]
         expected[at : at + 2] = [expected[at] + expected[at + 1]]
-    symbols = list(word)
-    assert merge_pairs(symbols, ranks) == len(word) - len(expected)
-    assert [symbol for symbol in symbols if symbol] == expected
+    number = partial(int, base=16)
+    symbols = list(map(number, word))
+    assert Merges(map(number, (*pair, "".join(pair))) for pair in ranks).apply(symbols) == len(word) - len(expected)
+    assert [symbol for symbol in symbols if symbol] == list(map(number, expected))
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -72,9 +73,9 @@ def test_cutting_into_chunks_changes_no_token(name, text):
     tokens = []
     for chunk in vocabulary(name).chunks(text):
         for symbols in vocabulary(name).words(chunk):
-            merge_pairs(symbols, vocabulary(name).ranks)
-            tokens += filter(None, symbols)
-    assert [vocabulary(name).ids[token] for token in tokens] == library_ids(name, text)
+            vocabulary(name).merges.apply(symbols)
+            tokens += symbols
+    assert [token for token in tokens if token is not None] == library_ids(name, text)
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -99,7 +100,7 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark, operator):
     docs = spark.createDataFrame([(None, "hello"), (1, "hello"), (1, "hello")], "doc_id long, text string")
     docs, path = with_clashing_columns(docs, "n_tokens").coalesce(1), tokenizer_file(recipe.COUNTING_TOKENIZER)
     result = operator(docs, path)
-    assert [(row.doc_id, row.n_tokens, row.row) for row in result.collect()] == [(None, 1, "mine"), *[(1, 1, "mine")] * 2]
+    assert result.select("doc_id", "n_tokens", "row").collect() == [(None, 1, "mine"), *[(1, 1, "mine")] * 2]
     assert "Exchange" not in physical_plan(result)
     assert operator(docs.limit(0), path).collect() == []
 
