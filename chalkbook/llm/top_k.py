@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkbook.llm.vectors import as_matrix
+from chalkbook.llm.vectors import as_matrix, is_finite
 from chalkbook.operators.ordered import top_per_group
 from chalkbook.scratch import materialize
 
@@ -23,8 +23,6 @@ from chalkbook.scratch import materialize
 _DEPTHS = (1 / 8, 1 / 2, 7 / 8, 31 / 32, 1)
 # Bounds are held for about this many pairs of a query and a candidate at once.
 _BOUNDS_AT_ONCE = 2**19
-# No inner product of vectors within this squared length overflows 64 bits.
-_MAX_SQUARED_LENGTH = 9.2e18
 
 _HITS = ("query_id", "vec_id", "score")
 
@@ -48,9 +46,10 @@ def top_inner_products(
     Each block of queries meets each block of the corpus in a task of its own, so neither table is
     broadcast and memory is bounded by ``block_rows``.
 
-    A row takes no part if its id or vector is null, the vector holds a null, or its score against
-    itself would overflow a long. A shorter vector counts as filled with zeros. Of rows that share an
-    id, the greatest vector stands for all. Other columns are ignored; an empty table gives no rows.
+    A row takes no part if its id or vector is null, or the vector holds a null. A shorter vector counts
+    as filled with zeros, and a score beyond the range of a long is given as the end of that range. Of
+    rows that share an id, the greatest vector stands for all. Other columns are ignored, and an empty
+    table gives no rows.
     """
     corpus, queries = materialize(_usable(corpus)), materialize(_usable(queries))
     corpus_blocks, query_blocks = (max(math.ceil(rows.count() / block_rows), 1) for rows in (corpus, queries))
@@ -128,16 +127,25 @@ def _search_block(queries: pa.Table, corpus: pa.Table, k: int, skip_own_id: bool
     candidates = as_matrix(corpus["embedding"], width=1)
     weights = as_matrix(queries["embedding"], candidates.shape[1])[:, : candidates.shape[1]]
     for _, asking, leaders in contenders(candidates, weights, k + skip_own_id):
-        scores = np.einsum("ij,ij->i", weights[asking], candidates[leaders])
-        hits = np.array([query_ids[asking], corpus_ids[leaders], scores])
-        yield hits[:, hits[0] != hits[1]] if skip_own_id else hits
+        stopped, starts = np.unique(asking, return_index=True)
+        for query, own in zip(stopped, np.split(leaders, starts[1:])):
+            rows = own[corpus_ids[own] != query_ids[query]] if skip_own_id else own
+            scores = _exact_scores(candidates[rows], weights[query])
+            # Unlike a minus sign, the complement reverses the order of all longs.
+            best = np.argsort(~scores, kind="stable")[:k]
+            yield np.array([np.full(len(best), query_ids[query]), corpus_ids[rows[best]], scores[best]])
+
+
+def _exact_scores(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    if (np.abs(vectors.astype(float)) @ np.abs(weights.astype(float)) < 2.0**62).all():
+        return vectors @ weights
+    return np.clip(vectors.astype(object) @ weights.astype(object), -(2**63), 2**63 - 1).astype(np.int64)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     return (
-        rows.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+        rows.where(F.col("vec_id").isNotNull() & is_finite(vector.cast("array<double>")))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max(vector.cast("array<long>")).alias("embedding"))
     )

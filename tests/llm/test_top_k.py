@@ -49,11 +49,12 @@ def test_many_blocks_with_ties_and_scores_beyond_double_precision(spark):
 
 
 def test_odd_rows(spark):
-    corpus = {1: [3, 1], 2: [2], 3: [], 4: [1, 1, 9]}
-    left_out = [(None, [5, 5]), (5, None), (6, [1, None]), (7, [2**62, 0]), (1, [3, 1]), (1, [0, 0])]
+    corpus = {1: [3, 1], 2: [2], 3: [], 4: [1, 1, 9], 7: [2**61, 0]}
+    left_out = [(None, [5, 5]), (5, None), (6, [1, None]), (1, [3, 1]), (1, [0, 0])]
     rows = with_clashing_columns(spark.createDataFrame([*corpus.items(), *left_out], VECTORS), "query_id")
     assert_same_rows(top_inner_products(rows, rows, 5, block_rows=2), brute_force(corpus, list(corpus), 5))
-    assert top_inner_products(rows, rows.where("vec_id = 4"), 1, skip_own_id=False).collect() == [(4, 1, 4, 83)]
+    against_itself = top_inner_products(rows, rows.where("vec_id = 7"), 1, skip_own_id=False)
+    assert against_itself.collect() == [(7, 1, 7, 2**63 - 1)]
     assert top_inner_products(rows.limit(0), rows, 5).collect() == []
     assert top_inner_products(rows, rows.limit(0), 5).collect() == []
 
