@@ -81,7 +81,11 @@ def hamming_links(
 
 
 def best_partition_count(corpus_size: int, max_distance: int) -> int:
-    """The count with the least work on evenly spread fingerprints. More rows call for wider partitions."""
+    """The count with the least work on evenly spread fingerprints. More rows call for wider partitions.
+
+    There are never more than ``max_distance``. One more would leave every threshold at 0 and the cells so
+    coarse that any clustering fills them.
+    """
 
     def work(count: int) -> float:
         width = BITS // count
@@ -89,7 +93,7 @@ def best_partition_count(corpus_size: int, max_distance: int) -> int:
         probes = sum(math.comb(width, far) for reach in reaches for far in range(reach))
         return probes * (_PROBE_COST + corpus_size / 2**width)
 
-    return min(range(2, max(min(max_distance + 1, BITS), 2) + 1), key=work)
+    return min(range(2, max(min(max_distance, BITS), 2) + 1), key=work)
 
 
 def group_correlated_bits(correlation: np.ndarray, count: int) -> list[np.ndarray]:

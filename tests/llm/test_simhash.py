@@ -54,7 +54,7 @@ def test_correlated_bits_share_a_partition():
 
 
 def test_partitions_widen_as_the_corpus_grows():
-    assert [best_partition_count(size, 4) for size in (10**4, 10**8, 10**11)] == [5, 3, 2]
+    assert [best_partition_count(size, 4) for size in (10**4, 10**8, 10**11)] == [4, 3, 2]
 
 
 def test_stars_connect_what_the_links_do():
@@ -80,7 +80,7 @@ def test_in_a_crowded_cell_every_visitor_meets_every_resident_once(spark, set_co
     assert max(row.side for row in met) < 20
 
 
-@pytest.mark.parametrize(("distance", "partitions"), [(4, None), (4, 3), (4, 2), (0, None), (7, 6)])
+@pytest.mark.parametrize(("distance", "partitions"), [(4, None), (4, 5), (4, 3), (4, 2), (0, None), (7, 6)])
 def test_links_connect_what_all_close_pairs_do(spark, distance, partitions):
     chance = random.Random(distance)
     centres = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(30)), *(chance.getrandbits(20) for _ in range(30))]
