@@ -5,12 +5,13 @@ which ``numpy.frombuffer(ids, "<u4")`` opens without a copy.
 """
 
 import struct
+from collections.abc import Callable
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkbook.llm.per_row import computed_columns, whole_text
@@ -47,20 +48,47 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     without a decoder gives the strings as they are, a space apart. Unknown ids are skipped, and null
     decodes to the empty text. An existing ``decoded`` column is replaced.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(_spellings(read_definition(tokenizer_path)))
+    make_decoder = _decoder(encoded.sparkSession, tokenizer_path)
 
     def prepare():
+        decode_ids = make_decoder()
+        return lambda ids: (decode_ids(ids or b""),)
+
+    return encoded.withColumns(computed_columns(F.col("token_ids"), "decoded string", prepare))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, so that a task needs one Python worker and not two."""
+    make_reader = chunk_reader(docs.sparkSession, tokenizer_path, _encode_chunk)
+    make_decoder = _decoder(docs.sparkSession, tokenizer_path)
+
+    def prepare():
+        chunk_ids, decode_ids = make_reader(), make_decoder()
+
+        def round_trip(text: str) -> tuple[bytes, int, str]:
+            ids = b"".join(chunk_ids(text))
+            return ids, len(ids) // _ID.itemsize, decode_ids(ids)
+
+        return round_trip
+
+    return docs.withColumns(computed_columns(whole_text(), "token_ids binary, n_tokens long, decoded string", prepare))
+
+
+def _decoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Callable[[bytes], str]]:
+    shared = spark.sparkContext.broadcast(_spellings(read_definition(tokenizer_path)))
+
+    def prepare() -> Callable[[bytes], str]:
         separator, spellings = pa.scalar(shared.value[0]), pa.array(shared.value[1])
 
-        def decode_ids(packed: bytes | None) -> tuple[str]:
-            ids = np.frombuffer(packed or b"", _ID)
+        def decode_ids(packed: bytes) -> str:
+            ids = np.frombuffer(packed, _ID)
             known = spellings.take(ids[ids < len(spellings)]).drop_null()
             joined = pc.binary_join(pa.ListArray.from_arrays(np.array([0, len(known)], np.int32), known), separator)
-            return (joined[0].as_py().decode(errors="replace"),)
+            return joined[0].as_py().decode(errors="replace")
 
         return decode_ids
 
-    return encoded.withColumns(computed_columns(F.col("token_ids"), "decoded string", prepare))
+    return prepare
 
 
 def _encode_chunk(vocabulary: Vocabulary, chunk: str) -> bytes:

@@ -41,8 +41,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids``, ``n_tokens`` and the ``decoded`` ids in the place of every row's text."""
-    path = tokenizer_file(recipe.ENCODING_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, path).drop("text"), path)
+    return bpe.encode_and_decode(docs, tokenizer_file(recipe.ENCODING_TOKENIZER)).drop("text")
 
 
 STAGES = [

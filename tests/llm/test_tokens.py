@@ -84,6 +84,7 @@ def test_odd_texts_are_counted_encoded_and_decoded_as_by_the_library(spark, name
     expected = [library_ids(name, text) for text in ODD_TEXTS]
     assert by_id(count_tokens(docs, path), "n_tokens") == list(map(len, expected))
     rows = sorted(bpe.decode(bpe.encode(docs, path), path).collect())
+    assert sorted(bpe.encode_and_decode(docs, path).collect()) == rows
     assert [(row.token_ids, row.n_tokens) for row in rows] == [(packed(ids), len(ids)) for ids in expected]
     assert [row.decoded for row in rows] == [library(name).decode(ids, skip_special_tokens=False) for ids in expected]
     if name == recipe.COUNTING_TOKENIZER:
