@@ -21,7 +21,9 @@ ROOTS = np.array(
 # The neighbouring cells probed for each block.
 _NEIGHBOURS = 3
 # The projection's scales worth trying, as the distance per lattice coordinate of a pair at the threshold.
-_SPREADS = (0.4, 0.5, 0.6, 0.7)
+_SPREADS = (0.14, 0.18, 0.21, 0.25)
+# With fewer tables, one unlucky projection would matter.
+_MIN_TABLES = 4
 _MAX_BLOCKS = 6
 # Shuffling one vector takes about as long as verifying this many candidates.
 _ENTRY_COST = 200
@@ -48,7 +50,7 @@ class LatticeHash:
         for spread in _SPREADS:
             near, unrelated = _meeting_chances(spread), _meeting_chances(spread * math.sqrt(2) / distance)
             for blocks in range(1, _MAX_BLOCKS + 1):
-                tables = math.ceil(math.log(1 - recall) / math.log(1 - near[blocks]))
+                tables = max(math.ceil(math.log(1 - recall) / math.log(1 - near[blocks])), _MIN_TABLES)
                 work = tables * ((1 + blocks * _NEIGHBOURS) * _ENTRY_COST + group_size * unrelated[blocks])
                 options.append((work, tables, blocks, spread / distance))
         return cls(*min(options)[1:], seed)
