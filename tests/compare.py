@@ -9,18 +9,14 @@ from pyspark.sql import DataFrame
 
 from chalkbook import crosscheck
 
-TABLES = ("workout_log", "weight_log", "log_uploads", "workout_feed", "weight_feed", "exercise_plan")
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def open_duckdb(data_dir: str):
     """An in-memory DuckDB connection with a view of each input table."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
