@@ -1,13 +1,11 @@
 """Sorted-list aggregation returns exactly what scoring every pair returns."""
 
-import duckdb
 import numpy as np
 import pytest
 
-from chalkbook import crosscheck
 from chalkbook.llm import queries
 from chalkbook.llm.top_k import contenders, top_inner_products
-from tests.compare import assert_same_rows
+from tests.compare import assert_as_stated, assert_same_rows
 from tests.llm.samples import EMBEDDINGS, physical_plan, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<long>"
@@ -65,8 +63,4 @@ def test_query_returns_what_its_statement_says(spark, sample_dir, tmp_path):
     sample = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
     folder = tmp_path / "embeddings.parquet"
     sample.union(spark.createDataFrame([(*row, None) for row in odd], EMBEDDINGS)).write.parquet(str(folder))
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW embeddings AS FROM '{folder}/*.parquet'")
-    result = queries.nearest_vectors(spark, str(tmp_path))
-    assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
-    assert_same_rows(result, connection.sql(crosscheck.statement("nearest_vectors")).fetchall())
+    assert_as_stated(queries.nearest_vectors(spark, str(tmp_path)), "nearest_vectors", str(tmp_path))
