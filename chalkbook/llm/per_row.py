@@ -4,12 +4,14 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-# Spark bounds the bytes of a batch. Only this many of its rows are Python objects at any time.
+# A batch is copied several times between Spark and Python, all outside the executor's heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
+# Only this many rows of a batch are Python objects at any time.
 _SLICE_ROWS = 256
 
 
@@ -21,11 +23,16 @@ def whole_text() -> Column:
 def computed_columns(value: Column, fields: str, prepare: Callable[[], Callable[[Any], tuple]]) -> dict[str, Column]:
     """Columns by name, all computed from ``value`` in one pass.
 
+    If the session does not limit the bytes of Arrow batches, this sets a limit that suits long texts.
+
     Args:
         value: The input of each row.
         fields: The names and types of the columns, as DDL.
         prepare: Called once per task. It returns the function from a value to a tuple of fields.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
@@ -35,6 +42,8 @@ def computed_columns(value: Column, fields: str, prepare: Callable[[], Callable[
         for batch in batches:
             for start in range(0, len(batch), _SLICE_ROWS):
                 yield pa.array([function(item) for item in batch.slice(start, _SLICE_ROWS).to_pylist()], arrow_type)
+        # The worker lives on through later stages, which may need the memory.
+        pa.default_memory_pool().release_unused()
 
     result = compute(value)
     return {name: result[name] for name in schema.names}

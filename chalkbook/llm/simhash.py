@@ -4,7 +4,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkbook.llm.packing import pack, unpack
@@ -29,13 +29,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     only if its whole group has no id. Other columns are ignored, and no rows give no rows.
     """
     prints = materialize(_fingerprints(docs, shingle_words).drop("text_hash"))
-    nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
-    grouped = with_component_ids(nodes, hamming_links(nodes, max_distance))
-    # Most documents lead their own group, and need not be looked up.
-    shared = grouped.where("rows > 1 OR NOT component_id <=> first_id").select("node", "component_id")
-    return look_up(prints, materialize(shared), ["node"], "left").select(
-        "doc_id", F.col("node").alias("fingerprint"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    grouped = _with_groups(prints, F.col("doc_id"), max_distance)
+    return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -48,12 +43,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     # Rows of equal id and text cannot be told apart, so they are counted and judged together.
     versions = materialize(_fingerprints(docs, shingle_words).groupBy(*key, "node").count())
     precedence = F.struct(F.col("doc_id").isNull(), *key)
-    nodes = materialize(versions.groupBy("node").agg(F.min(precedence).alias("first_id")))
-    leaders = with_component_ids(nodes, hamming_links(nodes, max_distance)).where("first_id = component_id")
-    leaders = leaders.select("first_id.doc_id", "first_id.text_hash", F.lit(True).alias("leads"))
-    exceptions = materialize(
-        look_up(versions, materialize(leaders), key, "left", hot_keys=False).where("leads IS NULL OR count > 1")
-    )
+    judged = _with_groups(versions, precedence, max_distance).withColumn("leads", precedence == F.col("component_id"))
+    exceptions = materialize(judged.where("NOT leads OR count > 1").select(*key, "leads"))
 
     rows = pack(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
     kept = look_up(rows, exceptions.select(*key), key, "anti", hot_keys=False)
@@ -81,6 +72,15 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
 
 
+def _with_groups(prints: DataFrame, identity: Column, max_distance: int) -> DataFrame:
+    """Add ``component_id``, the least ``identity`` among the rows whose fingerprints are connected."""
+    nodes = materialize(prints.groupBy("node").agg(F.min(identity).alias("first_id"), F.count("*").alias("rows")))
+    grouped = with_component_ids(nodes, hamming_links(nodes, max_distance))
+    # Most documents lead their own group, and need not be looked up.
+    shared = materialize(grouped.where("rows > 1 OR NOT component_id <=> first_id").select("node", "component_id"))
+    return look_up(prints, shared, ["node"], "left").withColumn("component_id", F.coalesce("component_id", identity))
+
+
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def prepare():
         return lambda text: (fingerprint(text, shingle_words),)

@@ -14,8 +14,8 @@ from chalkbook.llm.merging import Merges
 
 Result = TypeVar("Result")
 
-# A worker remembers the results of this many short chunks, and starts afresh when they are reached.
-_MEMO_ENTRIES = 1_000_000
+# A worker remembers the results of at most this many short chunks, in some 30 MB.
+_MEMO_ENTRIES = 170_000
 _MEMO_CHUNK_CHARS = 40
 
 # A chunk ends after a Latin letter that an ASCII non-letter follows, or before the last white space
@@ -149,7 +149,9 @@ class _Memo(dict):
         result = self._compute(self.vocabulary, chunk)
         if len(chunk) <= _MEMO_CHUNK_CHARS:
             if len(self) >= _MEMO_ENTRIES:
-                self.clear()
+                # Frequent words turn up early, so the latest entries are the ones to go.
+                for _ in range(_MEMO_ENTRIES // 3):
+                    self.popitem()
             self[chunk] = result
         return result
 
