@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkbook.llm.packing import content_hash, pack, unpack
-from chalkbook.operators.ordered import number_all
+from chalkbook.operators.crowding import find_crowded
+from chalkbook.operators.ordered import number_all, number_rows
 from chalkbook.operators.relational import look_up
 from chalkbook.scratch import materialize
 
@@ -56,7 +57,8 @@ def plan_mix(
     Existing columns of the four names are replaced.
 
     Args:
-        docs: Rows with ``doc_id`` and ``source``. They are read three times and shuffled once.
+        docs: Rows with ``doc_id`` and ``source``. They are read twice and shuffled once; those two
+            columns are read twice more for counting.
         weights: Rows of ``source`` and ``weight``. Several for one source add up.
         size: What the targets measure; by default the words of ``text``.
         share: The size of the mix, as a multiple of the size of ``docs``.
@@ -89,7 +91,7 @@ def _sample(
     size = word_count(F.col("text")) if size is None else F.coalesce(size, F.lit(0))
     rows = pack(docs, source=F.col("source"), size=size, draw=F.xxhash64(F.lit(seed), "doc_id"))
     block_counts = materialize(docs.groupBy("source").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
-    rows = look_up(rows, block_counts, ["source"]).withColumn("block", F.pmod("draw", "blocks"))
+    rows = _with_blocks(look_up(rows, block_counts, ["source"]))
     blocks = materialize(rows.groupBy("source", "block").agg(F.count("*").alias("rows"), F.sum("size").alias("size")))
 
     source_sizes = blocks.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -108,6 +110,17 @@ def _sample(
     return look_up(rows, blocks, ["source", "block"], hot_keys=False).withColumn("copies", copies.cast("int"))
 
 
+def _with_blocks(rows: DataFrame) -> DataFrame:
+    """Add each row's ``block``. One that a mass of equal ids overfills is dealt round all of its source's."""
+    rows = rows.withColumn("block", F.pmod("draw", "blocks"))
+    crowd = find_crowded(rows, ["source", "block"])
+    if crowd is None:
+        return rows
+    numbered = number_rows(rows.where(crowd.test), ["source", "block"], ["draw", content_hash(rows)])
+    dealt = numbered.withColumn("block", F.pmod("row_no", "blocks")).drop("row_no")
+    return rows.where(~crowd.test).unionByName(dealt)
+
+
 def _with_targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Raise the target per unit of weight until no further source reaches its ceiling."""
     positive = weights.where("weight > 0").groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))

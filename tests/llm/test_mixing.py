@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chalkbook.llm import queries
 from chalkbook.llm.mixing import cycling_weights, mix_sources, plan_mix
+from chalkbook.settings import MAX_GROUP_ROWS
 from tests.compare import assert_same_rows
 from tests.llm.samples import documents, with_clashing_columns
 
@@ -54,6 +55,19 @@ def test_a_hot_source_is_summed_across_blocks_and_reruns_agree(spark):
     assert first == planned(docs.repartition(7), seed=0) != planned(docs, seed=1)
 
 
+def test_a_mass_of_equal_ids_is_spread_over_tasks(spark, set_conf):
+    set_conf(MAX_GROUP_ROWS.name, "50")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(None, "web", 4)] * 300 + [(7, "web", 2)] * 300 + [(number, "books", 5) for number in range(10, 200)]
+    docs, shares = spark.createDataFrame(rows, SIZED), weights(spark, web=1, books=1)
+    planned = plan_mix(docs, shares, size=F.col("words"), block_rows=30)
+    placed = planned.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in placed) == Counter(rows)
+    assert_systematic(placed)
+    for crowded_id in (None, 7):
+        assert len({row.task for row in placed if row.doc_id == crowded_id}) > 1
+
+
 def test_odd_documents_are_emitted_as_often_as_planned(spark):
     rows = [(1, "a b", "web")] * 7 + [(None, "c\td\ne", "web"), (2, None, "web"), (3, "w " * 40_000, None)]
     rows += [(4, "", "blank"), (5, "no weight", "unlisted")]
