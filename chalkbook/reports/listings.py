@@ -13,7 +13,7 @@ from chalkbook.functions.display import date_text, exercise_label
 from chalkbook.models.sessions import session_totals
 from chalkbook.operators.ordered import number_rows
 from chalkbook.schemas import SESSION_KEY
-from chalkbook.scratch import materialize
+from chalkbook.scratch import snapshot
 
 ANY_DAY_TYPE = "all"
 
@@ -55,7 +55,7 @@ def weight_report(trend: DataFrame) -> DataFrame:
 
 def charted_sessions(sets: DataFrame) -> DataFrame:
     """The sessions of ``sets`` with just the figures that reports use, computed once for them all."""
-    return materialize(session_totals(sets).select(*SESSION_KEY, *METRICS))
+    return snapshot(session_totals(sets).select(*SESSION_KEY, *METRICS))
 
 
 def session_report(sessions: DataFrame) -> DataFrame:
