@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 from chalkbook.llm.per_row import computed_columns, whole_text
 from chalkbook.llm.vocabulary import Vocabulary, chunk_reader
 
+# A worker remembers the counts of at most this many short chunks, in some 130 MB.
+_MEMO_ENTRIES = 1_300_000
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``: the initial symbols of the whole text less the byte-pair merges made on them.
@@ -13,7 +16,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     special string in a text is one token. A null or empty text has none. Every row is counted on its
     own, repeated or not, and nothing is shuffled. An existing ``n_tokens`` column is replaced.
     """
-    make_reader = chunk_reader(docs.sparkSession, tokenizer_path, _count_chunk)
+    make_reader = chunk_reader(docs.sparkSession, tokenizer_path, _count_chunk, _MEMO_ENTRIES)
 
     def prepare():
         chunk_counts = make_reader()

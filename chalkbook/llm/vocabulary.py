@@ -14,7 +14,7 @@ from chalkbook.llm.merging import Merges
 
 Result = TypeVar("Result")
 
-# A worker remembers the results of at most this many short chunks, in some 30 MB.
+# By default a worker remembers the results of at most this many short chunks, in some 30 MB.
 _MEMO_ENTRIES = 170_000
 _MEMO_CHUNK_CHARS = 40
 
@@ -121,19 +121,19 @@ class Vocabulary:
 
 
 def chunk_reader(
-    spark: SparkSession, path: str, compute: Callable[[Vocabulary, str], Result]
+    spark: SparkSession, path: str, compute: Callable[[Vocabulary, str], Result], memo_entries: int = _MEMO_ENTRIES
 ) -> Callable[[], Callable[[str], Iterator[Result]]]:
     """For use in tasks: a maker of the function from a text to ``compute`` of each of its chunks.
 
     The file is read once and broadcast. A worker keeps its copy of a broadcast from task to task, so
-    that is also where it keeps the results it has already computed.
+    that is also where it keeps up to ``memo_entries`` results that it has already computed.
     """
     shared = spark.sparkContext.broadcast({"definition": json.dumps(read_definition(path))})
 
     def prepare() -> Callable[[str], Iterator[Result]]:
         kept = shared.value
         if "memo" not in kept:
-            kept["memo"] = _Memo(Vocabulary(json.loads(kept["definition"])), compute)
+            kept["memo"] = _Memo(Vocabulary(json.loads(kept["definition"])), compute, memo_entries)
         memo = kept["memo"]
         return lambda text: map(memo.__getitem__, memo.vocabulary.chunks(text))
 
@@ -141,16 +141,16 @@ def chunk_reader(
 
 
 class _Memo(dict):
-    def __init__(self, vocabulary: Vocabulary, compute: Callable[[Vocabulary, str], Any]):
+    def __init__(self, vocabulary: Vocabulary, compute: Callable[[Vocabulary, str], Any], capacity: int):
         super().__init__()
-        self.vocabulary, self._compute = vocabulary, compute
+        self.vocabulary, self._compute, self._capacity = vocabulary, compute, capacity
 
     def __missing__(self, chunk: str) -> Any:
         result = self._compute(self.vocabulary, chunk)
         if len(chunk) <= _MEMO_CHUNK_CHARS:
-            if len(self) >= _MEMO_ENTRIES:
+            if len(self) >= self._capacity:
                 # Frequent words turn up early, so the latest entries are the ones to go.
-                for _ in range(_MEMO_ENTRIES // 3):
+                for _ in range(self._capacity // 3 + 1):
                     self.popitem()
             self[chunk] = result
         return result
