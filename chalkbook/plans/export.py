@@ -51,16 +51,17 @@ def log_reports(sets: DataFrame, readings: DataFrame, as_of: date | None = None)
     return _reports(readings, lambda: daily_weight(readings), charted_sessions(sets), sets, as_of)
 
 
-def export_dashboard(reports: Mapping[str, DataFrame], target: str) -> dict[str, DataFrame]:
+def export_dashboard(reports: Mapping[str, DataFrame], target: str, compression: str = "gzip") -> dict[str, DataFrame]:
     """Write each report to a folder of its own, and return the reports as read back, by name.
 
-    The export replaces the previous one only when all its reports are complete.
+    The export replaces the previous one only when all its reports are complete. Its files are
+    ``*.json.gz``, or plain ``*.json`` with a ``compression`` of ``"none"``.
     """
     spark = next(iter(reports.values())).sparkSession
     with new_export(spark, target) as folder:
 
         def export(name: str) -> DataFrame:
-            write_json(reports[name], f"{folder}/{name}")
+            write_json(reports[name], f"{folder}/{name}", compression)
             return read_json(spark, f"{folder}/{name}", reports[name].schema)
 
         return dict(zip(reports, side_by_side(spark, export, reports), strict=True))

@@ -1,5 +1,6 @@
 """The warehouse jobs: what they store, and what a failure or a second run leaves."""
 
+import gzip
 import json
 import logging
 from pathlib import Path
@@ -185,11 +186,20 @@ def test_the_dashboard_export_keeps_nulls_text_and_decimals(spark, tmp_path):
     assert_same_rows(reports["log"], set_log(sets))
     assert list(reports) == ["weight", "sessions", "progress", "stats", "log"]
     for name, report in reports.items():
-        files = Path(urlparse(current_export(spark, str(tmp_path))).path, name).glob("*.json")
-        objects = [json.loads(line) for path in files for line in path.read_text().splitlines()]
+        files = Path(urlparse(current_export(spark, str(tmp_path))).path, name).glob("*.json.gz")
+        objects = [json.loads(line) for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
         assert objects and all(list(fields) == report.columns for fields in objects)
 
 
+def test_the_dashboard_export_takes_a_fraction_of_its_text_on_disk(spark, tmp_path):
+    reports = {"log": set_log(sets_of(spark, [lift(on, 100 + on % 7) for on in range(500)]))}
+    packed = export.export_dashboard(reports, str(tmp_path / "packed"))["log"]
+    plain = export.export_dashboard(reports, str(tmp_path / "plain"), compression="none")["log"]
+    assert_same_rows(packed, plain)
+    sizes = [sum(Path(urlparse(name).path).stat().st_size for name in rows.inputFiles()) for rows in (packed, plain)]
+    assert 10 * sizes[0] < sizes[1]
+
+
 def feeds_of(spark, *sets):
     return {log: frame(spark, log.feed_schema, sets if log is WORKOUT_LOG else []) for log in LOGS}
 
