@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chalkbook.concurrency import side_by_side
 from chalkbook.models.marts import SESSION_MART, WEIGHT_MART
+from chalkbook.models.progress import progress_dates
 from chalkbook.models.weight import daily_weight
 from chalkbook.operators.ordered import number_rows
 from chalkbook.operators.relational import union_all
@@ -16,6 +17,7 @@ from chalkbook.reports.listings import charted_sessions, session_report, set_log
 from chalkbook.reports.progress import progress_report
 from chalkbook.reports.summary import summary_stats
 from chalkbook.schemas import WORKOUT_LOG
+from chalkbook.scratch import snapshot
 from chalkbook.sources.exports import new_export, read_json, write_json
 from chalkbook.sources.warehouse import Warehouse
 
@@ -82,11 +84,12 @@ def record_counts(reports: Mapping[str, DataFrame]) -> DataFrame:
 def _reports(
     readings: DataFrame, trend: Callable[[], DataFrame], sessions: DataFrame, sets: DataFrame, as_of: date | None
 ) -> dict[str, DataFrame]:
+    dates = snapshot(progress_dates(sessions))
     makers = {
         "weight": lambda: weight_report(trend()),
         "sessions": lambda: session_report(sessions),
-        "progress": lambda: progress_report(sessions, as_of),
-        "stats": lambda: summary_stats(readings, sessions, as_of),
+        "progress": lambda: progress_report(sessions, as_of, dates),
+        "stats": lambda: summary_stats(readings, sessions, as_of, dates),
         "log": lambda: set_log(sets),
     }
     return dict(zip(makers, side_by_side(sets.sparkSession, lambda make: make(), makers.values()), strict=True))

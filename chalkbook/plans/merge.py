@@ -49,7 +49,8 @@ def merge_sessions(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
         new = session_totals(stage_sets(backlog.rows)).withColumn("merged_sets", F.col("sets_completed"))
         with cached(new):
             touched = table.read_matching(new, SESSION_KEY).select(*new.columns)
-            table.merge(judge_sessions(combine_totals(touched.unionByName(new)), rules), position=backlog.position)
+            totals = combine_totals(touched.unionByName(new).repartition(*SESSION_MART.layout))
+            table.merge(judge_sessions(totals, rules), position=backlog.position)
 
 
 def merge_records(warehouse: Warehouse) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chalkbook.functions.display import date_text, exercise_label
 from chalkbook.models.sessions import session_totals
+from chalkbook.models.staging import SET_VOLUME
 from chalkbook.operators.ordered import number_rows
 from chalkbook.schemas import SESSION_KEY
 from chalkbook.scratch import snapshot
@@ -77,8 +78,9 @@ def set_log(sets: DataFrame) -> DataFrame:
     """Each athlete's sets, newest date first."""
     within_day = ("exercise", "side", "set_number", "day_type", "weight_lbs", "reps")
     order = [F.desc("logged_date"), *map(F.asc_nulls_last, within_day)]
-    listed = sets.select("athlete_id", "logged_date", *_SET_COLUMNS, "set_volume_lbs")
-    return number_rows(listed, ["athlete_id"], order).select("athlete_id", "row_no", *_log_columns())
+    numbered = number_rows(sets.select("athlete_id", "logged_date", *_SET_COLUMNS), ["athlete_id"], order)
+    # The volume is cheaper to work out again than to shuffle.
+    return numbered.withColumn("set_volume_lbs", F.expr(SET_VOLUME)).select("athlete_id", "row_no", *_log_columns())
 
 
 def search_sets(sets: DataFrame, searches: Sequence[Search]) -> DataFrame:

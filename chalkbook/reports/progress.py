@@ -13,13 +13,14 @@ from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.scratch import materialize
 
 
-def progress_report(sessions: DataFrame, as_of: date | None = None) -> DataFrame:
+def progress_report(sessions: DataFrame, as_of: date | None = None, dates: DataFrame | None = None) -> DataFrame:
     """Days since weight, reps or sets last rose, per series and day type, stalest first.
 
     ``as_of`` stands for today. It filters nothing, so later progress gives negative days.
+    ``dates`` are the sessions' ``progress_dates``, if the caller has them stored.
     """
     order = [F.asc_nulls_last("day_type"), *_stalest_first()]
-    return number_rows(_progress_rows(sessions, as_of), ["athlete_id"], order).select(
+    return number_rows(_progress_rows(sessions, as_of, dates), ["athlete_id"], order).select(
         "athlete_id",
         "row_no",
         "exercise",
@@ -57,13 +58,13 @@ def progress_board(sessions: DataFrame, as_of: date | None = None, rules: Rules
     )
 
 
-def _progress_rows(sessions: DataFrame, as_of: date | None) -> DataFrame:
+def _progress_rows(sessions: DataFrame, as_of: date | None, dates: DataFrame | None = None) -> DataFrame:
     columns = {
         "exercise_label": display.exercise_label(),
         "days_since_progress": display.days_since("last_progress_date", as_of),
         "last_progress_date": display.date_text("last_progress_date"),
     }
-    return materialize(last_progress(sessions).withColumns(columns))
+    return materialize(last_progress(sessions).withColumns(columns)) if dates is None else dates.withColumns(columns)
 
 
 def _stalest_first() -> list[Column | str]:

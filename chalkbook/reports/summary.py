@@ -9,6 +9,7 @@ from chalkbook.functions.display import date_text, days_since, display_name, exe
 from chalkbook.functions.numbers import cents, pair_order, round_to_tenth, total_volume
 from chalkbook.models.days import training_days
 from chalkbook.models.progress import with_progress
+from chalkbook.operators.relational import union_all
 
 
 def weight_endpoints(readings: DataFrame) -> DataFrame:
@@ -46,19 +47,16 @@ def most_stale_exercise(sessions: DataFrame, as_of: date | None = None) -> DataF
     return oldest.select("athlete_id", *_staleness(as_of))
 
 
-def summary_stats(readings: DataFrame, sessions: DataFrame, as_of: date | None = None) -> DataFrame:
+def summary_stats(
+    readings: DataFrame, sessions: DataFrame, as_of: date | None = None, dates: DataFrame | None = None
+) -> DataFrame:
     """One row per athlete found in either log. What the other log would give is 0 or empty.
 
-    The sessions are read once, and grouped by date and by label in the same pass.
+    The sessions are read once, and grouped by date and by label in the same pass. A caller who has
+    their ``progress_dates`` stored can pass them as ``dates``, and no sessions are compared again.
     """
-    progress_date = F.when(F.col("gained_weight_or_reps"), F.col("logged_date"))
-    by_date, by_label = ["athlete_id", "logged_date"], ["athlete_id", "exercise_label"]
     training = (
-        with_progress(sessions)
-        .withColumns({"exercise_label": exercise_label(), "progress_date": progress_date})
-        .groupingSets([by_date, by_label], *by_date, "exercise_label")
-        .agg(F.sum("total_volume_lbs").alias("volume"), F.max("progress_date").alias("last_progress_date"))
-        .withColumn("volume", F.when(F.col("logged_date").isNotNull(), F.col("volume")))
+        _days_and_labels(sessions, dates)
         .groupBy("athlete_id")
         .agg(F.count("logged_date").alias("total_sessions"), total_volume("volume").alias("total_volume"), _oldest())
     )
@@ -110,6 +108,23 @@ def summary_cards(stats: DataFrame) -> DataFrame:
     return stats.select("athlete_id", F.inline(cards))
 
 
+def _days_and_labels(sessions: DataFrame, dates: DataFrame | None) -> DataFrame:
+    """A row with the ``volume`` of each training day, and one with the ``last_progress_date`` of each label."""
+    by_date, by_label = ["athlete_id", "logged_date"], ["athlete_id", "exercise_label"]
+    volume, latest = F.sum("total_volume_lbs").alias("volume"), F.max("last_gain_date").alias("last_progress_date")
+    if dates is not None:
+        labels = dates.withColumn("exercise_label", exercise_label()).groupBy(*by_label).agg(latest)
+        return union_all([sessions.groupBy(*by_date).agg(volume), labels])
+    gain_date = F.when(F.col("gained_weight_or_reps"), F.col("logged_date"))
+    return (
+        with_progress(sessions)
+        .withColumns({"exercise_label": exercise_label(), "last_gain_date": gain_date})
+        .groupingSets([by_date, by_label], *by_date, "exercise_label")
+        .agg(volume, latest)
+        .withColumn("volume", F.when(F.col("logged_date").isNotNull(), F.col("volume")))
+    )
+
+
 def _oldest() -> Column:
     """Aggregate: the label with the earliest date of last progress."""
     labelled = F.when(F.col("exercise_label").isNotNull(), F.struct("last_progress_date", "exercise_label"))

@@ -49,7 +49,7 @@ class TableSpec:
 class _Part(NamedTuple):
     """The subfolder of one write's rows, and the subfolder and size of the keys it hides before it.
 
-    Rows that fill several files were dealt to ``buckets``; ``files`` has each one's first and last.
+    Rows that fill several files were dealt to ``buckets`` by ``layout``; ``files`` has each one's first and last.
     """
 
     rows: str
@@ -57,6 +57,11 @@ class _Part(NamedTuple):
     hidden_bytes: int = 0
     buckets: int = 0
     files: dict[str, list[int]] | None = None
+    layout: Sequence[str] = ()
+
+    def searched_by(self, layout: Sequence[str]) -> "_Part":
+        """The part for a search by ``layout``. If it was written under another, any file may hold any key."""
+        return self if tuple(self.layout) == tuple(layout) else self._replace(files=None)
 
     def paths_with(self, wanted: Sequence[int]) -> list[str]:
         """The paths that may hold any of some buckets, which are given in ascending order."""
@@ -105,7 +110,7 @@ class StoredTable:
 
         Rows with equal keys must have equal layout values, and ``wanted`` the columns to compute them.
         """
-        parts = self._parts(self._folder.current())
+        parts = [part.searched_by(self.spec.layout) for part in self._parts(self._folder.current())]
         touched = self._touched_buckets(wanted, sorted({part.buckets for part in parts if part.files}))
         scans = [
             self._scan(paths).withColumn("part_no", F.lit(number))
@@ -182,7 +187,8 @@ class StoredTable:
                 rows = rows.withColumns(values).hint("rebalance", *values).drop(*values)
             rows = rows.withColumn("bucket", self._bucket(buckets))
         subfolder = self._write(rows.sortWithinPartitions(*spec.order) if spec.order else rows)
-        return _Part(subfolder, buckets=buckets, files=self._bucket_ranges(subfolder) if spec.layout else None)
+        files = self._bucket_ranges(subfolder) if spec.layout else None
+        return _Part(subfolder, buckets=buckets, files=files, layout=spec.layout)
 
     def _bucket(self, buckets: int) -> Column:
         return F.expr(f"pmod(hash({', '.join(self.spec.layout)}), {buckets})")

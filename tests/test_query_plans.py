@@ -5,9 +5,11 @@ import re
 import pytest
 
 from chalkbook.catalog import all_queries
-from chalkbook.plans import load
+from chalkbook.plans import export, load
 from chalkbook.quality.files import upload_changes
 from chalkbook.schemas import WORKOUT_LOG
+from tests.compare import assert_same_rows
+from tests.rows import day, lift, reading, readings_of, sets_of
 
 QUERIES = all_queries()
 
@@ -89,3 +91,13 @@ def test_no_join_shuffles_csv_text(spark, sample_dir, as_if_huge, capsys):
             plan = capsys.readouterr().out
             shuffled = re.findall(r"\) Exchange\nInput .*", plan)
             assert "SortMergeJoin" in plan and shuffled and not any("_csv" in columns for columns in shuffled)
+
+
+def test_served_reports_share_one_comparison_of_the_sessions(spark, capsys):
+    sets = sets_of(spark, [lift(0), lift(1, 105), lift(2, 105, 3), lift(2, 105, 3, number=2)])
+    reports = export.log_reports(sets, readings_of(spark, [reading()]), day(9))
+    assert_same_rows(reports["progress"].select("total_sessions", "days_since_progress"), [(3, 7)])
+    assert_same_rows(reports["stats"].select("total_sessions", "total_volume", "most_stale_days"), [(3, 1860, 8)])
+    for name in ("progress", "stats"):
+        reports[name].explain()
+        assert "lag(" not in capsys.readouterr().out

@@ -157,6 +157,13 @@ def test_a_small_batch_leaves_most_files_of_a_mart_unread(spark, warehouse, mixe
     assert len(matching.inputFiles()) <= 2 and len(stored.inputFiles()) >= 8
 
 
+def test_rows_stored_under_another_layout_are_still_found(spark, tmp_path, pairs, many_files):
+    before, after = (TableSpec("pairs", PAIRS.schema, layout=(name,)) for name in ("value", "owner"))
+    rows = [(str(value), value) for value in range(200)]
+    StoredTable(spark, str(tmp_path), before).replace(pairs(*rows))
+    assert_same_rows(StoredTable(spark, str(tmp_path), after).read_matching(pairs(*rows[:4]), ["owner"]), rows[:4])
+
+
 def test_awkward_text_survives_a_csv_export(spark, tmp_path):
     texts = [" a ", "  ", "\t", "null", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "a\r", "#a", "﻿a", "a\0b"]
     lines = [lift(exercise=text, day_type=text, side=text) for text in texts] + [lift(None, None, None, number=None)]
