@@ -1,8 +1,11 @@
 """Putting right the slips whose correction is not in doubt."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkbook.operators.crowding import find_crowded
 from chalkbook.operators.relational import look_up
 from chalkbook.operators.spelling import nearest_standard
 from chalkbook.schemas import SESSION_KEY, WORKOUT_LOG
@@ -16,6 +19,8 @@ _RARE_SHARE = 0.5
 _REGULAR_DAYS = 3
 _REGULAR_SHARE = 0.1
 
+_LINE = (*SESSION_KEY, "set_number", "weight_lbs", "reps")
+
 
 def repaired_sets(sets: DataFrame, plan: DataFrame, max_distance: int = 2) -> DataFrame:
     """The sets with their text put right and their pasted copies merged, as lines of a raw log.
@@ -25,23 +30,60 @@ def repaired_sets(sets: DataFrame, plan: DataFrame, max_distance: int = 2) -> Da
     ``logged_lines`` counts the lines that became each row, ``respelt`` says if any was changed, and
     ``logged_as`` keeps the exercise names that they had.
     """
-    tidied = sets.withColumn("as_logged", F.struct(*WORKOUT_LOG.text_limits)).withColumns(
+    misspelt = _misspellings(_tidied(sets), plan, max_distance)
+    apart = F.col("athlete_id").isNull()
+    if crowd := find_crowded(sets, ["athlete_id"]):
+        apart |= crowd.test
+    return (
+        _repair_by_athlete(sets.where(~apart), misspelt.where(~apart))
+        .unionByName(_repair_by_line(sets.where(apart), misspelt.where(apart)))
+        .withColumnRenamed("logged_date", "date")
+    )
+
+
+def _repair_by_athlete(sets: DataFrame, misspelt: DataFrame) -> DataFrame:
+    """For ordinary athletes: one shuffle brings their sets to their slips, and copies to each other.
+
+    Nearly every line is unique, so an aggregate would serialize a set of names for each, to no gain.
+    """
+    slips = F.map_from_entries(F.collect_list(F.struct("exercise", "standard"))).alias("slips")
+    joined = sets.join(misspelt.groupBy("athlete_id").agg(slips).hint("shuffle_hash"), "athlete_id", "left")
+    in_turn = Window.partitionBy(*_LINE).orderBy("athlete_id")
+    copies = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        _corrected(_tidied(joined), F.try_element_at("slips", "exercise"))
+        .select(*_LINE, *_merged(lambda total: total.over(copies)), F.row_number().over(in_turn).alias("copy_no"))
+        .where("copy_no = 1")
+        .drop("copy_no")
+    )
+
+
+def _repair_by_line(sets: DataFrame, misspelt: DataFrame) -> DataFrame:
+    """For accounts of any size, and sets without one: copies are merged before they are shuffled."""
+    joined = look_up(_tidied(sets), misspelt, ["athlete_id", "exercise"], "left")
+    return _corrected(joined, F.col("standard")).groupBy(*_LINE).agg(*_merged(lambda total: total))
+
+
+def _tidied(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("as_logged", F.struct(*WORKOUT_LOG.text_limits)).withColumns(
         {name: F.trim(F.regexp_replace(name, r"[_\h\v]+", " ")) for name in WORKOUT_LOG.text_limits}
     )
+
+
+def _corrected(tidied: DataFrame, standard: Column) -> DataFrame:
     side = F.col("side")
     full_side = F.when(side == "l", "left").when(side == "r", "right").when(~side.isin("", "both"), side)
-    return (
-        look_up(tidied, _misspellings(tidied, plan, max_distance), ["athlete_id", "exercise"], "left")
-        .withColumns({"exercise": F.coalesce("standard", "exercise"), "side": full_side})
-        .withColumn("respelt", F.struct(*WORKOUT_LOG.text_limits) != F.col("as_logged"))
-        .groupBy(*SESSION_KEY, "set_number", "weight_lbs", "reps")
-        .agg(
-            F.count("*").alias("logged_lines"),
-            F.bool_or("respelt").alias("respelt"),
-            F.sort_array(F.collect_set("as_logged.exercise")).alias("logged_as"),
-        )
-        .withColumnRenamed("logged_date", "date")
-    )
+    corrected = tidied.withColumns({"exercise": F.coalesce(standard, "exercise"), "side": full_side})
+    return corrected.withColumn("respelt", F.struct(*WORKOUT_LOG.text_limits) != F.col("as_logged"))
+
+
+def _merged(of_copies: Callable[[Column], Column]) -> list[Column]:
+    """What the copies of a line amount to. ``of_copies`` applies an aggregate to them."""
+    return [
+        of_copies(F.count("*")).alias("logged_lines"),
+        of_copies(F.bool_or("respelt")).alias("respelt"),
+        F.sort_array(of_copies(F.collect_set("as_logged.exercise"))).alias("logged_as"),
+    ]
 
 
 def _misspellings(sets: DataFrame, plan: DataFrame, max_distance: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from chalkbook.quality import entries, queries, repair
 from chalkbook.schemas import EXERCISE_PLAN
+from chalkbook.settings import MAX_GROUP_ROWS
 from chalkbook.sources.tables import TableSpec
 from tests import brute_force
 from tests.compare import assert_same_rows, stated_rows
@@ -91,3 +92,18 @@ def test_repair_tells_a_slip_from_another_exercise_by_its_use(spark):
     lines += [lift(30, exercise=name, athlete=3) for name in ("latera raise", "hack squat", "log press")]
     repaired = repair.repaired_sets(sets_of(spark, lines), plan)
     assert repaired.where("respelt").select("exercise", "logged_as").collect() == [("lateral raise", ["latera raise"])]
+
+
+def test_repair_shuffles_ordinary_sets_once_and_treats_every_account_alike(spark, as_if_huge, set_conf, capsys):
+    set_conf(MAX_GROUP_ROWS.name, "10")
+    plan = frame(spark, EXERCISE_PLAN, [("bench press", None, None, None, None)])
+    # The misspellings are made up for the test.
+    spellings, days = ["bench pres", "bench press", "bench_press"], {1: 4, 2: 20, None: 4}
+    lines = [lift(0, exercise=name, athlete=athlete) for name in spellings for athlete in days]
+    usual = [lift(on, exercise="bench press", athlete=athlete) for athlete in days for on in range(1, days[athlete])]
+    repaired = repair.repaired_sets(sets_of(spark, lines + usual), plan)
+    repaired.explain()
+    above_join, join, _ = capsys.readouterr().out.partition("ShuffledHashJoin")
+    assert join and "Exchange" not in above_join
+    merged = [(*lift(0, exercise="bench press", athlete=athlete), 3, True, spellings) for athlete in days]
+    assert_same_rows(repaired, merged + [(*line, 1, False, ["bench press"]) for line in usual])
