@@ -57,7 +57,7 @@ def mistyped_set_scores(sets: DataFrame) -> DataFrame:
         *scores.values(),
         (1 - math.prod(1 - F.col(score) for score in scores.values())).alias("score"),
         F.when(highest > 0.5, suspect).alias("suspect"),
-        ((F.col("weight_score") > 0.5) & too_heavy).alias("false_record"),
+        (too_heavy & (F.col("weight_score") > 0.5)).alias("false_record"),
     )
 
 
@@ -97,13 +97,10 @@ def _with_levels(sets: DataFrame) -> DataFrame:
 
 def _norms(sets: DataFrame) -> DataFrame:
     """Per athlete and exercise, the centre and spread of the levels of weight and of reps."""
-    own = materialize(
-        _with_levels(sets.groupBy("athlete_id", "exercise", "weight_lbs", "reps").count())
-        .groupBy("athlete_id", "exercise")
-        .agg(*_profile("own", "{}_level", copies=F.col("count")))
-    )
+    own = materialize(_own_profiles(sets))
     # Each athlete counts once towards what is normal for everyone, however much they log.
-    everyone = own.groupBy("exercise").agg(*_profile("all", "own_{}_centre", copies=F.lit(1)))
+    totals = (total.alias(name) for name, total in _level_totals("own_{}_centre", copies=F.lit(1)))
+    everyone = materialize(own.groupBy("exercise").agg(*totals).select("exercise", *_profile("all")))
 
     def best_known(figure: str, part: str, fallback: Column) -> Column:
         known = (
@@ -120,14 +117,44 @@ def _norms(sets: DataFrame) -> DataFrame:
     )
 
 
-def _profile(whose: str, column_pattern: str, copies: Column) -> Iterator[Column]:
-    """Aggregates for the count, centre and spread of each figure's levels."""
+def _own_profiles(sets: DataFrame) -> DataFrame:
+    """The profile of each athlete and exercise.
+
+    These groups are many and small, so their counts of levels are gathered by a window. An aggregate
+    would serialize and shuffle a partial percentile for nearly every count.
+    """
+    key = ["athlete_id", "exercise"]
+    levels = {f"{figure}_level": _in_hundredths(f"{figure}_level") for figure in _MIN_SPREAD}
+    counted = _with_levels(sets).withColumns(levels).groupBy(*key, *levels).count()
+    in_turn = Window.partitionBy(*key).orderBy("athlete_id")
+    group = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {name: total.over(group) for name, total in _level_totals("{}_level", F.col("count"))}
+    return (
+        counted.withColumns({**totals, "place": F.row_number().over(in_turn)})
+        .where("place = 1")
+        .select(*key, *_profile("own"))
+    )
+
+
+def _in_hundredths(level: str) -> Column:
+    """Whole hundredths leave the exact percentile at most a few thousand levels to count."""
+    return F.rint(F.col(level) * 100) / 100
+
+
+def _level_totals(column_pattern: str, copies: Column) -> Iterator[tuple[str, Column]]:
+    """Named aggregates for the count and the quartiles of each figure's levels."""
+    for figure in _MIN_SPREAD:
+        level = _in_hundredths(column_pattern.format(figure))
+        yield f"{figure}_count", F.sum(F.when(level.isNotNull(), copies))
+        yield f"{figure}_quartiles", F.percentile(level, [0.25, 0.5, 0.75], copies)
+
+
+def _profile(whose: str) -> Iterator[Column]:
+    """The count, centre and spread of each figure's levels, from their ``_level_totals``."""
     for figure, min_spread in _MIN_SPREAD.items():
-        # Whole hundredths leave the exact percentile at most a few thousand levels to count.
-        level = F.rint(F.col(column_pattern.format(figure)) * 100) / 100
-        quartiles = F.percentile(level, [0.25, 0.5, 0.75], copies)
+        quartiles = F.col(f"{figure}_quartiles")
         spread = (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
-        yield F.sum(F.when(level.isNotNull(), copies)).alias(f"{whose}_{figure}_count")
+        yield F.col(f"{figure}_count").alias(f"{whose}_{figure}_count")
         yield quartiles[1].alias(f"{whose}_{figure}_centre")
         yield F.greatest(spread, F.lit(min_spread)).alias(f"{whose}_{figure}_spread")
 

@@ -209,3 +209,11 @@ def test_a_score_never_falls_as_a_value_grows_more_absurd(spark):
     assert [row.suspect for row in rows if row.set_number == 4] == ["reps", "weight_lbs"]
     false = typos.false_records(scored).where("verdict = 'false'")
     assert column(false, "logged_lbs") == [500, 5000, lbs("9999.99"), lbs("9999.99")]
+
+
+def test_an_athletes_profile_needs_no_partial_percentiles(spark, capsys):
+    weights = [100, 100, 100, 200, 400, 0, None]
+    profiles = typos._own_profiles(sets_of(spark, [lift(on, weight) for on, weight in enumerate(weights)]))
+    assert_same_rows(profiles, [(1, "row", 5, 4.61, (5.3 - 4.61) / 1.35, 7, 1.79, 0.2)])
+    profiles.explain()
+    assert "partial_percentile" not in capsys.readouterr().out
