@@ -1,7 +1,9 @@
 """Tasks over the logs stay small, however well the logs compress."""
 
 from chalkbook.analytics.queries import strength_trend
+from chalkbook.models.queries import session_totals
 from chalkbook.settings import MAX_COALESCED_BYTES, MAX_SCAN_BYTES
+from chalkbook.sources.warehouse import Warehouse
 from tests.rows import lift, write_tables
 
 SPLIT_SIZE, COALESCED_SIZE = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -15,3 +17,14 @@ def test_task_sizes_are_lowered_but_never_raised(spark, tmp_path, set_conf):
         set_conf(COALESCED_SIZE, size)
         assert strength_trend(spark, data_dir).first().point_count == 3
         assert [spark.conf.get(SPLIT_SIZE), spark.conf.get(COALESCED_SIZE)] == expected
+
+
+def test_a_longer_log_gets_more_tasks_and_not_larger_ones(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.minPartitionNum", "1")
+    set_conf(MAX_SCAN_BYTES.name, "100000")
+    for files in (1, 2, 3):
+        data_dir = write_tables(tmp_path, workout_log=[lift(files)])
+        for start_job in (session_totals, Warehouse):
+            set_conf(SPLIT_SIZE, "128m")
+            start_job(spark, data_dir)
+            assert spark.read.parquet(f"{data_dir}/workout_log.parquet").rdd.getNumPartitions() == files
