@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from chalkbook.operators.crowding import find_crowded
 from chalkbook.settings import MAX_BROADCAST_BYTES
 
+# A row of two longs, as ``measured_bytes`` counts it.
+_BITMAP_ROW_BYTES = 24
+
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of two large sides by sort and merge. Null keys match.
@@ -31,11 +34,13 @@ def look_up(
     The table is measured, and broadcast if it is within ``MAX_BROADCAST_BYTES``. Beyond that,
     only its rows for the crowded keys are broadcast, so that no hot key meets in one task, and all
     other keys are shuffled. Both sides may be read more than once. Where no key can have many rows,
-    ``hot_keys=False`` saves counting them.
+    ``hot_keys=False`` saves counting them. A semi join first sifts out rows that cannot match.
     """
     if measured_bytes(table) <= MAX_BROADCAST_BYTES.of(table.sparkSession):
         return _join(rows, F.broadcast(table), key, how)
     crowd = find_crowded(rows, key) if hot_keys else None
+    if how == "semi":
+        rows = _sift(rows, table, key)
     if crowd is None:
         return join_on(rows, table, key, how)
     hot = _join(rows.where(crowd.test), F.broadcast(table.where(crowd.test)), key, how)
@@ -68,6 +73,19 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def _sift(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key may be in ``table``, by a broadcast bitmap of key hashes. No match is lost."""
+    words = MAX_BROADCAST_BYTES.of(table.sparkSession) // _BITMAP_ROW_BYTES
+    # Equal values of different types have different hashes.
+    if words < 1 or rows.select(*key).dtypes != table.select(*key).dtypes:
+        return rows
+    hashed = f"xxhash64({', '.join(key)})"
+    word, bit = F.expr(f"pmod(shiftright({hashed}, 6), {words})"), F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     renamed = {name: f"_right_{name}" for name in key}
     matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))

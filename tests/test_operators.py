@@ -154,3 +154,14 @@ def test_neighbours_among_many_equal_sets_a_huge_one_and_a_loner(spark, as_if_hu
     expected += [(500, place, 0.001) for place in (1, 2, 3)]
     assert_same_rows([(row.id, row.place, row.similarity) for row in nearest], expected)
     assert all(row.id != row.other_id for row in nearest)
+
+
+def test_a_large_semi_join_sifts_its_rows_before_the_shuffle(spark, set_conf, capsys):
+    set_conf(MAX_BROADCAST_BYTES.name, "240")
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 0) AS owner", "id AS value")
+    wanted = spark.range(0, 1000, 10).selectExpr("nullif(id, 0) AS owner")
+    expected = [(value % 1000 or None, value) for value in range(0, 3000, 10)]
+    for table in (wanted, wanted.selectExpr("int(owner) AS owner")):
+        assert_same_rows(look_up(rows, table, ["owner"], "semi"), expected)
+    look_up(rows, wanted, ["owner"], "semi").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out.partition("SortMergeJoin")[2]
