@@ -52,7 +52,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return reader.csv(folder, schema=as_text).select(*values)
 
 
-def write_json(rows: DataFrame, folder: str, compression: str = "gzip") -> None:
+def write_json(rows: DataFrame, folder: str, compression: str = "none") -> None:
     """Write one JSON object per line, with its null fields spelled out.
 
     Every line repeats all field names, so with a ``compression`` of ``"none"`` the files are many times larger.
