@@ -28,13 +28,15 @@ def personal_records(sessions: DataFrame, carried: Iterable[str] = ()) -> DataFr
     The ``carried`` columns are kept as they are.
     """
     heaviest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.desc_nulls_first("max_weight_lbs"), "logged_date")
-    return sessions.select(
+    # Ranking comes first, so that the rows end up in date order and need no further sort to be stored.
+    ranked = sessions.withColumn("weight_rank", F.rank().over(heaviest_first).cast("long"))
+    return ranked.select(
         *SESSION_KEY,
         *RECORD_FIGURES,
         *carried,
         F.max("max_weight_lbs").over(earlier_sessions()).alias("prev_best_weight_lbs"),
         F.max("total_volume_lbs").over(earlier_sessions()).alias("prev_best_volume_lbs"),
-        F.rank().over(heaviest_first).cast("long").alias("weight_rank"),
+        "weight_rank",
     ).withColumns(
         {
             "is_weight_pr": beats("max_weight_lbs", "prev_best_weight_lbs"),

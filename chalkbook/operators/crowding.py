@@ -25,10 +25,7 @@ def find_crowded(rows: DataFrame, group: Sequence[str]) -> Crowd | None:
     ``MAX_CROWDED_GROUPS`` of all rows. Fewer groups than that can be so large, so the list is both
     complete and short. Any other group is no more than a task's fair share of a large table.
     """
-    # A test on the values of one whole-number column is pushed into the scan. Other groups go by hash.
-    by_value = rows.select(*group).dtypes == [(group[0], "bigint")]
-    name = group[0] if by_value else f"xxhash64({', '.join(group)})"
-    sizes = rows.groupBy(F.expr(name).alias("name")).count()
+    name, sizes = _group_name(rows, group), group_sizes(rows, group)
     large = sizes.where(F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession))
     crowded = large.where(F.col("count") * MAX_CROWDED_GROUPS > sizes.agg(F.sum("count")).scalar()).collect()
     if not crowded:
@@ -38,3 +35,14 @@ def find_crowded(rows: DataFrame, group: Sequence[str]) -> Crowd | None:
     if any(row.name is None for row in crowded):
         test += f" OR {name} IS NULL"
     return Crowd(F.expr(test), sum(row["count"] for row in crowded))
+
+
+def group_sizes(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ``name`` and ``count`` of each group. While these are cached, ``find_crowded`` reads no rows."""
+    return rows.groupBy(F.expr(_group_name(rows, group)).alias("name")).count()
+
+
+def _group_name(rows: DataFrame, group: Sequence[str]) -> str:
+    # A test on the values of one whole-number column is pushed into the scan. Other groups go by hash.
+    by_value = rows.select(*group).dtypes == [(group[0], "bigint")]
+    return group[0] if by_value else f"xxhash64({', '.join(group)})"

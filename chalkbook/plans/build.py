@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,10 +14,12 @@ from chalkbook.concurrency import side_by_side
 from chalkbook.models.marts import RECORD_MART, SESSION_MART, WEIGHT_MART, record_mart_rows, session_mart_rows
 from chalkbook.models.staging import staging_query
 from chalkbook.models.weight import daily_weight
+from chalkbook.operators.crowding import group_sizes
 from chalkbook.operators.relational import union_all
 from chalkbook.plans.load import load_uploads
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import LOGS, WEIGHT_LOG, WORKOUT_LOG, Log
+from chalkbook.scratch import cached
 from chalkbook.sources.tables import TableSpec, publish_view
 from chalkbook.sources.warehouse import Warehouse
 
@@ -137,23 +140,27 @@ def _build_log(warehouse: Warehouse, log: Log, rules: Rules, source: str | None)
     # The marts take over the raw table's place in the journal, so no entry is merged into them twice.
     position = 0 if source else warehouse.raw(log).position
     runs, rows = [], None
-    for model in _MODELS[log]:
-        if runs and runs[-1].status != "built":
-            runs.append(ModelRun(model.name, "skipped"))
-            continue
-        started = time.monotonic()
-        try:
-            if model.mart:
-                rows = warehouse.mart(model.mart).replace(model.derive(rows, rules), position)
+    with ExitStack() as caches:
+        for model in _MODELS[log]:
+            if runs and runs[-1].status != "built":
+                runs.append(ModelRun(model.name, "skipped"))
+                continue
+            started = time.monotonic()
+            try:
+                if model.mart:
+                    rows = warehouse.mart(model.mart).replace(model.derive(rows, rules), position)
+                    row_count = rows.count()
+                else:
+                    rows = publish_staging(warehouse, log, rules, source)
+                    # One scan both counts the view and shows the first mart which athletes are crowded.
+                    sizes = caches.enter_context(cached(group_sizes(rows, ["athlete_id"])))
+                    row_count = sizes.agg(F.sum("count")).first()[0] or 0
+            except Exception as error:
+                logger.exception("Could not build %s", model.name)
+                runs.append(ModelRun(model.name, "failed", time.monotonic() - started, error=str(error)))
             else:
-                rows = publish_staging(warehouse, log, rules, source)
-            row_count = rows.count()
-        except Exception as error:
-            logger.exception("Could not build %s", model.name)
-            runs.append(ModelRun(model.name, "failed", time.monotonic() - started, error=str(error)))
-        else:
-            logger.info("Built %s with %d rows", model.name, row_count)
-            runs.append(ModelRun(model.name, "built", time.monotonic() - started, row_count))
+                logger.info("Built %s with %d rows", model.name, row_count)
+                runs.append(ModelRun(model.name, "built", time.monotonic() - started, row_count))
     return runs
 
 

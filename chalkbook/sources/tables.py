@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chalkbook.operators.relational import measured_bytes, rows_with_keys, union_all
 from chalkbook.settings import MAX_BROADCAST_BYTES
@@ -279,7 +279,13 @@ class StoredTable:
         return "BROADCAST" if few_keys else "MERGE"
 
     def _is_hidden(self) -> str:
-        same_key = " AND ".join(f"hidden.{name} <=> stored.{name}" for name in self.spec.key)
+        if [self._schema[name].dataType for name in self.spec.key] == [LongType()]:
+            # Spark looks up a single long far faster than the pair of keys that it makes of ``<=>``.
+            hidden, stored = (f"{side}.{self.spec.key[0]}" for side in ("hidden", "stored"))
+            nulls_match = f"coalesce({hidden} = {stored}, {hidden} IS NULL AND {stored} IS NULL)"
+            same_key = f"coalesce({hidden}, 0) = coalesce({stored}, 0) AND {nulls_match}"
+        else:
+            same_key = " AND ".join(f"hidden.{name} <=> stored.{name}" for name in self.spec.key)
         return f"{same_key} AND hidden.part_no > stored.part_no"
 
 

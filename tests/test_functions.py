@@ -1,6 +1,7 @@
 """Column expressions."""
 
 from datetime import datetime
+from decimal import ROUND_HALF_UP
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -25,6 +26,15 @@ def test_exact_mean_rounds_once_and_away_from_zero(spark):
     assert column(means, "mean", "count") == [None, lbs("-0.01"), 0]
 
 
+def test_exact_mean_equals_decimal_division(spark):
+    totals = [lbs(cents) / 100 for cents in (*range(-60, 61), 999_999, -999_999)]
+    cases = [*product(totals, (1, 2, 3, 7, 8, 11, 40)), (lbs("9999.985") * 10**10, 10**10)]
+    rows = frame(spark, "total decimal(28,2), count long", [*cases, (lbs(1), 0)])
+    means = rows.withColumn("mean", numbers.exact_mean(F.col("total"), F.col("count"), "decimal(6,2)"))
+    expected = {(total, count, (total / count).quantize(lbs("0.01"), ROUND_HALF_UP)) for total, count in cases}
+    assert set(map(tuple, means.collect())) == {*expected, (1, 0, None)}
+
+
 def test_pair_order_sorts_like_the_pair(spark):
     pairs = list(product((-999_999, -1, 0, 1, 2_932_896), (None, -(2**31), -1, 0, 2**31 - 1)))
     rows = frame(spark, "first int, second int", reversed(pairs))

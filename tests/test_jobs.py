@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalkbook.models.marts import RECORD_MART, SESSION_MART, WEIGHT_MART
+from chalkbook.operators import crowding
 from chalkbook.plans import build, export, history, load, merge, queries, reconcile
 from chalkbook.reports.listings import set_log
 from chalkbook.schemas import LOGS, UPLOADS, WEIGHT_LOG, WORKOUT_LOG
@@ -106,6 +107,21 @@ def test_a_failed_model_keeps_its_table_and_skips_only_its_dependents(spark, war
     assert column(warehouse.table("audit", build.MODEL_RUNS).read(), "status") == ["built"] * 8 + ["failed", "skipped"]
 
 
+def test_a_build_finds_crowded_athletes_in_the_counts_of_its_views(spark, warehouse, monkeypatch):
+    load.append_rows(warehouse, frame(spark, WORKOUT_LOG.schema, [lift(), lift(athlete=2), lift(None)]), WORKOUT_LOG)
+    load.append_rows(warehouse, frame(spark, WEIGHT_LOG.schema, [reading()] * 3), WEIGHT_LOG)
+    group_sizes, searched = crowding.group_sizes, []
+
+    def note_search(rows, group):
+        sizes = group_sizes(rows, group)
+        searched.append((sizes, sizes.storageLevel.useMemory))
+        return sizes
+
+    monkeypatch.setattr(crowding, "group_sizes", note_search)
+    assert [run.row_count for run in build.build_models(warehouse)] == [2, 2, 2, 3, 3]
+    assert [(was_cached, sizes.storageLevel.useMemory) for sizes, was_cached in searched] == [(True, False)] * 2
+
+
 def test_published_models_hold_the_stated_rows_in_sorted_files(spark, warehouse, mixed_dir):
     queries.build_models(spark, mixed_dir, warehouse.root)
     published = {

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from chalkbook.catalog import all_queries
+from chalkbook.models.marts import RECORD_MART, record_mart_rows
+from chalkbook.models.sessions import session_totals
 from chalkbook.plans import export, load
 from chalkbook.quality.files import upload_changes
 from chalkbook.schemas import WORKOUT_LOG
@@ -81,6 +83,12 @@ def test_the_summary_scans_each_log_once(plan_of):
     assert (plan.count("workout_log.parquet"), plan.count("weight_log.parquet")) == (1, 1)
 
 
+def test_records_leave_their_windows_in_the_order_in_which_they_are_stored(spark, capsys):
+    records = record_mart_rows(session_totals(sets_of(spark, [lift(0), lift(1, 105)])))
+    records.sortWithinPartitions(*RECORD_MART.order).explain()
+    assert capsys.readouterr().out.count(" Sort [") == 2
+
+
 def test_no_join_shuffles_csv_text(spark, sample_dir, as_if_huge, capsys):
     uploads = spark.read.parquet(f"{sample_dir}/log_uploads.parquet")
     with load.parsed_uploads(uploads, [WORKOUT_LOG]) as lines:

@@ -1,6 +1,7 @@
 """Stored tables, exports, databases and the shared scratch folder."""
 
 import json
+import re
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -99,6 +100,21 @@ def test_superseded_keys_are_broadcast_only_while_they_are_few(table, pairs, set
         assert strategy in capsys.readouterr().out
 
 
+def test_superseded_ids_are_joined_by_one_long_and_null_is_not_zero(spark, tmp_path, set_conf, capsys):
+    spec, rows = TableSpec("ids", "owner bigint, value int", key=("owner",)), [(None, 1), (0, 2), (7, 3), (8, 4)]
+    for removed in (None, 0):
+        table = StoredTable(spark, str(tmp_path / str(removed)), spec)
+        table.replace(frame(spark, spec.schema, rows))
+        table.merge(frame(spark, spec.schema, [(removed, 5), (7, 6)]))
+        expected = [(removed, 5), (7, 6), *(row for row in rows if row[0] not in (removed, 7))]
+        for limit, strategy in (("1000", "BroadcastHashJoin"), ("0", "SortMergeJoin")):
+            set_conf(MAX_BROADCAST_BYTES.name, limit)
+            assert_same_rows(table.read(), expected)
+            assert_same_rows(table.read_matching(frame(spark, spec.schema, rows), ["owner"]), expected)
+            table.read().explain()
+            assert re.search(rf"{strategy} \[coalesce\(owner#\d+L, 0\)\],", capsys.readouterr().out)
+
+
 def test_versions_are_found_and_a_second_writer_is_refused(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     for number in range(1, 10):
