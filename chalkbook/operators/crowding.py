@@ -12,29 +12,42 @@ MAX_CROWDED_GROUPS = 10_000
 
 
 class Crowd(NamedTuple):
-    """The crowded groups: a ``test`` on the group columns that holds for them, and their rows."""
+    """The crowded groups: a ``test`` on the group columns that holds for them, their rows and all rows."""
 
     test: Column
     row_count: int
+    table_rows: int
 
 
-def find_crowded(rows: DataFrame, group: Sequence[str]) -> Crowd | None:
+def find_crowded(rows: DataFrame, group: Sequence[str], counts: DataFrame | None = None) -> Crowd | None:
     """Count the groups and return the crowded ones; None if there are none.
 
     A group is crowded if it has more than ``MAX_GROUP_ROWS`` rows and more than one in
     ``MAX_CROWDED_GROUPS`` of all rows. Fewer groups than that can be so large, so the list is both
     complete and short. Any other group is no more than a task's fair share of a large table.
+
+    A caller who has a summary of the rows can pass it as ``counts``, and the rows are not read. It
+    needs the group columns and a ``count`` that adds up to each group's size.
     """
-    name, sizes = _group_name(rows, group), group_sizes(rows, group)
-    large = sizes.where(F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession))
-    crowded = large.where(F.col("count") * MAX_CROWDED_GROUPS > sizes.agg(F.sum("count")).scalar()).collect()
+    name = _group_name(rows, group)
+    if counts is None:
+        sizes = group_sizes(rows, group)
+    else:
+        sizes = counts.groupBy(F.expr(name).alias("name")).agg(F.sum("count").alias("count"))
+    # One pass over the sizes gives the total and the large groups, at most one for every MAX_GROUP_ROWS rows.
+    large = F.collect_list(F.when(F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession), F.struct("name", "count")))
+    table_rows, crowded = (
+        sizes.agg(F.sum("count").alias("total"), large.alias("large"))
+        .select("total", F.filter("large", lambda size: size["count"] * MAX_CROWDED_GROUPS > F.col("total")))
+        .first()
+    )
     if not crowded:
         return None
     listed = ", ".join(f"{row.name}L" for row in crowded if row.name is not None)
     test = f"{name} IS NOT NULL AND {name} IN ({listed})" if listed else "false"
     if any(row.name is None for row in crowded):
         test += f" OR {name} IS NULL"
-    return Crowd(F.expr(test), sum(row["count"] for row in crowded))
+    return Crowd(F.expr(test), sum(row["count"] for row in crowded), table_rows)
 
 
 def group_sizes(rows: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -12,11 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chalkbook.operators.crowding import find_crowded
-from chalkbook.scratch import materialize
+from chalkbook.operators.crowding import Crowd, find_crowded
+from chalkbook.scratch import materialize, temporary_snapshots
 from chalkbook.settings import MAX_GROUP_ROWS
 
 _ROWS_PER_TASK = 5_000_000
+# A copy of the crowded rows is written once and read twice. For a larger share, scanning the table again is better.
+_MAX_COPIED_SHARE = 0.2
 
 Order = Sequence[Column | str]
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
@@ -31,9 +33,9 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, places: i
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order, counts: DataFrame | None = None) -> DataFrame:
     """Add ``row_no``, which counts the rows of each group from 1. See ``look_back``."""
-    return look_back(rows, group, order, places=0, columns=lambda window: {})
+    return look_back(rows, group, order, places=0, columns=lambda window: {}, counts=counts)
 
 
 def number_all(rows: DataFrame, order: Order) -> DataFrame:
@@ -41,35 +43,47 @@ def number_all(rows: DataFrame, order: Order) -> DataFrame:
     return number_rows(rows.withColumn("_all", F.lit(0)), ["_all"], order).drop("_all")
 
 
-def look_back(rows: DataFrame, group: Sequence[str], order: Order, places: int, columns: WindowColumns) -> DataFrame:
+def look_back(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    places: int,
+    columns: WindowColumns,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Add ``row_no`` and window columns that reach at most ``places`` rows back in their group.
 
     ``columns`` is given the ordered window and returns the new columns by name. The groups are
     counted first, so ``rows`` should be cheap to read again: a scan, or materialized.
+    Given ``counts``, their sizes are taken from that instead; see ``find_crowded``.
     """
     window = Window.partitionBy(*group).orderBy(*order)
     by_window = {"row_no": F.row_number().over(window).cast("long"), **columns(window)}
-    crowd = find_crowded(rows, group)
+    crowd = find_crowded(rows, group, counts)
     if crowd is None:
         return rows.withColumns(by_window)
     # Tasks are sized by rows. Spark would go by bytes, and identical rows compress to nothing.
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, crowd.row_count // _ROWS_PER_TASK)
-    numbered = _number_by_ranges(rows.where(crowd.test), group, order, tasks)
+    numbered = _number_by_ranges(rows, crowd, group, order, tasks)
     by_ranges = _window_in_blocks(numbered, group, places, columns, tasks)
     return rows.where(~crowd.test).withColumns(by_window).unionByName(by_ranges)
 
 
-def _number_by_ranges(rows: DataFrame, group: Sequence[str], order: Order, tasks: int) -> DataFrame:
+def _number_by_ranges(rows: DataFrame, crowd: Crowd, group: Sequence[str], order: Order, tasks: int) -> DataFrame:
     # The input partition breaks ties, so that a mass of identical rows is split too. Unlike a
     # random number it is the same when a task is retried. Range bounds come from a sample, hence
     # the sorted rows are materialized before anything is counted on them.
-    ranged = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(tasks, *group, *order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    ).withColumn("_piece", F.struct(*group, "_range"))
+    crowded = rows.where(crowd.test).withColumn("_origin", F.spark_partition_id())
+    with temporary_snapshots(rows.sparkSession) as set_aside:
+        # The sample and the shuffle would each scan the whole table, however little of it is crowded.
+        if crowd.row_count <= _MAX_COPIED_SHARE * crowd.table_rows:
+            crowded = set_aside(crowded)
+        ranged = materialize(
+            crowded.repartitionByRange(tasks, *group, *order, "_origin")
+            .drop("_origin")
+            .sortWithinPartitions(*group, *order)
+            .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        ).withColumn("_piece", F.struct(*group, "_range"))
 
     earlier_pieces = (
         Window.partitionBy(*(f"_piece.{name}" for name in group))

@@ -148,8 +148,9 @@ def _build_log(warehouse: Warehouse, log: Log, rules: Rules, source: str | None)
             started = time.monotonic()
             try:
                 if model.mart:
-                    rows = warehouse.mart(model.mart).replace(model.derive(rows, rules), position)
-                    row_count = rows.count()
+                    mart = warehouse.mart(model.mart)
+                    rows = mart.replace(model.derive(rows, rules), position)
+                    row_count = mart.count()
                 else:
                     rows = publish_staging(warehouse, log, rules, source)
                     # One scan both counts the view and shows the first mart which athletes are crowded.

@@ -85,9 +85,10 @@ def _reports(
     readings: DataFrame, trend: Callable[[], DataFrame], sessions: DataFrame, sets: DataFrame, as_of: date | None
 ) -> dict[str, DataFrame]:
     dates = snapshot(progress_dates(sessions))
+    session_counts = dates.select("athlete_id", F.col("total_sessions").alias("count"))
     makers = {
         "weight": lambda: weight_report(trend()),
-        "sessions": lambda: session_report(sessions),
+        "sessions": lambda: session_report(sessions, session_counts),
         "progress": lambda: progress_report(sessions, as_of, dates),
         "stats": lambda: summary_stats(readings, sessions, as_of, dates),
         "log": lambda: set_log(sets),

@@ -59,10 +59,13 @@ def charted_sessions(sets: DataFrame) -> DataFrame:
     return snapshot(session_totals(sets).select(*SESSION_KEY, *METRICS))
 
 
-def session_report(sessions: DataFrame) -> DataFrame:
-    """Each athlete's labelled sessions in date order, with the four charted metrics."""
+def session_report(sessions: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Each athlete's labelled sessions in date order, with the four charted metrics.
+
+    ``counts`` tell how many sessions each athlete has, if the caller knows; see ``find_crowded``.
+    """
     order = [F.asc_nulls_last(name) for name in ("logged_date", "exercise", "side", "day_type")]
-    return number_rows(sessions.select(*SESSION_KEY, *METRICS), ["athlete_id"], order).select(
+    return number_rows(sessions.select(*SESSION_KEY, *METRICS), ["athlete_id"], order, counts).select(
         "athlete_id",
         "row_no",
         date_text("logged_date").alias("date"),

@@ -50,6 +50,7 @@ class _Part(NamedTuple):
     """The subfolder of one write's rows, and the subfolder and size of the keys it hides before it.
 
     Rows that fill several files were dealt to ``buckets`` by ``layout``; ``files`` has each one's first and last.
+    The scan that finds those also gives ``row_count``.
     """
 
     rows: str
@@ -58,6 +59,7 @@ class _Part(NamedTuple):
     buckets: int = 0
     files: dict[str, list[int]] | None = None
     layout: Sequence[str] = ()
+    row_count: int | None = None
 
     def searched_by(self, layout: Sequence[str]) -> "_Part":
         """The part for a search by ``layout``. If it was written under another, any file may hold any key."""
@@ -100,6 +102,13 @@ class StoredTable:
         """Whether no rows were ever written to it."""
         return not self._parts(self._folder.current())
 
+    def count(self) -> int:
+        """The number of current rows. They are read only if the counts noted at writing do not tell it."""
+        parts = self._parts(self._folder.current())
+        if any(part.hidden_keys or part.row_count is None for part in parts):
+            return self._resolve(parts).count()
+        return sum(part.row_count for part in parts)
+
     def read(self, internal: bool = False) -> DataFrame:
         """The current rows. The DataFrame goes on showing these, whatever is written later."""
         rows = self._resolve(self._parts(self._folder.current()))
@@ -187,18 +196,19 @@ class StoredTable:
                 rows = rows.withColumns(values).hint("rebalance", *values).drop(*values)
             rows = rows.withColumn("bucket", self._bucket(buckets))
         subfolder = self._write(rows.sortWithinPartitions(*spec.order) if spec.order else rows)
-        files = self._bucket_ranges(subfolder) if spec.layout else None
-        return _Part(subfolder, buckets=buckets, files=files, layout=spec.layout)
+        files, row_count = self._bucket_ranges(subfolder) if spec.layout else (None, None)
+        return _Part(subfolder, buckets=buckets, files=files, layout=spec.layout, row_count=row_count)
 
     def _bucket(self, buckets: int) -> Column:
         return F.expr(f"pmod(hash({', '.join(self.spec.layout)}), {buckets})")
 
-    def _bucket_ranges(self, subfolder: str) -> dict[str, list[int]] | None:
+    def _bucket_ranges(self, subfolder: str) -> tuple[dict[str, list[int]] | None, int | None]:
+        """Each file's first and last bucket, and the number of rows in all. A lone file is not read."""
         written = self.spark.read.schema("bucket int").parquet(self._folder.path(subfolder))
         if len(written.inputFiles()) < 2:
-            return None
-        ranges = written.groupBy("_metadata.file_name").agg(F.array(F.min("bucket"), F.max("bucket")))
-        return dict(ranges.collect())
+            return None, None
+        files = written.groupBy("_metadata.file_name").agg(F.min("bucket"), F.max("bucket"), F.count("*")).collect()
+        return {name: [first, last] for name, first, last, _ in files}, sum(count for *_, count in files)
 
     def _touched_buckets(self, wanted: DataFrame, bucket_counts: list[int]) -> dict[int, list[int]]:
         if not bucket_counts:
