@@ -35,11 +35,11 @@ def last_progress(sessions: DataFrame) -> DataFrame:
 
     Sessions are compared across day types, so a day type can be left without such a date.
     """
-    return progress_dates(sessions).drop("last_gain_date")
+    return progress_dates(sessions).drop("last_gain_date", "total_sets")
 
 
 def progress_dates(sessions: DataFrame) -> DataFrame:
-    """Like ``last_progress``, with the latest date on which weight or reps rose as ``last_gain_date``."""
+    """Like ``last_progress``, with ``total_sets`` and the ``last_gain_date`` on which weight or reps rose."""
     return (
         session_progress(sessions)
         .groupBy(*SERIES_KEY, "day_type")
@@ -47,6 +47,7 @@ def progress_dates(sessions: DataFrame) -> DataFrame:
             F.count("*").alias("total_sessions"),
             F.max(F.when(F.col("made_progress"), F.col("logged_date"))).alias("last_progress_date"),
             F.max(F.when(F.col("gained_weight_or_reps"), F.col("logged_date"))).alias("last_gain_date"),
+            F.sum("sets_completed").alias("total_sets"),
         )
     )
 

@@ -42,7 +42,7 @@ def warehouse_reports(warehouse: Warehouse, as_of: date | None = None) -> dict[s
     def trend() -> DataFrame:
         return number_rows(readings, ["athlete_id"], ["logged_date", "place_in_day"])
 
-    return _reports(readings, trend, warehouse.mart(SESSION_MART).read(), sets, as_of)
+    return _reports(readings, trend, warehouse.mart(SESSION_MART).read(), sets, as_of, in_step=False)
 
 
 def log_reports(sets: DataFrame, readings: DataFrame, as_of: date | None = None) -> dict[str, DataFrame]:
@@ -50,7 +50,7 @@ def log_reports(sets: DataFrame, readings: DataFrame, as_of: date | None = None)
 
     A scan keeps the list of files that it was opened with, so all five show the same state.
     """
-    return _reports(readings, lambda: daily_weight(readings), charted_sessions(sets), sets, as_of)
+    return _reports(readings, lambda: daily_weight(readings), charted_sessions(sets), sets, as_of, in_step=True)
 
 
 def export_dashboard(reports: Mapping[str, DataFrame], target: str, compression: str = "gzip") -> dict[str, DataFrame]:
@@ -82,15 +82,23 @@ def record_counts(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _reports(
-    readings: DataFrame, trend: Callable[[], DataFrame], sessions: DataFrame, sets: DataFrame, as_of: date | None
+    readings: DataFrame,
+    trend: Callable[[], DataFrame],
+    sessions: DataFrame,
+    sets: DataFrame,
+    as_of: date | None,
+    *,
+    in_step: bool,
 ) -> dict[str, DataFrame]:
+    """The five reports. Sessions that are ``in_step`` total just these sets, and so tell their number."""
     dates = snapshot(progress_dates(sessions))
     session_counts = dates.select("athlete_id", F.col("total_sessions").alias("count"))
+    set_counts = dates.select("athlete_id", F.col("total_sets").alias("count")) if in_step else None
     makers = {
         "weight": lambda: weight_report(trend()),
         "sessions": lambda: session_report(sessions, session_counts),
         "progress": lambda: progress_report(sessions, as_of, dates),
         "stats": lambda: summary_stats(readings, sessions, as_of, dates),
-        "log": lambda: set_log(sets),
+        "log": lambda: set_log(sets, set_counts),
     }
     return dict(zip(makers, side_by_side(sets.sparkSession, lambda make: make(), makers.values()), strict=True))

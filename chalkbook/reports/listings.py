@@ -77,11 +77,14 @@ def session_report(sessions: DataFrame, counts: DataFrame | None = None) -> Data
     )
 
 
-def set_log(sets: DataFrame) -> DataFrame:
-    """Each athlete's sets, newest date first."""
+def set_log(sets: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Each athlete's sets, newest date first.
+
+    ``counts`` tell how many sets each athlete has, if the caller knows; see ``find_crowded``.
+    """
     within_day = ("exercise", "side", "set_number", "day_type", "weight_lbs", "reps")
     order = [F.desc("logged_date"), *map(F.asc_nulls_last, within_day)]
-    numbered = number_rows(sets.select("athlete_id", "logged_date", *_SET_COLUMNS), ["athlete_id"], order)
+    numbered = number_rows(sets.select("athlete_id", "logged_date", *_SET_COLUMNS), ["athlete_id"], order, counts)
     # The volume is cheaper to work out again than to shuffle.
     return numbered.withColumn("set_volume_lbs", F.expr(SET_VOLUME)).select("athlete_id", "row_no", *_log_columns())
 

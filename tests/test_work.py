@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chalkbook.models.queries import stage_sets
 from chalkbook.operators.crowding import find_crowded
 from chalkbook.operators.ordered import number_rows
 from chalkbook.plans import build, export, queries
@@ -11,7 +12,8 @@ from chalkbook.settings import MAX_GROUP_ROWS
 from chalkbook.sources.tables import StoredTable, TableSpec
 from tests.compare import assert_as_stated, assert_same_rows
 from tests.odd_rows import odd_tables
-from tests.rows import column, entry, frame, lift, reading, write_tables
+from tests.rows import column, entry, frame, lift, reading, readings_of, sets_of, write_tables
+from tests.test_operators import largest_task_share
 from tests.work import work_done
 
 
@@ -30,7 +32,7 @@ def shared_account_dir(tmp_path, set_conf):
     return write_tables(tmp_path, **tables)
 
 
-@pytest.mark.parametrize("query", [queries.warehouse_reports])
+@pytest.mark.parametrize("query", [queries.warehouse_reports, queries.dashboard_export])
 def test_a_small_crowded_account_changes_no_result(spark, shared_account_dir, query):
     assert_as_stated(query(spark, shared_account_dir), query.__name__, shared_account_dir)
 
@@ -75,3 +77,18 @@ def test_a_laid_out_table_is_counted_without_a_scan_until_a_merge_hides_rows(spa
     assert table.count() == 60
     table.replace(spark.range(5).coalesce(1))
     assert table.count() == 5
+
+
+def test_preparing_the_exported_reports_reads_the_log_and_its_sessions_once(spark, tmp_path):
+    lines = [lift(on, number=number) for on in range(50) for number in range(4)]
+    sets = stage_sets(spark, write_tables(tmp_path, workout_log=lines))
+    with work_done(spark) as work:
+        export.log_reports(sets, readings_of(spark, []))
+    assert 250 <= work["rows_read"] < 300
+
+
+def test_the_exported_log_splits_an_account_whose_many_sets_are_one_session(spark, as_if_huge):
+    sets = sets_of(spark, [lift(day_type=None, weight=None, number=number) for number in range(200)] * 2)
+    log = export.log_reports(sets, readings_of(spark, []))["log"]
+    assert column(log, "row_no") == list(range(1, 401))
+    assert largest_task_share(log) <= 0.5
