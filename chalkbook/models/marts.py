Total and rank sessions after one shuffle in records_backfill

Symptom: records_backfill shuffled 597 MB for 0.04 GB of input.
Evidence: Sessions were shuffled by session to be totalled and again by series to be ranked: 171 + 174 MB in the build, 74 + 73 MB in the merge.
Fix: Shuffle once by series for both steps, into smaller tasks whose number follows the shuffle partitions. A crowded account's sets are still totalled first, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1401 -> 1502 s, shuffle 6.87 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.37 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 271 -> 262 MB; at 6 GB of input CPU 5339 -> 5561 s, shuffle 42.33 -> 25.59 GB, spill 0.00 -> 0.00 GB, read 10.78 -> 13.65 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 403 -> 319 MB; with hot keys, at 1 GB of input CPU 1417 -> 1698 s, shuffle 7.23 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.73 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 271 -> 229 MB.

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkbook.models.records import personal_records
-from chalkbook.models.sessions import judge_sessions, session_totals
-from chalkbook.operators.crowding import find_crowded
+from chalkbook.models.sessions import dealt_totals, judge_sessions
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import DAY_KEY, SERIES_KEY, SESSION_KEY
 from chalkbook.sources.tables import TableSpec
@@ -57,13 +56,9 @@ RECORD_MART = TableSpec(
 def session_mart_rows(sets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sessions with the totals that let later sets be merged in; ``merged_sets`` counts those.
 
-    Sets are dealt out by series, so that one shuffle both gathers the sessions and lays them out for
-    storing. Those of a crowded account are totalled first, as one series may hold any number of them.
+    Sets are dealt out by series, so that one shuffle both gathers the sessions and lays them out for storing.
     """
-    crowd = find_crowded(sets, ["athlete_id"])
-    totals = session_totals((sets.where(~crowd.test) if crowd else sets).repartition(*SERIES_KEY))
-    if crowd:
-        totals = totals.unionByName(session_totals(sets.where(crowd.test)).repartition(*SERIES_KEY))
+    totals = dealt_totals(sets, lambda rows: rows.repartition(*SERIES_KEY))
     return judge_sessions(totals, rules).withColumn("merged_sets", F.lit(0))
 
 

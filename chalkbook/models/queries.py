@@ -23,8 +23,13 @@ def stage_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_weights(read_log(spark, data_dir, WEIGHT_LOG))
 
 
-def session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set counts, sums and extremes of every session, from which most reports start."""
+def session_totals(spark: SparkSession, data_dir: str, *, by_series: bool = False) -> DataFrame:
+    """Set counts, sums and extremes of every session, from which most reports start.
+
+    With ``by_series``, the same rows come partitioned so that a window over their series needs no shuffle.
+    """
+    if by_series:
+        return sessions.dealt_totals(stage_sets(spark, data_dir), sessions.deal_for_windows)
     return sessions.session_totals(stage_sets(spark, data_dir))
 
 

@@ -4,17 +4,22 @@ A session is built in two steps. Its totals are sums and extremes, which combine
 loads and micro-batches. The mean and the verdicts are then read off the totals.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chalkbook.functions.numbers import exact_mean
 from chalkbook.models import staging
+from chalkbook.operators.crowding import find_crowded
 from chalkbook.operators.relational import look_up
 from chalkbook.rules import DEFAULT_RULES, Rules
 from chalkbook.schemas import SERIES_KEY, SESSION_KEY
 
+# A task that totals and ranks holds two aggregates beside its two sorts, over twice the memory for each
+# session, so it gets only part of a shuffle partition. A whole number keeps it within one stored bucket.
+_TASKS_PER_PARTITION = 4
+
 
 def workout_sessions(sets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per session with its totals, top and mean weight, and whether it met its targets.
@@ -69,6 +74,24 @@ def session_totals(sets: DataFrame) -> DataFrame:
     )
 
 
+def dealt_totals(sets: DataFrame, deal: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``session_totals`` in the partitions made by ``deal``, a shuffle that keeps each session together.
+
+    That one shuffle also gathers the sessions. The sets of a crowded account are totalled before it,
+    as one series may hold any number of them.
+    """
+    crowd = find_crowded(sets, ["athlete_id"])
+    if crowd is None:
+        return session_totals(deal(sets))
+    return session_totals(deal(sets.where(~crowd.test))).unionByName(deal(session_totals(sets.where(crowd.test))))
+
+
+def deal_for_windows(rows: DataFrame) -> DataFrame:
+    """Shuffle sets or totals by series, once for both their totalling and the ``series_window`` after it."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(_TASKS_PER_PARTITION * partitions, *SERIES_KEY)
+
+
 def combine_totals(totals: DataFrame, carried: Iterable[str] = ()) -> DataFrame:
     """Merge several rows of totals per session into one. All but the extremes are summed.
 

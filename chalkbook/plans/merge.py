@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chalkbook.models.marts import RECORD_MART, SESSION_MART, STANDING_AS_BUILT, WEIGHT_MART
 from chalkbook.models.records import RECORD_FIGURES, personal_records
-from chalkbook.models.sessions import combine_totals, judge_sessions, session_totals
+from chalkbook.models.sessions import combine_totals, deal_for_windows, judge_sessions, session_totals
 from chalkbook.models.staging import stage_sets, stage_weights
 from chalkbook.models.weight import daily_weight, trend_reach
 from chalkbook.operators.relational import look_up, union_all
@@ -63,7 +63,7 @@ def merge_records(warehouse: Warehouse) -> None:
         as_built = [F.expr(f"if(redone, {old}, {now}) AS {old}") for old, now in STANDING_AS_BUILT.items()]
         with cached(session_totals(stage_sets(backlog.rows)).select(*SESSION_KEY, *RECORD_FIGURES)) as new:
             touched = table.read_matching(new, SERIES_KEY).select(*new.columns, *as_built)
-            sessions = combine_totals(union_all([touched, new]), carried=STANDING_AS_BUILT)
+            sessions = combine_totals(deal_for_windows(union_all([touched, new])), carried=STANDING_AS_BUILT)
             redone = personal_records(sessions, carried=STANDING_AS_BUILT).withColumn("redone", F.lit(True))
             table.merge(redone, remove=new, position=backlog.position)
 

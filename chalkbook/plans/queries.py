@@ -112,8 +112,8 @@ def session_upsert(spark: SparkSession, data_dir: str, target: str | None = None
 def records_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the feed into the record mart, and list the sessions whose standing it changed."""
     warehouse = Warehouse(spark, target)
-    sessions = session_totals(spark, data_dir)
-    mart = warehouse.mart(marts.RECORD_MART).create_if_absent(lambda: marts.record_mart_rows(sessions))
+    mart = warehouse.mart(marts.RECORD_MART)
+    mart.create_if_absent(lambda: marts.record_mart_rows(session_totals(spark, data_dir, by_series=True)))
     _record_feed(warehouse, data_dir, WORKOUT_LOG)
     merge.merge_records(warehouse)
     return merge.record_changes(mart.read(internal=True))

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chalkbook.models.marts import RECORD_MART, record_mart_rows
 from chalkbook.models.queries import stage_sets
+from chalkbook.models.sessions import session_totals
 from chalkbook.operators.crowding import find_crowded
 from chalkbook.operators.ordered import number_rows
 from chalkbook.plans import build, export, queries
@@ -32,7 +34,7 @@ def shared_account_dir(tmp_path, set_conf):
     return write_tables(tmp_path, **tables)
 
 
-@pytest.mark.parametrize("query", [queries.warehouse_reports, queries.dashboard_export])
+@pytest.mark.parametrize("query", [queries.warehouse_reports, queries.dashboard_export, queries.records_backfill])
 def test_a_small_crowded_account_changes_no_result(spark, shared_account_dir, query):
     assert_as_stated(query(spark, shared_account_dir), query.__name__, shared_account_dir)
 
@@ -92,3 +94,19 @@ def test_the_exported_log_splits_an_account_whose_many_sets_are_one_session(spar
     log = export.log_reports(sets, readings_of(spark, []))["log"]
     assert column(log, "row_no") == list(range(1, 401))
     assert largest_task_share(log) <= 0.5
+
+
+@pytest.mark.parametrize("copies", [2, 2_000])
+def test_records_are_shuffled_once_to_be_built_and_once_to_be_redone(spark, warehouse, tmp_path, set_conf, copies):
+    set_conf(MAX_GROUP_ROWS.name, "500")
+    lines = [lift(on, on % 9 or None, side=side, day_type=None) for on in range(200) for side in ("left", None)]
+    lines += [lift(athlete=2)] * copies
+    late = [lift(5, 50, side=side, day_type=None) for side in ("left", None)] + [lift(-1, 120, athlete=2), lift(None)]
+    feed = [entry(number, 0, line) for number, line in enumerate(late)] * 2
+    data_dir = write_tables(tmp_path / "data", workout_log=lines, workout_feed=feed)
+    with work_done(spark) as work:
+        changes = queries.records_backfill(spark, data_dir, warehouse.root)
+    assert 800 <= work["rows_shuffled"] < 1_000
+    assert_as_stated(changes, "records_backfill", data_dir)
+    stored, rebuilt = warehouse.mart(RECORD_MART).read(), record_mart_rows(session_totals(sets_of(spark, lines + late)))
+    assert_same_rows(stored, rebuilt.select(*stored.columns))
